@@ -4,6 +4,7 @@ from itertools import combinations_with_replacement
 from math import ceil
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def climate_clusters(observed_days: DataFrame, clusters: int = 4) -> DataFrame:
     # alone makes the grouping the same on any cluster and for any order of the input.
     arranged = cities.repartition(partitions, *CITY).sortWithinPartitions(*CITY)
     with cached(arranged):
-        features = _standardized(arranged).alias("features")
+        features = array_to_vector(_standardized(arranged)).alias("features")
         model = _fit_k_means(arranged.select(features), clusters)
     assigned = model.transform(cities.select("*", features))
     return assigned.select(*cities.columns, F.col("prediction").alias("cluster"))

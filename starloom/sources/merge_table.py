@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starloom.operators.conform import conform
 from starloom.sources import filesystem
 from starloom.sources.layout import partition_values
-from starloom.sources.scratch import cached
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -41,18 +40,20 @@ class MergeTable:
         return stored.where(~self._partition.isin(pending)).unionByName(self._saved_rows())
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
-        """Replace the partitions that ``changes`` fall in by ``combine(their rows, changes)``."""
+        """Replace the partitions that ``changes`` fall in by ``combine(their rows, changes)``.
+
+        The changes are read twice, so expensive work on them belongs in ``combine``.
+        """
         self._finish_pending()
-        with cached(changes):
-            touched = partition_values(changes, self.table)
-            if not touched:
-                return
-            stored = self.read().where(self._partition.isin(touched))
-            merged = conform(combine(stored, changes), self.table.schema)
-            if not self._exists():
-                self.warehouse.replace(self.table, merged)
-                return
-            merged.write.mode("overwrite").parquet(self._beside("saved"))
+        touched = partition_values(changes, self.table)
+        if not touched:
+            return
+        stored = self.read().where(self._partition.isin(touched))
+        merged = conform(combine(stored, changes), self.table.schema)
+        if not self._exists():
+            self.warehouse.replace(self.table, merged)
+            return
+        merged.write.mode("overwrite").parquet(self._beside("saved"))
         self._write_journal(touched)
         self._finish_pending()
 

@@ -1,5 +1,7 @@
 """Streams over order headers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,19 +42,29 @@ def _first_arrivals(orders: DataFrame) -> DataFrame:
     )
 
 
-def _sum_by_day(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("order_date", "order_year").agg(
-        F.sum("orders").alias("orders"),
-        total("net_revenue").alias("net_revenue"),
-        total("total_shipping").alias("total_shipping"),
-        F.max("batch_id").alias("batch_id"),
-    )
-
+def _add_to_days(
+    stored: DataFrame, new_orders: DataFrame, revenue: DataFrame, batch_id: int
+) -> DataFrame:
+    """Add a batch's orders to the stored days, unless the batch was added before.
 
-def _add_once(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    """Add a batch's daily figures to the stored ones, unless the batch was added before."""
-    not_yet_added = additions.join(stored, ["order_date", "batch_id"], "left_anti")
-    return _sum_by_day(stored.unionByName(not_yet_added))
+    The stored rows are broadcast: there is at most one for each day of the calendar.
+    """
+    additions = (
+        new_orders.join(revenue, "order_id", "left")
+        .withColumnRenamed("shipping_cost", "total_shipping")
+        .withColumns({"orders": F.lit(1), "batch_id": F.lit(batch_id)})
+        .join(F.broadcast(stored), ["order_date", "batch_id"], "left_anti")
+    )
+    return (
+        stored.unionByName(additions.select(stored.columns))
+        .groupBy("order_date", "order_year")
+        .agg(
+            F.sum("orders").alias("orders"),
+            total("net_revenue").alias("net_revenue"),
+            total("total_shipping").alias("total_shipping"),
+            F.max("batch_id").alias("batch_id"),
+        )
+    )
 
 
 def track_daily_revenue(
@@ -71,12 +83,8 @@ def track_daily_revenue(
     revenue = materialize(totals)
 
     def store(new_orders: DataFrame, batch_id: int) -> None:
-        figures = (
-            new_orders.join(revenue, "order_id", "left")
-            .withColumnRenamed("shipping_cost", "total_shipping")
-            .withColumns({"orders": F.lit(1), "batch_id": F.lit(batch_id)})
-        )
-        MergeTable(warehouse, DAILY_REVENUE).merge(_sum_by_day(figures), _add_once)
+        add = partial(_add_to_days, revenue=revenue, batch_id=batch_id)
+        MergeTable(warehouse, DAILY_REVENUE).merge(new_orders, add)
 
     active = rules.dated_active(headers, policy)
     orders = _first_arrivals(active.select("order_id", "order_date", "order_year", "shipping_cost"))

@@ -75,7 +75,14 @@ def start(
     Progress is kept beside the target table. After a stop the last batch is handed over again,
     with the same rows and number, so ``store`` must give the same result when repeated.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    batch_folder = f"{warehouse.location(target)}.batch"
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        # Saving the batch lets it be read many times without parsing or updating state again.
+        batch.write.mode("overwrite").parquet(batch_folder)
+        store(warehouse.spark.read.schema(batch.schema).parquet(batch_folder), batch_id)
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(hand_over).trigger(**trigger)
     # A query copies the session's settings when it starts, so they can be restored right after.
     with _defaults(warehouse.spark, _STATE_SETTINGS):
         return writer.start(checkpointLocation=f"{warehouse.location(target)}.checkpoint")

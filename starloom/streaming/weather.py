@@ -16,7 +16,6 @@ from starloom.plans.weather import cleaning, payloads, tables
 from starloom.plans.weather.reports import hot_runs
 from starloom.plans.weather.tables import CITY, CITY_COLUMNS
 from starloom.sources.merge_table import MergeTable
-from starloom.sources.scratch import cached
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
@@ -76,10 +75,9 @@ def ingest(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            days = cleaning.fill_gaps(cleaning.plausible_days(payloads.unnest_days(batch)))
-            warehouse.replace_partition(STREAMED_DAYS, batch_id, cleaning.characterize(days))
-            warehouse.replace_partition(STREAMED_REJECTS, batch_id, split_by_reason(batch).rejects)
+        days = cleaning.fill_gaps(cleaning.plausible_days(payloads.unnest_days(batch)))
+        warehouse.replace_partition(STREAMED_DAYS, batch_id, cleaning.characterize(days))
+        warehouse.replace_partition(STREAMED_REJECTS, batch_id, split_by_reason(batch).rejects)
 
     return start(payloads.judge_weather(responses), warehouse, STREAMED_DAYS, store, trigger)
 
@@ -149,10 +147,8 @@ def track_heat_waves(
         return untouched.unionByName(hot_runs(days, [*CITY, "bucket"]))
 
     def store(changed_months: DataFrame, _: int) -> None:
-        with cached(changed_months):
-            hot_days.upsert(changed_months, [*CITY, "month_start"])
-            cities = changed_months.select(*CITY, "bucket")
-            MergeTable(warehouse, HEAT_WAVES).merge(cities, find_again)
+        hot_days.upsert(changed_months, [*CITY, "month_start"])
+        MergeTable(warehouse, HEAT_WAVES).merge(changed_months.select(*CITY, "bucket"), find_again)
 
     dates = F.transform("days", lambda is_hot, day: F.when(is_hot, F.date_add("month_start", day)))
     months = _current_by_day(staged_days, F.col("is_hot_day")).select(
