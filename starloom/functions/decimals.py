@@ -31,16 +31,16 @@ def midpoint(low: ColumnOrName, high: ColumnOrName) -> Column:
     return (as_column(low) + as_column(high)) * HALF
 
 
-def total(measure: ColumnOrName) -> Column:
+def total(measure: str) -> Column:
     """Aggregate: the exact sum of a measure with at most two decimal places.
 
     Hundredths are added up as 64-bit integers. That is markedly faster than ``sum`` on an
     18-digit decimal, whose running total no longer fits a machine word.
     """
-    return rounded(F.sum((as_column(measure) * 100).cast("bigint")) * HUNDREDTH)
+    return F.expr(f"CAST(sum(CAST(`{measure}` * 100 AS BIGINT)) * 0.01 AS DECIMAL(18,2))")
 
 
-def mean(measure: ColumnOrName, scale: int = 2) -> Column:
+def mean(measure: str, scale: int = 2) -> Column:
     """Aggregate: the mean of the non-null values, rounded once.
 
     Rounding Spark's ``avg`` would round twice, because it keeps only four more places.

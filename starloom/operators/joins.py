@@ -1,37 +1,43 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
-# A key with fewer rows than this is no burden to one task, whatever its share.
+# Below these sizes a key, or a whole table, is no burden to one task.
 MIN_HOT_ROWS = 10_000
+MIN_SKEWED_BYTES = 2**20
 # A hot key is cut into pieces of this fraction of an average shuffle partition.
 PIECE_SIZE = 0.125
 
 _SALT = "_salt"
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the limit up to which it broadcasts a join side."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size estimate by which Spark itself decides whether to broadcast a join side."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The keys that would overfill a shuffle partition, with the number of pieces each needs.
+    """The keys that would overfill a shuffle partition, hottest first, with the pieces each needs.
 
     A key is hot if it alone holds more rows than an average partition, so there are fewer of them
     than partitions. They are estimated from a sample, which affects balance but never results.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(key_hash.alias("key")).count()
-    average = counts.agg(F.sum("count") / partitions).scalar()
-    hot = counts.where(F.col("count") > F.greatest(average, F.lit(MIN_HOT_ROWS * SAMPLE_FRACTION)))
-    pieces = hot.select("key", F.ceil(F.col("count") / (average * PIECE_SIZE))).collect()
-    return dict(sorted(pieces, key=lambda entry: entry[1], reverse=True))
+    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(key_hash.alias("key"))
+    # A hash is never null, so the row with the null key is the rollup's total.
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+    average = counts.pop(None, 0) / partitions
+    limit = max(average, MIN_HOT_ROWS * SAMPLE_FRACTION)
+    return {key: ceil(n / (average * PIECE_SIZE)) for key, n in counts.items() if n > limit}
 
 
 def lookup(
@@ -41,6 +47,7 @@ def lookup(
     how: str = "left",
     *,
     sample_from: DataFrame | None = None,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -55,31 +62,43 @@ def lookup(
         on: The key columns, named alike on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         sample_from: The stored table that ``rows`` derive from, if it is cheaper to sample.
+        shuffle: Never broadcast. This suits a table that grows in step with ``rows``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     key = [on] if isinstance(on, str) else list(on)
     origin = rows if sample_from is None else sample_from
-    if _fits_broadcast(origin) or _fits_broadcast(table):
-        return rows.join(table, key, how)
+
+    def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        return left.join(right.hint("merge") if shuffle else right, columns, how)
+
+    if (not shuffle and _will_be_broadcast(table)) or _estimated_bytes(origin) < MIN_SKEWED_BYTES:
+        return join(rows, table, key)
 
     # Equal values of different types hash differently, so both sides hash the same types.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
     hot = hot_keys(origin, key_hash)
     if not hot:
-        return rows.join(table, key, how)
+        return join(rows, table, key)
 
     pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     pieces = F.when(key_hash.isin(*hot), F.element_at(pieces_by_key, key_hash)).otherwise(1)
     # Unlike a random number, the partition id is the same when a lost task is run again.
     spread = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [*key, _SALT], how).drop(_SALT)
+    return join(spread, copied, [*key, _SALT]).drop(_SALT)
 
 
 def flag_known(
-    rows: DataFrame, parents: DataFrame, on: str, flag: str, *, sample_from: DataFrame | None = None
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str,
+    flag: str,
+    *,
+    sample_from: DataFrame | None = None,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Add a flag that tells whether a row's key occurs in ``parents``, where it may repeat."""
     known = parents.select(on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, on, sample_from=sample_from).withColumn(flag, F.col(flag).isNotNull())
+    marked = lookup(rows, known, on, sample_from=sample_from, shuffle=shuffle)
+    return marked.withColumn(flag, F.col(flag).isNotNull())

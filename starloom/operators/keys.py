@@ -36,3 +36,25 @@ def next_key(rows: DataFrame, key: str) -> int:
     """The lowest positive number above every value of ``key``."""
     highest = rows.agg(F.max(key)).first()[0]
     return max(highest or 0, 0) + 1
+
+
+def key_statistics(rows: DataFrame, key: str, *flags: str) -> DataFrame:
+    """One row on an integer key: ``row_count``, ``distinct_keys``, ``min_key`` and ``max_key``.
+
+    The rows on which each of ``flags`` is true are counted as well. Keys are shuffled as bit masks
+    of 64 neighbours, so consecutive keys cost a fraction of a plain distinct count.
+    """
+    blocks = rows.groupBy(F.shiftright(key, 6)).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS taken"),
+        F.expr(f"min({key}) AS min_key"),
+        F.expr(f"max({key}) AS max_key"),
+        *(F.count_if(flag).alias(flag) for flag in flags),
+    )
+    return blocks.selectExpr(
+        "zeroifnull(sum(row_count)) AS row_count",
+        "zeroifnull(sum(bit_count(taken))) AS distinct_keys",
+        "bigint(zeroifnull(min(min_key))) AS min_key",
+        "bigint(zeroifnull(max(max_key))) AS max_key",
+        *(f"zeroifnull(sum({flag})) AS {flag}" for flag in flags),
+    )

@@ -126,12 +126,16 @@ def store_reports(source: Source, warehouse: Warehouse, dated: date | None = Non
     Returns:
         The location of the document.
     """
-    sales = StarSales(source)
-    warehouse.replace_all({table: report(sales) for report, table in RESULTS.items()})
+    sales = StarSales(source).for_many_reports()
+    warehouse.replace_all({table: partial(report, sales) for report, table in RESULTS.items()})
+
+    def stored(report: insights.Report) -> DataFrame:
+        return warehouse.read(RESULTS[report])
+
     warehouse.replace_all(
         {
-            HEADLINE: reports.headline(warehouse.read(RESULTS[reports.kpi_summary])),
-            INSIGHTS: insights.findings(lambda report: warehouse.read(RESULTS[report])),
+            HEADLINE: reports.headline(stored(reports.kpi_summary)),
+            INSIGHTS: insights.findings(warehouse.spark, stored),
         }
     )
     dated = dated or date.today()

@@ -413,8 +413,8 @@ def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commerce_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight key findings of the sales report."""
-    sales = _sales(spark, data_dir).share_orders()
-    return insights.findings(lambda report: report(sales))
+    sales = _sales(spark, data_dir).for_many_reports()
+    return insights.findings(spark, lambda report: report(sales))
 
 
 def revenue_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:

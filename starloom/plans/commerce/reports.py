@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import dates
-from starloom.functions.decimals import mean, percent, ratio, rounded, total
+from starloom.functions.decimals import mean, percent, ratio, total
 from starloom.functions.text import format_count, format_money
 from starloom.operators.joins import lookup
 from starloom.operators.summaries import growth, highest_first, share_of_total
 from starloom.plans.commerce.rules import SHIPPING_BANDS, UNSHIPPED_STATUS
-from starloom.plans.commerce.sales import Sales
+from starloom.plans.commerce.sales import Sales, line_figures, order_figures, summed_order_figures
 from starloom.sources.scratch import materialize
 
 HIERARCHY = ["category", "subcategory", "product_id"]
@@ -30,37 +30,11 @@ _HEADLINE_AMOUNTS = {
 _HEADLINE_COUNTS = ("total_orders", "units_sold", "active_customers")
 
 
-def _order_figures() -> list[Column]:
-    """Aggregates over orders that can be summed up again, and that give the mean order value."""
-    return [
-        F.count("*").alias("orders"),
-        total("net_revenue").alias("net_revenue"),
-        F.count("net_revenue").alias("priced_orders"),
-    ]
-
-
-def _summed_order_figures() -> list[Column]:
-    return [
-        F.zeroifnull(F.sum("orders")).alias("orders"),
-        total("net_revenue").alias("net_revenue"),
-        F.sum("priced_orders").alias("priced_orders"),
-    ]
-
-
 def _with_order_value(groups: DataFrame) -> DataFrame:
     value = ratio("net_revenue", "priced_orders")
     return groups.withColumn("avg_order_value", value).drop("priced_orders")
 
 
-def _line_figures() -> list[Column]:
-    return [
-        F.sum("quantity").alias("units_sold"),
-        total("line_net").alias("net_revenue"),
-        total("line_margin").alias("gross_profit"),
-        mean("margin_pct", 1).alias("avg_margin_pct"),
-    ]
-
-
 def _by_period(orders: DataFrame, unit: str, *figures: Column) -> DataFrame:
     """Figures of dated active orders per year, quarter or month, which ``start`` identifies."""
     dated = orders.where(F.col("is_active") & F.col("order_date").isNotNull())
@@ -68,22 +42,14 @@ def _by_period(orders: DataFrame, unit: str, *figures: Column) -> DataFrame:
 
 
 def _by_customer_group(sales: Sales, attribute: str) -> DataFrame:
-    """Customers, buyers or not, and their order figures per value of a customer attribute.
-
-    Orders are summed per customer before the join, so a very busy customer cannot skew it.
-    """
-    spending = sales.orders.where("is_active").groupBy("customer_key").agg(*_order_figures())
-    return (
-        sales.customers.join(spending, "customer_key", "left")
-        .groupBy(attribute)
-        .agg(F.count("*").alias("customers"), *_summed_order_figures())
-    )
+    customers = F.sum("customers").alias("customers")
+    return sales.customer_groups.groupBy(attribute).agg(customers, *summed_order_figures())
 
 
 def _by_place(sales: Sales, *labels: str) -> DataFrame:
-    with_orders = _by_customer_group(sales, "location_key").where(F.col("orders") > 0)
+    with_orders = sales.customer_groups.where(F.col("orders") > 0)
     places = with_orders.join(sales.locations, "location_key").groupBy(*labels)
-    figures = _with_order_value(places.agg(*_summed_order_figures()))
+    figures = _with_order_value(places.agg(*summed_order_figures()))
     return highest_first(figures, "net_revenue", labels)
 
 
@@ -127,7 +93,7 @@ def revenue_by_year(sales: Sales) -> DataFrame:
     """Orders, revenue and profit per year, with the growth since the last year that had orders."""
     profit = total("gross_margin").alias("gross_profit")
     return (
-        _by_period(sales.costed_orders, "year", *_order_figures(), profit)
+        _by_period(sales.costed_orders, "year", *order_figures(), profit)
         .select(
             F.year("start").cast("smallint").alias("year"),
             "orders",
@@ -142,7 +108,7 @@ def revenue_by_year(sales: Sales) -> DataFrame:
 def revenue_by_quarter(sales: Sales) -> DataFrame:
     """Orders, revenue, profit and mean order value per quarter, in time order."""
     profit = total("gross_margin").alias("gross_profit")
-    quarters = _by_period(sales.costed_orders, "quarter", *_order_figures(), profit)
+    quarters = _by_period(sales.costed_orders, "quarter", *order_figures(), profit)
     labelled = quarters.select(dates.quarter_label("start", " ").alias("period"), "*")
     return _with_order_value(labelled).orderBy("start").drop("start")
 
@@ -161,32 +127,32 @@ def monthly_revenue(sales: Sales) -> DataFrame:
 def top_products(sales: Sales, limit: int = 10) -> DataFrame:
     """The products with the most revenue. Those alike in name, category and brand count as one."""
     product = ["product_name", "category", "brand"]
-    products = sales.active_lines.groupBy(*product).agg(*_line_figures())
+    products = sales.active_lines.groupBy(*product).agg(*line_figures())
     return highest_first(products, "net_revenue", product).limit(limit)
 
 
 def revenue_by_category(sales: Sales) -> DataFrame:
     """Orders, units, revenue and margin per category. An order counts in each that it touches."""
-    orders = F.count_distinct("order_id").alias("orders")
-    categories = sales.active_lines.groupBy("category").agg(orders, *_line_figures())
+    categories = sales.categories.drop("min_margin_pct", "max_margin_pct")
     return highest_first(categories, "net_revenue", ["category"])
 
 
 def category_revenue_margin(sales: Sales) -> DataFrame:
     """Revenue against the mean line margin per category, highest revenue first."""
-    categories = sales.active_lines.groupBy("category").agg(
-        total("line_net").alias("net_revenue"), mean("margin_pct", 1).alias("avg_margin")
+    categories = sales.categories.select(
+        "category", "net_revenue", F.col("avg_margin_pct").alias("avg_margin")
     )
     return highest_first(categories, "net_revenue", ["category"])
 
 
 def margin_by_category(sales: Sales) -> DataFrame:
     """The mean, lowest and highest line margin and the total margin per category."""
-    categories = sales.active_lines.groupBy("category").agg(
-        mean("margin_pct", 1).alias("avg_margin_pct"),
-        rounded(F.min("margin_pct"), 1).alias("min_margin_pct"),
-        rounded(F.max("margin_pct"), 1).alias("max_margin_pct"),
-        total("line_margin").alias("total_margin"),
+    categories = sales.categories.select(
+        "category",
+        "avg_margin_pct",
+        "min_margin_pct",
+        "max_margin_pct",
+        F.col("gross_profit").alias("total_margin"),
     )
     return highest_first(categories, "avg_margin_pct", ["category"])
 
@@ -258,7 +224,7 @@ def geo_by_region(sales: Sales) -> DataFrame:
 
 def payment_analysis(sales: Sales) -> DataFrame:
     """Orders of every status, their share and revenue per payment method, most orders first."""
-    usage = sales.orders.groupBy("payment_key").agg(*_order_figures())
+    usage = sales.orders.groupBy("payment_key").agg(*order_figures())
     methods = usage.join(sales.payments, "payment_key").select(
         "payment_method",
         "payment_type",
@@ -274,7 +240,7 @@ def order_status_breakdown(sales: Sales) -> DataFrame:
     """All orders, their share, revenue and margin per status, most orders first."""
     statuses = (
         sales.costed_orders.groupBy("order_status")
-        .agg(*_order_figures(), total("gross_margin").alias("gross_margin"))
+        .agg(*order_figures(), total("gross_margin").alias("gross_margin"))
         .withColumn("pct", share_of_total("orders"))
         .select("order_status", "orders", "pct", "net_revenue", "gross_margin")
     )

@@ -1,22 +1,51 @@
 """What the sales reports read, backed either by the stored star or directly by staging."""
 
 from functools import cached_property
-from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_from_key
+from starloom.functions.decimals import mean, rounded, total
 from starloom.operators.joins import lookup
 from starloom.plans.commerce import rules, star, tables
+from starloom.session import concurrently
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source
 
 _PRODUCT_LABELS = ["product_id", "product_name", "category", "subcategory", "brand"]
 
 
-class Sales(Protocol):
-    """Orders, lines and the dimensions that describe them.
+def order_figures() -> list[Column]:
+    """Aggregates over orders that can be summed up again, and that give the mean order value."""
+    return [
+        F.count("*").alias("orders"),
+        total("net_revenue").alias("net_revenue"),
+        F.count("net_revenue").alias("priced_orders"),
+    ]
+
+
+def summed_order_figures() -> list[Column]:
+    """Aggregates that combine several rows of `order_figures`."""
+    return [
+        F.zeroifnull(F.sum("orders")).alias("orders"),
+        total("net_revenue").alias("net_revenue"),
+        F.sum("priced_orders").alias("priced_orders"),
+    ]
+
+
+def line_figures() -> list[Column]:
+    """Aggregates over lines: units, revenue, profit and the unweighted mean margin."""
+    return [
+        F.sum("quantity").alias("units_sold"),
+        total("line_net").alias("net_revenue"),
+        total("line_margin").alias("gross_profit"),
+        mean("margin_pct", 1).alias("avg_margin_pct"),
+    ]
+
+
+class Sales:
+    """Orders, lines, the dimensions that describe them, and two summaries that reports share.
 
     Attributes:
         orders: One row per order, with ``order_date``, ``is_active`` and its revenue totals.
@@ -34,8 +63,42 @@ class Sales(Protocol):
     locations: DataFrame
     payments: DataFrame
 
+    @cached_property
+    def customer_groups(self) -> DataFrame:
+        """Customers, buyers or not, and their active orders per tier, age group and location.
+
+        Orders are summed per customer before the join, so a very busy customer cannot skew it.
+        """
+        spending = self.orders.where("is_active").groupBy("customer_key").agg(*order_figures())
+        return (
+            self.customers.join(spending, "customer_key", "left")
+            .groupBy("loyalty_tier", "age_group", "location_key")
+            .agg(F.count("*").alias("customers"), *summed_order_figures())
+        )
 
-class StarSales:
+    @cached_property
+    def categories(self) -> DataFrame:
+        """Figures of the active lines per category. Spark computes only those that are used."""
+        return self.active_lines.groupBy("category").agg(
+            F.count_distinct("order_id").alias("orders"),
+            *line_figures(),
+            rounded(F.min("margin_pct"), 1).alias("min_margin_pct"),
+            rounded(F.max("margin_pct"), 1).alias("max_margin_pct"),
+        )
+
+    def for_many_reports(self) -> "Sales":
+        """Compute what reports share now, once, instead of in each of them."""
+        concurrently(self.customers.sparkSession, [self._store_orders, self._store_categories])
+        return self
+
+    def _store_orders(self) -> None:
+        self.customer_groups = materialize(self.customer_groups)
+
+    def _store_categories(self) -> None:
+        self.categories = materialize(self.categories)
+
+
+class StarSales(Sales):
     """`Sales` read from the stored star."""
 
     def __init__(self, source: Source) -> None:
@@ -51,7 +114,7 @@ class StarSales:
         self.payments = source.read(tables.DIM_PAYMENT)
 
 
-class StagedSales:
+class StagedSales(Sales):
     """`Sales` computed from staging, with natural keys and only the joins that a report needs."""
 
     def __init__(self, shop: star.Shop) -> None:
@@ -71,7 +134,7 @@ class StagedSales:
         items = self._shop.items
         products = self._shop.products.select(*_PRODUCT_LABELS, "cost_price")
         active = self._shop.orders.where(rules.is_active("status")).select("order_id").distinct()
-        lines = lookup(items, active, "order_id", "left_semi")
+        lines = lookup(items, active, "order_id", "left_semi", shuffle=True)
         return rules.with_margin(lookup(lines, products, "product_id", "inner", sample_from=items))
 
     @cached_property
@@ -87,10 +150,9 @@ class StagedSales:
     def payments(self) -> DataFrame:
         return star.dim_payment(self._shop, star.natural_keys)
 
-    def share_orders(self) -> "StagedSales":
-        """Total the orders once, now, for all the reports that follow."""
+    def _store_orders(self) -> None:
         self.orders = self.costed_orders = materialize(self.costed_orders)
-        return self
+        super()._store_orders()
 
     def _with_totals(self, lines: DataFrame) -> DataFrame:
         headers = self._shop.orders.select(

@@ -185,7 +185,8 @@ def _costed_items(shop: Shop, dims: Star) -> DataFrame:
 def fact_sales(shop: Shop, dims: Star, keying: Keying = dense_keys) -> DataFrame:
     """One row per order line. Measures are derived last, so that narrow rows are shuffled."""
     headers = rules.distinct_orders(_headers(shop, dims))
-    lines = lookup(_costed_items(shop, dims), headers, "order_id", sample_from=shop.items)
+    items = _costed_items(shop, dims)
+    lines = lookup(items, headers, "order_id", sample_from=shop.items, shuffle=True)
     return keying(rules.with_margin(lines), tables.FACT_SALES)
 
 
@@ -223,4 +224,5 @@ def read_with_natural_keys(source: Source, table: Table) -> DataFrame:
 def sales_lines(shop: Shop) -> DataFrame:
     """Every order line with its revenue and its order's date and customer."""
     headers = shop.orders.select("order_id", "customer_id", "order_date", "order_year")
-    return rules.with_revenue(lookup(shop.items, rules.distinct_orders(headers), "order_id"))
+    lines = lookup(shop.items, rules.distinct_orders(headers), "order_id", shuffle=True)
+    return rules.with_revenue(lines)

@@ -1,13 +1,15 @@
 """What both stars share: checking their tables before a write, auditing and querying them."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.constraints import check_known, check_rows, check_unique, require
+from starloom.operators.constraints import ConstraintViolation, check_rows, check_unique, require
 from starloom.operators.joins import flag_known
+from starloom.operators.keys import key_statistics
 from starloom.operators.summaries import union_all
 from starloom.session import concurrently
 from starloom.sources.tables import Table
@@ -16,30 +18,62 @@ from starloom.sources.warehouse import Warehouse
 Star = Mapping[Table, DataFrame]
 
 
-def declared_checks(table: Table, star: Star) -> list[DataFrame]:
-    """Reports on the required columns, checks, keys and foreign keys that a table declares."""
-    rows = star[table]
-    required = [field.name for field in table.schema if not field.nullable]
-    conditions = {f"{name} filled": f"{name} IS NOT NULL" for name in required} | table.checks
-    named = {f"{table.name}: {rule}": F.expr(condition) for rule, condition in conditions.items()}
-    reports = [check_rows(rows, named)]
-    for key in filter(None, [(table.key,), table.unique]):
-        reports.append(check_unique(rows, f"{table.name}: {', '.join(key)} unique", key))
+def _measure_keys(spark: SparkSession, star: Star, tables: Iterable[Table]) -> dict[Table, Row]:
+    def measure(table: Table) -> tuple[Table, Row]:
+        return table, key_statistics(star[table], table.key).first()
+
+    return dict(concurrently(spark, [partial(measure, table) for table in tables]))
+
+
+def _resolve_foreign_keys(
+    table: Table, star: Star, keys: Mapping[Table, Row]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """A table's rows, and for each foreign key a condition that is false where it points nowhere.
+
+    Where a dimension's keys were measured to have no gaps, lying between the lowest and the
+    highest is proof enough, and the fact need not be joined to it.
+    """
+    rows, resolves = star[table], {}
     for column, parent in table.references.items():
-        parent_keys = star[parent].select(parent.key)
-        reports.append(check_known(rows, f"{table.name}: {column} known", column, parent_keys))
-    return reports
+        span = keys[parent]
+        if span.distinct_keys == span.max_key - span.min_key + 1:
+            resolves[column] = F.expr(f"{column} BETWEEN {span.min_key} AND {span.max_key}")
+        else:
+            parents = star[parent].select(parent.key).toDF(column)
+            rows = flag_known(rows, parents, column, f"{column}_known", sample_from=star[table])
+            resolves[column] = F.expr(f"{column} IS NULL OR {column}_known")
+    return rows, resolves
+
+
+def _require_valid_rows(table: Table, star: Star, keys: Mapping[Table, Row]) -> None:
+    rows, resolves = _resolve_foreign_keys(table, star, keys)
+    conditions = (
+        {f"{f.name} filled": F.expr(f"{f.name} IS NOT NULL") for f in table.schema if not f.nullable}
+        | {rule: F.expr(condition) for rule, condition in table.checks.items()}
+        | {f"{column} known": condition for column, condition in resolves.items()}
+    )
+    require(check_rows(rows, {f"{table.name}: {rule}": c for rule, c in conditions.items()}))
+
 
+def _require_unique_keys(table: Table, star: Star, keys: Mapping[Table, Row]) -> None:
+    if repeats := keys[table].row_count - keys[table].distinct_keys:
+        raise ConstraintViolation({f"{table.name}: {table.key} unique": repeats})
+    if table.unique:
+        rule = f"{table.name}: {', '.join(table.unique)} unique"
+        require(check_unique(star[table], rule, table.unique))
 
-def publish(warehouse: Warehouse, dimensions: Star, facts: Star | None = None) -> None:
+
+def publish(warehouse: Warehouse, dimensions: Star, facts: Star) -> None:
     """Store the dimensions, then the facts, provided that all obey their declared constraints.
 
-    A violation is raised before anything is written, so the stored star stays as it was.
+    A `ConstraintViolation` is raised before anything is written, so the stored star stays as it
+    was.
     """
-    star = {**dimensions, **(facts or {})}
-    reports = [report for table in star for report in declared_checks(table, star)]
-    concurrently(warehouse.spark, [partial(require, report) for report in reports])
-    warehouse.replace_all(dimensions, facts or {})
+    star = {**dimensions, **facts}
+    keys = _measure_keys(warehouse.spark, star, star)
+    checks = (_require_valid_rows, _require_unique_keys)
+    concurrently(warehouse.spark, [partial(c, t, star, keys) for t in reversed(star) for c in checks])
+    warehouse.replace_all(dimensions, facts)
 
 
 def replace_if_passed(
@@ -54,25 +88,19 @@ def replace_if_passed(
     return warehouse.replace(table, rows)
 
 
-def _measure(warehouse: Warehouse, table: Table) -> DataFrame:
-    stored = rows = warehouse.read(table).select(table.key, *table.references)
-    dangles = F.lit(False)
-    for column, parent in table.references.items():
-        parent_keys = warehouse.read(parent).select(F.col(parent.key).alias(column))
-        rows = flag_known(rows, parent_keys, column, f"{column}_known", sample_from=stored)
-        dangles |= F.col(column).isNotNull() & ~F.col(f"{column}_known")
-    return rows.agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(table.key).alias("distinct_keys"),
-        F.zeroifnull(F.max(table.key)).cast("bigint").alias("max_key"),
-        F.count_if(dangles).alias("dangling_keys"),
-    )
-
-
 def audit(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """Per stored table: its rows, its distinct and highest own key, and rows that point nowhere."""
-    return union_all(_measure(warehouse, table) for table in tables)
+    star = {table: warehouse.read(table) for table in tables}
+    parents = {parent for table in tables for parent in table.references.values()}
+    keys = _measure_keys(warehouse.spark, star, parents)
+
+    def measure(table: Table) -> DataFrame:
+        rows, resolves = _resolve_foreign_keys(table, star, keys)
+        flagged = rows.withColumn("dangling_keys", ~reduce(and_, resolves.values(), F.lit(True)))
+        statistics = key_statistics(flagged, table.key, "dangling_keys").drop("min_key")
+        return statistics.select(F.lit(table.name).alias("table_name"), "*")
+
+    return union_all(map(measure, tables))
 
 
 def run_sql(

@@ -13,6 +13,7 @@ from starloom.plans.stages import Job, Stage
 from starloom.plans.weather import cleaning, incremental, payloads, quality, reports, star, tables
 from starloom.plans.weather.conditions import dim_weather_condition
 from starloom.session import concurrently
+from starloom.sources.batches import spread
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source, Table
 from starloom.sources.text_files import read_json_lines, write_json_lines
@@ -62,13 +63,14 @@ def load_cities(source: Source, warehouse: Warehouse) -> DataFrame:
 
 def quarantine_payloads(source: Source, warehouse: Warehouse) -> DataFrame:
     """Store the weather responses that cannot be loaded, without loading the others."""
-    judged = payloads.judge_weather(source.read(tables.WEATHER_PAYLOADS))
+    judged = payloads.judge_weather(spread(source.read(tables.WEATHER_PAYLOADS)))
     return warehouse.replace(tables.REJECTED_WEATHER_PAYLOADS, split_by_reason(judged).rejects)
 
 
 def ingest_weather(source: Source, warehouse: Warehouse) -> DataFrame:
     """Land the weather responses, set bad ones aside and stage the days of the others."""
-    judged = materialize(payloads.judge_weather(_land(source, warehouse, tables.WEATHER_PAYLOADS)))
+    landed = _land(source, warehouse, tables.WEATHER_PAYLOADS)
+    judged = materialize(payloads.judge_weather(spread(landed)))
     warehouse.replace_all(
         {
             tables.WEATHER_RAW: incremental.as_staged(payloads.unnest_days(judged)),
@@ -153,9 +155,9 @@ def check_staging(source: Source, warehouse: Warehouse) -> DataFrame:
 
 def store_reports(source: Source, warehouse: Warehouse) -> DataFrame:
     """Store all reports on the stored star, and quality notes on staging; return the findings."""
-    climate = reports.Climate.of_star(warehouse)
-    results = {table: report(climate) for table, report in REPORTS.items()}
-    results[QUALITY] = quality.cleaning_effects(source.read(tables.WEATHER_RAW))
+    climate = reports.Climate.of_star(warehouse).for_many_reports()
+    results = {table: partial(report, climate) for table, report in REPORTS.items()}
+    results[QUALITY] = partial(quality.cleaning_effects, source.read(tables.WEATHER_RAW))
     warehouse.replace_all(results)
     return warehouse.read(FINDINGS)
 

@@ -21,7 +21,7 @@ from starloom.plans.weather import (
     tables,
 )
 from starloom.plans.weather.tables import CITY, COUNTRIES_RAW, WEATHER_RAW
-from starloom.sources.batches import file_batches
+from starloom.sources.batches import file_batches, spread
 from starloom.sources.merge_table import MergeTable
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import InputFolder
@@ -38,7 +38,7 @@ def _climate(spark: SparkSession, data_dir: str) -> reports.Climate:
 
 def _fetched_batches(inputs: InputFolder, batches: int) -> list[DataFrame]:
     """The days of all loadable responses, in batches of whole responses."""
-    judged = materialize(payloads.judge_weather(inputs.read(tables.WEATHER_PAYLOADS)))
+    judged = materialize(payloads.judge_weather(spread(inputs.read(tables.WEATHER_PAYLOADS))))
     return [payloads.unnest_days(batch) for batch in file_batches(judged, batches)]
 
 

@@ -5,6 +5,7 @@ staging. Both give the same answers.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from starloom.operators.summaries import highest_first, lowest_first, share_of_t
 from starloom.plans.weather import cleaning, star
 from starloom.plans.weather.conditions import dim_weather_condition
 from starloom.plans.weather.tables import CITY, COUNTRIES_RAW, WEATHER_RAW
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
 
@@ -27,7 +29,7 @@ _NAMED_CITY = ["city_name", "country"]
 _AVERAGED = ("temp_max", "temp_min", "temp_mean", "temp_range", "windspeed_max")
 
 
-@dataclass(frozen=True)
+@dataclass
 class Climate:
     """The observations in known countries, and the way to their places' names.
 
@@ -63,6 +65,7 @@ class Climate:
         """Add the place names to rows that have the city key; best done after aggregating."""
         return lookup(rows, self.places, self.place_key, "inner", sample_from=self.days)
 
+    @cached_property
     def city_totals(self) -> DataFrame:
         """Sums, counts and extremes per named city. Spark computes only those that are used."""
         totals = self.days.groupBy(*self.city_key).agg(
@@ -78,6 +81,11 @@ class Climate:
         )
         return self.named(totals)
 
+    def for_many_reports(self) -> "Climate":
+        """Compute the city totals now, once, instead of in each of the reports that use them."""
+        self.city_totals = materialize(self.city_totals)
+        return self
+
 
 def _daily_mean(measure: str) -> Column:
     """Aggregate over city totals: the mean of a measure over all days of the cities."""
@@ -92,81 +100,57 @@ def _with_conditions(rows: DataFrame, how: str) -> DataFrame:
 def hottest_cities(climate: Climate, limit: int = 5) -> DataFrame:
     """The cities with the highest mean daily maximum."""
     place = [*_NAMED_CITY, "region"]
-    cities = (
-        climate.city_totals()
-        .groupBy(*place)
-        .agg(
-            _daily_mean("temp_max").alias("avg_max_temp_c"),
-            rounded(F.max("record_high")).alias("record_high_c"),
-        )
+    cities = climate.city_totals.groupBy(*place).agg(
+        _daily_mean("temp_max").alias("avg_max_temp_c"),
+        rounded(F.max("record_high")).alias("record_high_c"),
     )
     return highest_first(cities, "avg_max_temp_c", place).limit(limit)
 
 
 def coldest_cities(climate: Climate, limit: int = 5) -> DataFrame:
     """The cities with the lowest mean daily minimum."""
-    cities = (
-        climate.city_totals()
-        .groupBy(*_NAMED_CITY)
-        .agg(
-            _daily_mean("temp_min").alias("avg_min_temp_c"),
-            rounded(F.min("record_low")).alias("record_low_c"),
-        )
+    cities = climate.city_totals.groupBy(*_NAMED_CITY).agg(
+        _daily_mean("temp_min").alias("avg_min_temp_c"),
+        rounded(F.min("record_low")).alias("record_low_c"),
     )
     return lowest_first(cities, "avg_min_temp_c", _NAMED_CITY).limit(limit)
 
 
 def precipitation_by_city(climate: Climate) -> DataFrame:
     """Each city's total rain, rainy days and their share of its days, wettest first."""
-    cities = (
-        climate.city_totals()
-        .groupBy(*_NAMED_CITY)
-        .agg(
-            rounded(F.sum("precipitation"), 1).alias("total_precip_mm"),
-            F.sum("rainy_days").alias("rainy_days"),
-            percent(F.sum("rainy_days"), F.sum("days")).alias("pct_rainy"),
-        )
+    cities = climate.city_totals.groupBy(*_NAMED_CITY).agg(
+        rounded(F.sum("precipitation"), 1).alias("total_precip_mm"),
+        F.sum("rainy_days").alias("rainy_days"),
+        percent(F.sum("rainy_days"), F.sum("days")).alias("pct_rainy"),
     )
     return highest_first(cities, "total_precip_mm", _NAMED_CITY)
 
 
 def freezing_days(climate: Climate) -> DataFrame:
     """Each city's freezing days and lowest temperature, most freezing days first."""
-    cities = (
-        climate.city_totals()
-        .groupBy(*_NAMED_CITY)
-        .agg(
-            F.sum("freezing_days").alias("freezing_days"),
-            rounded(F.min("record_low"), 1).alias("coldest_temp_c"),
-        )
+    cities = climate.city_totals.groupBy(*_NAMED_CITY).agg(
+        F.sum("freezing_days").alias("freezing_days"),
+        rounded(F.min("record_low"), 1).alias("coldest_temp_c"),
     )
     return highest_first(cities, "freezing_days", _NAMED_CITY)
 
 
 def windiest_cities(climate: Climate) -> DataFrame:
     """Each city's mean and record wind speed, windiest first."""
-    cities = (
-        climate.city_totals()
-        .groupBy(*_NAMED_CITY)
-        .agg(
-            _daily_mean("windspeed_max").alias("avg_wind_kmh"),
-            rounded(F.max("record_wind")).alias("record_wind_kmh"),
-        )
+    cities = climate.city_totals.groupBy(*_NAMED_CITY).agg(
+        _daily_mean("windspeed_max").alias("avg_wind_kmh"),
+        rounded(F.max("record_wind")).alias("record_wind_kmh"),
     )
     return highest_first(cities, "avg_wind_kmh", _NAMED_CITY)
 
 
 def regional_climate(climate: Climate) -> DataFrame:
     """Temperature, rain and wind per world region, warmest first."""
-    regions = (
-        climate.city_totals()
-        .groupBy("region")
-        .agg(
-            _daily_mean("temp_mean").alias("avg_temp_c"),
-            rounded(F.sum("precipitation"), 0).alias("total_precip_mm"),
-            _daily_mean("windspeed_max").alias("avg_wind_kmh"),
-            F.sum("days").alias("observation_days"),
-        )
+    regions = climate.city_totals.groupBy("region").agg(
+        _daily_mean("temp_mean").alias("avg_temp_c"),
+        rounded(F.sum("precipitation"), 0).alias("total_precip_mm"),
+        _daily_mean("windspeed_max").alias("avg_wind_kmh"),
+        F.sum("days").alias("observation_days"),
     )
     return highest_first(regions, "avg_temp_c", ["region"])
 
@@ -238,15 +222,11 @@ def hottest_days(climate: Climate, limit: int = 10) -> DataFrame:
     )
 
 
-def hot_runs(hot_days: DataFrame, city_key: list[str], min_days: int = HEAT_WAVE_DAYS) -> DataFrame:
-    """Each city's runs of at least ``min_days`` consecutive dates."""
-    runs = daily_runs(hot_days, city_key, "date", "consecutive_days")
-    return runs.where(F.col("consecutive_days") >= min_days)
-
-
 def heat_waves(climate: Climate, min_days: int = HEAT_WAVE_DAYS) -> DataFrame:
     """Every run of consecutive hot days in a city, longest first. A missing day ends a run."""
-    waves = climate.named(hot_runs(climate.days.where("is_hot_day"), climate.city_key, min_days))
+    hot_days = climate.days.where("is_hot_day")
+    runs = daily_runs(hot_days, climate.city_key, "date", "consecutive_days")
+    waves = climate.named(runs.where(F.col("consecutive_days") >= min_days))
     listed = waves.select(*CITY, "start_date", "end_date", "consecutive_days")
     return highest_first(listed, "consecutive_days", ["start_date", *CITY])
 
@@ -285,7 +265,7 @@ def findings(climate: Climate) -> DataFrame:
     value = F.col("value")
     standing = F.when(F.col("insight") == "coldest", value).otherwise(-value)
     return (
-        climate.city_totals()
+        climate.city_totals
         .withColumns(figures)
         .unpivot([*CITY, "country"], list(figures), "insight", "value")
         .where(value.isNotNull())

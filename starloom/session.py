@@ -1,6 +1,6 @@
 """The Spark session that the command line uses, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -21,6 +21,10 @@ SETTINGS = {
     # A JSON object that repeats a key keeps the last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stage runs dozens of queries: keep their generated code, and build them without recording
+    # a Python call site for every expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -32,12 +36,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 
     Small tables then use the cores that a large one leaves idle. Every task has ended by the time
     the first failure is raised, so no write is left running behind the caller's back.
     """
+    if len(tasks) == 1:
+        return [tasks[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

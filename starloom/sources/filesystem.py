@@ -1,7 +1,5 @@
 """Small files on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
-from collections.abc import Iterable
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,13 +27,12 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, location: str, text: str | Iterable[str]) -> None:
-    """Create or overwrite a text file, from one string or piece by piece."""
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or overwrite a small text file."""
     filesystem, path = _resolve(spark, location)
     stream = filesystem.create(path, True)
     try:
-        for piece in [text] if isinstance(text, str) else text:
-            stream.write(piece.encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import conform
+from starloom.operators.dedup import last_per_key
 from starloom.sources import filesystem
 from starloom.sources.layout import partition_values
 from starloom.sources.tables import Table
@@ -57,9 +58,23 @@ class MergeTable:
         self._write_journal(touched)
         self._finish_pending()
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Store ``changes`` in place of the rows with the same key."""
-        self.merge(changes, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+    def upsert(self, changes: DataFrame, key: Sequence[str], version: Column | None = None) -> None:
+        """Store ``changes`` in place of the rows with the same key.
+
+        With a ``version``, keys may repeat in the changes, and the row with the highest version
+        wins, be it new or stored. Stored rows that no change contests only pass through a join,
+        which needs no shuffle when the batch is small.
+        """
+
+        def combine(stored: DataFrame, winners: DataFrame) -> DataFrame:
+            changed_keys = changes.select(*key)
+            if version is not None:
+                changed_keys = changed_keys.distinct()
+                contested = stored.join(changed_keys, key, "left_semi")
+                winners = last_per_key(contested.unionByName(changes), key, version)
+            return stored.join(changed_keys, key, "left_anti").unionByName(winners)
+
+        self.merge(changes, combine)
 
     @property
     def _partition(self) -> Column:

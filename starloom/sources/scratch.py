@@ -44,10 +44,7 @@ def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached until the outermost ``with`` block that asks for it has ended."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Keep ``rows`` cached for the actions inside the ``with`` block."""
     rows.persist()
     try:
         yield rows

@@ -1,6 +1,6 @@
 """The warehouse: Parquet tables in layers under one folder, also named in Spark's catalog."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -18,6 +18,8 @@ from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import InputFolder, Table
 from starloom.sources.text_files import write_csv
 
+Rows = DataFrame | Callable[[], DataFrame]
+
 _WRITING = "writing"
 _COMPLETE = "complete"
 
@@ -75,10 +77,11 @@ class Warehouse:
         self.replace_all({table: rows})
         return self.read(table)
 
-    def replace_all(self, *groups: Mapping[Table, DataFrame]) -> None:
+    def replace_all(self, *groups: Mapping[Table, Rows]) -> None:
         """Replace tables that belong together. None can be read until all are written.
 
-        The groups are written one after the other, the tables of a group at the same time.
+        The groups are written one after the other, the tables of a group at the same time. Rows
+        that are given as a function are also planned at the same time.
         """
         tables = [table for group in groups for table in group]
         self._set_status(tables, _WRITING)
@@ -140,7 +143,8 @@ class Warehouse:
         listing = " ".join(f"PARTITION ({table.partition_by} = {value})" for value in partitions)
         self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} ADD IF NOT EXISTS {listing}")
 
-    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+    def _overwrite(self, table: Table, content: Rows) -> None:
+        rows = content if isinstance(content, DataFrame) else content()
         if table.columns:
             rows = conform(rows, table.schema)
         writer = parquet_writer(rows, table).option("partitionOverwriteMode", "static")

@@ -42,7 +42,7 @@ def stream_heat_waves(
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     days = replay(inputs, warehouse, WEATHER_RAW, batches)
     weather.track_heat_waves(days, warehouse).awaitTermination()
-    return MergeTable(warehouse, weather.HEAT_WAVES).read().drop("bucket")
+    return weather.current_heat_waves(warehouse)
 
 
 def stream_daily_revenue(

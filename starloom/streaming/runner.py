@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sources import filesystem
-from starloom.sources.batches import rows_per_file
+from starloom.sources.batches import batch_length, rows_per_file
 from starloom.sources.tables import InputFolder, Table
 from starloom.sources.warehouse import Warehouse
 
@@ -48,7 +48,7 @@ def replay(inputs: InputFolder, warehouse: Warehouse, table: Table, batches: int
             writer = rows.write.option("maxRecordsPerFile", rows_per_file(rows, batches))
             writer.mode("overwrite").parquet(folder)
     files = len(table.reader(spark).parquet(folder).inputFiles())
-    return arrivals(spark, folder, table, min(max(files // batches, 1), MAX_FILES_PER_BATCH))
+    return arrivals(spark, folder, table, min(batch_length(files, batches), MAX_FILES_PER_BATCH))
 
 
 @contextmanager

@@ -11,16 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import month_key
 from starloom.functions.decimals import ratio, rounded
+from starloom.operators.runs import daily_runs
 from starloom.operators.screening import split_by_reason
 from starloom.plans.weather import cleaning, payloads, tables
-from starloom.plans.weather.reports import hot_runs
+from starloom.plans.weather.reports import HEAT_WAVE_DAYS
 from starloom.plans.weather.tables import CITY, CITY_COLUMNS
 from starloom.sources.merge_table import MergeTable
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
 
-# Changing this number means rebuilding the stored hot days and heat waves.
+# Changing this number means rebuilding the stored hot spells.
 CITY_BUCKETS = 8
 
 STREAMED_DAYS = Table(
@@ -47,19 +48,12 @@ CITY_MONTHS = Table(
     month_key INT""",
     partition_by="month_key",
 )
-HOT_DAYS = Table(
+HOT_SPELLS = Table(
     tables.REPORTS,
-    "live_hot_days",
-    "The hot days of each city and month, kept current by a stream.",
-    f"{CITY_COLUMNS}, month_start DATE NOT NULL, hot_dates ARRAY<DATE>, bucket INT",
-    partition_by="bucket",
-)
-HEAT_WAVES = Table(
-    tables.REPORTS,
-    "live_heat_waves",
-    "Heat waves, kept current by a stream.",
+    "live_hot_spells",
+    "Every run of hot days, kept current by a stream. Those of three days or more are heat waves.",
     f"""{CITY_COLUMNS}, start_date DATE NOT NULL, end_date DATE NOT NULL,
-    consecutive_days BIGINT NOT NULL, bucket INT""",
+    consecutive_days BIGINT NOT NULL, bucket INT COMMENT 'A hash of the city'""",
     partition_by="bucket",
 )
 
@@ -130,26 +124,29 @@ def track_city_months(
     return start(figures, warehouse, CITY_MONTHS, store, trigger)
 
 
+def _revise_spells(stored: DataFrame, changed_months: DataFrame) -> DataFrame:
+    """Find the spells of the changed cities again, with the changed months' hot days replaced."""
+    city = [*CITY, "bucket"]
+    cities = changed_months.select(*CITY)
+    standing_days = (
+        stored.join(cities, CITY, "left_semi")
+        .select(*city, F.explode(F.sequence("start_date", "end_date")).alias("date"))
+        .withColumn("month_start", F.trunc("date", "month"))
+        .join(changed_months, [*CITY, "month_start"], "left_anti")
+    )
+    revised_days = changed_months.select(*city, "month_start", F.explode("hot_dates").alias("date"))
+    spells = daily_runs(standing_days.unionByName(revised_days), city, "date", "consecutive_days")
+    return stored.join(cities, CITY, "left_anti").unionByName(spells)
+
+
 def track_heat_waves(
     staged_days: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the list of heat waves current.
+    """Keep the list of heat waves current; `current_heat_waves` reads it.
 
-    A late or revised day can extend, unite, split or withdraw waves, so all waves of the cities
-    that a batch touches are found again, from the stored hot days, and replace the earlier ones.
+    A late or revised day can extend, unite, split or withdraw waves. Runs that are still too short
+    are therefore stored as well, and a city's runs are all replaced when one of its days changes.
     """
-    hot_days = MergeTable(warehouse, HOT_DAYS)
-
-    def find_again(stored_waves: DataFrame, cities: DataFrame) -> DataFrame:
-        months = hot_days.read().join(cities, [*CITY, "bucket"], "left_semi")
-        days = months.select(*CITY, "bucket", F.explode("hot_dates").alias("date"))
-        untouched = stored_waves.join(cities, CITY, "left_anti")
-        return untouched.unionByName(hot_runs(days, [*CITY, "bucket"]))
-
-    def store(changed_months: DataFrame, _: int) -> None:
-        hot_days.upsert(changed_months, [*CITY, "month_start"])
-        MergeTable(warehouse, HEAT_WAVES).merge(changed_months.select(*CITY, "bucket"), find_again)
-
     dates = F.transform("days", lambda is_hot, day: F.when(is_hot, F.date_add("month_start", day)))
     months = _current_by_day(staged_days, F.col("is_hot_day")).select(
         *CITY,
@@ -157,4 +154,14 @@ def track_heat_waves(
         F.array_compact(dates).alias("hot_dates"),
         F.pmod(F.hash(*CITY), CITY_BUCKETS).alias("bucket"),
     )
-    return start(months, warehouse, HEAT_WAVES, store, trigger)
+
+    def store(changed_months: DataFrame, _: int) -> None:
+        MergeTable(warehouse, HOT_SPELLS).merge(changed_months, _revise_spells)
+
+    return start(months, warehouse, HOT_SPELLS, store, trigger)
+
+
+def current_heat_waves(warehouse: Warehouse, min_days: int = HEAT_WAVE_DAYS) -> DataFrame:
+    """The heat waves as of the last batch that `track_heat_waves` stored."""
+    spells = MergeTable(warehouse, HOT_SPELLS).read()
+    return spells.where(F.col("consecutive_days") >= min_days).drop("bucket")
