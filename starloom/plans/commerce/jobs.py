@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.screening import Screened
 from starloom.plans.commerce import cleaning, currencies, insights, quality, reports, star, tables
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
 from starloom.plans.commerce.sales import StarSales
@@ -15,7 +14,7 @@ from starloom.plans.stages import Job, Stage
 from starloom.session import concurrently
 from starloom.sources.markdown import write_document
 from starloom.sources.tables import Source, Table
-from starloom.sources.text_files import read_csv, write_csv
+from starloom.sources.text_files import CsvFolder
 from starloom.sources.warehouse import Warehouse
 
 
@@ -48,11 +47,11 @@ RESULTS = {report: _result(report.__name__, title) for report, title in _TITLES.
 
 def ingest(source: Source, warehouse: Warehouse) -> None:
     """Land the six exports as CSV files and load those, unchanged, into typed staging tables."""
+    landing = CsvFolder(warehouse.spark, f"{warehouse.root}/{tables.LANDING}")
 
     def land(export: Table) -> DataFrame:
-        folder = f"{warehouse.root}/{tables.LANDING}/{export.name}.csv"
-        write_csv(source.read(export), folder)
-        return read_csv(warehouse.spark, folder, export.schema)
+        landing.write(export, source.read(export))
+        return landing.read(export)
 
     landed = concurrently(warehouse.spark, [partial(land, export) for export in tables.EXPORTS])
     warehouse.replace_all(dict(zip(tables.EXPORTS, landed)))
@@ -65,39 +64,12 @@ def load_rates(source: Source, warehouse: Warehouse) -> DataFrame:
 
 
 def clean(source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
-    """Store the six clean tables with their CSV copies and their rejects.
-
-    Orders and lines are checked against the clean parents, so they go when their parent goes.
-    """
-    raw = {export: source.read(export) for export in tables.EXPORTS}
-
-    def customers_then_orders() -> tuple[Screened, Screened]:
-        customers = cleaning.clean_customers(raw[tables.CUSTOMERS], policy)
-        return customers, cleaning.clean_orders(raw[tables.ORDERS], customers.kept, policy)
-
-    countries, rates, products, (customers, orders) = concurrently(
-        warehouse.spark,
-        [
-            partial(cleaning.clean_countries, raw[tables.COUNTRIES]),
-            partial(cleaning.clean_currencies, raw[tables.CURRENCIES], policy),
-            partial(cleaning.clean_products, raw[tables.PRODUCTS], policy),
-            customers_then_orders,
-        ],
-    )
-    items = cleaning.clean_order_items(raw[tables.ORDER_ITEMS], orders.kept, products.kept)
-    screened = {
-        tables.ORDER_ITEMS: items,
-        tables.ORDERS: orders,
-        tables.CUSTOMERS: customers,
-        tables.PRODUCTS: products,
-        tables.CURRENCIES: rates,
-        tables.COUNTRIES: countries,
-    }
+    """Store the six clean tables with their CSV copies and their rejects."""
+    screened = cleaning.clean_all(source, policy)
     warehouse.replace_all(
         {tables.CLEAN_OF[export]: rows.kept for export, rows in screened.items()}
         | {tables.REJECTS_OF[export]: rows.rejects for export, rows in screened.items()}
     )
-    warehouse.export_csv(*tables.CLEAN_OF.values())
 
 
 def store_star(

@@ -326,6 +326,11 @@ def database_round_trip(
 # Reports, computed straight from the exports
 
 
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, units, revenue, cost and margin of each order id, with or without a header."""
+    return rules.order_totals(_sales(spark, data_dir).costed_lines)
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten headline totals over all active orders."""
     return reports.kpi_summary(_sales(spark, data_dir))
@@ -444,6 +449,19 @@ def commerce_constraint_report(
     return jobs.check_staging(*open_folders(spark, data_dir, warehouse))
 
 
+def commerce_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of cleaning: how many rows of each entity it would refuse, and why."""
+    return quality.reject_counts(cleaning.clean_all(InputFolder(spark, data_dir)))
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each export and in each table of a star built from them."""
+    inputs = InputFolder(spark, data_dir)
+    exports = {export: inputs.read(export) for export in tables.EXPORTS}
+    counted = exports | star.unstored_star(star.Shop(inputs))
+    return quality.row_counts({f"{t.layer}.{t.name}": rows for t, rows in counted.items()})
+
+
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the line fact with the order fact, and account for what only one of them holds."""
     shop = _shop(spark, data_dir)

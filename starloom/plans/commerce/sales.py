@@ -125,9 +125,14 @@ class StagedSales(Sales):
         return self._with_totals(rules.with_revenue(self._shop.items))
 
     @cached_property
-    def costed_orders(self) -> DataFrame:
+    def costed_lines(self) -> DataFrame:
+        """Every order line with its revenue, cost and margin."""
         costs = self._shop.products.select("product_id", "cost_price")
-        return self._with_totals(rules.with_margin(lookup(self._shop.items, costs, "product_id")))
+        return rules.with_margin(lookup(self._shop.items, costs, "product_id"))
+
+    @cached_property
+    def costed_orders(self) -> DataFrame:
+        return self._with_totals(self.costed_lines)
 
     @cached_property
     def active_lines(self) -> DataFrame:

@@ -81,6 +81,7 @@ CLEAN_COUNTRIES = Table(
     "One normalised row per valid country code.",
     f"""country_code STRING NOT NULL, row_id BIGINT NOT NULL, country_name STRING NOT NULL,
     region STRING NOT NULL, {_COUNTRY_DETAILS}""",
+    csv_copy=True,
 )
 CLEAN_CURRENCIES = Table(
     CLEAN,
@@ -88,12 +89,14 @@ CLEAN_CURRENCIES = Table(
     "The latest valid rate of each currency, with extreme rates capped.",
     """currency_code STRING NOT NULL, rate_date DATE NOT NULL, raw_rate DECIMAL(18,6) NOT NULL,
     rate_per_usd DECIMAL(18,6) NOT NULL, was_capped BOOLEAN NOT NULL""",
+    csv_copy=True,
 )
 CLEAN_PRODUCTS = Table(
     CLEAN,
     "products",
     "One validly priced product per SKU, with extreme prices capped.",
     f"{PRODUCTS.columns}, was_capped BOOLEAN NOT NULL, gross_margin_pct DECIMAL(18,2)",
+    csv_copy=True,
 )
 CLEAN_CUSTOMERS = Table(
     CLEAN,
@@ -101,6 +104,7 @@ CLEAN_CUSTOMERS = Table(
     "One current customer per valid e-mail address.",
     f"""customer_id BIGINT NOT NULL, full_name STRING NOT NULL, {_PERSON}, {_AGE}, {_ACCOUNT},
     country_code STRING, city STRING""",
+    csv_copy=True,
 )
 CLEAN_ORDERS = Table(
     CLEAN,
@@ -110,6 +114,7 @@ CLEAN_ORDERS = Table(
     ship_date DATE, {_ORDER_TERMS}, order_year SMALLINT, order_quarter SMALLINT,
     order_month SMALLINT, order_week SMALLINT COMMENT 'ISO week',
     order_dow SMALLINT COMMENT 'Monday is 1', days_to_ship SMALLINT""",
+    csv_copy=True,
 )
 CLEAN_ORDER_ITEMS = Table(
     CLEAN,
@@ -118,6 +123,7 @@ CLEAN_ORDER_ITEMS = Table(
     f"""{ORDER_ITEMS.columns}, line_gross DECIMAL(18,2), discount_amt DECIMAL(18,2),
     line_net DECIMAL(18,2), line_cost DECIMAL(18,2), line_margin DECIMAL(18,2),
     margin_pct DECIMAL(18,2)""",
+    csv_copy=True,
 )
 
 # Each export with its clean table, parents before their children.

@@ -16,7 +16,7 @@ from starloom.session import concurrently
 from starloom.sources.batches import spread
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source, Table
-from starloom.sources.text_files import read_json_lines, write_json_lines
+from starloom.sources.text_files import JsonLinesFolder
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,8 +51,9 @@ REPORTS = {
 
 def _land(source: Source, warehouse: Warehouse, table: Table) -> DataFrame:
     """Save the responses as JSON files in place of the last run's, and read those back."""
-    write_json_lines(source.read(table), warehouse.location(table))
-    return read_json_lines(warehouse.spark, warehouse.location(table), table.schema)
+    landing = JsonLinesFolder(warehouse.spark, f"{warehouse.root}/{tables.LANDING}")
+    landing.write(table, source.read(table))
+    return landing.read(table)
 
 
 def load_cities(source: Source, warehouse: Warehouse) -> DataFrame:
@@ -100,7 +101,6 @@ def clean_weather(source: Source, warehouse: Warehouse) -> DataFrame:
     counts = quality.cleaning_effects(staged).select("rows_read", "rows_removed", "rows_kept")
     clean = cleaning.clean_days(staged)
     warehouse.replace_all({tables.WEATHER_CLEAN: clean, CLEANING_COUNTS: counts})
-    warehouse.export_csv(tables.WEATHER_CLEAN)
     log.info("Days read: %d, removed: %d, kept: %d", *warehouse.read(CLEANING_COUNTS).first())
     return warehouse.read(tables.WEATHER_CLEAN)
 
@@ -108,9 +108,7 @@ def clean_weather(source: Source, warehouse: Warehouse) -> DataFrame:
 def clean_countries(source: Source, warehouse: Warehouse) -> DataFrame:
     """Store the clean countries and a CSV copy of them."""
     clean = cleaning.clean_countries(source.read(tables.COUNTRIES_RAW))
-    stored = warehouse.replace(tables.COUNTRIES_CLEAN, clean)
-    warehouse.export_csv(tables.COUNTRIES_CLEAN)
-    return stored
+    return warehouse.replace(tables.COUNTRIES_CLEAN, clean)
 
 
 def _store_star(

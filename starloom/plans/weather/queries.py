@@ -7,6 +7,7 @@ cluster's checkpoint folder, which lasts as long as the application.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.screening import split_by_reason
 from starloom.plans.publishing import audit
 from starloom.plans.weather import (
     cleaning,
@@ -78,6 +79,14 @@ def payload_quarantine(
     return jobs.quarantine_payloads(*open_folders(spark, data_dir, warehouse)).drop("body")
 
 
+def country_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the country responses, and single countries in them, that cannot be loaded."""
+    judged = payloads.judge_countries(InputFolder(spark, data_dir).read(tables.COUNTRY_PAYLOADS))
+    return split_by_reason(judged).rejects.select(
+        "payload_id", "element_index", "requested_code", "fetched_at", "reason"
+    )
+
+
 def weather_clean(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

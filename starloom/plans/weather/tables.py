@@ -83,6 +83,7 @@ WEATHER_CLEAN = Table(
     f"""{_STAGED_DAY}, temp_range DECIMAL(6,2), month SMALLINT, month_name STRING,
     quarter SMALLINT, year SMALLINT, day_of_week STRING, is_weekend BOOLEAN, weather_desc STRING,
     season STRING, precip_category STRING, {FLAG_COLUMNS}, ingested_at TIMESTAMP""",
+    csv_copy=True,
 )
 COUNTRIES_CLEAN = Table(
     CLEAN,
@@ -91,6 +92,7 @@ COUNTRIES_CLEAN = Table(
     f"""{_STAGED_COUNTRY}, languages_str STRING, language_count SMALLINT, currency_codes STRING,
     currency_names STRING, timezone_count SMALLINT, pop_density DECIMAL(12,2),
     population_tier STRING, area_tier STRING, ingested_at TIMESTAMP""",
+    csv_copy=True,
 )
 WEATHER_DAILY = Table(
     CLEAN,

@@ -24,6 +24,7 @@ class Table:
         checks: SQL conditions that no row may contradict, by name.
         partition_by: An integer column whose values each get a folder.
         lookup_keys: Columns that readers filter on, most important first.
+        csv_copy: Whether a copy in CSV files is kept beside the table, for tools without Parquet.
     """
 
     layer: str
@@ -36,6 +37,7 @@ class Table:
     checks: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     lookup_keys: tuple[str, ...] = ()
+    csv_copy: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -60,6 +62,7 @@ class Source(Protocol):
     """Anything that a job can read its tables from: an input folder or a warehouse."""
 
     spark: SparkSession
+    root: str
 
     def read(self, table: Table) -> DataFrame:
         """All rows of the table."""

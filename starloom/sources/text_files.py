@@ -1,45 +1,71 @@
-"""CSV and JSON files that give back exactly the values that were written."""
+"""Folders of CSV and JSON files as sources. What they write reads back exactly as it was."""
 
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from starloom.sources.tables import Table
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 # RFC 4180 quoting: a quote is doubled and a backslash is an ordinary character.
-_CSV_OPTIONS = {
+_CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": _TIMESTAMP_FORMAT,
 }
 
 
-def write_csv(rows: DataFrame, location: str) -> None:
-    """Replace a folder of CSV files with headers. Null is an empty field, empty text is ``""``."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(location)
+@dataclass(frozen=True)
+class CsvFolder:
+    """A folder that holds each table as a CSV file or folder named ``<table>.csv``.
+
+    Files have a header and Unix line ends. Null is an empty field and empty text is ``""``.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def location(self, table: Table) -> str:
+        """The file or folder of a table."""
+        return f"{self.root}/{table.name}.csv"
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table's files."""
+        writer = rows.write.options(**_CSV_DIALECT, timestampFormat=_TIMESTAMP_FORMAT)
+        writer.mode("overwrite").csv(self.location(table))
+
+    def read(self, table: Table) -> DataFrame:
+        """All rows of a table. A wrong header or an unreadable field fails the read."""
+        return (
+            table.reader(self.spark)
+            .options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+            # An empty field always reads as null. Naming a null text that no file holds keeps the
+            # reader from treating a quoted empty string as null too.
+            .option("nullValue", uuid4().hex)
+            .csv(self.location(table))
+        )
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read files written by `write_csv`. A wrong header or an unreadable field fails the read."""
-    return (
-        spark.read.schema(schema)
-        .options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        # An empty field always reads as null. Naming a null text that no file holds keeps the
-        # reader from treating a quoted empty string as null too.
-        .option("nullValue", uuid4().hex)
-        .csv(location)
-    )
+@dataclass(frozen=True)
+class JsonLinesFolder:
+    """A folder that holds each table as ``<table>.jsonl``, with one JSON record on each line."""
 
+    spark: SparkSession
+    root: str
 
-def write_json_lines(rows: DataFrame, location: str) -> None:
-    """Replace a folder of JSON files with one record on each line."""
-    rows.write.mode("overwrite").option("timestampFormat", _TIMESTAMP_FORMAT).json(location)
+    def location(self, table: Table) -> str:
+        """The file or folder of a table."""
+        return f"{self.root}/{table.name}.jsonl"
 
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table's files."""
+        writer = rows.write.option("timestampFormat", _TIMESTAMP_FORMAT)
+        writer.mode("overwrite").json(self.location(table))
 
-def read_json_lines(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read files written by `write_json_lines`. A damaged line fails the read."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(location)
+    def read(self, table: Table) -> DataFrame:
+        """All rows of a table. A damaged line fails the read."""
+        return table.reader(self.spark).option("mode", "FAILFAST").json(self.location(table))

@@ -16,7 +16,7 @@ from starloom.sources import filesystem
 from starloom.sources.layout import parquet_writer, partition_values
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import InputFolder, Table
-from starloom.sources.text_files import write_csv
+from starloom.sources.text_files import CsvFolder
 
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -113,11 +113,6 @@ class Warehouse:
         writer.mode("append").save(self.location(table))
         self.register(table)
 
-    def export_csv(self, *tables: Table) -> None:
-        """Write a CSV copy of each stored table, in the folder ``<name>.csv`` beside it."""
-        exports = [partial(write_csv, self.read(t), f"{self.location(t)}.csv") for t in tables]
-        concurrently(self.spark, exports)
-
     def register(self, table: Table, schema: StructType | None = None) -> None:
         """Define a stored table afresh in the session's catalog. Its files are not touched."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
@@ -147,8 +142,13 @@ class Warehouse:
         rows = content if isinstance(content, DataFrame) else content()
         if table.columns:
             rows = conform(rows, table.schema)
-        writer = parquet_writer(rows, table).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.location(table))
+
+        def write_parquet() -> None:
+            writer = parquet_writer(rows, table).option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").save(self.location(table))
+
+        write_copy = partial(CsvFolder(self.spark, f"{self.root}/{table.layer}").write, table, rows)
+        concurrently(self.spark, [write_parquet, write_copy] if table.csv_copy else [write_parquet])
         self.register(table, rows.schema)
 
     def _status_file(self, table: Table) -> str:
