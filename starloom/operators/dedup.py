@@ -1,31 +1,27 @@
-"""Choosing one row per key.
+"""Choosing one row per key, in ways that a key with millions of versions cannot overload."""
 
-These are aggregations rather than windows: every task reduces its own rows before the shuffle, so
-a key with millions of versions sends one row per task.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName
 
 
-def _pick(rows: DataFrame, key: Sequence[str], choose: Callable[[str], Column]) -> DataFrame:
-    # One aggregate per column, not one over a struct, lets Spark prune the columns nobody reads.
-    values = [choose(column).alias(column) for column in rows.columns if column not in key]
-    return rows.groupBy(*key).agg(*values).select(*rows.columns)
-
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """The first row of each key in the given order. Rows that tie must be copies.
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """The row with the highest ``order`` for each key. Rows that tie must be copies."""
-    return _pick(rows, key, lambda column: F.max_by(column, order))
+    Spark plans a filter on the row number as a group limit on both sides of the shuffle. Every
+    task therefore reduces its own rows first and sends on at most one per key, as an aggregation
+    would, but without the cost of an aggregate for each column.
+    """
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order or key))
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """The row with the lowest ``order`` for each key. Rows that tie must be copies."""
-    return _pick(rows, key, lambda column: F.min_by(column, order))
+def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+    """The row of each key that is highest in the given columns, where null is lowest."""
+    return first_per_key(rows, key, *map(F.desc_nulls_last, order))
 
 
 def flag_first(rows: DataFrame, key: Column, row_id: str, flag: str) -> DataFrame:

@@ -465,7 +465,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the line fact with the order fact, and account for what only one of them holds."""
     shop = _shop(spark, data_dir)
-    return quality.reconcile_facts(rules.with_revenue(shop.items), StagedSales(shop).orders)
+    return quality.reconcile_facts(rules.with_revenue(shop.items), StagedSales(shop).orders())
 
 
 # Estimates and models

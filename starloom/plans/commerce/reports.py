@@ -18,6 +18,8 @@ from starloom.sources.scratch import materialize
 
 HIERARCHY = ["category", "subcategory", "product_id"]
 
+_DATED_ACTIVE = "is_active AND order_date IS NOT NULL"
+
 # Each headline amount with the order total that it sums.
 _HEADLINE_AMOUNTS = {
     "gross_revenue": "gross_revenue",
@@ -36,9 +38,8 @@ def _with_order_value(groups: DataFrame) -> DataFrame:
 
 
 def _by_period(orders: DataFrame, unit: str, *figures: Column) -> DataFrame:
-    """Figures of dated active orders per year, quarter or month, which ``start`` identifies."""
-    dated = orders.where(F.col("is_active") & F.col("order_date").isNotNull())
-    return dated.groupBy(F.trunc("order_date", unit).alias("start")).agg(*figures)
+    """Figures per year, quarter or month of the order date, which ``start`` identifies."""
+    return orders.groupBy(F.trunc("order_date", unit).alias("start")).agg(*figures)
 
 
 def _by_customer_group(sales: Sales, attribute: str) -> DataFrame:
@@ -60,7 +61,7 @@ def _best_first(groups: DataFrame, revenue: str, label: str) -> DataFrame:
 def kpi_summary(sales: Sales) -> DataFrame:
     """One row of ten totals. The mean order value is not rounded."""
     spending = (
-        sales.costed_orders.where("is_active")
+        sales.orders("is_active", costs=True)
         .groupBy("customer_key")
         .agg(
             F.count("*").alias("orders"),
@@ -93,7 +94,7 @@ def revenue_by_year(sales: Sales) -> DataFrame:
     """Orders, revenue and profit per year, with the growth since the last year that had orders."""
     profit = total("gross_margin").alias("gross_profit")
     return (
-        _by_period(sales.costed_orders, "year", *order_figures(), profit)
+        _by_period(sales.orders(_DATED_ACTIVE, costs=True), "year", *order_figures(), profit)
         .select(
             F.year("start").cast("smallint").alias("year"),
             "orders",
@@ -108,14 +109,15 @@ def revenue_by_year(sales: Sales) -> DataFrame:
 def revenue_by_quarter(sales: Sales) -> DataFrame:
     """Orders, revenue, profit and mean order value per quarter, in time order."""
     profit = total("gross_margin").alias("gross_profit")
-    quarters = _by_period(sales.costed_orders, "quarter", *order_figures(), profit)
+    orders = sales.orders(_DATED_ACTIVE, costs=True)
+    quarters = _by_period(orders, "quarter", *order_figures(), profit)
     labelled = quarters.select(dates.quarter_label("start", " ").alias("period"), "*")
     return _with_order_value(labelled).orderBy("start").drop("start")
 
 
 def monthly_revenue(sales: Sales) -> DataFrame:
     """Revenue per month, in time order."""
-    months = _by_period(sales.orders, "month", total("net_revenue").alias("net_revenue"))
+    months = _by_period(sales.orders(_DATED_ACTIVE), "month", *order_figures())
     return months.orderBy("start").select(
         F.year("start").cast("smallint").alias("year"),
         F.month("start").cast("smallint").alias("month_number"),
@@ -224,7 +226,7 @@ def geo_by_region(sales: Sales) -> DataFrame:
 
 def payment_analysis(sales: Sales) -> DataFrame:
     """Orders of every status, their share and revenue per payment method, most orders first."""
-    usage = sales.orders.groupBy("payment_key").agg(*order_figures())
+    usage = sales.orders().groupBy("payment_key").agg(*order_figures())
     methods = usage.join(sales.payments, "payment_key").select(
         "payment_method",
         "payment_type",
@@ -239,7 +241,8 @@ def payment_analysis(sales: Sales) -> DataFrame:
 def order_status_breakdown(sales: Sales) -> DataFrame:
     """All orders, their share, revenue and margin per status, most orders first."""
     statuses = (
-        sales.costed_orders.groupBy("order_status")
+        sales.orders(costs=True)
+        .groupBy("order_status")
         .agg(*order_figures(), total("gross_margin").alias("gross_margin"))
         .withColumn("pct", share_of_total("orders"))
         .select("order_status", "orders", "pct", "net_revenue", "gross_margin")
@@ -251,7 +254,7 @@ def shipping_performance(sales: Sales) -> DataFrame:
     """Shipped orders, even if lost later, and their mean shipping cost per band of days to ship."""
     is_shipped = F.col("days_to_ship").isNotNull() & (F.col("order_status") != UNSHIPPED_STATUS)
     bands = (
-        sales.orders.where(is_shipped)
+        sales.orders(is_shipped)
         .groupBy(SHIPPING_BANDS.label("days_to_ship").alias("shipping_band"))
         .agg(F.count("*").alias("orders"), mean("shipping_cost").alias("avg_shipping_cost"))
         .withColumn("pct", share_of_total("orders"))

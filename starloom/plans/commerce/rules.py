@@ -12,7 +12,7 @@ from starloom.functions.bands import Bands
 from starloom.functions.dates import completed_years, iso_date
 from starloom.functions.decimals import HUNDREDTH, percent, rounded, total
 from starloom.functions.text import full_name
-from starloom.operators.dedup import last_per_key
+from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.order_statistics import WHISKER
 
 # Orders in these states bring no revenue.
@@ -129,7 +129,7 @@ def with_order_dates(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """Each order once. Rows that share an id are copies, so any one of them will do."""
-    return orders.dropDuplicates(["order_id"])
+    return first_per_key(orders, ["order_id"])
 
 
 def dated_active(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -172,4 +172,4 @@ def with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Both sides are reduced to one row per order before they meet, in the partitioning that the
     join needs, so a huge order or a flood of copies costs no more than any other rows.
     """
-    return distinct_orders(orders).join(order_totals(lines), "order_id", "left")
+    return distinct_orders(orders).join(order_totals(lines).hint("merge"), "order_id", "left")

@@ -1,5 +1,6 @@
 """What the sales reports read, backed either by the stored star or directly by staging."""
 
+from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -44,32 +45,36 @@ def line_figures() -> list[Column]:
     ]
 
 
-class Sales:
+class Sales(ABC):
     """Orders, lines, the dimensions that describe them, and two summaries that reports share.
 
     Attributes:
-        orders: One row per order, with ``order_date``, ``is_active`` and its revenue totals.
-        costed_orders: The same with cost and margin, which may take more work to get.
         active_lines: The lines of active orders and known products, with measures and labels.
         customers: The customer dimension. An order's ``customer_key`` need not be in it.
         locations: The location dimension.
         payments: The payment dimension.
     """
 
-    orders: DataFrame
-    costed_orders: DataFrame
     active_lines: DataFrame
     customers: DataFrame
     locations: DataFrame
     payments: DataFrame
 
+    @abstractmethod
+    def orders(self, where: Column | str = "true", *, costs: bool = False) -> DataFrame:
+        """One row per order whose header meets a condition, with the totals of its lines.
+
+        Headers include ``order_date`` and ``is_active``. Cost and margin may take a further join,
+        so they are only sure to be there with ``costs``.
+        """
+
     @cached_property
     def customer_groups(self) -> DataFrame:
         """Customers, buyers or not, and their active orders per tier, age group and location.
 
         Orders are summed per customer before the join, so a very busy customer cannot skew it.
         """
-        spending = self.orders.where("is_active").groupBy("customer_key").agg(*order_figures())
+        spending = self.orders("is_active").groupBy("customer_key").agg(*order_figures())
         return (
             self.customers.join(spending, "customer_key", "left")
             .groupBy("loyalty_tier", "age_group", "location_key")
@@ -88,13 +93,13 @@ class Sales:
 
     def for_many_reports(self) -> "Sales":
         """Compute what reports share now, once, instead of in each of them."""
-        concurrently(self.customers.sparkSession, [self._store_orders, self._store_categories])
+        concurrently(self.customers.sparkSession, [self._share_orders, self._share_categories])
         return self
 
-    def _store_orders(self) -> None:
+    def _share_orders(self) -> None:
         self.customer_groups = materialize(self.customer_groups)
 
-    def _store_categories(self) -> None:
+    def _share_categories(self) -> None:
         self.categories = materialize(self.categories)
 
 
@@ -103,7 +108,7 @@ class StarSales(Sales):
 
     def __init__(self, source: Source) -> None:
         is_active = rules.is_active("order_status")
-        self.orders = self.costed_orders = source.read(tables.FACT_ORDERS).withColumns(
+        self._orders = source.read(tables.FACT_ORDERS).withColumns(
             {"order_date": date_from_key("order_date_key"), "is_active": is_active}
         )
         lines = source.read(tables.FACT_SALES).where(is_active)
@@ -113,16 +118,32 @@ class StarSales(Sales):
         self.locations = source.read(tables.DIM_LOCATION)
         self.payments = source.read(tables.DIM_PAYMENT)
 
+    def orders(self, where: Column | str = "true", *, costs: bool = False) -> DataFrame:
+        return self._orders.where(where)
+
 
 class StagedSales(Sales):
     """`Sales` computed from staging, with natural keys and only the joins that a report needs."""
 
     def __init__(self, shop: star.Shop) -> None:
         self._shop = shop
+        self._shared_orders: DataFrame | None = None
 
-    @cached_property
-    def orders(self) -> DataFrame:
-        return self._with_totals(rules.with_revenue(self._shop.items))
+    def orders(self, where: Column | str = "true", *, costs: bool = False) -> DataFrame:
+        if self._shared_orders is not None:
+            return self._shared_orders.where(where)
+        headers = self._shop.orders.select(
+            "order_id",
+            "order_date",
+            "days_to_ship",
+            "shipping_cost",
+            F.col("customer_id").alias("customer_key"),
+            F.col("payment_method").alias("payment_key"),
+            F.col("status").alias("order_status"),
+            rules.is_active("status").alias("is_active"),
+        )
+        lines = self.costed_lines if costs else rules.with_revenue(self._shop.items)
+        return rules.with_totals(headers.where(where), lines)
 
     @cached_property
     def costed_lines(self) -> DataFrame:
@@ -130,10 +151,6 @@ class StagedSales(Sales):
         costs = self._shop.products.select("product_id", "cost_price")
         return rules.with_margin(lookup(self._shop.items, costs, "product_id"))
 
-    @cached_property
-    def costed_orders(self) -> DataFrame:
-        return self._with_totals(self.costed_lines)
-
     @cached_property
     def active_lines(self) -> DataFrame:
         items = self._shop.items
@@ -155,19 +172,6 @@ class StagedSales(Sales):
     def payments(self) -> DataFrame:
         return star.dim_payment(self._shop, star.natural_keys)
 
-    def _store_orders(self) -> None:
-        self.orders = self.costed_orders = materialize(self.costed_orders)
-        super()._store_orders()
-
-    def _with_totals(self, lines: DataFrame) -> DataFrame:
-        headers = self._shop.orders.select(
-            "order_id",
-            "order_date",
-            "days_to_ship",
-            "shipping_cost",
-            F.col("customer_id").alias("customer_key"),
-            F.col("payment_method").alias("payment_key"),
-            F.col("status").alias("order_status"),
-            rules.is_active("status").alias("is_active"),
-        )
-        return rules.with_totals(headers, lines)
+    def _share_orders(self) -> None:
+        self._shared_orders = materialize(self.orders(costs=True))
+        super()._share_orders()

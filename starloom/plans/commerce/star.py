@@ -207,7 +207,9 @@ def facts(
 
 def unstored_star(shop: Shop) -> Star:
     """All seven tables as queries over the shop's entities, for SQL that needs no stored star."""
-    dims = dimensions(shop, natural_keys)
+    dims = dict(dimensions(shop, natural_keys))
+    # Once Spark knows that customers are unique, it skips their join for SQL that reads no key.
+    dims[tables.DIM_CUSTOMER] = dims[tables.DIM_CUSTOMER].dropDuplicates(["customer_id"])
     return {**dims, **facts(shop, dims, keying=natural_keys)}
 
 

@@ -79,7 +79,7 @@ def characterize(days: DataFrame) -> DataFrame:
             "season": dates.season("date", F.col("country_code").isin(*SOUTHERN_COUNTRIES)),
             "precip_category": precip_category("precipitation"),
         }
-        | {flag: holds.eqNullSafe(True) for flag, holds in flags.items()}
+        | {flag: F.coalesce(holds, F.lit(False)) for flag, holds in flags.items()}
     )
 
 

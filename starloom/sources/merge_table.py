@@ -58,20 +58,20 @@ class MergeTable:
         self._write_journal(touched)
         self._finish_pending()
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], version: Column | None = None) -> None:
+    def upsert(self, changes: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
         """Store ``changes`` in place of the rows with the same key.
 
-        With a ``version``, keys may repeat in the changes, and the row with the highest version
+        With ``version`` columns, keys may repeat in the changes, and the row that is highest in them
         wins, be it new or stored. Stored rows that no change contests only pass through a join,
         which needs no shuffle when the batch is small.
         """
 
         def combine(stored: DataFrame, winners: DataFrame) -> DataFrame:
             changed_keys = changes.select(*key)
-            if version is not None:
+            if version:
                 changed_keys = changed_keys.distinct()
                 contested = stored.join(changed_keys, key, "left_semi")
-                winners = last_per_key(contested.unionByName(changes), key, version)
+                winners = last_per_key(contested.unionByName(changes), key, *version)
             return stored.join(changed_keys, key, "left_anti").unionByName(winners)
 
         self.merge(changes, combine)

@@ -13,6 +13,8 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
