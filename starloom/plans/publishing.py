@@ -47,8 +47,9 @@ def _resolve_foreign_keys(
 
 def _require_valid_rows(table: Table, star: Star, keys: Mapping[Table, Row]) -> None:
     rows, resolves = _resolve_foreign_keys(table, star, keys)
+    required = [field.name for field in table.schema if not field.nullable]
     conditions = (
-        {f"{f.name} filled": F.expr(f"{f.name} IS NOT NULL") for f in table.schema if not f.nullable}
+        {f"{column} filled": F.expr(f"{column} IS NOT NULL") for column in required}
         | {rule: F.expr(condition) for rule, condition in table.checks.items()}
         | {f"{column} known": condition for column, condition in resolves.items()}
     )
@@ -71,8 +72,12 @@ def publish(warehouse: Warehouse, dimensions: Star, facts: Star) -> None:
     """
     star = {**dimensions, **facts}
     keys = _measure_keys(warehouse.spark, star, star)
-    checks = (_require_valid_rows, _require_unique_keys)
-    concurrently(warehouse.spark, [partial(c, t, star, keys) for t in reversed(star) for c in checks])
+    checks = [
+        partial(check, table, star, keys)
+        for table in (*facts, *dimensions)
+        for check in (_require_valid_rows, _require_unique_keys)
+    ]
+    concurrently(warehouse.spark, checks)
     warehouse.replace_all(dimensions, facts)
 
 

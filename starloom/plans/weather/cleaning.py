@@ -58,7 +58,9 @@ def fill_gaps(days: DataFrame) -> DataFrame:
         "temp_mean": F.coalesce("temp_mean", midpoint("temp_min", "temp_max")),
         "precipitation": F.zeroifnull("precipitation"),
     }
-    return days.withColumns({c: value.cast(WEATHER_CLEAN.type_of(c)) for c, value in filled.items()})
+    return days.withColumns(
+        {column: value.cast(WEATHER_CLEAN.type_of(column)) for column, value in filled.items()}
+    )
 
 
 def precip_category(precipitation: str) -> Column:

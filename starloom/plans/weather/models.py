@@ -39,13 +39,12 @@ def _standardized(cities: DataFrame) -> Column:
 
 
 def _fit_k_means(points: DataFrame, clusters: int) -> KMeansModel:
-    """K-means from the first seed that leaves no cluster empty, as far as the points allow."""
-    attainable = points.distinct().limit(clusters).count()
+    """K-means from the first seed that leaves no cluster empty."""
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=300).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
-            break
-    return model
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            return model
+    raise RuntimeError(f"No seed gave {clusters} clusters.")
 
 
 def climate_clusters(observed_days: DataFrame, clusters: int = 4) -> DataFrame:
@@ -55,16 +54,17 @@ def climate_clusters(observed_days: DataFrame, clusters: int = 4) -> DataFrame:
         for feature, measure in CLIMATE_FEATURES.items()
     ]
     cities = materialize(observed_days.groupBy(*CITY).agg(*means).dropna())
-    partitions = ceil(cities.count() / _CITIES_PER_PARTITION)
-    if not partitions:
+    attainable = cities.select(*CLIMATE_FEATURES).distinct().limit(clusters).count()
+    if attainable < 2:
         return cities.withColumn("cluster", F.lit(0))
 
     # K-means draws its first centres per partition. An arrangement that depends on the values
     # alone makes the grouping the same on any cluster and for any order of the input.
+    partitions = ceil(cities.count() / _CITIES_PER_PARTITION)
     arranged = cities.repartition(partitions, *CITY).sortWithinPartitions(*CITY)
     with cached(arranged):
         features = array_to_vector(_standardized(arranged)).alias("features")
-        model = _fit_k_means(arranged.select(features), clusters)
+        model = _fit_k_means(arranged.select(features), attainable)
     assigned = model.transform(cities.select("*", features))
     return assigned.select(*cities.columns, F.col("prediction").alias("cluster"))
 

@@ -142,7 +142,9 @@ def weather_dim_date(
     return warehouse.replace(tables.DIM_DATE, star.dim_date(inputs.read(WEATHER_RAW)))
 
 
-def dim_country(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def dim_country(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return the country dimension."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     countries = star.dim_country(cleaning.clean_countries(inputs.read(COUNTRIES_RAW)))

@@ -61,9 +61,9 @@ class MergeTable:
     def upsert(self, changes: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
         """Store ``changes`` in place of the rows with the same key.
 
-        With ``version`` columns, keys may repeat in the changes, and the row that is highest in them
-        wins, be it new or stored. Stored rows that no change contests only pass through a join,
-        which needs no shuffle when the batch is small.
+        With ``version`` columns, keys may repeat in the changes, and the row that is highest in
+        those columns wins, be it new or stored. Stored rows that no change contests only pass
+        through a join, which needs no shuffle when the batch is small.
         """
 
         def combine(stored: DataFrame, winners: DataFrame) -> DataFrame:

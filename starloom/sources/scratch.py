@@ -24,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under the cluster's checkpoint folder, kept until the application ends."""
+    """A new folder under the cluster's checkpoint folder, kept until the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/starloom-{uuid4().hex}"
     filesystem.create_until_exit(spark, folder)
     return folder

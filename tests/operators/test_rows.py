@@ -66,8 +66,9 @@ def test_a_row_is_rejected_for_the_first_rule_it_fails_and_null_fails():
 
 def test_null_sorts_as_the_largest_value():
     rows = frame("label string, x int", [("b", 1), (None, 1), ("c", None), ("a", 1), ("d", 2)])
-    assert listed(highest_first(rows, "x", ["label"]), "label") == [*zip(["c", "d", "a", "b", None])]
-    assert listed(lowest_first(rows, "x", ["label"]), "label") == [*zip(["a", "b", None, "d", "c"])]
+    falling, rising = highest_first(rows, "x", ["label"]), lowest_first(rows, "x", ["label"])
+    assert [row.label for row in falling.collect()] == ["c", "d", "a", "b", None]
+    assert [row.label for row in rising.collect()] == ["a", "b", None, "d", "c"]
 
 
 def test_shares_and_growth():
