@@ -16,7 +16,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) ->
     would, but without the cost of an aggregate for each column.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order or key))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    firsts = rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    # Which of several copies wins can differ between attempts. The alias hides the file position
+    # that would tell them apart, so that nothing downstream can come to depend on it.
+    return firsts.alias("firsts")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:

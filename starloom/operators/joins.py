@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,20 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A number that differs between equal rows, yet is the same when a lost task is run again.
+
+    A random number or a running count would not be, since a shuffle delivers rows in any order.
+    It is made of the row's partition and, if Spark can still tell, its position in a Parquet file.
+    """
+    try:
+        position = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(position)
+    except AnalysisException:
+        return F.spark_partition_id()
+    return F.hash(F.spark_partition_id(), position)
+
+
 def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The keys that would overfill a shuffle partition, hottest first, with the pieces each needs.
 
@@ -83,8 +98,7 @@ def lookup(
 
     pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     pieces = F.when(key_hash.isin(*hot), F.element_at(pieces_by_key, key_hash)).otherwise(1)
-    # Unlike a random number, the partition id is the same when a lost task is run again.
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
+    spread = rows.withColumn(_SALT, F.pmod(scatter(rows), pieces))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join(spread, copied, [*key, _SALT]).drop(_SALT)
 

@@ -1,3 +1,4 @@
+-- Tables without rows are not listed here, although the query profiles their columns too.
 WITH exported AS (
     SELECT 'shop_countries' AS table_name, {text: COLUMNS(*)::VARCHAR, type: typeof(COLUMNS(*))}
     FROM shop_countries

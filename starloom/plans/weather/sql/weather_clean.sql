@@ -1,9 +1,10 @@
 -- uses: plausible_rows, wmo_codes
 WITH filled AS (
-    SELECT * EXCLUDE (ingested_at) REPLACE (
+    SELECT
+        id, city_name, country_code, latitude, longitude, date, temp_max, temp_min,
         coalesce(temp_mean, round((temp_max + temp_min) * 0.5, 2))::DECIMAL(6, 2) AS temp_mean,
-        coalesce(precipitation, 0)::DECIMAL(8, 2) AS precipitation
-    )
+        coalesce(precipitation, 0)::DECIMAL(8, 2) AS precipitation,
+        windspeed_max, weathercode
     FROM plausible_rows
 )
 SELECT

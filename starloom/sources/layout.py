@@ -1,11 +1,11 @@
 """Arranging Parquet files so that readers skip most of them, as indexes would in a database."""
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
+from starloom.operators.joins import scatter
 from starloom.sources.tables import Table
 
-_ORIGIN = "_origin"
+_TIE_BREAK = "_tie_break"
 
 
 def parquet_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
@@ -18,11 +18,11 @@ def parquet_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
     folders = [table.partition_by] if table.partition_by else []
     if table.lookup_keys:
         order = [*folders, *table.lookup_keys]
-        # The partition that a row comes from breaks ties, so one hot key can fill many files.
+        # Breaking ties lets the rows of one hot key fill many files.
         rows = (
-            rows.withColumn(_ORIGIN, F.spark_partition_id())
-            .repartitionByRange(*order, _ORIGIN)
-            .drop(_ORIGIN)
+            rows.withColumn(_TIE_BREAK, F.col(table.key) if table.key else scatter(rows))
+            .repartitionByRange(*order, _TIE_BREAK)
+            .drop(_TIE_BREAK)
             .sortWithinPartitions(*order)
         )
     elif folders:

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.dedup import first_per_key
 from starloom.operators.joins import flag_known, hot_keys, lookup
+from starloom.sources.scratch import materialize
 from tests.support import frame, plan_of, unordered
 
 ROWS = 300_000
@@ -45,6 +47,23 @@ def test_no_task_gets_a_whole_hot_key(skewed, labels, configure):
     assert largest_task(lookup(skewed, labels, "key")) < ROWS / 10
 
 
+def test_copies_from_a_single_file_are_spread_through_a_chain_of_lookups(skewed, labels):
+    copies = materialize(skewed.selectExpr("key", "key AS other", "sha1(string(id))").coalesce(1))
+    once = lookup(copies, labels, "key")
+    twice = lookup(once, labels.toDF("other", "other_label"), "other", sample_from=copies)
+    assert largest_task(once) < ROWS / 4
+    assert largest_task(twice) < ROWS / 4
+    assert twice.where("label <=> other_label").count() == ROWS
+
+
+def test_the_salt_does_not_depend_on_which_copy_survived_deduplication(skewed, labels):
+    stored = materialize(skewed.withColumn("padding", F.sha1(F.col("id").cast("string"))))
+    assert "row_index" in plan_of(lookup(stored, labels, "key"))
+    after_dedup = plan_of(lookup(first_per_key(stored, ["id"]), labels, "key", sample_from=stored))
+    assert "_salt" in after_dedup
+    assert "row_index" not in after_dedup
+
+
 def test_only_keys_above_an_average_partition_are_hot(skewed):
     assert len(hot_keys(skewed, F.xxhash64("key"))) == 2
     assert hot_keys(skewed, F.xxhash64("id")) == {}
