@@ -90,7 +90,7 @@ def merge_exports(warehouse: Warehouse, exports: DataFrame) -> None:
     master = MergeTable(warehouse, CUSTOMER_MASTER)
     attributes = [name for name in CUSTOMERS.schema.names if name != "customer_id"]
 
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def settle(stored: DataFrame, batch: DataFrame) -> DataFrame:
         newcomers = batch.select("customer_id").distinct().join(stored, "customer_id", "left_anti")
         first_free = next_key(master.read(), "customer_key")
         new_keys = number_rows(newcomers, "customer_key", first=first_free)
@@ -106,4 +106,4 @@ def merge_exports(warehouse: Warehouse, exports: DataFrame) -> None:
 
     bucket = F.pmod(F.hash("customer_id"), MASTER_BUCKETS)
     changes = exports.withColumns({"first_exported_at": F.col("exported_at"), "bucket": bucket})
-    master.merge(changes, combine)
+    master.upsert(changes, ["customer_id"], settle)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starloom.plans.commerce import cleaning, currencies, insights, quality, reports, star, tables
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
 from starloom.plans.commerce.sales import StarSales
-from starloom.plans.publishing import publish
+from starloom.plans.publishing import file_report, publish
 from starloom.plans.stages import Job, Stage
 from starloom.session import concurrently
 from starloom.sources.markdown import write_document
@@ -77,7 +77,7 @@ def store_star(
 ) -> None:
     """Build, check and store the dimensions and the facts. Keys start again at 1."""
     dimensions = star.dimensions(shop)
-    publish(warehouse, dimensions, star.facts(shop, dimensions, facts))
+    publish(warehouse, {**dimensions, **star.facts(shop, dimensions, facts)}, tables.STAR_TABLES)
 
 
 def build_star(source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
@@ -88,8 +88,8 @@ def build_star(source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_PO
 def check_staging(
     source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Store how the exports fare against the star's rules."""
-    return warehouse.replace(CONSTRAINT_REPORT, quality.constraint_report(source, policy))
+    """Store how the exports fare against the star's rules, and mark them as passed if they do."""
+    return file_report(warehouse, CONSTRAINT_REPORT, quality.constraint_report(source, policy))
 
 
 def store_reports(source: Source, warehouse: Warehouse, dated: date | None = None) -> str:

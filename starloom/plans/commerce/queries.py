@@ -30,7 +30,7 @@ from starloom.plans.commerce import (
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
 from starloom.plans.commerce.sales import StagedSales
 from starloom.plans.commerce.tables import CURRENCIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from starloom.plans.publishing import audit, run_sql
+from starloom.plans.publishing import audit, run_sql, store
 from starloom.sources.batches import file_batches
 from starloom.sources.database import Database
 from starloom.sources.merge_table import MergeTable
@@ -69,6 +69,11 @@ def _keep_rejects(export: Table, screened: Screened, warehouse: Warehouse | None
     return screened.kept
 
 
+def _reload(warehouse: Warehouse, dimension: Table, rows: DataFrame) -> DataFrame:
+    store(warehouse, {dimension: rows}, tables.STAR_TABLES)
+    return warehouse.read(dimension)
+
+
 # Loading and cleaning
 
 
@@ -156,7 +161,7 @@ def commerce_dim_date(
 ) -> DataFrame:
     """Store the calendar from the policy's first to last day; return it with each day's orders."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
-    calendar = warehouse.replace(tables.DIM_DATE, star.dim_date(spark, policy))
+    calendar = _reload(warehouse, tables.DIM_DATE, star.dim_date(spark, policy))
     orders = rules.distinct_orders(star.Shop(inputs, policy).orders)
     daily = orders.groupBy(F.col("order_date").alias("full_date")).count()
     return calendar.join(daily, "full_date", "left").select(
@@ -169,7 +174,7 @@ def dim_location(
 ) -> DataFrame:
     """Store and return the location dimension."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
-    return warehouse.replace(tables.DIM_LOCATION, star.dim_location(star.Shop(inputs)))
+    return _reload(warehouse, tables.DIM_LOCATION, star.dim_location(star.Shop(inputs)))
 
 
 def dim_customer(
@@ -177,7 +182,7 @@ def dim_customer(
 ) -> DataFrame:
     """Store the customer and location dimensions; return the customers with their country code."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
-    warehouse.replace_all(star.customer_dimensions(star.Shop(inputs)))
+    store(warehouse, star.customer_dimensions(star.Shop(inputs)), tables.STAR_TABLES)
     located = star.read_with_natural_keys(warehouse, tables.DIM_CUSTOMER)
     up_to_location = [name for name in tables.DIM_CUSTOMER.schema.names if name != "city"]
     return located.select(*up_to_location, "country_code", "city")
@@ -188,7 +193,7 @@ def dim_product(
 ) -> DataFrame:
     """Store and return the product dimension."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
-    return warehouse.replace(tables.DIM_PRODUCT, star.dim_product(star.Shop(inputs)))
+    return _reload(warehouse, tables.DIM_PRODUCT, star.dim_product(star.Shop(inputs)))
 
 
 def dim_payment(
@@ -196,7 +201,7 @@ def dim_payment(
 ) -> DataFrame:
     """Store and return the payment dimension."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
-    return warehouse.replace(tables.DIM_PAYMENT, star.dim_payment(star.Shop(inputs)))
+    return _reload(warehouse, tables.DIM_PAYMENT, star.dim_payment(star.Shop(inputs)))
 
 
 def fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -307,7 +312,10 @@ def database_round_trip(
     database: Database | None = None,
     table: str = "order_totals",
 ) -> DataFrame:
-    """Publish every order with its revenue to a relational table and return it as read back."""
+    """Publish every order with its revenue to a relational table and return it as read back.
+
+    Without ``database`` the session's is used; see `Database.of_session`.
+    """
     database = database or Database.of_session(spark)
     shop = _shop(spark, data_dir)
     totals = rules.with_totals(shop.orders, rules.with_revenue(shop.items)).select(

@@ -1,5 +1,6 @@
 """What both stars share: checking their tables before a write, auditing and querying them."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
@@ -7,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.conform import stamp
 from starloom.operators.constraints import ConstraintViolation, check_rows, check_unique, require
 from starloom.operators.joins import flag_known
 from starloom.operators.keys import key_statistics
@@ -15,6 +17,8 @@ from starloom.session import concurrently
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 Star = Mapping[Table, DataFrame]
 
 
@@ -64,21 +68,36 @@ def _require_unique_keys(table: Table, star: Star, keys: Mapping[Table, Row]) ->
         require(check_unique(star[table], rule, table.unique))
 
 
-def publish(warehouse: Warehouse, dimensions: Star, facts: Star) -> None:
-    """Store the dimensions, then the facts, provided that all obey their declared constraints.
+def store(warehouse: Warehouse, built: Star, star_tables: Sequence[Table]) -> None:
+    """Replace some or all tables of a star, dimensions before facts.
+
+    Reloading a dimension renumbers it. Stored tables that point to it and are not rebuilt with it
+    would then point to the wrong members, so they are made unreadable.
+    """
+    left_out = [table for table in star_tables if table not in built]
+    warehouse.invalidate([table for table in left_out if built.keys() & table.references.values()])
+    parents = {parent for table in star_tables for parent in table.references.values()}
+    warehouse.replace_all(
+        {table: rows for table, rows in built.items() if table in parents},
+        {table: rows for table, rows in built.items() if table not in parents},
+    )
+
+
+def publish(warehouse: Warehouse, built: Star, star_tables: Sequence[Table]) -> None:
+    """`store` the built tables, provided that they obey their declared constraints.
 
     A `ConstraintViolation` is raised before anything is written, so the stored star stays as it
     was.
     """
-    star = {**dimensions, **facts}
-    keys = _measure_keys(warehouse.spark, star, star)
+    keys = _measure_keys(warehouse.spark, built, built)
+    largest_first = sorted(built, key=lambda table: keys[table].row_count, reverse=True)
     checks = [
-        partial(check, table, star, keys)
-        for table in (*facts, *dimensions)
+        partial(check, table, built, keys)
+        for table in largest_first
         for check in (_require_valid_rows, _require_unique_keys)
     ]
     concurrently(warehouse.spark, checks)
-    warehouse.replace_all(dimensions, facts)
+    store(warehouse, built, star_tables)
 
 
 def replace_if_passed(
@@ -93,6 +112,21 @@ def replace_if_passed(
     return warehouse.replace(table, rows)
 
 
+def file_report(warehouse: Warehouse, table: Table, report: DataFrame) -> DataFrame:
+    """Store a constraint report and return it.
+
+    If every rule passed, a dated copy also replaces the table ``<name>_passed``, which therefore
+    tells when the data was last fit to load. Otherwise that write is refused and logged.
+    """
+    stored = warehouse.replace(table, report)
+    last_passed = Table(table.layer, f"{table.name}_passed", "The last report without violations")
+    try:
+        replace_if_passed(warehouse, last_passed, stamp(stored, "checked_at"), stored)
+    except ConstraintViolation as refusal:
+        log.warning("Left %s unchanged. %s", last_passed.name, refusal)
+    return stored
+
+
 def audit(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """Per stored table: its rows, its distinct and highest own key, and rows that point nowhere."""
     star = {table: warehouse.read(table) for table in tables}

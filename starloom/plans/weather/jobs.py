@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from starloom.operators.conform import conform, nan_to_null, stamp
 from starloom.operators.keys import number_rows
 from starloom.operators.screening import split_by_reason
-from starloom.plans.publishing import publish
+from starloom.plans.publishing import file_report, publish
 from starloom.plans.stages import Job, Stage
 from starloom.plans.weather import cleaning, incremental, payloads, quality, reports, star, tables
 from starloom.plans.weather.conditions import dim_weather_condition
@@ -121,14 +121,14 @@ def _store_star(
     conditions = dim_weather_condition(warehouse.spark)
     placed, unplaced = star.place_in_countries(days, countries)
     cities = star.dim_city(placed)
-    dimensions = {
+    built = {
         tables.DIM_DATE: calendar,
         tables.DIM_COUNTRY: countries,
         tables.DIM_CITY: cities,
         tables.DIM_WEATHER_CONDITION: conditions,
+        tables.FACT_WEATHER: star.fact_weather(placed, calendar, cities, conditions),
     }
-    facts = {tables.FACT_WEATHER: star.fact_weather(placed, calendar, cities, conditions)}
-    publish(warehouse, dimensions, facts)
+    publish(warehouse, built, tables.STAR_TABLES)
     warehouse.replace(tables.REJECTED_OBSERVATIONS, unplaced)
 
 
@@ -146,9 +146,9 @@ def build_star_from_raw(source: Source, warehouse: Warehouse) -> None:
 
 
 def check_staging(source: Source, warehouse: Warehouse) -> DataFrame:
-    """Store how raw staging fares against the star's rules."""
+    """Store how raw staging fares against the star's rules, and mark it as passed if it does."""
     days, countries = source.read(tables.WEATHER_RAW), source.read(tables.COUNTRIES_RAW)
-    return warehouse.replace(CONSTRAINT_REPORT, quality.constraint_report(days, countries))
+    return file_report(warehouse, CONSTRAINT_REPORT, quality.constraint_report(days, countries))
 
 
 def store_reports(source: Source, warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.screening import split_by_reason
-from starloom.plans.publishing import audit
+from starloom.plans.publishing import audit, store
 from starloom.plans.weather import (
     cleaning,
     conditions,
@@ -21,7 +21,7 @@ from starloom.plans.weather import (
     star,
     tables,
 )
-from starloom.plans.weather.tables import CITY, COUNTRIES_RAW, WEATHER_RAW
+from starloom.plans.weather.tables import CITY, COUNTRIES_RAW, STAR_TABLES, WEATHER_RAW
 from starloom.sources.batches import file_batches, spread
 from starloom.sources.merge_table import MergeTable
 from starloom.sources.scratch import materialize
@@ -139,7 +139,8 @@ def weather_dim_date(
 ) -> DataFrame:
     """Store and return the calendar of the staged years."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
-    return warehouse.replace(tables.DIM_DATE, star.dim_date(inputs.read(WEATHER_RAW)))
+    store(warehouse, {tables.DIM_DATE: star.dim_date(inputs.read(WEATHER_RAW))}, STAR_TABLES)
+    return warehouse.read(tables.DIM_DATE)
 
 
 def dim_country(
@@ -148,7 +149,8 @@ def dim_country(
     """Store and return the country dimension."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     countries = star.dim_country(cleaning.clean_countries(inputs.read(COUNTRIES_RAW)))
-    return warehouse.replace(tables.DIM_COUNTRY, countries)
+    store(warehouse, {tables.DIM_COUNTRY: countries}, STAR_TABLES)
+    return warehouse.read(tables.DIM_COUNTRY)
 
 
 def dim_city(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -156,7 +158,7 @@ def dim_city(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = N
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     countries = star.dim_country(cleaning.clean_countries(inputs.read(COUNTRIES_RAW)))
     cities = star.dim_city(star.place_in_countries(inputs.read(WEATHER_RAW), countries).kept)
-    warehouse.replace_all({tables.DIM_COUNTRY: countries, tables.DIM_CITY: cities})
+    store(warehouse, {tables.DIM_COUNTRY: countries, tables.DIM_CITY: cities}, STAR_TABLES)
     return star.stored_places(warehouse).select(
         "sk_city", *CITY, "sk_country", "country", *payloads.COORDINATES, "hemisphere"
     )
@@ -197,7 +199,7 @@ def weather_warehouse_build(
     """Build and store the star from raw staging, and return an audit of the stored tables."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     jobs.build_star_from_raw(inputs, warehouse)
-    return audit(warehouse, tables.STAR_TABLES)
+    return audit(warehouse, STAR_TABLES)
 
 
 def weather_report(

@@ -35,7 +35,7 @@ class Climate:
 
     Attributes:
         days: One row per city and day, with its date, weather code, measures, season and flags.
-        city_key: The columns of ``days`` that identify a city.
+        city_key: The columns of ``days`` that identify a city and sort like its name and code.
         places: The names that ``days`` lack, among city, country code, country and region.
         place_key: The column on which ``places`` are joined.
     """
@@ -212,9 +212,10 @@ def condition_distribution(climate: Climate) -> DataFrame:
 
 def hottest_days(climate: Climate, limit: int = 10) -> DataFrame:
     """The hottest single days of any city, with their weather where its code is listed."""
-    measured = climate.named(climate.days.where(F.col("temp_max").isNotNull()))
-    ranked = highest_first(_with_conditions(measured, "left"), "temp_max", ["date", *CITY])
-    return ranked.limit(limit).select(
+    measured = climate.days.where(F.col("temp_max").isNotNull())
+    hottest = highest_first(measured, "temp_max", ["date", *climate.city_key]).limit(limit)
+    described = _with_conditions(hottest.join(climate.places, climate.place_key), "left")
+    return highest_first(described, "temp_max", ["date", *CITY]).select(
         F.col("date").alias("full_date"),
         *_NAMED_CITY,
         F.col("temp_max").alias("max_temp_c"),

@@ -67,7 +67,10 @@ def place_in_countries(days: DataFrame, countries: DataFrame) -> Screened:
 
 
 def dim_city(placed_days: DataFrame) -> DataFrame:
-    """One row per observed city, at the coordinates that were last reported in full."""
+    """One row per observed city, at the coordinates that were last reported in full.
+
+    Keys follow the order of name and country code, so reports can break ties without the names.
+    """
     is_located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     recency = F.when(is_located, F.col("id"))
     cities = (

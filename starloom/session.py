@@ -36,6 +36,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the application's own process, and so share its disk and memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

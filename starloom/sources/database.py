@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import is_single_process
+
 URL_SETTING = "spark.starloom.database.url"
 
 _LOAD_ATTEMPTS = 3
@@ -34,9 +36,12 @@ class Database:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
-        """The database named in ``spark.starloom.database.url``, or else one in this process."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(url) if url else cls.in_process()
+        """The database named in ``spark.starloom.database.url``, or in local mode one in memory."""
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(url)
+        if not is_single_process(spark):
+            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
+        return cls.in_process()
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Recreate a table with the columns and types of ``rows`` and load them in batches.

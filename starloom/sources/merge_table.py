@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import conform
-from starloom.operators.dedup import last_per_key
 from starloom.sources import filesystem
 from starloom.sources.layout import partition_values
 from starloom.sources.tables import Table
@@ -58,21 +57,20 @@ class MergeTable:
         self._write_journal(touched)
         self._finish_pending()
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
+    def upsert(self, changes: DataFrame, key: Sequence[str], settle: Combine | None = None) -> None:
         """Store ``changes`` in place of the rows with the same key.
 
-        With ``version`` columns, keys may repeat in the changes, and the row that is highest in
-        those columns wins, be it new or stored. Stored rows that no change contests only pass
-        through a join, which needs no shuffle when the batch is small.
+        With ``settle``, keys may repeat in the changes, and what is stored for them is
+        ``settle(their stored rows, changes)``. All other rows only pass through a join, which
+        needs no shuffle when the batch is small.
         """
 
-        def combine(stored: DataFrame, winners: DataFrame) -> DataFrame:
-            changed_keys = changes.select(*key)
-            if version:
+        def combine(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+            changed_keys = new_rows.select(*key)
+            if settle:
                 changed_keys = changed_keys.distinct()
-                contested = stored.join(changed_keys, key, "left_semi")
-                winners = last_per_key(contested.unionByName(changes), key, *version)
-            return stored.join(changed_keys, key, "left_anti").unionByName(winners)
+                new_rows = settle(stored.join(changed_keys, key, "left_semi"), new_rows)
+            return stored.join(changed_keys, key, "left_anti").unionByName(new_rows)
 
         self.merge(changes, combine)
 

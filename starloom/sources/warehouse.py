@@ -20,7 +20,7 @@ from starloom.sources.text_files import CsvFolder
 
 Rows = DataFrame | Callable[[], DataFrame]
 
-_WRITING = "writing"
+_INCOMPLETE = "incomplete"
 _COMPLETE = "complete"
 
 # Metastores can fail when two threads create the same namespace at once.
@@ -28,7 +28,7 @@ _CATALOG_LOCK = Lock()
 
 
 class IncompleteTableError(RuntimeError):
-    """A table was never written, or the write that it is part of has not finished."""
+    """A table was never written, its write has not finished, or it was invalidated since."""
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class Warehouse:
         """All rows of a completely written table."""
         if not self.is_complete(table):
             raise IncompleteTableError(
-                f"{self.location(table)} is missing or half written; run the stage that builds it."
+                f"{self.location(table)} is missing, half written or stale; rebuild it."
             )
         return table.reader(self.spark).parquet(self.location(table))
 
@@ -84,11 +84,15 @@ class Warehouse:
         that are given as a function are also planned at the same time.
         """
         tables = [table for group in groups for table in group]
-        self._set_status(tables, _WRITING)
+        self._set_status(tables, _INCOMPLETE)
         for group in groups:
             concurrently(self.spark, [partial(self._overwrite, *entry) for entry in group.items()])
         self._set_status(tables, _COMPLETE)
 
+    def invalidate(self, tables: Sequence[Table]) -> None:
+        """Make stored tables unreadable until they are replaced. Their files stay."""
+        self._set_status([table for table in tables if self.is_complete(table)], _INCOMPLETE)
+
     def replace_partition(self, table: Table, partition: int, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition, starting the table if there is none."""
         rows = conform(rows.withColumn(table.partition_by, F.lit(partition)), table.schema)

@@ -42,29 +42,26 @@ def _first_arrivals(orders: DataFrame) -> DataFrame:
     )
 
 
-def _add_to_days(
-    stored: DataFrame, new_orders: DataFrame, revenue: DataFrame, batch_id: int
-) -> DataFrame:
+def _sum_by_day(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("order_date", "order_year").agg(
+        F.sum("orders").alias("orders"),
+        total("net_revenue").alias("net_revenue"),
+        total("total_shipping").alias("total_shipping"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
+def _add_to_days(stored: DataFrame, new_orders: DataFrame, revenue: DataFrame) -> DataFrame:
     """Add a batch's orders to the stored days, unless the batch was added before.
 
-    The stored rows are broadcast: there is at most one for each day of the calendar.
+    Revenue is fetched by an inner join, apart from the counts. A small batch can then be broadcast
+    to the revenue of all orders, which an outer join would have to shuffle every time.
     """
-    additions = (
-        new_orders.join(revenue, "order_id", "left")
-        .withColumnRenamed("shipping_cost", "total_shipping")
-        .withColumns({"orders": F.lit(1), "batch_id": F.lit(batch_id)})
-        .join(F.broadcast(stored), ["order_date", "batch_id"], "left_anti")
-    )
-    return (
-        stored.unionByName(additions.select(stored.columns))
-        .groupBy("order_date", "order_year")
-        .agg(
-            F.sum("orders").alias("orders"),
-            total("net_revenue").alias("net_revenue"),
-            total("total_shipping").alias("total_shipping"),
-            F.max("batch_id").alias("batch_id"),
-        )
-    )
+    counted = new_orders.withColumns({"orders": F.lit(1), "total_shipping": F.col("shipping_cost")})
+    earned = new_orders.join(revenue, "order_id")
+    additions = _sum_by_day(counted.unionByName(earned, allowMissingColumns=True))
+    not_yet_added = additions.join(stored, ["order_date", "batch_id"], "left_anti")
+    return _sum_by_day(stored.unionByName(not_yet_added))
 
 
 def track_daily_revenue(
@@ -83,8 +80,8 @@ def track_daily_revenue(
     revenue = materialize(totals)
 
     def store(new_orders: DataFrame, batch_id: int) -> None:
-        add = partial(_add_to_days, revenue=revenue, batch_id=batch_id)
-        MergeTable(warehouse, DAILY_REVENUE).merge(new_orders, add)
+        numbered = new_orders.withColumn("batch_id", F.lit(batch_id))
+        MergeTable(warehouse, DAILY_REVENUE).merge(numbered, partial(_add_to_days, revenue=revenue))
 
     active = rules.dated_active(headers, policy)
     orders = _first_arrivals(active.select("order_id", "order_date", "order_year", "shipping_cost"))

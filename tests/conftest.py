@@ -3,11 +3,11 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
+from tests.support import duckdb_over
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -37,13 +37,8 @@ def data_dir():
 @pytest.fixture(scope="session")
 def duck(data_dir):
     """A DuckDB connection with a view on each sample table."""
-    connection = duckdb.connect()
-    connection.sql("SET TimeZone = 'UTC'")
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
-    yield connection
-    connection.close()
+    with duckdb_over(data_dir) as connection:
+        yield connection
 
 
 @pytest.fixture

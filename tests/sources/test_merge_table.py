@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from starloom.operators.dedup import last_per_key
 from starloom.sources.merge_table import MergeTable
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
@@ -32,8 +33,11 @@ def test_other_partitions_are_not_rewritten(spark, warehouse, stock):
     assert unordered(spark.table(warehouse.catalog_name(STOCK))) == expected
 
 
-def test_the_highest_version_wins_whether_new_or_stored(stock):
-    stock.upsert(frame(STOCK, [(1, 0, 1), (2, 5, 1), (2, 4, 1)]), ["id"], version=["version"])
+def test_stored_and_new_rows_of_a_key_can_be_settled(stock):
+    def latest(stored, new):
+        return last_per_key(stored.unionByName(new), ["id"], "version")
+
+    stock.upsert(frame(STOCK, [(1, 0, 1), (2, 5, 1), (2, 4, 1)]), ["id"], latest)
     assert unordered(stock.read()) == [(1, 1, 1), (2, 5, 1), (3, 1, 2)]
 
 

@@ -5,7 +5,9 @@ from collections import Counter
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -80,6 +82,16 @@ def stop_on_call(monkeypatch, owner, method: str, call: int = 1, after: bool = F
     monkeypatch.setattr(owner, method, stopping)
 
 
+def duckdb_over(folder) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view on each Parquet table in a folder."""
+    connection = duckdb.connect()
+    connection.sql("SET TimeZone = 'UTC'")
+    for table in Path(folder).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(files)).create_view(table.stem)
+    return connection
+
+
 def assert_same_result(result: DataFrame, expected: pa.Table, ordered=False, as_json=()) -> None:
     """Compare names, types and rows. Columns in ``as_json`` are compared by their JSON value."""
 

@@ -6,10 +6,10 @@ from dataclasses import replace
 import pytest
 
 from starloom import cli
-from starloom.operators.constraints import ConstraintViolation
+from starloom.operators.constraints import ConstraintViolation, check_unique
 from starloom.plans.commerce import jobs as commerce_jobs
 from starloom.plans.commerce import tables as commerce_tables
-from starloom.plans.publishing import audit, publish, replace_if_passed
+from starloom.plans.publishing import audit, file_report, publish, replace_if_passed, store
 from starloom.plans.stages import Job, Stage
 from starloom.sources.tables import Table
 from starloom.sources.text_files import CsvFolder
@@ -88,13 +88,22 @@ def test_ingestion_needs_inputs(job, warehouse):
 )
 def test_a_violation_leaves_the_stored_star_as_it_was(warehouse, members, facts, rule):
     warehouse.replace(DIMENSION, frame(DIMENSION, [(9, "old")]))
+    built = {DIMENSION: frame(DIMENSION, members), FACT: frame(FACT, facts)}
     with pytest.raises(ConstraintViolation) as refusal:
-        publish(warehouse, {DIMENSION: frame(DIMENSION, members)}, {FACT: frame(FACT, facts)})
+        publish(warehouse, built, [DIMENSION, FACT])
     assert refusal.value.violations == {rule: 1}
     assert listed(warehouse.read(DIMENSION)) == [(9, "old")]
     assert not warehouse.is_complete(FACT)
 
 
+def test_reloading_a_dimension_alone_makes_its_fact_unreadable(warehouse):
+    built = {DIMENSION: frame(DIMENSION, [(1, "x")]), FACT: frame(FACT, [(1, 1)])}
+    publish(warehouse, built, [DIMENSION, FACT])
+    store(warehouse, {DIMENSION: frame(DIMENSION, [(1, "new"), (2, "x")])}, [DIMENSION, FACT])
+    with pytest.raises(IncompleteTableError):
+        warehouse.read(FACT)
+
+
 def test_an_audit_counts_a_row_with_two_dangling_keys_once(warehouse):
     members, facts = [(1, "x"), (3, "y")], [(1, 2, 2), (1, 1, None), (5, None, 4)]
     warehouse.replace_all({DIMENSION: frame(DIMENSION, members), FACT: frame(FACT, facts)})
@@ -111,6 +120,14 @@ def test_a_write_gated_on_a_failed_rule_is_refused(warehouse):
     assert listed(warehouse.read(DIMENSION)) == [(1, "old")]
 
 
+def test_only_a_report_without_violations_is_filed_as_passed(warehouse):
+    table, passed = Table("checks", "report", ""), Table("checks", "report_passed", "")
+    for keys in ([1, 2], [1, 1, 1]):
+        file_report(warehouse, table, check_unique(frame("key int", zip(keys)), "unique", ["key"]))
+    assert listed(warehouse.read(table), "rows_checked", "passed") == [(3, False)]
+    assert listed(warehouse.read(passed), "rows_checked", "passed") == [(2, True)]
+
+
 def command_for(warehouse):
     return ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
 
