@@ -17,13 +17,13 @@ PIECE_SIZE = 0.125
 _SALT = "_salt"
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The size estimate by which Spark itself decides whether to broadcast a join side."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
-    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -46,7 +46,7 @@ def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     A key is hot if it alone holds more rows than an average partition, so there are fewer of them
     than partitions. They are estimated from a sample, which affects balance but never results.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = rows.sparkSession._jconf.numShufflePartitions()
     sample = rows.sample(SAMPLE_FRACTION, seed=0).select(key_hash.alias("key"))
     # A hash is never null, so the row with the null key is the rollup's total.
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
@@ -66,7 +66,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    A side within the session's broadcast limit is left to Spark. Otherwise the key column is
+    A table within the session's broadcast limit is left to Spark. Otherwise the key column is
     sampled at once, the rows of each hot key (null included) are spread over several tasks, and
     only the matching rows of ``table`` are copied to each. Adaptive execution cannot stand in for
     this: it does not split a join whose other side was just aggregated by the same key.
@@ -87,7 +87,7 @@ def lookup(
     def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
         return left.join(right.hint("merge") if shuffle else right, columns, how)
 
-    if (not shuffle and _will_be_broadcast(table)) or _estimated_bytes(origin) < MIN_SKEWED_BYTES:
+    if (not shuffle and _will_be_broadcast(table)) or estimated_bytes(origin) < MIN_SKEWED_BYTES:
         return join(rows, table, key)
 
     # Equal values of different types hash differently, so both sides hash the same types.

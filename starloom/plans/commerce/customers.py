@@ -1,11 +1,12 @@
 """Work at the level of single customers: their history, their accounts and their stable keys."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.decimals import total
+from starloom.functions.decimals import percent, total
 from starloom.functions.text import is_email, normalized_email
 from starloom.operators.components import connected_components
+from starloom.operators.dedup import first_per_key
 from starloom.operators.joins import lookup
 from starloom.operators.keys import next_key, number_rows
 from starloom.operators.order_statistics import rank_descending
@@ -50,6 +51,45 @@ def lifetime_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return rank_descending(summary, "net_revenue", "revenue_rank")
 
 
+def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Buyers, orders and revenue by the month of the first purchase and the months since then.
+
+    ``retention_pct`` is the share of the cohort that bought in the month. Orders of unknown
+    customers are left out. Each window holds at most one row per month of the calendar.
+    """
+    months = (
+        orders.groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.count("*").alias("orders"), total("net_revenue").alias("net_revenue"))
+        .join(customers.select("customer_id").distinct(), "customer_id")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+    )
+    # Every member buys in the cohort's first month, so no month has more buyers.
+    cohort_size = F.max("buyers").over(Window.partitionBy("cohort_month"))
+    return (
+        months.groupBy("cohort_month", "months_since")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum("orders").alias("orders"),
+            total("net_revenue").alias("net_revenue"),
+        )
+        .withColumn("retention_pct", percent("buyers", cohort_size))
+    )
+
+
+def versions(exports: DataFrame) -> DataFrame:
+    """Each distinct export with a key and the time of the customer's next export, if any.
+
+    The next version is found by joining each key to the one after it. A window per customer would
+    sort all versions of a constantly re-exported customer in one task.
+    """
+    version = ["customer_id", "exported_at"]
+    keyed = number_rows(first_per_key(exports, version), "version_key", version)
+    successors = keyed.select(F.col("version_key") - 1, *version)
+    successors = successors.toDF("version_key", "customer_id", "superseded_at")
+    return keyed.join(successors, ["version_key", "customer_id"], "left")
+
+
 def identity_groups(exports: DataFrame) -> DataFrame:
     """Group the accounts that any chain of shared e-mail addresses, past or present, connects.
 

@@ -50,6 +50,17 @@ REVENUE_BY_YEAR_CATEGORY_AND_PAYMENT = """
     GROUP BY d.year, p.category, m.payment_method
 """
 
+_FACT_SALES_COLUMNS = """
+    sales_key order_id order_date_key ship_date_key customer_id product_id country_code
+    payment_method order_status currency_code quantity unit_price discount_pct discount_amt
+    line_gross line_net line_cost line_margin margin_pct shipping_cost days_to_ship
+""".split()
+_FACT_ORDERS_COLUMNS = """
+    order_fact_key order_id order_date_key ship_date_key customer_id country_code payment_method
+    order_status currency_code num_line_items total_quantity gross_revenue total_discount
+    net_revenue total_cost gross_margin shipping_cost days_to_ship
+""".split()
+
 
 def _read(spark: SparkSession, data_dir: str, *wanted: Table) -> list[DataFrame]:
     return [InputFolder(spark, data_dir).read(table) for table in wanted]
@@ -208,12 +219,7 @@ def fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     """Store the line fact and the dimensions; return it with the values that its keys stand for."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     jobs.store_star(star.Shop(inputs), warehouse, [tables.FACT_SALES])
-    return star.read_with_natural_keys(warehouse, tables.FACT_SALES).select(
-        *("sales_key", "order_id", "order_date_key", "ship_date_key", "customer_id", "product_id"),
-        *("country_code", "payment_method", "order_status", "currency_code"),
-        *("quantity", "unit_price", "discount_pct", "discount_amt", "line_gross", "line_net"),
-        *("line_cost", "line_margin", "margin_pct", "shipping_cost", "days_to_ship"),
-    )
+    return star.read_with_natural_keys(warehouse, tables.FACT_SALES).select(_FACT_SALES_COLUMNS)
 
 
 def fact_orders(
@@ -222,12 +228,7 @@ def fact_orders(
     """Store the order fact and the dimensions; return it with the values its keys stand for."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     jobs.store_star(star.Shop(inputs), warehouse, [tables.FACT_ORDERS])
-    return star.read_with_natural_keys(warehouse, tables.FACT_ORDERS).select(
-        *("order_fact_key", "order_id", "order_date_key", "ship_date_key", "customer_id"),
-        *("country_code", "payment_method", "order_status", "currency_code"),
-        *("num_line_items", "total_quantity", "gross_revenue", "total_discount", "net_revenue"),
-        *("total_cost", "gross_margin", "shipping_cost", "days_to_ship"),
-    )
+    return star.read_with_natural_keys(warehouse, tables.FACT_ORDERS).select(_FACT_ORDERS_COLUMNS)
 
 
 def commerce_warehouse_build(
@@ -271,6 +272,14 @@ def dim_customer_merge(
     return MergeTable(warehouse, tables.CUSTOMER_MASTER).read().drop("bucket")
 
 
+def dim_customer_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store and return every version of every customer, with the period in which it was current."""
+    inputs, warehouse = open_folders(spark, data_dir, warehouse)
+    return warehouse.replace(tables.CUSTOMER_HISTORY, customers.versions(inputs.read(CUSTOMERS)))
+
+
 def sales_layout(
     spark: SparkSession,
     data_dir: str,
@@ -438,8 +447,13 @@ def revenue_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: orders, revenue and its rank, first and last purchase and longest streak."""
     exports, orders, items = _read(spark, data_dir, CUSTOMERS, ORDERS, ORDER_ITEMS)
-    purchases = rules.with_totals(rules.dated_active(orders), rules.with_revenue(items))
-    return customers.lifetime_summary(exports, purchases)
+    return customers.lifetime_summary(exports, rules.purchases(orders, items))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new buyers buy again in each later month, and for how much."""
+    exports, orders, items = _read(spark, data_dir, CUSTOMERS, ORDERS, ORDER_ITEMS)
+    return customers.cohort_retention(exports, rules.purchases(orders, items))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,3 +173,8 @@ def with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     join needs, so a huge order or a flood of copies costs no more than any other rows.
     """
     return distinct_orders(orders).join(order_totals(lines).hint("merge"), "order_id", "left")
+
+
+def purchases(orders: DataFrame, items: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each dated, active order of the exports once, with its revenue."""
+    return with_totals(dated_active(orders, policy), with_revenue(items))

@@ -248,6 +248,14 @@ CUSTOMER_MASTER = Table(
     bucket INT COMMENT 'A hash of the customer id'""",
     partition_by="bucket",
 )
+CUSTOMER_HISTORY = Table(
+    STAR,
+    "dim_customer_history",
+    "Every exported version of each customer (type 2), with the period in which it was current.",
+    f"""version_key BIGINT NOT NULL, {CUSTOMERS.columns},
+    superseded_at TIMESTAMP COMMENT 'Null for the current version'""",
+    key="version_key",
+)
 SALES_LINES = Table(
     STAR,
     "sales_lines",

@@ -321,6 +321,11 @@ def weather_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_effects(_staged_days(spark, data_dir))
 
 
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many city-days were loaded again, and with other readings, per country and month."""
+    return quality.revisions(_staged_days(spark, data_dir))
+
+
 def weather_constraint_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -9,6 +9,12 @@ def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The full address of a location, which may be relative or lack a scheme."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, path = _resolve(spark, location)

@@ -31,7 +31,7 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The table as of the last merge that was saved; empty before the first."""
-        if not self._exists():
+        if not self.warehouse.exists(self.table):
             return self.warehouse.spark.createDataFrame([], self.table.schema).limit(0)
         stored = self.warehouse.read(self.table)
         pending = self._pending_partitions()
@@ -50,7 +50,7 @@ class MergeTable:
             return
         stored = self.read().where(self._partition.isin(touched))
         merged = conform(combine(stored, changes), self.table.schema)
-        if not self._exists():
+        if not self.warehouse.exists(self.table):
             self.warehouse.replace(self.table, merged)
             return
         merged.write.mode("overwrite").parquet(self._beside("saved"))
@@ -78,9 +78,6 @@ class MergeTable:
     def _partition(self) -> Column:
         return F.col(self.table.partition_by)
 
-    def _exists(self) -> bool:
-        return self.warehouse.is_complete(self.table)
-
     def _beside(self, suffix: str) -> str:
         return f"{self.warehouse.location(self.table)}.{suffix}"
 

@@ -56,6 +56,10 @@ class Warehouse:
         """The name under which SQL finds a table."""
         return f"{self.prefix}{table.layer}.{table.name}"
 
+    def exists(self, table: Table) -> bool:
+        """Whether a write of the table has ever finished."""
+        return filesystem.exists(self.spark, self._status_file(table))
+
     def is_complete(self, table: Table) -> bool:
         """Whether the last write of the table has finished."""
         return filesystem.read_text(self.spark, self._status_file(table)) == _COMPLETE
@@ -84,7 +88,7 @@ class Warehouse:
         that are given as a function are also planned at the same time.
         """
         tables = [table for group in groups for table in group]
-        self._set_status(tables, _INCOMPLETE)
+        self.invalidate(tables)
         for group in groups:
             concurrently(self.spark, [partial(self._overwrite, *entry) for entry in group.items()])
         self._set_status(tables, _COMPLETE)
@@ -119,22 +123,29 @@ class Warehouse:
 
     def register(self, table: Table, schema: StructType | None = None) -> None:
         """Define a stored table afresh in the session's catalog. Its files are not touched."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
+        name, catalog = self.catalog_name(table), self.spark.catalog
+        if catalog.tableExists(name):
+            # Dropping a managed table would delete its files, and ours are never managed.
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is another owner's table; choose another prefix.")
+            self.spark.sql(f"DROP TABLE {name}")
         self._define(table, table.columns or (schema or self.read(table).schema).toDDL())
         if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.catalog_name(table))
+            catalog.recoverPartitions(name)
 
     def _define(self, table: Table, columns: str) -> None:
+        # The catalog would resolve a relative location against its own folder.
+        layer = filesystem.absolute(self.spark, f"{self.root}/{table.layer}")
         with _CATALOG_LOCK:
             self.spark.sql(
                 f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{table.layer} LOCATION :location",
-                args={"location": f"{self.root}/{table.layer}"},
+                args={"location": layer},
             )
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({columns}) USING parquet "
             f"{partitioning} COMMENT :comment LOCATION :location",
-            args={"comment": table.comment, "location": self.location(table)},
+            args={"comment": table.comment, "location": f"{layer}/{table.name}"},
         )
 
     def _add_partitions(self, table: Table, partitions: Sequence[int]) -> None:

@@ -7,7 +7,7 @@ import pytest
 from starloom.operators.dedup import last_per_key
 from starloom.sources.merge_table import MergeTable
 from starloom.sources.tables import Table
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import IncompleteTableError, Warehouse
 from tests.support import Stop, frame, stop_on_call, unordered
 
 STOCK = Table("layer", "stock", "", "id INT, version INT, shelf INT", partition_by="shelf")
@@ -46,6 +46,12 @@ def test_a_merge_can_empty_a_partition(stock):
     assert unordered(stock.read()) == START[:2]
 
 
+def test_a_half_reloaded_table_is_not_mistaken_for_an_empty_one(warehouse, stock):
+    warehouse.invalidate([STOCK])
+    with pytest.raises(IncompleteTableError):
+        stock.upsert(frame(STOCK, [(2, 2, 1)]), ["id"])
+
+
 def test_a_merge_stopped_before_it_was_saved_changes_nothing(stock, monkeypatch):
     stop_on_call(monkeypatch, MergeTable, "_write_journal")
     with pytest.raises(Stop):
