@@ -37,8 +37,8 @@ class CsvFolder:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's files."""
-        writer = rows.write.options(**_CSV_DIALECT, timestampFormat=_TIMESTAMP_FORMAT)
-        writer.mode("overwrite").csv(self.location(table))
+        writer = rows.select(table.schema.names).write.mode("overwrite")
+        writer.options(**_CSV_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(self.location(table))
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table. A wrong header or an unreadable field fails the read."""

@@ -39,3 +39,10 @@ def test_every_row_is_in_exactly_one_batch(spark, tmp_path, files):
     batches = [unordered(batch) for batch in file_batches(spark.read.parquet(folder), 3)]
     assert len(batches) == 3
     assert sorted(row for batch in batches for row in batch) == [*zip(range(100))]
+
+
+def test_batches_of_a_partitioned_table_keep_its_partition_column(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    spark.range(4).selectExpr("id", "int(id) AS part").write.partitionBy("part").parquet(folder)
+    batches = [unordered(batch) for batch in file_batches(spark.read.parquet(folder), 2)]
+    assert batches == [[(0, 0), (1, 1)], [(2, 2), (3, 3)]]
