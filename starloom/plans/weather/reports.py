@@ -49,7 +49,8 @@ class Climate:
     def of_star(cls, warehouse: Warehouse) -> "Climate":
         """The observations in the stored star."""
         places = star.stored_places(warehouse).select("sk_city", *CITY, "country", "region")
-        return cls(star.stored_days(warehouse), ["sk_city"], places, "sk_city")
+        # Spark overestimates a join's size; once stored, few places can be broadcast.
+        return cls(star.stored_days(warehouse), ["sk_city"], materialize(places), "sk_city")
 
     @classmethod
     def of_staging(cls, source: Source) -> "Climate":

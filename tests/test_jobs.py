@@ -9,11 +9,12 @@ from starloom import cli
 from starloom.operators.constraints import ConstraintViolation, check_unique
 from starloom.plans.commerce import jobs as commerce_jobs
 from starloom.plans.commerce import tables as commerce_tables
+from starloom.plans.commerce.reports import revenue_by_category
 from starloom.plans.publishing import audit, file_report, publish, replace_if_passed, store
 from starloom.plans.stages import Job, Stage
 from starloom.sources.tables import Table
 from starloom.sources.text_files import CsvFolder
-from starloom.sources.warehouse import IncompleteTableError
+from starloom.sources.warehouse import IncompleteTableError, Warehouse
 from tests.commerce.rows import SMALL_SHOP
 from tests.support import MadeTables, Stop, frame, listed, unordered
 from tests.weather.rows import document
@@ -171,6 +172,24 @@ def test_retail_stages_run_one_at_a_time_from_csv_exports(spark, tmp_path, wareh
     assert unordered(rejects, "order_id") == [(10,), (14,)]
 
 
+def test_a_run_stopped_while_storing_the_star_resumes_without_its_inputs(warehouse, monkeypatch):
+    register = Warehouse.register
+
+    def stop_at_the_order_fact(self, table, schema=None):
+        if table is commerce_tables.FACT_ORDERS:
+            raise Stop
+        register(self, table, schema)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Warehouse, "register", stop_at_the_order_fact)
+        commerce_jobs.job().run(SMALL_SHOP, warehouse)
+    assert not any(map(warehouse.is_complete, commerce_tables.STAR_TABLES))
+
+    assert commerce_jobs.job().run(None, warehouse) == ["model", "report"]
+    categories = warehouse.read_in_order(commerce_jobs.RESULTS[revenue_by_category])
+    assert listed(categories) == [("Toys", 2, 5, 240, 90, 36.7), (None, 1, 1, 10, 5, 50)]
+
+
 def test_a_named_query_is_listed_and_written_out(spark, data_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "hottest_cities" in capsys.readouterr().out

@@ -60,7 +60,8 @@ def test_rankings_do_not_sort_everything(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["kpi_summary", "revenue_by_year", "order_status_breakdown", "customer_lifetime_summary"]
+    "name",
+    ["kpi_summary", "revenue_by_year", "order_status_breakdown", "customer_lifetime_summary"],
 )
 def test_only_aggregates_are_gathered_in_one_task(plan, name):
     lines = plan(name).splitlines()
