@@ -22,7 +22,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's limit for broadcasting."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -87,7 +88,7 @@ def lookup(
     def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
         return left.join(right.hint("merge") if shuffle else right, columns, how)
 
-    if (not shuffle and _will_be_broadcast(table)) or estimated_bytes(origin) < MIN_SKEWED_BYTES:
+    if (not shuffle and will_be_broadcast(table)) or estimated_bytes(origin) < MIN_SKEWED_BYTES:
         return join(rows, table, key)
 
     # Equal values of different types hash differently, so both sides hash the same types.

@@ -129,7 +129,7 @@ def monthly_revenue(sales: Sales) -> DataFrame:
 def top_products(sales: Sales, limit: int = 10) -> DataFrame:
     """The products with the most revenue. Those alike in name, category and brand count as one."""
     product = ["product_name", "category", "brand"]
-    products = sales.active_lines.groupBy(*product).agg(*line_figures())
+    products = sales.active_lines().groupBy(*product).agg(*line_figures())
     return highest_first(products, "net_revenue", product).limit(limit)
 
 
@@ -162,34 +162,35 @@ def margin_by_category(sales: Sales) -> DataFrame:
 def hierarchy_revenue(sales: Sales) -> DataFrame:
     """Sales in total (depth 0) and per category, subcategory and product, with each one's share.
 
-    Parents are found by a join, because a window would put all products of a subcategory in one
-    task. Keys are structs, so a null category matches itself and stays apart from the total.
+    Each line is repeated per depth rather than rolled up, since a rollup would forget that the
+    lines are partitioned by order. Parents are found by a join, because a window would put all
+    products of a subcategory in one task; its keys are structs, in which null matches null.
     """
-    depth = sum(1 - F.grouping(level) for level in HIERARCHY).cast("int")
+
+    def path_to(depth: Column) -> dict[str, Column]:
+        return {level: F.when(depth > n, F.col(level)) for n, level in enumerate(HIERARCHY)}
+
+    def key_at(depth: Column) -> Column:
+        path = (value.alias(level) for level, value in path_to(depth).items())
+        return F.struct(depth.alias("depth"), *path).alias("parent")
+
+    depth = F.col("depth")
     nodes = materialize(
-        sales.active_lines.rollup(*HIERARCHY).agg(
-            depth.alias("depth"),
+        sales.active_lines(by_order=True)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(HIERARCHY)))))
+        .withColumns(path_to(depth))
+        .groupBy("depth", *HIERARCHY)
+        .agg(
             F.count_distinct("order_id").alias("orders"),
             F.sum("quantity").alias("units_sold"),
             total("line_net").alias("net_revenue"),
         )
     )
-
-    def ancestor_at(level: Column) -> Column:
-        path = [F.when(level > n, F.col(name)).alias(name) for n, name in enumerate(HIERARCHY)]
-        return F.struct(level.alias("depth"), *path).alias("parent")
-
-    parents = nodes.where(F.col("depth") < len(HIERARCHY)).select(
-        ancestor_at(F.col("depth")), F.col("net_revenue").alias("parent_revenue")
+    parents = nodes.where(depth < len(HIERARCHY)).select(
+        key_at(depth), F.col("net_revenue").alias("parent_revenue")
     )
-    children = nodes.select("*", ancestor_at(F.col("depth") - 1))
-    return lookup(children, parents, "parent").select(
-        "depth",
-        *HIERARCHY,
-        "orders",
-        "units_sold",
-        "net_revenue",
-        percent("net_revenue", "parent_revenue").alias("pct_of_parent"),
+    return lookup(nodes.select("*", key_at(depth - 1)), parents, "parent").select(
+        *nodes.columns, percent("net_revenue", "parent_revenue").alias("pct_of_parent")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_from_key
 from starloom.functions.decimals import mean, rounded, total
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, will_be_broadcast
 from starloom.plans.commerce import rules, star, tables
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize
@@ -49,13 +49,11 @@ class Sales(ABC):
     """Orders, lines, the dimensions that describe them, and two summaries that reports share.
 
     Attributes:
-        active_lines: The lines of active orders and known products, with measures and labels.
         customers: The customer dimension. An order's ``customer_key`` need not be in it.
         locations: The location dimension.
         payments: The payment dimension.
     """
 
-    active_lines: DataFrame
     customers: DataFrame
     locations: DataFrame
     payments: DataFrame
@@ -68,6 +66,14 @@ class Sales(ABC):
         so they are only sure to be there with ``costs``.
         """
 
+    @abstractmethod
+    def active_lines(self, *, by_order: bool = False) -> DataFrame:
+        """The lines of active orders and known products, with measures and product labels.
+
+        ``by_order`` announces that distinct orders will be counted. If the lines can be left
+        partitioned by order, that takes no further shuffle.
+        """
+
     @cached_property
     def customer_groups(self) -> DataFrame:
         """Customers, buyers or not, and their active orders per tier, age group and location.
@@ -84,7 +90,8 @@ class Sales(ABC):
     @cached_property
     def categories(self) -> DataFrame:
         """Figures of the active lines per category. Spark computes only those that are used."""
-        return self.active_lines.groupBy("category").agg(
+        lines = self.active_lines(by_order=True)
+        return lines.groupBy("category").agg(
             F.count_distinct("order_id").alias("orders"),
             *line_figures(),
             rounded(F.min("margin_pct"), 1).alias("min_margin_pct"),
@@ -113,7 +120,7 @@ class StarSales(Sales):
         )
         lines = source.read(tables.FACT_SALES).where(is_active)
         products = source.read(tables.DIM_PRODUCT).select("product_key", *_PRODUCT_LABELS)
-        self.active_lines = lookup(lines, products, "product_key", "inner")
+        self._active_lines = lookup(lines, products, "product_key", "inner")
         self.customers = source.read(tables.DIM_CUSTOMER)
         self.locations = source.read(tables.DIM_LOCATION)
         self.payments = source.read(tables.DIM_PAYMENT)
@@ -121,6 +128,9 @@ class StarSales(Sales):
     def orders(self, where: Column | str = "true", *, costs: bool = False) -> DataFrame:
         return self._orders.where(where)
 
+    def active_lines(self, *, by_order: bool = False) -> DataFrame:
+        return self._active_lines
+
 
 class StagedSales(Sales):
     """`Sales` computed from staging, with natural keys and only the joins that a report needs."""
@@ -151,13 +161,20 @@ class StagedSales(Sales):
         costs = self._shop.products.select("product_id", "cost_price")
         return rules.with_margin(lookup(self._shop.items, costs, "product_id"))
 
-    @cached_property
-    def active_lines(self) -> DataFrame:
+    def active_lines(self, *, by_order: bool = False) -> DataFrame:
         items = self._shop.items
         products = self._shop.products.select(*_PRODUCT_LABELS, "cost_price")
         active = self._shop.orders.where(rules.is_active("status")).select("order_id").distinct()
-        lines = lookup(items, active, "order_id", "left_semi", shuffle=True)
-        return rules.with_margin(lookup(lines, products, "product_id", "inner", sample_from=items))
+
+        def of_active_orders(lines: DataFrame) -> DataFrame:
+            return lookup(lines, active, "order_id", "inner", sample_from=items, shuffle=True)
+
+        def with_product(lines: DataFrame) -> DataFrame:
+            return lookup(lines, products, "product_id", "inner", sample_from=items)
+
+        if by_order and not will_be_broadcast(products):
+            return rules.with_margin(of_active_orders(with_product(items)))
+        return rules.with_margin(with_product(of_active_orders(items)))
 
     @cached_property
     def customers(self) -> DataFrame:

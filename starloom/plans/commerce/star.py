@@ -11,7 +11,7 @@ from starloom.functions import dates
 from starloom.functions.text import or_unknown
 from starloom.operators.conform import conform
 from starloom.operators.dedup import first_per_key
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, will_be_broadcast
 from starloom.operators.keys import number_rows
 from starloom.plans.commerce import rules, tables
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
@@ -177,9 +177,12 @@ def _headers(shop: Shop, dims: Star) -> DataFrame:
     return keyed.withColumns(date_keys).withColumnRenamed("status", "order_status")
 
 
+def _product_costs(dims: Star) -> DataFrame:
+    return dims[tables.DIM_PRODUCT].select("product_id", "product_key", "cost_price")
+
+
 def _costed_items(shop: Shop, dims: Star) -> DataFrame:
-    products = dims[tables.DIM_PRODUCT].select("product_id", "product_key", "cost_price")
-    return lookup(shop.items, products, "product_id")
+    return lookup(shop.items, _product_costs(dims), "product_id")
 
 
 def fact_sales(shop: Shop, dims: Star, keying: Keying = dense_keys) -> DataFrame:
@@ -190,18 +193,26 @@ def fact_sales(shop: Shop, dims: Star, keying: Keying = dense_keys) -> DataFrame
     return keying(rules.with_margin(lines), tables.FACT_SALES)
 
 
-def fact_orders(shop: Shop, dims: Star, keying: Keying = dense_keys) -> DataFrame:
-    """One row per order, with the totals of its lines."""
-    lines = rules.with_margin(_costed_items(shop, dims))
+def fact_orders(
+    shop: Shop, dims: Star, keying: Keying = dense_keys, line_fact: DataFrame | None = None
+) -> DataFrame:
+    """One row per order, with the totals of its lines, taken from ``line_fact`` if given."""
+    lines = rules.with_margin(_costed_items(shop, dims)) if line_fact is None else line_fact
     return keying(rules.with_totals(_headers(shop, dims), lines), tables.FACT_ORDERS)
 
 
-def facts(
-    shop: Shop, dims: Star, wanted: Sequence[Table] = tables.FACTS, keying: Keying = dense_keys
-) -> Star:
-    """The wanted facts over the given dimensions."""
+def facts(shop: Shop, dims: Star, wanted: Sequence[Table] = tables.FACTS) -> Star:
+    """The wanted facts over the given dimensions, keyed for storing.
+
+    They are built side by side, unless there are too many products to broadcast. Each would then
+    shuffle all lines by product, so the order fact waits for the line fact and totals that.
+    """
+    if set(wanted) == set(tables.FACTS) and not will_be_broadcast(_product_costs(dims)):
+        lines = fact_sales(shop, dims)
+        orders = fact_orders(shop, dims, line_fact=lines)
+        return {tables.FACT_SALES: lines, tables.FACT_ORDERS: orders}
     builders = {tables.FACT_SALES: fact_sales, tables.FACT_ORDERS: fact_orders}
-    tasks = [partial(builders[table], shop, dims, keying) for table in wanted]
+    tasks = [partial(builders[table], shop, dims) for table in wanted]
     return dict(zip(wanted, concurrently(shop.source.spark, tasks)))
 
 
@@ -210,7 +221,10 @@ def unstored_star(shop: Shop) -> Star:
     dims = dict(dimensions(shop, natural_keys))
     # Once Spark knows that customers are unique, it skips their join for SQL that reads no key.
     dims[tables.DIM_CUSTOMER] = dims[tables.DIM_CUSTOMER].dropDuplicates(["customer_id"])
-    return {**dims, **facts(shop, dims, keying=natural_keys)}
+    return dims | {
+        tables.FACT_SALES: fact_sales(shop, dims, natural_keys),
+        tables.FACT_ORDERS: fact_orders(shop, dims, natural_keys),
+    }
 
 
 def read_with_natural_keys(source: Source, table: Table) -> DataFrame:

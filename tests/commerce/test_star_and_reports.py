@@ -43,6 +43,13 @@ def test_repeats_count_once_and_orphans_stay(stored):
     ]
 
 
+def test_the_facts_are_the_same_when_nothing_can_be_broadcast(stored, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    dimensions = {table: stored.read(table) for table in tables.DIMENSIONS}
+    for table, rows in star.facts(star.Shop(SMALL_SHOP), dimensions).items():
+        assert unordered(rows, *table.attributes) == unordered(stored.read(table).drop(table.key))
+
+
 def test_the_stored_facts_reconcile_and_a_difference_would_show(stored):
     lines, orders = stored.read(tables.FACT_SALES), stored.read(tables.FACT_ORDERS)
     assert unordered(quality.reconcile_facts(lines, orders)) == [

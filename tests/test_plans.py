@@ -40,6 +40,11 @@ def test_orders_and_lines_are_each_shuffled_once_to_be_joined(plan):
     assert plan("monthly_revenue").count("Exchange hashpartitioning(order_id") == 2
 
 
+def test_counting_orders_per_category_reuses_the_partitioning_by_order(plan):
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan("revenue_by_category"))
+    assert not [keys for keys in shuffle_keys if "category" in keys and "order_id" in keys]
+
+
 def test_a_report_on_headers_does_not_read_the_lines(plan):
     assert "shop_order_items" not in plan("shipping_performance")
 
