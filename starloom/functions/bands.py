@@ -14,19 +14,21 @@ class Bands:
     """Named ranges of a number.
 
     Attributes:
-        below: Each label with its exclusive upper limit, in ascending order.
-        top: The label of values that reach the last limit.
+        limits: Each label with its upper limit, in ascending order.
+        top: The label of values beyond the last range.
         missing: The label of null.
+        inclusive: Whether a limit belongs to its own range rather than to the next.
     """
 
-    below: Mapping[str, int]
+    limits: Mapping[str, int]
     top: str
     missing: str | None = None
+    inclusive: bool = False
 
     def label(self, value: ColumnOrName) -> Column:
         """The label of the range that holds ``value``."""
         value = as_column(value)
         labelled = F.when(value.isNull(), self.missing)
-        for name, limit in self.below.items():
-            labelled = labelled.when(value < limit, name)
+        for name, limit in self.limits.items():
+            labelled = labelled.when(value <= limit if self.inclusive else value < limit, name)
         return labelled.otherwise(self.top)

@@ -21,11 +21,14 @@ UNSHIPPED_STATUS = "Processing"
 
 # Labels by completed years of age and by whole days from ordering to shipping.
 AGE_GROUPS = Bands(
-    {"<18": 18, "18-24": 25, "25-34": 35, "35-44": 45, "45-54": 55, "55-64": 65}, top="65+"
+    {"<18": 17, "18-24": 24, "25-34": 34, "35-44": 44, "45-54": 54, "55-64": 64},
+    top="65+",
+    inclusive=True,
 )
 SHIPPING_BANDS = Bands(
-    {"1-2 days (Express)": 3, "3-5 days (Standard)": 6, "6-10 days (Slow)": 11},
+    {"1-2 days (Express)": 2, "3-5 days (Standard)": 5, "6-10 days (Slow)": 10},
     top="11+ days (Very Slow)",
+    inclusive=True,
 )
 
 # The words by which each type of payment is recognised, in order of precedence.

@@ -39,6 +39,12 @@ class MergeTable:
             return stored
         return stored.where(~self._partition.isin(pending)).unionByName(self._saved_rows())
 
+    def reload(self, rows: DataFrame) -> None:
+        """Replace the whole table, abandoning any merge that was stopped."""
+        self.warehouse.invalidate([self.table])
+        self._write_journal([])
+        self.warehouse.replace(self.table, rows)
+
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(their rows, changes)``.
 

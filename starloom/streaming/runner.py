@@ -30,21 +30,24 @@ def arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files of a table that are in a folder, or will land in it, as a stream."""
-    reader = spark.readStream.schema(table.columns)
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(table.columns).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(inputs: InputFolder, warehouse: Warehouse, table: Table, batches: int) -> DataFrame:
-    """An input table as a stream of at least ``batches`` batches, if it has that many rows.
+    """A finished input table as a stream of at least ``batches`` batches, given that many rows.
 
     A table with enough files is streamed where it is. A smaller one is cut into files in the
-    warehouse, once, so that a resumed stream finds the files that its checkpoint names.
+    warehouse, once, so that a resumed stream finds the files that its checkpoint names. For a
+    folder that is still growing, use `arrivals`.
     """
     spark, rows = inputs.spark, inputs.read(table)
-    folder = inputs.location(table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = f"{warehouse.root}/arrivals/{table.name}"
-        if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
+    folder = f"{warehouse.root}/arrivals/{table.name}"
+    if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
+        if len(rows.inputFiles()) >= max(batches, 2):
+            folder = inputs.location(table)
+        else:
             writer = rows.write.option("maxRecordsPerFile", rows_per_file(rows, batches))
             writer.mode("overwrite").parquet(folder)
     files = len(table.reader(spark).parquet(folder).inputFiles())

@@ -59,6 +59,14 @@ def test_a_merge_stopped_before_it_was_saved_changes_nothing(stock, monkeypatch)
     assert unordered(stock.read()) == START
 
 
+def test_a_stopped_merge_is_not_replayed_over_a_reloaded_table(stock, monkeypatch):
+    stop_on_call(monkeypatch, Warehouse, "replace_partitions")
+    with pytest.raises(Stop):
+        stock.upsert(frame(STOCK, [(2, 2, 1)]), ["id"])
+    stock.reload(frame(STOCK, [(9, 1, 1)]))
+    assert unordered(stock.read()) == [(9, 1, 1)]
+
+
 def test_a_merge_stopped_with_a_partition_half_replaced_loses_no_row(warehouse, stock, monkeypatch):
     def empty_the_partition_and_stop(self, table, partitions, rows):
         self.replace_partition(table, partitions[0], rows.limit(0))

@@ -1,5 +1,7 @@
 """Streams give the batch result, whatever arrives late or twice and wherever they are stopped."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -97,6 +99,16 @@ def test_an_order_counts_once_across_copies_and_a_repeated_batch(warehouse, deli
     assert catch_up([first, order(2)]) == expected
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_read(tmp_path, warehouse, deliver):
+    weather.ingest(deliver(WEATHER_PAYLOADS, responses(document())), warehouse).awaitTermination()
+    seen = set((tmp_path / "inbox").iterdir())
+    stream = deliver(WEATHER_PAYLOADS, responses(document(), first_id=2))
+    for file in set((tmp_path / "inbox").iterdir()) - seen:
+        os.utime(file, (1e9, 1e9))
+    weather.ingest(stream, warehouse).awaitTermination()
+    assert warehouse.read(weather.STREAMED_DAYS).count() == 4
+
+
 def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, warehouse, deliver):
     days = deliver(WEATHER_RAW, july([20]))
     before = spark.conf.getAll
