@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.session import is_single_process
 from starloom.sources import filesystem
 from starloom.sources.batches import batch_length, rows_per_file
 from starloom.sources.tables import InputFolder, Table
@@ -55,7 +56,12 @@ def replay(inputs: InputFolder, warehouse: Warehouse, table: Table, batches: int
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for the length of the block, the state settings that the session leaves open."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_process(spark):
+        # Every shuffle partition has a state store of its own; one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -87,5 +93,5 @@ def start(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(hand_over).trigger(**trigger)
     # A query copies the session's settings when it starts, so they can be restored right after.
-    with _defaults(warehouse.spark, _STATE_SETTINGS):
+    with _state_defaults(warehouse.spark):
         return writer.start(checkpointLocation=f"{warehouse.location(target)}.checkpoint")
