@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import ScratchScope, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -47,7 +47,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    with ScratchScope(links.sparkSession) as scratch:
+        edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
+        while not _is_star_forest(edges):
+            edges = materialize(_small_star(_large_star(edges)))
+            scratch.free(keep_last=1)
+        return scratch.keep(edges.toDF("node", "root"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,5 +51,6 @@ def concurrently(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[
     if len(tasks) == 1:
         return [tasks[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        inheriting = map(inheritable_thread_target(spark), tasks)
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
     return [future.result() for future in futures]

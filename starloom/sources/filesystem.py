@@ -33,16 +33,21 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create or overwrite a small text file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create or overwrite a small file."""
     filesystem, path = _resolve(spark, location)
     stream = filesystem.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or overwrite a small text file."""
+    write_bytes(spark, location, text.encode())
+
+
 def create_until_exit(spark: SparkSession, location: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     filesystem, path = _resolve(spark, location)
@@ -50,3 +55,11 @@ def create_until_exit(spark: SparkSession, location: str) -> None:
         raise FileExistsError(location)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+
+
+def remove_created(spark: SparkSession, location: str) -> None:
+    """Remove a folder early that `create_until_exit` made. Any other folder is refused."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.cancelDeleteOnExit(path):
+        raise ValueError(f"{location} was not created by this application.")
+    filesystem.delete(path, True)

@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,42 @@ from starloom.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class ScratchScope:
+    """A ``with`` block at whose end the scratch folders made inside it are removed.
+
+    A DataFrame that reads them must not leave the block, except through `keep`.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.folders: list[str] = []
+
+    def __enter__(self) -> Self:
+        self._outer = _scope.get()
+        _scope.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _scope.set(self._outer)
+        self.free()
+
+    def free(self, keep_last: int = 0) -> None:
+        """Remove the folders made so far, apart from the newest ``keep_last``."""
+        while len(self.folders) > keep_last:
+            filesystem.remove_created(self.spark, self.folders.pop(0))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result so that it outlives the block."""
+        token = _scope.set(self._outer)
+        try:
+            return materialize(rows)
+        finally:
+            _scope.reset(token)
+
+
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -24,13 +62,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """A new folder under the cluster's checkpoint folder, kept until the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/starloom-{uuid4().hex}"
     filesystem.create_until_exit(spark, folder)
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts as long as the enclosing `ScratchScope`, if there is one."""
+    folder = application_folder(spark)
+    if scope := _scope.get():
+        scope.folders.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute ``rows`` once, into scratch Parquet files, and return a scan of those.
 
