@@ -1,21 +1,30 @@
-"""Byte-level BPE encoding and decoding in Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 A word starts as an array of single bytes. A fold then merges the neighbouring pair with the lowest
-rank, again and again, looking ranks up in a literal map. The corpus's frequent distinct words are
-folded once and become a second literal map; any other word is folded where it stands. Documents
-are thus encoded in the task that reads them, and neither texts nor ids are ever shuffled.
+rank, again and again, looking ranks up in a literal map. The corpus's distinct words, up to a limit,
+are folded once and broadcast; the rare rest are folded where they stand. Documents are thus encoded
+in the task that reads them, and neither texts nor ids are ever shuffled. Python does no merging: it
+cuts texts into words and looks up those that are already folded.
 """
 
 import base64
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.expressions import let, literal, literal_map, map_get, text_or_empty, with_fields
+from starloom.llm.characters import as_lists
+from starloom.llm.expressions import let, literal, literal_map, map_get, unpack
+from starloom.llm.workers import LOOKUP_CHUNK, count_tokens, over_texts, valid_text
 from starloom.operators.joins import estimated_bytes
 
 # The pattern that cuts a text into words for the byte-level vocabularies of 50,000 ranks.
@@ -23,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Which words are folded ahead is judged from about this much input. It affects speed, never ids.
-SURVEYED_BYTES = 2**26
+SURVEYED_BYTES = 2**27
 # Longer words are rare. They are not folded ahead, and take all equal merges in one step.
 LONG_WORD = 48
 
@@ -52,9 +61,10 @@ def read_vocabulary(
     return Vocabulary(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]))), pattern)
 
 
-def _split(vocabulary: Vocabulary) -> Column:
-    # Without the flag, Java's white space would be that of ASCII only.
-    return F.regexp_extract_all(text_or_empty(), F.lit(f"(?U){vocabulary.pattern}"), 0)
+def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
+    find_words = regex.compile(pattern).findall
+    each = [pa.array(find_words(text.as_py()), pa.string()) for text in texts]
+    return as_lists(pa.concat_arrays(each), np.array([len(words) for words in each]))
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
@@ -133,53 +143,67 @@ def _fold_word(word: Column, rank_map: Column) -> Column:
     return let(single_bytes, lambda start: F.aggregate(start, _state(start, rank_map), step, ids))
 
 
-def _fold_frequent_words(
+def _fold_distinct_words(
     docs: DataFrame, vocabulary: Vocabulary, rank_map: Column, limit: int
-) -> dict[str, list[int]]:
+) -> pa.Table:
     share = min(1.0, SURVEYED_BYTES / max(estimated_bytes(docs), 1))
-    folded = (
-        docs.select("text")
-        .sample(share, seed=0)
-        .select(F.explode(_split(vocabulary)).alias("word"))
-        .groupBy("word")
-        .count()
-        .where((F.col("count") > 1) & (F.octet_length("word") <= LONG_WORD))
+    surveyed = docs.select("text").sample(share, seed=0)
+    return (
+        count_tokens(surveyed, lambda texts: _split(texts, vocabulary.pattern).flatten())
+        .where(F.octet_length("word") <= LONG_WORD)
         .orderBy(F.desc("count"), "word")
         .limit(limit)
-        .select("word", let(rank_map, lambda ranks: _fold_word(F.col("word"), ranks)).alias("ids"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        .select("word", let(rank_map, partial(_fold_word, F.col("word"))).alias("ids"))
         .toArrow()
     )
-    return dict(zip(folded["word"].to_pylist(), folded["ids"].to_pylist()))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = 100_000) -> DataFrame:
+def _look_up(texts: pa.Array, pattern: str, folded: Broadcast) -> pa.StructArray:
+    """Per text the words that are still ``unfolded``, and the ids of the ``stretches`` between."""
+    known_words, known_ids = folded.value
+    words = _split(texts, pattern)
+    entries = pc.index_in(words.values, known_words)
+    ids = known_ids.take(entries)
+    unfolded = np.flatnonzero(entries.is_null())
+    text_bounds = words.offsets.to_numpy()
+    n_unfolded = np.diff(np.searchsorted(unfolded, text_bounds))
+    cuts = ids.offsets.to_numpy()[np.sort(np.r_[text_bounds, unfolded])]
+    stretches = as_lists(as_lists(ids.values, np.diff(cuts)), n_unfolded + 1)
+    parts = [stretches, as_lists(words.values.take(unfolded), n_unfolded)]
+    return pa.StructArray.from_arrays(parts, ["stretches", "unfolded"])
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, folded_ahead: int = 2**20) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text, and their number as ``n_tokens``.
 
     A null or empty text has no ids, special tokens are ordinary text, and every row is encoded on
-    its own, repeated or not. At most ``frequent_words`` words are folded ahead.
+    its own, repeated or not. ``folded_ahead`` bounds the number of words that are broadcast.
     """
-    rank_map = _rank_map(vocabulary)
-    folded = _fold_frequent_words(docs, vocabulary, rank_map, frequent_words)
-    known = literal_map(folded, "array<int>")
-
-    def encode_text(ranks: Column) -> Column:
-        def encode_word(word: Column) -> Column:
-            return F.coalesce(map_get(known, word), _fold_word(word, ranks))
+    spark, rank_map = docs.sparkSession, _rank_map(vocabulary)
+    table = _fold_distinct_words(docs, vocabulary, rank_map, folded_ahead)
+    folded = spark.sparkContext.broadcast([column.combine_chunks() for column in table.columns])
+    look_up = over_texts(
+        spark,
+        partial(_look_up, pattern=vocabulary.pattern, folded=folded),
+        "stretches array<array<int>>, unfolded array<string>",
+        **LOOKUP_CHUNK,
+    )
 
-        return F.flatten(F.transform(_split(vocabulary), encode_word))
+    def then_word(stretch: Column, word: Column) -> Column:
+        return F.array(stretch, F.coalesce(let(rank_map, partial(_fold_word, word)), F.array()))
 
-    encoded = with_fields(docs, F.struct(let(rank_map, encode_text).alias("token_ids")))
+    parts = docs.select(F.struct("*").alias("row"), look_up(valid_text()).alias("parts"))
+    ids = F.flatten(F.flatten(F.zip_with("parts.stretches", "parts.unfolded", then_word)))
+    encoded = unpack(parts, "row", F.struct(ids.alias("token_ids")))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for; null if it is null or holds an unknown id."""
+    """The bytes that an array of ids stands for. An unknown id gives the replacement character."""
     by_rank = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
     listed = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
     # Only strings can be joined in one pass. The casts leave the bytes as they are.
     table = literal(listed, "array<binary>").cast("array<string>")
-
-    def concatenate(pieces: Column) -> Column:
-        return F.when(~F.exists(pieces, F.isnull), F.array_join(pieces, "").cast("binary"))
-
-    return let(F.transform(token_ids, lambda token: F.get(table, token)), concatenate)
+    pieces = F.transform(token_ids, lambda token: F.get(table, token))
+    return F.array_join(pieces, "", "\N{REPLACEMENT CHARACTER}").cast("binary")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.characters import as_lists
 from starloom.llm.maxent import N_SLOTS, N_SYMBOLS, WIDTH, MaxEnt, Tokens
-from starloom.llm.workers import chunks, over_texts, ship_package, valid_text
+from starloom.llm.workers import chunks, count_tokens, over_texts, valid_text
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
@@ -157,13 +157,6 @@ class LanguageModel:
         )
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in chunks(batch["text"], **_CHUNK):
-            tokens, _ = _tokenize(batch["text"][chunk])
-            yield pa.record_batch(tokens.value_counts().flatten(), ["word", "count"])
-
-
 def _descend(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Train a copy of the model on one task's texts, and send what changed."""
     listed, before = shared.value
@@ -225,10 +218,7 @@ def fit_language_model(docs: DataFrame, mixes: int = 3, listed_words: int = 2**1
     are broadcast with their counts. After an empty table every token is the unknown word, whose
     probability is 1.
     """
-    ship_package(docs.sparkSession)
-    texts = docs.select(valid_text().alias("text"))
-    in_chunks = texts.mapInArrow(_count_tokens, "word string, count bigint")
-    counts = materialize(in_chunks.groupBy("word").agg(F.sum("count").alias("count")))
+    counts = materialize(count_tokens(docs, lambda texts: _tokenize(texts)[0]))
     n_tokens, n_words = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     smoothed_total = n_tokens + SMOOTHING * (n_words + 1)
     listed, frequencies = _list_words(counts, smoothed_total, listed_words)

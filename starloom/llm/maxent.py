@@ -21,7 +21,7 @@ FEATURES = ((1,), (1, 2), (2,))
 SLOT_BITS = 16
 N_SLOTS = len(FEATURES) << SLOT_BITS
 
-BATCH_TOKENS = 4_096
+BATCH_TOKENS = 16_384
 # A slot moves by LEARNING_RATE / (DAMPING + its visits so far) times its gradient.
 LEARNING_RATE, DAMPING = 5.0, 40.0
 # Keeps the exponential of a sum of weights finite in single precision.

@@ -71,11 +71,11 @@ class Limits:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.22
-    max_word_distance: float = 0.3
-    min_class_sample: int = 100
+    max_class_distance: float = 0.2
+    max_word_distance: float = 0.2
+    min_class_sample: int = 200
     min_word_sample: int = 50
-    sampling_noise: float = 8.0
+    sampling_noise: float = 4.0
 
 
 def _class_counts(text: Column, pieces: Column) -> Column:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.expressions import text_or_empty
@@ -21,6 +21,8 @@ from starloom.sources.scratch import application_folder
 # Arrays with an entry per character of this much text still fit the processor's cache.
 CHUNK_BYTES = 2**18
 CHUNK_ROWS = 256
+# Arrow indexes a word list anew for every lookup, which pays only for larger chunks.
+LOOKUP_CHUNK = {"size": 2**23, "rows": 2**15}
 
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -68,3 +70,18 @@ def over_texts(
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts, **limits)])
 
     return F.arrow_udf(by_chunk, data_type)
+
+
+def count_tokens(docs: DataFrame, tokenize: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """The ``count`` of each ``word`` that ``tokenize`` finds in the texts, summed per task first."""
+    ship_package(docs.sparkSession)
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"], **LOOKUP_CHUNK):
+                counts = tokenize(batch["text"][chunk]).value_counts()
+                yield pa.record_batch(counts.flatten(), ["word", "count"])
+
+    texts = docs.select(valid_text().alias("text"))
+    partial_counts = texts.mapInArrow(by_chunk, "word string, count bigint")
+    return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
