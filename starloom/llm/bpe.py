@@ -35,6 +35,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SURVEYED_BYTES = 2**27
 # Longer words are rare. They are not folded ahead, and take all equal merges in one step.
 LONG_WORD = 48
+_STEPS_PER_BLOCK = 512
 
 # While merging, a byte is held as the character of the same number. The brackets are no bytes.
 _BYTES_AS_TEXT = "ISO-8859-1"
@@ -58,7 +59,8 @@ def read_vocabulary(
 ) -> Vocabulary:
     """Read a file with a Base64 piece and its rank per line, by default from ``TOKENIZER_DIR``."""
     fields = Path(folder or os.environ["TOKENIZER_DIR"], file).read_bytes().split()
-    return Vocabulary(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]))), pattern)
+    pieces, ranks = map(base64.b64decode, fields[::2]), map(int, fields[1::2])
+    return Vocabulary(dict(zip(pieces, ranks)), pattern)
 
 
 def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
@@ -138,9 +140,18 @@ def _fold_word(word: Column, rank_map: Column) -> Column:
     def ids(state: Column) -> Column:
         return F.transform(state["pieces"], lambda piece: map_get(rank_map, piece))
 
-    # A word of n bytes is finished after n steps at the latest.
-    single_bytes = F.split(F.decode(word.cast("binary"), _BYTES_AS_TEXT), "")
-    return let(single_bytes, lambda start: F.aggregate(start, _state(start, rank_map), step, ids))
+    def fold(single_bytes: Column) -> Column:
+        # A word of n bytes needs at most n steps. A fold cannot stop early and copies its state at
+        # every step, so steps come in blocks, which a finished word skips whole.
+        block = F.slice(single_bytes, 1, _STEPS_PER_BLOCK)
+        blocks = F.sequence(F.lit(0), (F.size(single_bytes) / _STEPS_PER_BLOCK).cast("int"))
+
+        def run_block(state: Column, _: Column) -> Column:
+            return F.when(state["ranks"].isNull(), state).otherwise(F.aggregate(block, state, step))
+
+        return F.aggregate(blocks, _state(single_bytes, rank_map), run_block, ids)
+
+    return let(F.split(F.decode(word.cast("binary"), _BYTES_AS_TEXT), ""), fold)
 
 
 def _fold_distinct_words(

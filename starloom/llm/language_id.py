@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starloom.llm.characters import LOWER, MARK, Characters, scramble
 from starloom.llm.expressions import with_fields
 from starloom.llm.training import MAX_LANGUAGES, require_few_languages
-from starloom.llm.workers import chunks, over_texts, ship_package, valid_text
+from starloom.llm.workers import chunks, over_texts, prepare_workers, valid_text
 
 UNDETERMINED = "und"
 
@@ -136,7 +136,7 @@ def fit_language_profiles(docs: DataFrame, dimensions: int = 2048) -> LanguagePr
     """
     if dimensions % _WORD_BITS or dimensions < 3 * _WORD_BITS:
         raise ValueError("The number of dimensions must be a multiple of 64, and at least 192.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sums = (
         docs.where("lang IS NOT NULL AND text IS NOT NULL")
         .select(F.col("lang").cast("string"), valid_text().alias("text"))

@@ -43,7 +43,7 @@ FEATURES = (
     "stretched_letter_rate",
 )
 
-_PLAIN = np.arange(128, dtype=np.uint32)
+_PLAIN = np.zeros(128, np.uint8)
 _PLAIN[list(STAND_INS.encode())] = list(STAND_IN_LETTERS.encode())
 
 
@@ -53,8 +53,12 @@ class _Words:
     def __init__(self, texts: pa.Array) -> None:
         self.chars = chars = Characters(texts)
         letter = chars.kinds >= LOWER
-        enclosed = np.flatnonzero(~letter & np.roll(letter, 1) & np.roll(letter, -1))
-        self.stand_ins = enclosed[np.isin(chars.codes[enclosed], list(STAND_INS.encode()))]
+        # A stand-in counts as one only between letters, so prices and exclamations are none.
+        firsts, ends = runs(_PLAIN.take(chars.codes, mode="clip") > 0)
+        enclosed = letter[firsts - 1] & letter[ends]
+        lengths = (ends - firsts)[enclosed]
+        offsets = np.repeat(ends[enclosed] - np.cumsum(lengths), lengths)
+        self.stand_ins = offsets + np.arange(lengths.sum())
         in_word, codes = chars.kinds >= DIGIT, chars.codes.copy()
         in_word[self.stand_ins] = True
         codes[self.stand_ins] = _PLAIN[codes[self.stand_ins]]

@@ -1,47 +1,32 @@
 """Running NumPy code over a text column on the executors, in chunks of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.expressions import text_or_empty
-from starloom.sources import filesystem
-from starloom.sources.scratch import application_folder
+from starloom.sources.shipping import ship_package
 
 # Arrays with an entry per character of this much text still fit the processor's cache.
 CHUNK_BYTES = 2**18
 CHUNK_ROWS = 256
 # Arrow indexes a word list anew for every lookup, which pays only for larger chunks.
 LOOKUP_CHUNK = {"size": 2**23, "rows": 2**15}
+# Both the executor and its worker hold a batch several times over.
+BATCH_BYTES = 7 * 2**20
 
-_PACKAGE = Path(__file__).parents[1]
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-_shipping = Lock()
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, unless it was submitted as an archive."""
-    with _shipping:
-        if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        location = f"{application_folder(spark)}/{_PACKAGE.name}.zip"
-        filesystem.write_bytes(spark, location, content.getvalue())
-        spark.sparkContext.addPyFile(filesystem.absolute(spark, location))
-        _shipped_to.add(spark.sparkContext)
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small unless the session says so."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def valid_text() -> Column:
@@ -64,7 +49,7 @@ def over_texts(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], data_type: str, **limits: int
 ) -> Callable[[Column], Column]:
     """A column function that applies ``compute`` to `chunks` of `valid_text`."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts, **limits)])
@@ -74,7 +59,7 @@ def over_texts(
 
 def count_tokens(docs: DataFrame, tokenize: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """The ``count`` of each ``word`` that ``tokenize`` finds in the texts, summed per task first."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
