@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.documents import as_array, parse_document
 from starloom.operators.conform import conform
 from starloom.operators.keys import number_rows
 from starloom.plans.weather.tables import WEATHER_PAYLOADS
+from starloom.sources.json_arrays import read_elements
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import Table
 
 
@@ -17,9 +18,9 @@ class ResponseFiles:
     """A source of weather and country responses in the folders ``<root>/<table name>``.
 
     A country file is one response, an array of countries, and its name is the requested code. A
-    weather file holds one response or an array of them. A file that is not JSON becomes a single
-    response, which ingestion then rejects. Responses are numbered by the time and name of their
-    file, so that a later fetch overrides an earlier one.
+    weather file holds one response or an array of them, of any length. A file or an element that is
+    not JSON becomes a single response, which ingestion then rejects. Responses are numbered by the
+    time and name of their file, so that a later fetch overrides an earlier one.
     """
 
     spark: SparkSession
@@ -27,16 +28,15 @@ class ResponseFiles:
 
     def read(self, table: Table) -> DataFrame:
         """The responses as rows of the weather or the country payload table."""
-        files = self.spark.read.text(f"{self.root}/{table.name}", wholetext=True)
-        bodies = F.array("value")
+        folder = f"{self.root}/{table.name}"
         if table is WEATHER_PAYLOADS:
-            listed = as_array(parse_document("value"))
-            bodies = F.coalesce(F.transform(listed, lambda document: F.to_json(document)), bodies)
-        responses = files.select(
-            F.col("_metadata.file_modification_time").alias("fetched_at"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.posexplode(bodies).alias("position", "body"),
-        )
-        numbered = number_rows(responses, "payload_id", ["fetched_at", "file_name", "position"])
-        code = F.substring_index("file_name", ".", 1)
+            responses = read_elements(self.spark, folder)
+        else:
+            files = self.spark.read.text(folder, wholetext=True)
+            origin = "_metadata.file_name", "_metadata.file_modification_time"
+            responses = files.select(*origin, F.lit(0), "value")
+        named = responses.toDF("file", "fetched_at", "position", "body")
+        # Sorting reads its input twice, which the stored copy makes cheap.
+        numbered = number_rows(materialize(named), "payload_id", ["fetched_at", "file", "position"])
+        code = F.substring_index("file", ".", 1)
         return conform(numbered.withColumn("requested_code", code), table.schema)

@@ -135,10 +135,10 @@ def test_saved_files_become_responses_in_the_order_of_fetching(spark, tmp_path):
         os.utime(folder / name, (age, age))
     rows = ResponseFiles(spark, str(tmp_path)).read(tables.WEATHER_PAYLOADS)
     assert unordered(rows, "payload_id", "body") == [
-        (1, '{"n":1}'),
-        (2, '{"n":2}'),
+        (1, '{"n": 1}'),
+        (2, '{"n": 2}'),
         (3, '{"n": 3}'),
-        (4, '[{"n": 4'),
+        (4, '{"n": 4'),
     ]
 
 
