@@ -6,14 +6,16 @@ loader can tell a mistyped field (present, yet null when read) from an absent on
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType
 
 from starloom.functions import ColumnOrName, as_column
 
-_END_MARK = "starloom:end-of-document"
+# Random, so that no document can bring its own.
+_END_MARK = uuid4().hex
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -21,6 +23,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let an object that repeats a key keep the last value, instead of counting as malformed.
+
+    Spark offers this only as a setting of the session, so loaders call it before they parse.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: ColumnOrName) -> Column:
     """JSON text as a variant; null unless the text is exactly one well-formed value.
 

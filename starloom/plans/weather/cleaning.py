@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from starloom.functions import dates
 from starloom.functions.bands import Bands
 from starloom.functions.decimals import midpoint
-from starloom.functions.documents import as_array, as_text, member, parse_document, sorted_entries
+from starloom.functions.documents import (
+    accept_repeated_keys,
+    as_array,
+    as_text,
+    member,
+    parse_document,
+    sorted_entries,
+)
 from starloom.functions.text import UNKNOWN
 from starloom.operators.conform import conform
 from starloom.operators.dedup import last_per_key
@@ -126,6 +133,7 @@ def _entry_count(value: Column) -> Column:
 
 def clean_countries(staged: DataFrame) -> DataFrame:
     """Every staged country with its JSON fields summarised. Unreadable JSON counts as empty."""
+    accept_repeated_keys(staged.sparkSession)
     parsed = staged.withColumns(
         {
             "languages": sorted_entries(parse_document("languages")),

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType
 
 from starloom.functions.dates import iso_date
 from starloom.functions.documents import (
+    accept_repeated_keys,
     as_array,
     as_json,
     as_map,
@@ -88,6 +89,7 @@ def judge_weather(payloads: DataFrame) -> DataFrame:
     ``short_series`` and ``bad_value`` that applies. Absent series and coordinates, surplus values
     and unknown fields are no faults. Only a rejected response keeps its ``body``.
     """
+    accept_repeated_keys(payloads.sparkSession)
     listed = {name: F.col(f"{name}_json") for name in ["date", *SERIES]}
     days = F.size("date")
     dates = F.coalesce(as_array(member("doc", "daily.time")), F.array())
@@ -129,14 +131,15 @@ def judge_weather(payloads: DataFrame) -> DataFrame:
     )
 
 
-def unnest_days(judged: DataFrame) -> DataFrame:
+def unnest_days(judged: DataFrame, *carried: str) -> DataFrame:
     """One row for each day of each response that `judge_weather` accepted."""
+    origin = [*carried, "payload_id"]
     days = judged.where(F.col(REASON).isNull()).select(
-        "payload_id", *CITY, *COORDINATES, *SERIES, F.posexplode("date").alias("day_index", "day")
+        *origin, *CITY, *COORDINATES, *SERIES, F.posexplode("date").alias("day_index", "day")
     )
     readings = [F.get(series, "day_index").alias(series) for series in SERIES]
     return days.select(
-        "payload_id", "day_index", *CITY, *COORDINATES, F.col("day").alias("date"), *readings
+        *origin, "day_index", *CITY, *COORDINATES, F.col("day").alias("date"), *readings
     )
 
 
@@ -166,6 +169,7 @@ def judge_countries(payloads: DataFrame) -> DataFrame:
     ``reason`` is null, or the first of ``no_body``, ``malformed``, ``not_an_object``, ``bad_code``
     and ``bad_field`` that applies. ``body`` is cut down to the row's own country if it has one.
     """
+    accept_repeated_keys(payloads.sparkSession)
     listed = computed_once(payloads.withColumn("countries", as_array(parse_document("body"))))
     elements = listed.where(F.col("countries").isNull() | (F.size("countries") > 0)).select(
         *payloads.columns, F.posexplode_outer("countries").alias("element_index", "country")

@@ -19,8 +19,6 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark tracks only the average block size, which would hide
     # skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stage runs dozens of queries: keep their generated code, and build them without recording
     # a Python call site for every expression.
