@@ -20,7 +20,8 @@ CLIMATE_FEATURES = {
 }
 MIN_TRAINING_ROWS = 30
 
-_CITIES_PER_PARTITION = 1_000_000
+_MIN_PARTITIONS = 8
+_CITIES_PER_PARTITION = 100_000
 _SEEDS = range(10)
 # The share of the variance that must be unexplained for two inputs not to count as collinear.
 # It is just above the rounding error of the determinant.
@@ -60,7 +61,7 @@ def climate_clusters(observed_days: DataFrame, clusters: int = 4) -> DataFrame:
 
     # K-means draws its first centres per partition. An arrangement that depends on the values
     # alone makes the grouping the same on any cluster and for any order of the input.
-    partitions = ceil(cities.count() / _CITIES_PER_PARTITION)
+    partitions = max(ceil(cities.count() / _CITIES_PER_PARTITION), _MIN_PARTITIONS)
     arranged = cities.repartition(partitions, *CITY).sortWithinPartitions(*CITY)
     with cached(arranged):
         features = array_to_vector(_standardized(arranged)).alias("features")

@@ -1,5 +1,7 @@
 """Small files on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,16 +35,22 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Create or overwrite a small file."""
+def write_pieces(spark: SparkSession, location: str, pieces: Iterable[bytes]) -> None:
+    """Create or overwrite a file, holding one piece of it at a time."""
     filesystem, path = _resolve(spark, location)
     stream = filesystem.create(path, True)
     try:
-        stream.write(content)
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create or overwrite a small file."""
+    write_pieces(spark, location, [content])
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create or overwrite a small text file."""
     write_bytes(spark, location, text.encode())
