@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from starloom.session import concurrently
+from starloom.sources import filesystem
 from starloom.sources.batches import batch_length, file_batches
-from starloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from starloom.sources.scratch import CHECKPOINT_SETTING, ScratchScope, materialize, scratch_folder
 from tests.support import plan_of, unordered
 
 
@@ -46,3 +48,20 @@ def test_batches_of_a_partitioned_table_keep_its_partition_column(spark, tmp_pat
     spark.range(4).selectExpr("id", "int(id) AS part").write.partitionBy("part").parquet(folder)
     batches = [unordered(batch) for batch in file_batches(spark.read.parquet(folder), 2)]
     assert batches == [[(0, 0), (1, 1)], [(2, 2), (3, 3)]]
+
+
+def test_a_scope_frees_what_any_of_its_threads_made_but_not_what_it_keeps(spark):
+    earlier = scratch_folder(spark)
+    with ScratchScope(spark) as scratch:
+        inside = concurrently(spark, [lambda: scratch_folder(spark)] * 2)
+        kept = scratch.keep(materialize(spark.range(3)))
+    assert [folder for folder in (earlier, *inside) if filesystem.exists(spark, folder)] == [
+        earlier
+    ]
+    assert kept.count() == 3
+
+
+def test_a_folder_that_the_library_did_not_make_is_never_removed(spark, tmp_path):
+    with pytest.raises(ValueError, match="not created"):
+        filesystem.remove_created(spark, str(tmp_path))
+    assert tmp_path.exists()
