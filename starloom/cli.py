@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans import weather_and_sales
 from starloom.plans.commerce import jobs as commerce_jobs
 from starloom.plans.commerce import queries as commerce_queries
+from starloom.plans.commerce import star as commerce_star
 from starloom.plans.commerce import tables as commerce_tables
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
 from starloom.plans.publishing import run_sql
 from starloom.plans.stages import Job
 from starloom.plans.weather import jobs as weather_jobs
 from starloom.plans.weather import queries as weather_queries
+from starloom.plans.weather import star as weather_star
 from starloom.plans.weather import tables as weather_tables
 from starloom.plans.weather.response_files import ResponseFiles
 from starloom.session import build_session
@@ -33,6 +35,7 @@ INPUT_FORMATS = {
     "responses": ResponseFiles,
 }
 STARS = {"weather": weather_tables.STAR_TABLES, "commerce": commerce_tables.STAR_TABLES}
+VIEWS = {"weather": weather_star.VIEWS, "commerce": commerce_star.VIEWS}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -59,7 +62,8 @@ def _build_weather(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _build_commerce(spark: SparkSession, args: argparse.Namespace) -> None:
-    _run_stages(spark, commerce_jobs.job(Policy(args.first_day, args.last_day, args.as_of)), args)
+    policy = Policy(args.first_day, args.last_day, args.as_of)
+    _run_stages(spark, commerce_jobs.job(policy, args.live_rates), args)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -71,15 +75,18 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
-    stores = args.warehouse and "warehouse" in inspect.signature(query).parameters
-    target = {"warehouse": Warehouse(spark, args.warehouse, args.prefix)} if stores else {}
+    if args.warehouse and "warehouse" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} reads only the inputs; leave out --warehouse.")
+    if not (args.input or args.warehouse):
+        raise SystemExit("Give --input or, for a report on a stored star, --warehouse.")
+    target = {"warehouse": Warehouse(spark, args.warehouse, args.prefix)} if args.warehouse else {}
     _deliver(query(spark, args.input, **target), args)
 
 
 def _run_statement(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     star = {table: warehouse.read(table) for table in STARS[args.star]}
-    _deliver(run_sql(spark, star, args.statement, dict(args.param)), args)
+    _deliver(run_sql(spark, star, args.statement, dict(args.param), VIEWS[args.star]), args)
 
 
 def _parameter(assignment: str) -> tuple[str, object]:
@@ -125,12 +132,13 @@ def _parser() -> argparse.ArgumentParser:
         ("--as-of", DEFAULT_POLICY.as_of, "day on which ages are taken"),
     ):
         commerce.add_argument(option, type=date.fromisoformat, default=default, help=meaning)
+    commerce.add_argument("--live-rates", action="store_true", help="also load rate responses")
     commerce.set_defaults(run=_build_commerce)
 
-    query = commands.add_parser("query", help="run a named query on a folder of input tables")
+    query = commands.add_parser("query", help="run a named query on the inputs or a stored star")
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("--input", required=True, help="folder of Parquet input tables")
-    query.add_argument("--warehouse", help="folder for the tables that the query stores")
+    query.add_argument("--input", help="folder of Parquet inputs; a stored star needs none")
+    query.add_argument("--warehouse", help="folder that the query stores in or reports on")
     query.add_argument("--prefix", default="", help="start of the names of its namespaces")
     _add_result_options(query)
     query.set_defaults(run=_run_query)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.sources.scratch import materialize
@@ -11,6 +11,14 @@ from starloom.sources.scratch import materialize
 _FILE = "_file"
 
 
+def _file_start(stored: DataFrame, length: Column, first: int) -> Column:
+    """``first`` plus the ``length``, an aggregate, of all files before a row's own."""
+    lengths = dict(stored.groupBy(_FILE).agg(length).collect())
+    earlier_files = (lengths.get(file, 0) for file in range(max(lengths, default=0)))
+    starts = ",".join(map(str, accumulate(earlier_files, initial=first)))
+    return F.get(F.split(F.lit(starts), ",").cast("array<bigint>"), F.col(_FILE))
+
+
 def number_rows(
     rows: DataFrame, key: str, order_by: Sequence[str] = (), first: int = 1
 ) -> DataFrame:
@@ -25,13 +33,20 @@ def number_rows(
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
     stored = materialize(ordered.withColumn(_FILE, F.spark_partition_id()))
-    lengths = dict(stored.groupBy(_FILE).count().collect())
-    earlier_files = (lengths.get(file, 0) for file in range(max(lengths, default=0)))
-    starts = ",".join(map(str, accumulate(earlier_files, initial=first)))
-    start = F.get(F.split(F.lit(starts), ",").cast("array<bigint>"), F.col(_FILE))
+    start = _file_start(stored, F.count("*"), first)
     return stored.select((start + F.col("_metadata.row_index")).alias(key), *rows.columns)
 
 
+def number_ranges(rows: DataFrame, key: str, size: str, order_by: Sequence[str]) -> DataFrame:
+    """Give each row ``size`` consecutive numbers from 1 on, the first of them as ``key``.
+
+    That numbers the items of each row in the unique ``order_by`` without sorting the items.
+    """
+    stored = materialize(rows.orderBy(*order_by).withColumn(_FILE, F.spark_partition_id()))
+    in_file = F.sum(size).over(Window.partitionBy(_FILE).orderBy(*order_by)) - F.col(size)
+    return stored.select((_file_start(stored, F.sum(size), 1) + in_file).alias(key), *rows.columns)
+
+
 def next_key(rows: DataFrame, key: str) -> int:
     """The lowest positive number above every value of ``key``."""
     highest = rows.agg(F.max(key)).first()[0]

@@ -16,9 +16,6 @@ from starloom.sources.merge_table import MergeTable
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
-# Changing this number means rebuilding the stored customer master.
-MASTER_BUCKETS = 16
-
 
 def lifetime_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer, buyer or not: orders, revenue and its rank, and the longest run of months.
@@ -132,7 +129,7 @@ def merge_exports(warehouse: Warehouse, exports: DataFrame) -> None:
 
     def settle(stored: DataFrame, batch: DataFrame) -> DataFrame:
         newcomers = batch.select("customer_id").distinct().join(stored, "customer_id", "left_anti")
-        first_free = next_key(master.read(), "customer_key")
+        first_free = next_key(master.read_all_versions(), "customer_key")
         new_keys = number_rows(newcomers, "customer_key", first=first_free)
         return (
             stored.unionByName(batch, allowMissingColumns=True)
@@ -140,10 +137,8 @@ def merge_exports(warehouse: Warehouse, exports: DataFrame) -> None:
             .groupBy("customer_id")
             .agg(
                 *(F.max_by(name, "exported_at").alias(name) for name in attributes),
-                *(F.min(c).alias(c) for c in ("customer_key", "first_exported_at", "bucket")),
+                *(F.min(c).alias(c) for c in ("customer_key", "first_exported_at")),
             )
         )
 
-    bucket = F.pmod(F.hash("customer_id"), MASTER_BUCKETS)
-    changes = exports.withColumns({"first_exported_at": F.col("exported_at"), "bucket": bucket})
-    master.upsert(changes, ["customer_id"], settle)
+    master.merge(exports.withColumn("first_exported_at", F.col("exported_at")), settle)

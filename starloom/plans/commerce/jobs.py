@@ -13,6 +13,7 @@ from starloom.plans.publishing import file_report, publish
 from starloom.plans.stages import Job, Stage
 from starloom.session import concurrently
 from starloom.sources.markdown import write_document
+from starloom.sources.scratch import ScratchScope
 from starloom.sources.tables import Source, Table
 from starloom.sources.text_files import CsvFolder
 from starloom.sources.warehouse import Warehouse
@@ -42,7 +43,15 @@ _TITLES = {
     reports.age_group_revenue: "Customers by age group",
     reports.margin_by_category: "Margins by category",
 }
-RESULTS = {report: _result(report.__name__, title) for report, title in _TITLES.items()}
+# Series for charts, which are stored with the others but left out of the document.
+_CHART_TITLES = {
+    reports.monthly_revenue: "Revenue by month",
+    reports.category_revenue_margin: "Revenue against margin by category",
+    reports.loyalty_revenue: "Revenue by loyalty tier",
+}
+RESULTS = {
+    report: _result(report.__name__, title) for report, title in (_TITLES | _CHART_TITLES).items()
+}
 
 
 def ingest(source: Source, warehouse: Warehouse) -> None:
@@ -65,19 +74,22 @@ def load_rates(source: Source, warehouse: Warehouse) -> DataFrame:
 
 def clean(source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
     """Store the six clean tables with their CSV copies and their rejects."""
-    screened = cleaning.clean_all(source, policy)
-    warehouse.replace_all(
-        {tables.CLEAN_OF[export]: rows.kept for export, rows in screened.items()}
-        | {tables.REJECTS_OF[export]: rows.rejects for export, rows in screened.items()}
-    )
+    with ScratchScope(warehouse.spark):
+        screened = cleaning.clean_all(source, policy)
+        warehouse.replace_all(
+            {tables.CLEAN_OF[export]: rows.kept for export, rows in screened.items()}
+            | {tables.REJECTS_OF[export]: rows.rejects for export, rows in screened.items()}
+        )
 
 
 def store_star(
     shop: star.Shop, warehouse: Warehouse, facts: Sequence[Table] = tables.FACTS
 ) -> None:
     """Build, check and store the dimensions and the facts. Keys start again at 1."""
-    dimensions = star.dimensions(shop)
-    publish(warehouse, {**dimensions, **star.facts(shop, dimensions, facts)}, tables.STAR_TABLES)
+    with ScratchScope(warehouse.spark):
+        dimensions = star.dimensions(shop)
+        built = {**dimensions, **star.facts(shop, dimensions, facts)}
+        publish(warehouse, built, tables.STAR_TABLES)
 
 
 def build_star(source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
@@ -98,8 +110,9 @@ def store_reports(source: Source, warehouse: Warehouse, dated: date | None = Non
     Returns:
         The location of the document.
     """
-    sales = StarSales(source).for_many_reports()
-    warehouse.replace_all({table: partial(report, sales) for report, table in RESULTS.items()})
+    with ScratchScope(warehouse.spark):
+        sales = StarSales(source).for_many_reports()
+        warehouse.replace_all({table: partial(report, sales) for report, table in RESULTS.items()})
 
     def stored(report: insights.Report) -> DataFrame:
         return warehouse.read(RESULTS[report])
@@ -112,19 +125,25 @@ def store_reports(source: Source, warehouse: Warehouse, dated: date | None = Non
     )
     dated = dated or date.today()
     location = f"{warehouse.root}/{tables.REPORTS}/sales_report_{dated.isoformat()}.md"
-    details = [table for report, table in RESULTS.items() if report is not reports.kpi_summary]
+    details = [RESULTS[report] for report in _TITLES if report is not reports.kpi_summary]
     write_document(warehouse, location, "Sales report", dated, [HEADLINE, *details, INSIGHTS])
     return location
 
 
-def job(policy: Policy = DEFAULT_POLICY) -> Job:
-    """The stages that lead from the exports to the stored reports."""
+def _ingest_with_rates(source: Source, warehouse: Warehouse) -> None:
+    ingest(source, warehouse)
+    load_rates(source, warehouse)
+
+
+def job(policy: Policy = DEFAULT_POLICY, live_rates: bool = False) -> Job:
+    """The stages that lead from the exports, and optionally the rate responses, to the reports."""
     return Job(
         "commerce",
         (
-            Stage("ingest", ingest, reads_inputs=True),
-            Stage("clean", partial(clean, policy=policy)),
-            Stage("model", partial(build_star, policy=policy)),
+            Stage("ingest", _ingest_with_rates if live_rates else ingest, reads_inputs=True),
+            Stage("clean", partial(clean, policy=policy), uses_settings=True),
+            Stage("model", partial(build_star, policy=policy), uses_settings=True),
             Stage("report", store_reports),
         ),
+        settings=repr(policy),
     )

@@ -1,7 +1,8 @@
 """One-call entry points for the retail data: each takes a session and a folder of input tables.
 
 Those that store tables write to ``warehouse``. Without one they use a temporary warehouse in the
-cluster's checkpoint folder, which lasts as long as the application.
+cluster's checkpoint folder, which lasts as long as the application. A report that is given a
+``warehouse`` reads the star that is stored there, and not the inputs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,7 +29,7 @@ from starloom.plans.commerce import (
     tables,
 )
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
-from starloom.plans.commerce.sales import StagedSales
+from starloom.plans.commerce.sales import Sales, StagedSales, StarSales
 from starloom.plans.commerce.tables import CURRENCIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from starloom.plans.publishing import audit, run_sql, store
 from starloom.sources.batches import file_batches
@@ -39,15 +40,14 @@ from starloom.sources.tables import InputFolder, Table
 from starloom.sources.warehouse import Warehouse, open_folders
 
 REVENUE_BY_YEAR_CATEGORY_AND_PAYMENT = """
-    SELECT d.year, p.category, m.payment_method,
+    SELECT d.year, s.category, m.payment_method,
            count(DISTINCT s.order_id) AS orders,
            CAST(sum(s.line_net) AS DECIMAL(18, 2)) AS net_revenue
-    FROM fact_sales s
-    JOIN dim_date d ON d.date_key = s.order_date_key
-    JOIN dim_product p ON p.product_key = s.product_key
+    FROM product_sales s
+    JOIN dim_date d ON d.date_key = s.order_date_key AND d.year = s.order_year
     LEFT JOIN dim_payment m ON m.payment_key = s.payment_key
     WHERE NOT array_contains(:excluded_statuses, s.order_status)
-    GROUP BY d.year, p.category, m.payment_method
+    GROUP BY d.year, s.category, m.payment_method
 """
 
 _FACT_SALES_COLUMNS = """
@@ -70,8 +70,8 @@ def _shop(spark: SparkSession, data_dir: str) -> star.Shop:
     return star.Shop(InputFolder(spark, data_dir))
 
 
-def _sales(spark: SparkSession, data_dir: str) -> StagedSales:
-    return StagedSales(_shop(spark, data_dir))
+def _sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Sales:
+    return StarSales(warehouse) if warehouse else StagedSales(_shop(spark, data_dir))
 
 
 def _keep_rejects(export: Table, screened: Screened, warehouse: Warehouse | None) -> DataFrame:
@@ -269,7 +269,7 @@ def dim_customer_merge(
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     for exports in file_batches(inputs.read(CUSTOMERS), batches):
         customers.merge_exports(warehouse, exports)
-    return MergeTable(warehouse, tables.CUSTOMER_MASTER).read().drop("bucket")
+    return MergeTable(warehouse, tables.CUSTOMER_MASTER).read()
 
 
 def dim_customer_history(
@@ -306,13 +306,18 @@ def warehouse_sql(
     data_dir: str,
     statement: str = REVENUE_BY_YEAR_CATEGORY_AND_PAYMENT,
     parameters: Mapping[str, object] | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Run SQL over the star's tables, computed from the exports, with ``:name`` parameters bound.
+    """Run SQL over the star's tables and views, with ``:name`` parameters bound.
 
     ``:excluded_statuses`` stands for the lost statuses unless ``parameters`` say otherwise.
     """
     values = {"excluded_statuses": list(rules.LOST_STATUSES), **(parameters or {})}
-    return run_sql(spark, star.unstored_star(_shop(spark, data_dir)), statement, values)
+    if warehouse:
+        queried = {table: warehouse.read(table) for table in tables.STAR_TABLES}
+    else:
+        queried = star.unstored_star(_shop(spark, data_dir))
+    return run_sql(spark, queried, statement, values, star.VIEWS)
 
 
 def database_round_trip(
@@ -340,102 +345,138 @@ def database_round_trip(
     return database.read(spark, table, split_by="order_id")
 
 
-# Reports, computed straight from the exports
+# Reports, on the stored star or else straight from the exports
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, units, revenue, cost and margin of each order id, with or without a header."""
-    return rules.order_totals(_sales(spark, data_dir).costed_lines)
+    return rules.order_totals(StagedSales(_shop(spark, data_dir)).costed_lines)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Ten headline totals over all active orders."""
-    return reports.kpi_summary(_sales(spark, data_dir))
+    return reports.kpi_summary(_sales(spark, data_dir, warehouse))
 
 
-def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_year(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Orders, revenue, profit and growth per year."""
-    return reports.revenue_by_year(_sales(spark, data_dir))
+    return reports.revenue_by_year(_sales(spark, data_dir, warehouse))
 
 
-def revenue_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_quarter(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Orders, revenue, profit and mean order value per quarter."""
-    return reports.revenue_by_quarter(_sales(spark, data_dir))
+    return reports.revenue_by_quarter(_sales(spark, data_dir, warehouse))
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Net revenue per month."""
-    return reports.monthly_revenue(_sales(spark, data_dir))
+    return reports.monthly_revenue(_sales(spark, data_dir, warehouse))
 
 
-def top_products(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_products(
+    spark: SparkSession, data_dir: str, limit: int = 10, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The products with the highest net revenue."""
-    return reports.top_products(_sales(spark, data_dir), limit)
+    return reports.top_products(_sales(spark, data_dir, warehouse), limit)
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Orders, units, revenue and margin per product category."""
-    return reports.revenue_by_category(_sales(spark, data_dir))
+    return reports.revenue_by_category(_sales(spark, data_dir, warehouse))
 
 
-def margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_by_category(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The spread of line margins and the total margin per product category."""
-    return reports.margin_by_category(_sales(spark, data_dir))
+    return reports.margin_by_category(_sales(spark, data_dir, warehouse))
 
 
-def category_revenue_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue_margin(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Net revenue against mean margin per product category."""
-    return reports.category_revenue_margin(_sales(spark, data_dir))
+    return reports.category_revenue_margin(_sales(spark, data_dir, warehouse))
 
 
-def product_hierarchy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_hierarchy_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Revenue at every level of the product hierarchy, with each node's share of its parent."""
-    return reports.hierarchy_revenue(_sales(spark, data_dir))
+    return reports.hierarchy_revenue(_sales(spark, data_dir, warehouse))
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Customers, orders and revenue per loyalty tier, non-buyers included."""
-    return reports.customer_segments(_sales(spark, data_dir))
+    return reports.customer_segments(_sales(spark, data_dir, warehouse))
 
 
-def age_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_group_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Customers, orders and revenue per age group, non-buyers included."""
-    return reports.age_group_revenue(_sales(spark, data_dir))
+    return reports.age_group_revenue(_sales(spark, data_dir, warehouse))
 
 
-def loyalty_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The number of customers and their revenue per loyalty tier."""
-    return reports.loyalty_revenue(_sales(spark, data_dir))
+    return reports.loyalty_revenue(_sales(spark, data_dir, warehouse))
 
 
-def geo_top_countries(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def geo_top_countries(
+    spark: SparkSession, data_dir: str, limit: int = 10, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The customer countries with the highest net revenue."""
-    return reports.geo_top_countries(_sales(spark, data_dir), limit)
+    return reports.geo_top_countries(_sales(spark, data_dir, warehouse), limit)
 
 
-def geo_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_by_region(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Orders, revenue and mean order value per customer region."""
-    return reports.geo_by_region(_sales(spark, data_dir))
+    return reports.geo_by_region(_sales(spark, data_dir, warehouse))
 
 
-def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_analysis(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Orders of every status, their share and revenue per payment method."""
-    return reports.payment_analysis(_sales(spark, data_dir))
+    return reports.payment_analysis(_sales(spark, data_dir, warehouse))
 
 
-def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_breakdown(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Orders, their share, revenue and margin per status."""
-    return reports.order_status_breakdown(_sales(spark, data_dir))
+    return reports.order_status_breakdown(_sales(spark, data_dir, warehouse))
 
 
-def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_performance(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The share of shipped orders and their mean shipping cost per band of days to ship."""
-    return reports.shipping_performance(_sales(spark, data_dir))
+    return reports.shipping_performance(_sales(spark, data_dir, warehouse))
 
 
-def commerce_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def commerce_insights(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The eight key findings of the sales report."""
-    sales = _sales(spark, data_dir).for_many_reports()
+    sales = _sales(spark, data_dir, warehouse).for_many_reports()
     return insights.findings(spark, lambda report: report(sales))
 
 
@@ -476,16 +517,32 @@ def commerce_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reject_counts(cleaning.clean_all(InputFolder(spark, data_dir)))
 
 
-def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each export and in each table of a star built from them."""
-    inputs = InputFolder(spark, data_dir)
-    exports = {export: inputs.read(export) for export in tables.EXPORTS}
-    counted = exports | star.unstored_star(star.Shop(inputs))
+def table_counts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The number of rows in each export and each table of the star, as stored or as it would be."""
+    source = warehouse or InputFolder(spark, data_dir)
+    counted = {export: source.read(export) for export in tables.EXPORTS}
+    if warehouse:
+        counted |= {table: warehouse.read(table) for table in tables.STAR_TABLES}
+    else:
+        # A fact has a row for each line, or each order, so it need not be joined to be counted.
+        shop = star.Shop(source)
+        counted |= star.dimensions(shop, star.natural_keys)
+        counted[tables.FACT_SALES] = shop.items
+        counted[tables.FACT_ORDERS] = shop.orders.select("order_id").distinct()
     return quality.row_counts({f"{t.layer}.{t.name}": rows for t, rows in counted.items()})
 
 
-def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the line fact with the order fact, and account for what only one of them holds."""
+def fact_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Compare the line fact with the order fact, and account for what only one of them holds.
+
+    Only stored facts can disagree. Without a warehouse both are derived from the same exports.
+    """
+    if warehouse:
+        return quality.reconcile_facts(*map(warehouse.read, tables.FACTS))
     shop = _shop(spark, data_dir)
     return quality.reconcile_facts(rules.with_revenue(shop.items), StagedSales(shop).orders())
 

@@ -118,9 +118,7 @@ class StarSales(Sales):
         self._orders = source.read(tables.FACT_ORDERS).withColumns(
             {"order_date": date_from_key("order_date_key"), "is_active": is_active}
         )
-        lines = source.read(tables.FACT_SALES).where(is_active)
-        products = source.read(tables.DIM_PRODUCT).select("product_key", *_PRODUCT_LABELS)
-        self._active_lines = lookup(lines, products, "product_key", "inner")
+        self._source = source
         self.customers = source.read(tables.DIM_CUSTOMER)
         self.locations = source.read(tables.DIM_LOCATION)
         self.payments = source.read(tables.DIM_PAYMENT)
@@ -131,6 +129,12 @@ class StarSales(Sales):
     def active_lines(self, *, by_order: bool = False) -> DataFrame:
         return self._active_lines
 
+    @cached_property
+    def _active_lines(self) -> DataFrame:
+        lines = self._source.read(tables.FACT_SALES).where(rules.is_active("order_status"))
+        products = self._source.read(tables.DIM_PRODUCT).select("product_key", *_PRODUCT_LABELS)
+        return lookup(lines, products, "product_key", "inner")
+
 
 class StagedSales(Sales):
     """`Sales` computed from staging, with natural keys and only the joins that a report needs."""

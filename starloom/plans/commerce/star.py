@@ -77,12 +77,16 @@ class Shop:
 def dense_keys(rows: DataFrame, table: Table) -> DataFrame:
     """Key a table that will be stored: numbers from 1, for a dimension in natural key order."""
     order = table.unique if table in tables.DIMENSIONS else ()
-    return number_rows(rows.select(table.attributes), table.key, order)
+    return number_rows(rows, table.key, order)
 
 
 def natural_keys(rows: DataFrame, table: Table) -> DataFrame:
     """Key a table that is only queried: its natural key, if it has one, stands in at no cost."""
-    return rows.select(*(F.col(key).alias(table.key) for key in table.unique), *table.attributes)
+    return rows.select(*(F.col(key).alias(table.key) for key in table.unique), "*")
+
+
+def _keyed(rows: DataFrame, table: Table, keying: Keying) -> DataFrame:
+    return keying(rows.select(table.attributes), table)
 
 
 def dim_date(spark: SparkSession, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -117,18 +121,19 @@ def dim_date(spark: SparkSession, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 def dim_location(shop: Shop, keying: Keying = dense_keys) -> DataFrame:
     """One row per country code."""
-    return keying(shop.countries, tables.DIM_LOCATION)
+    return _keyed(shop.countries, tables.DIM_LOCATION, keying)
 
 
 def dim_customer(shop: Shop, locations: DataFrame, keying: Keying = dense_keys) -> DataFrame:
     """One row per customer; ``location_key`` is null for a country that is not listed."""
     location_keys = locations.select("country_code", "location_key")
-    return keying(lookup(shop.customers, location_keys, "country_code"), tables.DIM_CUSTOMER)
+    located = lookup(shop.customers, location_keys, "country_code")
+    return _keyed(located, tables.DIM_CUSTOMER, keying)
 
 
 def dim_product(shop: Shop, keying: Keying = dense_keys) -> DataFrame:
     """One row per product, active or not."""
-    return keying(shop.products, tables.DIM_PRODUCT)
+    return _keyed(shop.products, tables.DIM_PRODUCT, keying)
 
 
 def dim_payment(shop: Shop, keying: Keying = dense_keys) -> DataFrame:
@@ -140,7 +145,7 @@ def dim_payment(shop: Shop, keying: Keying = dense_keys) -> DataFrame:
         .withColumn("payment_type", rules.payment_type("payment_method"))
         .withColumn("is_digital", ~F.col("payment_type").isin(*rules.NON_DIGITAL_PAYMENTS))
     )
-    return keying(methods, tables.DIM_PAYMENT)
+    return _keyed(methods, tables.DIM_PAYMENT, keying)
 
 
 def customer_dimensions(shop: Shop, keying: Keying = dense_keys) -> Star:
@@ -186,11 +191,13 @@ def _costed_items(shop: Shop, dims: Star) -> DataFrame:
 
 
 def fact_sales(shop: Shop, dims: Star, keying: Keying = dense_keys) -> DataFrame:
-    """One row per order line. Measures are derived last, so that narrow rows are shuffled."""
+    """One row per order line. Measures are derived last, so narrow rows are joined and numbered."""
     headers = rules.distinct_orders(_headers(shop, dims))
     items = _costed_items(shop, dims)
     lines = lookup(items, headers, "order_id", sample_from=shop.items, shuffle=True)
-    return keying(rules.with_margin(lines), tables.FACT_SALES)
+    given = [column for column in tables.FACT_SALES.attributes if column in lines.columns]
+    keyed = keying(lines.select(*given, "cost_price"), tables.FACT_SALES)
+    return rules.with_margin(keyed).drop("cost_price")
 
 
 def fact_orders(
@@ -198,7 +205,7 @@ def fact_orders(
 ) -> DataFrame:
     """One row per order, with the totals of its lines, taken from ``line_fact`` if given."""
     lines = rules.with_margin(_costed_items(shop, dims)) if line_fact is None else line_fact
-    return keying(rules.with_totals(_headers(shop, dims), lines), tables.FACT_ORDERS)
+    return _keyed(rules.with_totals(_headers(shop, dims), lines), tables.FACT_ORDERS, keying)
 
 
 def facts(shop: Shop, dims: Star, wanted: Sequence[Table] = tables.FACTS) -> Star:
@@ -242,3 +249,27 @@ def sales_lines(shop: Shop) -> DataFrame:
     headers = shop.orders.select("order_id", "customer_id", "order_date", "order_year")
     lines = lookup(shop.items, rules.distinct_orders(headers), "order_id", shuffle=True)
     return rules.with_revenue(lines)
+
+
+def _dated(fact: DataFrame, star: Star) -> DataFrame:
+    # With the fact's partition column in the join, a filter on the calendar skips its folders.
+    on_day = (F.col("order_date_key") == F.col("date_key")) & (F.col("order_year") == F.col("year"))
+    return fact.join(star[tables.DIM_DATE], on_day)
+
+
+def dated_orders(star: Star) -> DataFrame:
+    """Orders with the calendar's columns, on which a filter reads only the years concerned."""
+    return _dated(star[tables.FACT_ORDERS], star)
+
+
+def dated_sales(star: Star) -> DataFrame:
+    """Dated lines with the calendar's columns, on which a filter reads only the years concerned."""
+    return _dated(star[tables.FACT_SALES], star)
+
+
+def product_sales(star: Star) -> DataFrame:
+    """The lines of known products with the products' columns, joined with hot products spread."""
+    return lookup(star[tables.FACT_SALES], star[tables.DIM_PRODUCT], "product_key", "inner")
+
+
+VIEWS = (dated_orders, dated_sales, product_sales)

@@ -244,9 +244,9 @@ CUSTOMER_MASTER = Table(
     STAR,
     "dim_customer_master",
     "The current state of each customer, kept by merges under keys that never change.",
-    f"""customer_key BIGINT NOT NULL, {CUSTOMERS.columns}, first_exported_at TIMESTAMP NOT NULL,
-    bucket INT COMMENT 'A hash of the customer id'""",
-    partition_by="bucket",
+    f"customer_key BIGINT NOT NULL, {CUSTOMERS.columns}, first_exported_at TIMESTAMP NOT NULL",
+    lookup_keys=("customer_id",),
+    merge_key=("customer_id",),
 )
 CUSTOMER_HISTORY = Table(
     STAR,

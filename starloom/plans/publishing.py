@@ -1,7 +1,7 @@
 """What both stars share: checking their tables before a write, auditing and querying them."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import stamp
-from starloom.operators.constraints import ConstraintViolation, check_rows, check_unique, require
+from starloom.operators.constraints import ConstraintViolation, check_unique, require
 from starloom.operators.joins import flag_known
 from starloom.operators.keys import key_statistics
 from starloom.operators.summaries import union_all
@@ -50,6 +50,7 @@ def _resolve_foreign_keys(
 
 
 def _require_valid_rows(table: Table, star: Star, keys: Mapping[Table, Row]) -> None:
+    """Check a table's own key, and every rule on single rows, in one pass."""
     rows, resolves = _resolve_foreign_keys(table, star, keys)
     required = [field.name for field in table.schema if not field.nullable]
     conditions = (
@@ -57,15 +58,17 @@ def _require_valid_rows(table: Table, star: Star, keys: Mapping[Table, Row]) ->
         | {rule: F.expr(condition) for rule, condition in table.checks.items()}
         | {f"{column} known": condition for column, condition in resolves.items()}
     )
-    require(check_rows(rows, {f"{table.name}: {rule}": c for rule, c in conditions.items()}))
+    breaches = {f"breach_{n}": ~condition for n, condition in enumerate(conditions.values())}
+    counts = key_statistics(rows.withColumns(breaches), table.key, *breaches).first()
+    found = {rule: counts[breach] for rule, breach in zip(conditions, breaches)}
+    found[f"{table.key} unique"] = counts.row_count - counts.distinct_keys
+    if violations := {f"{table.name}: {rule}": n for rule, n in found.items() if n}:
+        raise ConstraintViolation(violations)
 
 
-def _require_unique_keys(table: Table, star: Star, keys: Mapping[Table, Row]) -> None:
-    if repeats := keys[table].row_count - keys[table].distinct_keys:
-        raise ConstraintViolation({f"{table.name}: {table.key} unique": repeats})
-    if table.unique:
-        rule = f"{table.name}: {', '.join(table.unique)} unique"
-        require(check_unique(star[table], rule, table.unique))
+def _require_unique_rows(table: Table, star: Star) -> None:
+    rule = f"{table.name}: {', '.join(table.unique)} unique"
+    require(check_unique(star[table], rule, table.unique))
 
 
 def store(warehouse: Warehouse, built: Star, star_tables: Sequence[Table]) -> None:
@@ -89,13 +92,11 @@ def publish(warehouse: Warehouse, built: Star, star_tables: Sequence[Table]) ->
     A `ConstraintViolation` is raised before anything is written, so the stored star stays as it
     was.
     """
-    keys = _measure_keys(warehouse.spark, built, built)
-    largest_first = sorted(built, key=lambda table: keys[table].row_count, reverse=True)
-    checks = [
-        partial(check, table, built, keys)
-        for table in largest_first
-        for check in (_require_valid_rows, _require_unique_keys)
-    ]
+    parents = {parent for table in built for parent in table.references.values()}
+    keys = _measure_keys(warehouse.spark, built, parents)
+    facts_first = sorted(built, key=parents.__contains__)
+    checks = [partial(_require_valid_rows, table, built, keys) for table in facts_first]
+    checks += [partial(_require_unique_rows, table, built) for table in facts_first if table.unique]
     concurrently(warehouse.spark, checks)
     store(warehouse, built, star_tables)
 
@@ -143,12 +144,21 @@ def audit(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
 
 
 def run_sql(
-    spark: SparkSession, star: Star, statement: str, parameters: Mapping[str, object]
+    spark: SparkSession,
+    star: Star,
+    statement: str,
+    parameters: Mapping[str, object],
+    views: Sequence[Callable[[Star], DataFrame]] = (),
 ) -> DataFrame:
     """Make a star's tables available by their bare names and run a statement over them.
 
-    Parameter values are bound to ``:name`` markers, never pasted into the text.
+    ``views`` are ready-made joins, available by their function names. Parameter values are bound
+    to ``:name`` markers, never pasted into the text.
     """
     for table, rows in star.items():
         rows.createOrReplaceTempView(table.name)
+    for view in views:
+        # Planning a view may sample its tables for hot keys, so only those in use are planned.
+        if view.__name__ in statement.lower():
+            view(star).createOrReplaceTempView(view.__name__)
     return spark.sql(statement, args=dict(parameters))

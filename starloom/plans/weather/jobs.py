@@ -3,7 +3,8 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from starloom.operators.conform import conform, nan_to_null, stamp
 from starloom.operators.keys import number_rows
@@ -14,7 +15,7 @@ from starloom.plans.weather import cleaning, incremental, payloads, quality, rep
 from starloom.plans.weather.conditions import dim_weather_condition
 from starloom.session import concurrently
 from starloom.sources.batches import spread
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import ScratchScope, materialize
 from starloom.sources.tables import Source, Table
 from starloom.sources.text_files import JsonLinesFolder
 from starloom.sources.warehouse import Warehouse
@@ -71,37 +72,47 @@ def quarantine_payloads(source: Source, warehouse: Warehouse) -> DataFrame:
 def ingest_weather(source: Source, warehouse: Warehouse) -> DataFrame:
     """Land the weather responses, set bad ones aside and stage the days of the others."""
     landed = _land(source, warehouse, tables.WEATHER_PAYLOADS)
-    judged = materialize(payloads.judge_weather(spread(landed)))
-    warehouse.replace_all(
-        {
-            tables.WEATHER_RAW: incremental.as_staged(payloads.unnest_days(judged)),
-            tables.REJECTED_WEATHER_PAYLOADS: split_by_reason(judged).rejects,
-        }
-    )
+    with ScratchScope(warehouse.spark):
+        judged = materialize(payloads.judge_weather(spread(landed)))
+        warehouse.replace_all(
+            {
+                tables.WEATHER_RAW: incremental.as_staged(judged),
+                tables.REJECTED_WEATHER_PAYLOADS: split_by_reason(judged).rejects,
+            }
+        )
     return warehouse.read(tables.WEATHER_RAW)
 
 
 def ingest_countries(source: Source, warehouse: Warehouse) -> DataFrame:
     """Land the country responses, set bad ones and bad countries aside and stage the others."""
     judged = payloads.judge_countries(_land(source, warehouse, tables.COUNTRY_PAYLOADS))
-    accepted, rejects = split_by_reason(materialize(judged))
-    numbered = number_rows(accepted, "id", ["payload_id", "element_index"])
-    warehouse.replace_all(
-        {
-            tables.COUNTRIES_RAW: stamp(numbered, "ingested_at"),
-            tables.REJECTED_COUNTRY_PAYLOADS: rejects,
-        }
-    )
+    with ScratchScope(warehouse.spark):
+        accepted, rejects = split_by_reason(materialize(judged))
+        numbered = number_rows(accepted, "id", ["payload_id", "element_index"])
+        warehouse.replace_all(
+            {
+                tables.COUNTRIES_RAW: stamp(numbered, "ingested_at"),
+                tables.REJECTED_COUNTRY_PAYLOADS: rejects,
+            }
+        )
     return warehouse.read(tables.COUNTRIES_RAW)
 
 
 def clean_weather(source: Source, warehouse: Warehouse) -> DataFrame:
     """Store the clean days, a CSV copy of them, and the number of rows read, removed and kept."""
     staged = source.read(tables.WEATHER_RAW)
-    counts = quality.cleaning_effects(staged).select("rows_read", "rows_removed", "rows_kept")
-    clean = cleaning.clean_days(staged)
-    warehouse.replace_all({tables.WEATHER_CLEAN: clean, CLEANING_COUNTS: counts})
-    log.info("Days read: %d, removed: %d, kept: %d", *warehouse.read(CLEANING_COUNTS).first())
+    read, kept = Observation(), Observation()
+    clean = cleaning.clean_days(staged.observe(read, F.count("*").alias("rows")))
+
+    def counts() -> DataFrame:
+        n_read, n_kept = (counted.get.get("rows", 0) for counted in (read, kept))
+        figures = {"rows_read": n_read, "rows_removed": n_read - n_kept, "rows_kept": n_kept}
+        log.info("Days read: %d, removed: %d, kept: %d", *figures.values())
+        columns = (F.lit(number).cast("long").alias(name) for name, number in figures.items())
+        return warehouse.spark.range(1, numPartitions=1).select(*columns)
+
+    counted = clean.observe(kept, F.count("*").alias("rows"))
+    warehouse.replace_all({tables.WEATHER_CLEAN: counted}, {CLEANING_COUNTS: counts})
     return warehouse.read(tables.WEATHER_CLEAN)
 
 
@@ -135,14 +146,16 @@ def _store_star(
 def build_star(source: Source, warehouse: Warehouse) -> None:
     """Build and store the star from clean staging. The calendar spans all of raw staging."""
     days, countries = source.read(tables.WEATHER_CLEAN), source.read(tables.COUNTRIES_CLEAN)
-    _store_star(warehouse, source.read(tables.WEATHER_RAW), days, countries)
+    with ScratchScope(warehouse.spark):
+        _store_star(warehouse, source.read(tables.WEATHER_RAW), days, countries)
 
 
 def build_star_from_raw(source: Source, warehouse: Warehouse) -> None:
     """Build and store the same star from raw staging, cleaning on the way."""
     staged = source.read(tables.WEATHER_RAW)
     countries = cleaning.clean_countries(source.read(tables.COUNTRIES_RAW))
-    _store_star(warehouse, staged, staged, countries)
+    with ScratchScope(warehouse.spark):
+        _store_star(warehouse, staged, staged, countries)
 
 
 def check_staging(source: Source, warehouse: Warehouse) -> DataFrame:
@@ -153,10 +166,11 @@ def check_staging(source: Source, warehouse: Warehouse) -> DataFrame:
 
 def store_reports(source: Source, warehouse: Warehouse) -> DataFrame:
     """Store all reports on the stored star, and quality notes on staging; return the findings."""
-    climate = reports.Climate.of_star(warehouse).for_many_reports()
-    results = {table: partial(report, climate) for table, report in REPORTS.items()}
-    results[QUALITY] = partial(quality.cleaning_effects, source.read(tables.WEATHER_RAW))
-    warehouse.replace_all(results)
+    with ScratchScope(warehouse.spark):
+        climate = reports.Climate.of_star(warehouse).for_many_reports()
+        results = {table: partial(report, climate) for table, report in REPORTS.items()}
+        results[QUALITY] = partial(quality.cleaning_effects, source.read(tables.WEATHER_RAW))
+        warehouse.replace_all(results)
     return warehouse.read(FINDINGS)
 
 

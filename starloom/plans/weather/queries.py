@@ -1,7 +1,8 @@
 """One-call entry points for the weather data: each takes a session and a folder of input tables.
 
 Those that store tables write to ``warehouse``. Without one they use a temporary warehouse in the
-cluster's checkpoint folder, which lasts as long as the application.
+cluster's checkpoint folder, which lasts as long as the application. A report that is given a
+``warehouse`` reads the star that is stored there, and not the inputs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,9 @@ def _staged_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return InputFolder(spark, data_dir).read(WEATHER_RAW)
 
 
-def _climate(spark: SparkSession, data_dir: str) -> reports.Climate:
+def _climate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> reports.Climate:
+    if warehouse:
+        return reports.Climate.of_star(warehouse)
     return reports.Climate.of_staging(InputFolder(spark, data_dir))
 
 
@@ -128,7 +131,7 @@ def weather_incremental_merge(
     incremental.start_daily_table(warehouse, inputs.read(WEATHER_RAW))
     for days in _fetched_batches(inputs, batches):
         incremental.merge_days(warehouse, days)
-    return MergeTable(warehouse, tables.WEATHER_DAILY).read().drop("day_index", "month_key")
+    return MergeTable(warehouse, tables.WEATHER_DAILY).read().drop("day_index")
 
 
 # The star
@@ -140,7 +143,7 @@ def weather_dim_date(
     """Store and return the calendar of the staged years."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     store(warehouse, {tables.DIM_DATE: star.dim_date(inputs.read(WEATHER_RAW))}, STAR_TABLES)
-    return warehouse.read(tables.DIM_DATE)
+    return warehouse.read(tables.DIM_DATE).drop("month_key")
 
 
 def dim_country(
@@ -223,77 +226,105 @@ def weather_end_to_end(
     return warehouse.read_in_order(jobs.REGIONAL_CLIMATE)
 
 
-# Reports, computed straight from raw staging
+# Reports, on the stored star or else straight from raw staging
 
 
-def hottest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def hottest_cities(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The five cities with the highest mean daily maximum."""
-    return reports.hottest_cities(_climate(spark, data_dir))
+    return reports.hottest_cities(_climate(spark, data_dir, warehouse))
 
 
-def coldest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def coldest_cities(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The five cities with the lowest mean daily minimum."""
-    return reports.coldest_cities(_climate(spark, data_dir))
+    return reports.coldest_cities(_climate(spark, data_dir, warehouse))
 
 
-def precipitation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def precipitation_by_city(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Total rain, rainy days and their share for every city."""
-    return reports.precipitation_by_city(_climate(spark, data_dir))
+    return reports.precipitation_by_city(_climate(spark, data_dir, warehouse))
 
 
-def monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_climate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Mean temperature and rain per calendar month."""
-    return reports.monthly_climate(_climate(spark, data_dir))
+    return reports.monthly_climate(_climate(spark, data_dir, warehouse))
 
 
-def seasonal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Mean temperature, rain and wind per local season."""
-    return reports.seasonal_summary(_climate(spark, data_dir))
+    return reports.seasonal_summary(_climate(spark, data_dir, warehouse))
 
 
-def condition_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_distribution(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Observed days per weather category, with their share."""
-    return reports.condition_distribution(_climate(spark, data_dir))
+    return reports.condition_distribution(_climate(spark, data_dir, warehouse))
 
 
-def hottest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def hottest_days(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The ten hottest single days of any city."""
-    return reports.hottest_days(_climate(spark, data_dir))
+    return reports.hottest_days(_climate(spark, data_dir, warehouse))
 
 
-def freezing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def freezing_days(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Freezing days and the lowest temperature of every city."""
-    return reports.freezing_days(_climate(spark, data_dir))
+    return reports.freezing_days(_climate(spark, data_dir, warehouse))
 
 
-def regional_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_climate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Temperature, rain and wind per world region."""
-    return reports.regional_climate(_climate(spark, data_dir))
+    return reports.regional_climate(_climate(spark, data_dir, warehouse))
 
 
-def windiest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def windiest_cities(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Mean and record wind speed of every city."""
-    return reports.windiest_cities(_climate(spark, data_dir))
+    return reports.windiest_cities(_climate(spark, data_dir, warehouse))
 
 
-def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+def heat_waves(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every run of three or more consecutive days above 35 °C in a city."""
-    return reports.heat_waves(_climate(spark, data_dir))
+    return reports.heat_waves(_climate(spark, data_dir, warehouse))
 
 
-def hot_day_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_day_spans(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The legacy heat wave figures: first, last and number of hot days per city name."""
-    return reports.hot_day_spans(_climate(spark, data_dir))
+    return reports.hot_day_spans(_climate(spark, data_dir, warehouse))
 
 
-def quarterly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_climate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Mean temperature and rain per city name and quarter."""
-    return reports.quarterly_climate(_climate(spark, data_dir))
+    return reports.quarterly_climate(_climate(spark, data_dir, warehouse))
 
 
-def weather_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_findings(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The leading city in each of eight respects, without storing a star."""
-    return reports.findings(_climate(spark, data_dir))
+    return reports.findings(_climate(spark, data_dir, warehouse))
 
 
 def longest_weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from starloom.functions import dates
 from starloom.operators.conform import conform, stamp
 from starloom.operators.joins import lookup
 from starloom.operators.keys import number_rows
-from starloom.operators.screening import Screened, screen
+from starloom.operators.screening import REASON, Screened
+from starloom.plans.publishing import Star
 from starloom.plans.weather import cleaning
 from starloom.plans.weather.payloads import COORDINATES, SERIES
 from starloom.plans.weather.tables import (
@@ -22,16 +23,19 @@ from starloom.plans.weather.tables import (
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
+# With the fact's partition column in the join, a filter on the calendar skips the fact's folders.
+_CALENDAR_KEY = ["sk_date", "month_key"]
+
 
 def dim_date(staged_days: DataFrame) -> DataFrame:
     """Every day of the years from the first to the last staged date, numbered in order."""
-    first_day = F.trunc(F.min("date"), "year")
-    last_day = F.make_date(F.year(F.max("date")), F.lit(12), F.lit(31))
-    span = staged_days.agg(F.sequence(first_day, last_day).alias("days"))
+    span = staged_days.agg(F.year(F.min("date")), F.year(F.max("date"))).toDF("first", "last")
+    years = span.select("first", F.explode(F.sequence("first", "last")).alias("year"))
+    days = F.expr("sequence(make_date(year, 1, 1), make_date(year, 12, 31))")
     day = F.col("full_date")
-    calendar = span.select(F.posexplode("days").alias("position", "full_date")).withColumns(
+    calendar = years.select("first", F.explode(days).alias("full_date")).withColumns(
         {
-            "sk_date": F.col("position") + 1,
+            "sk_date": F.datediff(day, F.expr("make_date(first, 1, 1)")) + 1,
             "year": F.year(day),
             "quarter": F.quarter(day),
             "quarter_label": dates.quarter_label(day),
@@ -46,6 +50,7 @@ def dim_date(staged_days: DataFrame) -> DataFrame:
             "is_weekend": dates.is_weekend(day),
             "is_leap_year": dates.is_leap_year(day),
             "day_of_year": F.dayofyear(day),
+            "month_key": dates.month_key(day),
         }
     )
     return materialize(conform(calendar, DIM_DATE.schema))
@@ -59,11 +64,16 @@ def dim_country(clean_countries: DataFrame) -> DataFrame:
 
 
 def place_in_countries(days: DataFrame, countries: DataFrame) -> Screened:
-    """The current row of each city and day with its ``sk_country``, and the rows that have none."""
-    readings = cleaning.current_days(days.select("id", *CITY_DAY, *COORDINATES, *SERIES))
+    """The current row of each city and day with its ``sk_country``, and the rows that have none.
+
+    The former are numbered here, so that one stored copy serves both the cities and the fact.
+    """
+    staged = days.select("id", *CITY_DAY, *COORDINATES, *SERIES)
     keys = countries.select(F.col("cca2").alias("country_code"), "sk_country")
-    placed = lookup(readings, keys, "country_code", sample_from=days)
-    return screen(placed, {"unknown_country": F.col("sk_country").isNotNull()})
+    placed = lookup(cleaning.current_days(staged), keys, "country_code", "inner", sample_from=days)
+    unplaced = cleaning.current_days(lookup(staged, keys, "country_code", "left_anti"))
+    rejects = unplaced.withColumn(REASON, F.lit("unknown_country"))
+    return Screened(number_rows(placed, FACT_WEATHER.key), rejects)
 
 
 def dim_city(placed_days: DataFrame) -> DataFrame:
@@ -86,19 +96,19 @@ def fact_weather(
 ) -> DataFrame:
     """One row per city and day, with dimension keys in place of names, dates and codes.
 
-    The calendar and the code list have a fixed size limit and are broadcast. The join to cities
-    needs no care for skew, since by now a city has at most one row per day.
+    Only the code list has a fixed size and is broadcast by force. The other joins need no care for
+    skew, since by now a city has at most one row per day.
     """
     date_keys = calendar.select(F.col("full_date").alias("date"), "sk_date")
     condition_keys = conditions.select(F.col("wmo_code").alias("weathercode"), "sk_condition")
     keyed = (
         placed_days.join(cities.select(*CITY, "sk_city"), CITY, "left")
-        .join(F.broadcast(date_keys), "date", "left")
+        .join(date_keys, "date", "left")
         .join(F.broadcast(condition_keys), "weathercode", "left")
         .withColumn("month_key", dates.month_key("date"))
     )
     facts = stamp(cleaning.characterize(cleaning.fill_gaps(keyed)), "loaded_at")
-    return number_rows(facts.select(FACT_WEATHER.attributes), FACT_WEATHER.key)
+    return facts.select(FACT_WEATHER.schema.names)
 
 
 def stored_places(warehouse: Warehouse) -> DataFrame:
@@ -110,11 +120,19 @@ def stored_places(warehouse: Warehouse) -> DataFrame:
 
 def stored_days(warehouse: Warehouse) -> DataFrame:
     """The stored fact with its ``date`` and, where it has a condition, its ``weathercode``."""
-    calendar = warehouse.read(DIM_DATE).select("sk_date", F.col("full_date").alias("date"))
+    calendar = warehouse.read(DIM_DATE).select(*_CALENDAR_KEY, F.col("full_date").alias("date"))
     conditions = warehouse.read(DIM_WEATHER_CONDITION)
     codes = conditions.select("sk_condition", F.col("wmo_code").alias("weathercode"))
     return (
         warehouse.read(FACT_WEATHER)
-        .join(F.broadcast(calendar), "sk_date")
+        .join(calendar, _CALENDAR_KEY)
         .join(F.broadcast(codes), "sk_condition", "left")
     )
+
+
+def dated_observations(star: Star) -> DataFrame:
+    """The fact with the calendar's columns, on which a filter reads only the months concerned."""
+    return star[FACT_WEATHER].join(star[DIM_DATE], _CALENDAR_KEY)
+
+
+VIEWS = (dated_observations,)

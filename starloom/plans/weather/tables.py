@@ -99,8 +99,9 @@ WEATHER_DAILY = Table(
     "weather_daily",
     "The newest plausible reading of each city and day, kept current by merges.",
     f"""{CITY_COLUMNS}, date DATE NOT NULL, {READING_COLUMNS},
-    payload_id BIGINT, day_index INT, month_key INT COMMENT 'YYYYMM'""",
-    partition_by="month_key",
+    payload_id BIGINT, day_index INT""",
+    lookup_keys=("date",),
+    merge_key=tuple(CITY_DAY),
 )
 
 DIM_DATE = Table(
@@ -113,7 +114,8 @@ DIM_DATE = Table(
     week_of_year SMALLINT NOT NULL COMMENT 'ISO week', day_of_month SMALLINT NOT NULL,
     day_of_week SMALLINT NOT NULL COMMENT 'Monday is 0', day_name STRING NOT NULL,
     day_abbr STRING NOT NULL, is_weekend BOOLEAN NOT NULL, is_leap_year BOOLEAN NOT NULL,
-    day_of_year SMALLINT NOT NULL""",
+    day_of_year SMALLINT NOT NULL,
+    month_key INT NOT NULL COMMENT 'YYYYMM; join the fact on it too, to skip other months'""",
     key="sk_date",
     unique=("full_date",),
     checks={

@@ -1,12 +1,19 @@
 """Arranging Parquet files so that readers skip most of them, as indexes would in a database."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import scatter
+from starloom.sources.scratch import ScratchScope, materialize, scratch_folder
 from starloom.sources.tables import Table
 
+ROWS_PER_RANGE = 250_000
+
 _TIE_BREAK = "_tie_break"
+_RANGE = "key_range"
 
 
 def parquet_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
@@ -38,6 +45,32 @@ def parquet_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
     )
 
 
-def partition_values(rows: DataFrame, table: Table) -> list[int]:
-    """The partitions of ``table`` that ``rows`` belong to: one value for each folder."""
-    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+def _range_of(key: str, width: int) -> Column:
+    return F.expr(f"{key} DIV {width}")
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Rows in scratch folders by ranges of an integer key, for joins that need only a few."""
+
+    stored: DataFrame
+    key: str
+    width: int
+
+    @classmethod
+    def store(cls, rows: DataFrame, key: str) -> "KeyRanges":
+        """Compute ``rows`` once, into ranges that hold `ROWS_PER_RANGE` of them on average."""
+        spark = rows.sparkSession
+        location = f"{scratch_folder(spark)}/rows"
+        with ScratchScope(spark):
+            rows = materialize(rows)
+            lowest, highest, n_rows = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+            width = (highest - lowest) // ceil(n_rows / ROWS_PER_RANGE) + 1 if n_rows else 1
+            ranged = rows.withColumn(_RANGE, _range_of(key, width))
+            ranged.hint("rebalance", _RANGE).write.partitionBy(_RANGE).parquet(location)
+        return cls(spark.read.schema(ranged.schema).parquet(location), key, width)
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the ranges in which ``wanted`` has keys. No other file is opened."""
+        ranges = wanted.select(_range_of(self.key, self.width)).distinct().collect()
+        return self.stored.where(F.col(_RANGE).isin([number for (number,) in ranges])).drop(_RANGE)

@@ -1,105 +1,136 @@
-"""Updating some partitions of a plain Parquet table in a way that survives a stop."""
+"""Tables that take batches of changes at the cost of the batch, and survive a stop."""
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import conform
 from starloom.sources import filesystem
-from starloom.sources.layout import partition_values
+from starloom.sources.layout import parquet_writer
+from starloom.sources.manifest import Manifest
+from starloom.sources.scratch import ScratchScope
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Settle = Callable[[DataFrame, DataFrame], DataFrame]
+
+# More deltas than this are folded into one, which leaves the base as it is.
+MAX_DELTAS = 16
+
+
+class _Part(NamedTuple):
+    folder: int
+    rows: int
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A partitioned warehouse table into which batches of changes are merged.
+    """A warehouse table made of a base and of deltas, each of which replaces the rows of some keys.
 
-    Overwriting a partition in place loses its rows if the job stops at the wrong moment. The new
-    content of the touched partitions is therefore first saved beside the table, and a journal
-    names those partitions until they are copied in. While it does, `read` serves them from the
-    saved copy, and the next merge starts by finishing the copy.
+    A merge writes one delta and then names it in a manifest, so it happens entirely or not at all.
+    Readers, and the view under the table's catalog name, take each ``merge_key`` from the newest
+    part that has it. The base is rewritten only when the deltas have outgrown it, so a row is
+    copied a constant number of times on average. Folders that the manifest has dropped are used
+    again by later writes: a reader should not hold on to a DataFrame across merges.
     """
 
     warehouse: Warehouse
     table: Table
 
     def read(self) -> DataFrame:
-        """The table as of the last merge that was saved; empty before the first."""
-        if not self.warehouse.exists(self.table):
-            return self.warehouse.spark.createDataFrame([], self.table.schema).limit(0)
-        stored = self.warehouse.read(self.table)
-        pending = self._pending_partitions()
-        if not pending:
-            return stored
-        return stored.where(~self._partition.isin(pending)).unionByName(self._saved_rows())
+        """The table as of the last merge that was committed; empty before the first."""
+        parts = self._parts()
+        return self.warehouse.spark.sql(self._current_rows(parts)) if parts else self._empty()
+
+    def read_all_versions(self) -> DataFrame:
+        """Current and replaced rows alike, which saves a join where the difference is no matter."""
+        folders = [self._folder(part.folder) for part in self._parts()]
+        reader = self.table.reader(self.warehouse.spark)
+        return reader.parquet(*folders) if folders else self._empty()
 
     def reload(self, rows: DataFrame) -> None:
-        """Replace the whole table, abandoning any merge that was stopped."""
-        self.warehouse.invalidate([self.table])
-        self._write_journal([])
-        self.warehouse.replace(self.table, rows)
+        """Replace the whole table. Until that is done, readers see the old one."""
+        self._commit([self._write(conform(rows, self.table.schema), laid_out=True)])
 
-    def merge(self, changes: DataFrame, combine: Combine) -> None:
-        """Replace the partitions that ``changes`` fall in by ``combine(their rows, changes)``.
+    def merge(self, changes: DataFrame, settle: Settle | None = None) -> None:
+        """Store ``changes`` in place of all rows with their keys, which must not be null.
 
-        The changes are read twice, so expensive work on them belongs in ``combine``.
+        With ``settle``, what is stored for those keys is ``settle(their stored rows, changes)``,
+        and a key for which that has no row is removed. The changes are read several times.
         """
-        self._finish_pending()
-        touched = partition_values(changes, self.table)
-        if not touched:
+        key, schema = list(self.table.merge_key), self.table.schema
+        sorted_by = self.table.lookup_keys[0]
+        lowest, highest = changes.agg(F.min(sorted_by), F.max(sorted_by)).first()
+        if lowest is None:
             return
-        stored = self.read().where(self._partition.isin(touched))
-        merged = conform(combine(stored, changes), self.table.schema)
-        if not self.warehouse.exists(self.table):
-            self.warehouse.replace(self.table, merged)
-            return
-        merged.write.mode("overwrite").parquet(self._beside("saved"))
-        self._write_journal(touched)
-        self._finish_pending()
-
-    def upsert(self, changes: DataFrame, key: Sequence[str], settle: Combine | None = None) -> None:
-        """Store ``changes`` in place of the rows with the same key.
-
-        With ``settle``, keys may repeat in the changes, and what is stored for them is
-        ``settle(their stored rows, changes)``. All other rows only pass through a join, which
-        needs no shuffle when the batch is small.
-        """
-
-        def combine(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-            changed_keys = new_rows.select(*key)
+        keys, parts = changes.select(key).distinct(), self._parts()
+        with ScratchScope(self.warehouse.spark):
+            rows = changes
             if settle:
-                changed_keys = changed_keys.distinct()
-                new_rows = settle(stored.join(changed_keys, key, "left_semi"), new_rows)
-            return stored.join(changed_keys, key, "left_anti").unionByName(new_rows)
-
-        self.merge(changes, combine)
+                nearby = self.read().where(F.col(sorted_by).between(lowest, highest))
+                rows = settle(nearby.join(keys, key, "left_semi"), changes)
+            if not parts:
+                self.reload(rows)
+                return
+            delta = conform(rows, schema).withColumn("_present", F.lit(True))
+            self._commit([*parts, self._write(keys.join(delta, key, "left") if settle else delta)])
+        self._compact_if_due()
+
+    def _compact_if_due(self) -> None:
+        base, *deltas = self._parts()
+        if len(deltas) > 1 and sum(delta.rows for delta in deltas) > base.rows:
+            self.reload(self.read())
+        elif len(deltas) > MAX_DELTAS:
+            self._commit([base, self._write(self.warehouse.spark.sql(self._newest(deltas)))])
+
+    def _empty(self) -> DataFrame:
+        return self.warehouse.spark.createDataFrame([], self.table.schema).limit(0)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.warehouse.location(self.table)}/part-{number}"
+
+    def _scan(self, part: _Part) -> str:
+        location = filesystem.absolute(self.warehouse.spark, self._folder(part.folder))
+        return f"parquet.`{location.replace('`', '``')}`"
+
+    def _numbered(self, deltas: Sequence[_Part]) -> str:
+        scans = (f"SELECT *, {n} AS _delta FROM {self._scan(d)}" for n, d in enumerate(deltas))
+        return " UNION ALL ".join(scans)
+
+    def _newest(self, deltas: Sequence[_Part]) -> str:
+        age = f"rank() OVER (PARTITION BY {', '.join(self.table.merge_key)} ORDER BY _delta DESC)"
+        ranked = f"SELECT *, {age} AS _age FROM ({self._numbered(deltas)})"
+        return f"SELECT * EXCEPT (_delta, _age) FROM ({ranked}) WHERE _age = 1"
+
+    def _current_rows(self, parts: Sequence[_Part]) -> str:
+        (base, *deltas), columns = parts, ", ".join(self.table.schema.names)
+        unchanged = f"SELECT {columns} FROM {self._scan(base)}"
+        if not deltas:
+            return unchanged
+        key = ", ".join(self.table.merge_key)
+        return f"""
+            {unchanged} ANTI JOIN ({self._numbered(deltas)}) USING ({key})
+            UNION ALL SELECT {columns} FROM ({self._newest(deltas)}) WHERE _present"""
 
     @property
-    def _partition(self) -> Column:
-        return F.col(self.table.partition_by)
-
-    def _beside(self, suffix: str) -> str:
-        return f"{self.warehouse.location(self.table)}.{suffix}"
-
-    def _saved_rows(self) -> DataFrame:
-        return self.table.reader(self.warehouse.spark).parquet(self._beside("saved"))
-
-    def _pending_partitions(self) -> list[int]:
-        journal = filesystem.read_text(self.warehouse.spark, self._beside("journal"))
-        # A journal that was cut off was being written before or after the copy, never during it.
-        return json.loads(journal) if journal.endswith("]") else []
-
-    def _write_journal(self, partitions: list[int]) -> None:
-        filesystem.write_text(self.warehouse.spark, self._beside("journal"), json.dumps(partitions))
-
-    def _finish_pending(self) -> None:
-        pending = self._pending_partitions()
-        if pending:
-            self.warehouse.replace_partitions(self.table, pending, self._saved_rows())
-            self._write_journal([])
+    def _manifest(self) -> Manifest:
+        return Manifest(self.warehouse.spark, f"{self.warehouse.location(self.table)}/_manifest")
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*entry) for entry in self._manifest.read() or []]
+
+    def _write(self, rows: DataFrame, laid_out: bool = False) -> _Part:
+        taken = {part.folder for part in self._parts()}
+        number = next(number for number in count() if number not in taken)
+        writer = parquet_writer(rows, self.table) if laid_out else rows.write.format("parquet")
+        writer.mode("overwrite").save(self._folder(number))
+        written = self.table.reader(self.warehouse.spark).parquet(self._folder(number))
+        return _Part(number, written.count())
+
+    def _commit(self, parts: Sequence[_Part]) -> None:
+        self._manifest.commit(parts)
+        self.warehouse.register_view(self.table, self._current_rows(parts))

@@ -24,6 +24,8 @@ class Table:
         checks: SQL conditions that no row may contradict, by name.
         partition_by: An integer column whose values each get a folder.
         lookup_keys: Columns that readers filter on, most important first.
+        merge_key: For a table kept by merges, the columns whose rows a change replaces together.
+            The first lookup key is one of them.
         csv_copy: Whether a copy in CSV files is kept beside the table, for tools without Parquet.
     """
 
@@ -37,6 +39,7 @@ class Table:
     checks: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     lookup_keys: tuple[str, ...] = ()
+    merge_key: tuple[str, ...] = ()
     csv_copy: bool = False
 
     @cached_property

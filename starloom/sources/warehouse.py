@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from starloom.operators.conform import conform
 from starloom.session import concurrently
 from starloom.sources import filesystem
-from starloom.sources.layout import parquet_writer, partition_values
+from starloom.sources.layout import parquet_writer
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import InputFolder, Table
 from starloom.sources.text_files import CsvFolder
@@ -36,7 +36,8 @@ class Warehouse:
     """Tables stored at ``<root>/<layer>/<name>`` and named ``<prefix><layer>.<name>`` in SQL.
 
     Overwriting Parquet is not atomic, so each table has a status file that a write clears before
-    it starts and sets when it is done. One job at a time may write a table.
+    it starts and sets when it is done, and has no name in the catalog in between. One job at a time
+    may write a table.
     """
 
     spark: SparkSession
@@ -56,10 +57,6 @@ class Warehouse:
         """The name under which SQL finds a table."""
         return f"{self.prefix}{table.layer}.{table.name}"
 
-    def exists(self, table: Table) -> bool:
-        """Whether a write of the table has ever finished."""
-        return filesystem.exists(self.spark, self._status_file(table))
-
     def is_complete(self, table: Table) -> bool:
         """Whether the last write of the table has finished."""
         return filesystem.read_text(self.spark, self._status_file(table)) == _COMPLETE
@@ -89,12 +86,17 @@ class Warehouse:
         """
         tables = [table for group in groups for table in group]
         self.invalidate(tables)
+        schemas: list[StructType] = []
         for group in groups:
-            concurrently(self.spark, [partial(self._overwrite, *entry) for entry in group.items()])
+            writes = [partial(self._overwrite, *entry) for entry in group.items()]
+            schemas += concurrently(self.spark, writes)
+        concurrently(self.spark, [partial(self.register, *entry) for entry in zip(tables, schemas)])
         self._set_status(tables, _COMPLETE)
 
     def invalidate(self, tables: Sequence[Table]) -> None:
-        """Make stored tables unreadable until they are replaced. Their files stay."""
+        """Make stored tables unreadable, also by name, until they are replaced. The files stay."""
+        for table in tables:
+            self._unregister(table)
         self._set_status([table for table in tables if self.is_complete(table)], _INCOMPLETE)
 
     def replace_partition(self, table: Table, partition: int, rows: DataFrame) -> None:
@@ -102,19 +104,12 @@ class Warehouse:
         rows = conform(rows.withColumn(table.partition_by, F.lit(partition)), table.schema)
         folder = f"{self.location(table)}/{table.partition_by}={partition}"
         rows.drop(table.partition_by).write.mode("overwrite").parquet(folder)
-        self._add_partitions(table, [partition])
+        self._define(table, table.columns)
+        added = f"PARTITION ({table.partition_by} = {partition})"
+        self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} ADD IF NOT EXISTS {added}")
         if not self.is_complete(table):
             self._set_status([table], _COMPLETE)
 
-    def replace_partitions(self, table: Table, partitions: Sequence[int], rows: DataFrame) -> None:
-        """Make ``rows`` the content of some partitions of a stored table, leaving the others."""
-        writer = parquet_writer(rows, table).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.location(table))
-        self._add_partitions(table, partitions)
-        # A dynamic overwrite passes over the partitions for which it has no rows.
-        for emptied in set(partitions) - set(partition_values(rows, table)):
-            self.replace_partition(table, emptied, rows.limit(0))
-
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a stored table as new files, matching columns by name."""
         writer = parquet_writer(conform(rows, self.read(table).schema), table)
@@ -123,17 +118,25 @@ class Warehouse:
 
     def register(self, table: Table, schema: StructType | None = None) -> None:
         """Define a stored table afresh in the session's catalog. Its files are not touched."""
+        self._unregister(table)
+        self._define(table, table.columns or (schema or self.read(table).schema).toDDL())
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(self.catalog_name(table))
+
+    def register_view(self, table: Table, statement: str) -> None:
+        """Make a table's catalog name stand for the result of a statement."""
+        self._define_namespace(table)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(table)} AS {statement}")
+
+    def _unregister(self, table: Table) -> None:
         name, catalog = self.catalog_name(table), self.spark.catalog
         if catalog.tableExists(name):
             # Dropping a managed table would delete its files, and ours are never managed.
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is another owner's table; choose another prefix.")
             self.spark.sql(f"DROP TABLE {name}")
-        self._define(table, table.columns or (schema or self.read(table).schema).toDDL())
-        if table.partition_by:
-            catalog.recoverPartitions(name)
 
-    def _define(self, table: Table, columns: str) -> None:
+    def _define_namespace(self, table: Table) -> str:
         # The catalog would resolve a relative location against its own folder.
         layer = filesystem.absolute(self.spark, f"{self.root}/{table.layer}")
         with _CATALOG_LOCK:
@@ -141,6 +144,10 @@ class Warehouse:
                 f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{table.layer} LOCATION :location",
                 args={"location": layer},
             )
+        return layer
+
+    def _define(self, table: Table, columns: str) -> None:
+        layer = self._define_namespace(table)
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({columns}) USING parquet "
@@ -148,23 +155,16 @@ class Warehouse:
             args={"comment": table.comment, "location": f"{layer}/{table.name}"},
         )
 
-    def _add_partitions(self, table: Table, partitions: Sequence[int]) -> None:
-        self._define(table, table.columns)
-        listing = " ".join(f"PARTITION ({table.partition_by} = {value})" for value in partitions)
-        self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} ADD IF NOT EXISTS {listing}")
-
-    def _overwrite(self, table: Table, content: Rows) -> None:
+    def _overwrite(self, table: Table, content: Rows) -> StructType:
         rows = content if isinstance(content, DataFrame) else content()
         if table.columns:
             rows = conform(rows, table.schema)
-
-        def write_parquet() -> None:
-            writer = parquet_writer(rows, table).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").save(self.location(table))
-
-        write_copy = partial(CsvFolder(self.spark, f"{self.root}/{table.layer}").write, table, rows)
-        concurrently(self.spark, [write_parquet, write_copy] if table.csv_copy else [write_parquet])
-        self.register(table, rows.schema)
+        writer = parquet_writer(rows, table).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").save(self.location(table))
+        if table.csv_copy:
+            written = table.reader(self.spark).parquet(self.location(table))
+            CsvFolder(self.spark, f"{self.root}/{table.layer}").write(table, written)
+        return rows.schema
 
     def _status_file(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/_{table.name}.status"

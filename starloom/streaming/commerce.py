@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.decimals import total
 from starloom.plans.commerce import rules, tables
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
+from starloom.sources.layout import KeyRanges
 from starloom.sources.merge_table import MergeTable
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
@@ -20,9 +20,9 @@ DAILY_REVENUE = Table(
     "live_daily_revenue",
     "Active orders, revenue and shipping per day, kept current by a stream.",
     """order_date DATE NOT NULL, orders BIGINT NOT NULL, net_revenue DECIMAL(18,2),
-    total_shipping DECIMAL(18,2), batch_id BIGINT COMMENT 'The last batch added to the day',
-    order_year SMALLINT""",
-    partition_by="order_year",
+    total_shipping DECIMAL(18,2), batch_id BIGINT COMMENT 'The last batch added to the day'""",
+    lookup_keys=("order_date",),
+    merge_key=("order_date",),
 )
 
 
@@ -43,7 +43,7 @@ def _first_arrivals(orders: DataFrame) -> DataFrame:
 
 
 def _sum_by_day(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("order_date", "order_year").agg(
+    return figures.groupBy("order_date").agg(
         F.sum("orders").alias("orders"),
         total("net_revenue").alias("net_revenue"),
         total("total_shipping").alias("total_shipping"),
@@ -51,14 +51,14 @@ def _sum_by_day(figures: DataFrame) -> DataFrame:
     )
 
 
-def _add_to_days(stored: DataFrame, new_orders: DataFrame, revenue: DataFrame) -> DataFrame:
+def _add_to_days(stored: DataFrame, new_orders: DataFrame, revenue: KeyRanges) -> DataFrame:
     """Add a batch's orders to the stored days, unless the batch was added before.
 
     Revenue is fetched by an inner join, apart from the counts. A small batch can then be broadcast
-    to the revenue of all orders, which an outer join would have to shuffle every time.
+    to the revenue of nearby orders, which an outer join would have to shuffle every time.
     """
     counted = new_orders.withColumns({"orders": F.lit(1), "total_shipping": F.col("shipping_cost")})
-    earned = new_orders.join(revenue, "order_id")
+    earned = new_orders.join(revenue.near(new_orders), "order_id")
     additions = _sum_by_day(counted.unionByName(earned, allowMissingColumns=True))
     not_yet_added = additions.join(stored, ["order_date", "batch_id"], "left_anti")
     return _sum_by_day(stored.unionByName(not_yet_added))
@@ -74,15 +74,15 @@ def track_daily_revenue(
     """Keep daily orders and revenue current from a stream of headers and the stored order lines.
 
     An order counts once, however late it or a copy of it arrives. The lines are totalled once,
-    when the query starts.
+    when the query starts, and a batch reads only the totals in the ranges of its order ids.
     """
     totals = rules.order_totals(rules.with_revenue(items)).select("order_id", "net_revenue")
-    revenue = materialize(totals)
+    revenue = KeyRanges.store(totals, "order_id")
 
     def store(new_orders: DataFrame, batch_id: int) -> None:
         numbered = new_orders.withColumn("batch_id", F.lit(batch_id))
         MergeTable(warehouse, DAILY_REVENUE).merge(numbered, partial(_add_to_days, revenue=revenue))
 
     active = rules.dated_active(headers, policy)
-    orders = _first_arrivals(active.select("order_id", "order_date", "order_year", "shipping_cost"))
+    orders = _first_arrivals(active.select("order_id", "order_date", "shipping_cost"))
     return start(orders, warehouse, DAILY_REVENUE, store, trigger)

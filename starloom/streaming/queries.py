@@ -1,6 +1,6 @@
 """One-call entry points that replay an input table through a stream and return the stored result.
 
-Called again with the same ``warehouse``, each resumes from its checkpoint.
+Called again with the same ``warehouse``, each resumes from its checkpoint and takes in new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ def stream_city_month_climate(
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     days = replay(inputs, warehouse, WEATHER_RAW, batches)
     weather.track_city_months(days, warehouse).awaitTermination()
-    return MergeTable(warehouse, weather.CITY_MONTHS).read().drop("month_key")
+    return MergeTable(warehouse, weather.CITY_MONTHS).read()
 
 
 def stream_heat_waves(
@@ -52,4 +52,4 @@ def stream_daily_revenue(
     inputs, warehouse = open_folders(spark, data_dir, warehouse)
     headers = replay(inputs, warehouse, ORDERS, batches)
     commerce.track_daily_revenue(headers, inputs.read(ORDER_ITEMS), warehouse).awaitTermination()
-    return MergeTable(warehouse, commerce.DAILY_REVENUE).read().drop("batch_id", "order_year")
+    return MergeTable(warehouse, commerce.DAILY_REVENUE).read().drop("batch_id")

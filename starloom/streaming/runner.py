@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.session import is_single_process
-from starloom.sources import filesystem
-from starloom.sources.batches import batch_length, rows_per_file
+from starloom.sources.batches import batch_length, read_files, rows_per_file
+from starloom.sources.manifest import Manifest
 from starloom.sources.tables import InputFolder, Table
 from starloom.sources.warehouse import Warehouse
 
@@ -36,23 +37,40 @@ def arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+class ChangedInputError(RuntimeError):
+    """A file that a stream has already taken in was changed, which the stream cannot undo."""
+
+
+def _file_stamps(spark: SparkSession, location: str) -> dict[str, list[int]]:
+    """The size and time of each file of a table. Only the listing is read."""
+    files = spark.read.format("binaryFile").load(location)
+    stamp = F.array("length", F.unix_millis("modificationTime"))
+    return dict(files.select("path", stamp).collect())
+
+
 def replay(inputs: InputFolder, warehouse: Warehouse, table: Table, batches: int) -> DataFrame:
-    """A finished input table as a stream of at least ``batches`` batches, given that many rows.
+    """An input table as a stream of at least ``batches`` batches, given that many rows.
 
-    A table with enough files is streamed where it is. A smaller one is cut into files in the
-    warehouse, once, so that a resumed stream finds the files that its checkpoint names. For a
-    folder that is still growing, use `arrivals`.
+    A table that starts with enough files is streamed where it is. Otherwise its files are cut into
+    smaller ones in the warehouse, each once. Either way, a later call takes in the files that have
+    landed since, and raises `ChangedInputError` if one that it has seen is no longer the same.
     """
-    spark, rows = inputs.spark, inputs.read(table)
-    folder = f"{warehouse.root}/arrivals/{table.name}"
-    if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
-        if len(rows.inputFiles()) >= max(batches, 2):
-            folder = inputs.location(table)
-        else:
+    spark, folder = inputs.spark, f"{warehouse.root}/arrivals/{table.name}"
+    manifest, stamps = Manifest(spark, folder), _file_stamps(spark, inputs.location(table))
+    state = manifest.read() or {"in_place": len(stamps) >= max(batches, 2), "calls": 0, "seen": {}}
+    if changed := [file for file, now in stamps.items() if state["seen"].get(file, now) != now]:
+        raise ChangedInputError(f"{changed[0]} has changed. Land new rows in new files.")
+
+    if landed := sorted(stamps.keys() - state["seen"].keys()):
+        if not state["in_place"]:
+            rows = read_files(inputs.read(table), landed)
             writer = rows.write.option("maxRecordsPerFile", rows_per_file(rows, batches))
-            writer.mode("overwrite").parquet(folder)
-    files = len(table.reader(spark).parquet(folder).inputFiles())
-    return arrivals(spark, folder, table, min(batch_length(files, batches), MAX_FILES_PER_BATCH))
+            writer.mode("overwrite").parquet(f"{folder}/{state['calls']}")
+        manifest.commit(state | {"calls": state["calls"] + 1, "seen": state["seen"] | stamps})
+
+    source = inputs.location(table) if state["in_place"] else f"{folder}/*"
+    files = len(table.reader(spark).parquet(source).inputFiles()) if stamps else 0
+    return arrivals(spark, source, table, min(batch_length(files, batches), MAX_FILES_PER_BATCH))
 
 
 @contextmanager

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import month_key
 from starloom.functions.decimals import ratio, rounded
 from starloom.operators.runs import daily_runs
 from starloom.operators.screening import split_by_reason
@@ -21,9 +20,6 @@ from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
 
-# Changing this number means rebuilding the stored hot spells.
-CITY_BUCKETS = 8
-
 STREAMED_DAYS = Table(
     tables.CLEAN,
     "streamed_days",
@@ -44,17 +40,19 @@ CITY_MONTHS = Table(
     "live_city_months",
     "Climate figures per city and month, kept current by a stream.",
     f"""{CITY_COLUMNS}, month_start DATE NOT NULL, observation_days BIGINT,
-    avg_temp_c DECIMAL(18,2), total_precip_mm DECIMAL(18,2), hot_days BIGINT, freezing_days BIGINT,
-    month_key INT""",
-    partition_by="month_key",
+    avg_temp_c DECIMAL(18,2), total_precip_mm DECIMAL(18,2),
+    hot_days BIGINT, freezing_days BIGINT""",
+    lookup_keys=("month_start",),
+    merge_key=(*CITY, "month_start"),
 )
 HOT_SPELLS = Table(
     tables.REPORTS,
     "live_hot_spells",
     "Every run of hot days, kept current by a stream. Those of three days or more are heat waves.",
     f"""{CITY_COLUMNS}, start_date DATE NOT NULL, end_date DATE NOT NULL,
-    consecutive_days BIGINT NOT NULL, bucket INT COMMENT 'A hash of the city'""",
-    partition_by="bucket",
+    consecutive_days BIGINT NOT NULL""",
+    lookup_keys=("city_name",),
+    merge_key=tuple(CITY),
 )
 
 _DAYS_OF_MONTH = range(1, 32)
@@ -114,29 +112,24 @@ def track_city_months(
             sum_of(F.col("days.precipitation")).alias("total_precip_mm"),
             count_of("days.is_hot_day").alias("hot_days"),
             count_of("days.is_freezing_day").alias("freezing_days"),
-            month_key("month_start").alias("month_key"),
         )
     )
 
     def store(changed_months: DataFrame, _: int) -> None:
-        MergeTable(warehouse, CITY_MONTHS).upsert(changed_months, [*CITY, "month_start"])
+        MergeTable(warehouse, CITY_MONTHS).merge(changed_months)
 
     return start(figures, warehouse, CITY_MONTHS, store, trigger)
 
 
 def _revise_spells(stored: DataFrame, changed_months: DataFrame) -> DataFrame:
     """Find the spells of the changed cities again, with the changed months' hot days replaced."""
-    city = [*CITY, "bucket"]
-    cities = changed_months.select(*CITY)
     standing_days = (
-        stored.join(cities, CITY, "left_semi")
-        .select(*city, F.explode(F.sequence("start_date", "end_date")).alias("date"))
+        stored.select(*CITY, F.explode(F.sequence("start_date", "end_date")).alias("date"))
         .withColumn("month_start", F.trunc("date", "month"))
         .join(changed_months, [*CITY, "month_start"], "left_anti")
     )
-    revised_days = changed_months.select(*city, "month_start", F.explode("hot_dates").alias("date"))
-    spells = daily_runs(standing_days.unionByName(revised_days), city, "date", "consecutive_days")
-    return stored.join(cities, CITY, "left_anti").unionByName(spells)
+    revised_days = changed_months.select(*CITY, "month_start", F.explode("hot_dates").alias("date"))
+    return daily_runs(standing_days.unionByName(revised_days), CITY, "date", "consecutive_days")
 
 
 def track_heat_waves(
@@ -149,10 +142,7 @@ def track_heat_waves(
     """
     dates = F.transform("days", lambda is_hot, day: F.when(is_hot, F.date_add("month_start", day)))
     months = _current_by_day(staged_days, F.col("is_hot_day")).select(
-        *CITY,
-        "month_start",
-        F.array_compact(dates).alias("hot_dates"),
-        F.pmod(F.hash(*CITY), CITY_BUCKETS).alias("bucket"),
+        *CITY, "month_start", F.array_compact(dates).alias("hot_dates")
     )
 
     def store(changed_months: DataFrame, _: int) -> None:
@@ -164,4 +154,4 @@ def track_heat_waves(
 def current_heat_waves(warehouse: Warehouse, min_days: int = HEAT_WAVE_DAYS) -> DataFrame:
     """The heat waves as of the last batch that `track_heat_waves` stored."""
     spells = MergeTable(warehouse, HOT_SPELLS).read()
-    return spells.where(F.col("consecutive_days") >= min_days).drop("bucket")
+    return spells.where(F.col("consecutive_days") >= min_days)

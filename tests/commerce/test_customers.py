@@ -3,10 +3,10 @@
 import pytest
 
 from starloom.plans.commerce import customers, tables
+from starloom.sources.manifest import Manifest
 from starloom.sources.merge_table import MergeTable
-from starloom.sources.warehouse import Warehouse
 from tests.commerce.rows import customer
-from tests.support import Stop, frame, stop_on_call, unordered
+from tests.support import Stop, frame, rows_written_since, stop_on_call, stored_files, unordered
 
 
 def test_streaks_cross_the_year_and_ties_share_a_rank():
@@ -54,7 +54,7 @@ def test_keys_survive_late_repeated_and_stopped_batches(warehouse, monkeypatch):
         keys.update(now)
 
     merge(0)
-    stop_on_call(monkeypatch, Warehouse, "replace_partitions")
+    stop_on_call(monkeypatch, Manifest, "commit")
     with pytest.raises(Stop):
         merge(1)
     for batch in (2, 1, 0):
@@ -68,3 +68,12 @@ def test_keys_survive_late_repeated_and_stopped_batches(warehouse, monkeypatch):
         (7, None, 3, 1),
         (8, "Same", 1, 1),
     ]
+
+
+def test_a_batch_of_a_hundred_customers_writes_a_hundred_rows(warehouse):
+    customers.merge_exports(warehouse, frame(tables.CUSTOMERS, map(customer, range(2_000))))
+    before = stored_files(warehouse, tables.CUSTOMER_MASTER)
+    moved = [customer(number, "2024-02-01", city="New") for number in range(0, 2_500, 25)]
+    customers.merge_exports(warehouse, frame(tables.CUSTOMERS, moved))
+    assert rows_written_since(before, warehouse, tables.CUSTOMER_MASTER) == 100
+    assert MergeTable(warehouse, tables.CUSTOMER_MASTER).read().count() == 2_020

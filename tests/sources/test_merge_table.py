@@ -1,16 +1,19 @@
-"""Merges touch only their partitions, and lose nothing when they are stopped."""
+"""A merge writes only its own keys, and loses nothing when it is stopped."""
 
 from pathlib import Path
 
 import pytest
 
 from starloom.operators.dedup import last_per_key
+from starloom.sources import merge_table
+from starloom.sources.manifest import Manifest
 from starloom.sources.merge_table import MergeTable
 from starloom.sources.tables import Table
-from starloom.sources.warehouse import IncompleteTableError, Warehouse
-from tests.support import Stop, frame, stop_on_call, unordered
+from tests.support import Stop, frame, rows_written_since, stop_on_call, stored_files, unordered
 
-STOCK = Table("layer", "stock", "", "id INT, version INT, shelf INT", partition_by="shelf")
+STOCK = Table(
+    "layer", "stock", "", "id INT, version INT, shelf INT", lookup_keys=("id",), merge_key=("id",)
+)
 START = [(1, 1, 1), (2, 1, 1), (3, 1, 2)]
 
 
@@ -18,16 +21,19 @@ START = [(1, 1, 1), (2, 1, 1), (3, 1, 2)]
 def stock(warehouse):
     table = MergeTable(warehouse, STOCK)
     assert table.read().isEmpty()
-    table.upsert(frame(STOCK, START), ["id"])
+    table.merge(frame(STOCK, START))
     return table
 
 
-def test_other_partitions_are_not_rewritten(spark, warehouse, stock):
-    other_shelf = Path(warehouse.location(STOCK)) / "shelf=2"
-    before = set(other_shelf.iterdir())
-    stock.upsert(frame(STOCK, [(2, 2, 1), (4, 1, 3)]), ["id"])
-    stock.upsert(frame(STOCK, []), ["id"])
-    assert set(other_shelf.iterdir()) == before
+def remove(stored, gone):
+    return stored.join(gone, "id", "anti")
+
+
+def test_stored_files_are_not_rewritten(spark, warehouse, stock):
+    before = stored_files(warehouse, STOCK)
+    stock.merge(frame(STOCK, [(2, 2, 1), (4, 1, 3)]))
+    stock.merge(frame(STOCK, []))
+    assert rows_written_since(before, warehouse, STOCK) == 2
     expected = [(1, 1, 1), (2, 2, 1), (3, 1, 2), (4, 1, 3)]
     assert unordered(stock.read()) == expected
     assert unordered(spark.table(warehouse.catalog_name(STOCK))) == expected
@@ -37,45 +43,60 @@ def test_stored_and_new_rows_of_a_key_can_be_settled(stock):
     def latest(stored, new):
         return last_per_key(stored.unionByName(new), ["id"], "version")
 
-    stock.upsert(frame(STOCK, [(1, 0, 1), (2, 5, 1), (2, 4, 1)]), ["id"], latest)
+    stock.merge(frame(STOCK, [(1, 0, 1), (2, 5, 1), (2, 4, 1)]), latest)
     assert unordered(stock.read()) == [(1, 1, 1), (2, 5, 1), (3, 1, 2)]
 
 
-def test_a_merge_can_empty_a_partition(stock):
-    stock.merge(frame(STOCK, [(3, 1, 2)]), lambda stored, gone: stored.join(gone, "id", "anti"))
+def test_a_merge_can_remove_a_key_and_a_later_one_restore_it(stock):
+    stock.merge(frame(STOCK, [(3, 1, 2)]), remove)
     assert unordered(stock.read()) == START[:2]
+    stock.merge(frame(STOCK, [(3, 7, 7)]))
+    assert unordered(stock.read()) == [*START[:2], (3, 7, 7)]
+
+
+def test_many_small_deltas_are_folded_without_touching_the_base(warehouse, stock, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_DELTAS", 2)
+    base = stored_files(warehouse, STOCK)
+    stock.merge(frame(STOCK, [(1, 2, 1)]))
+    stock.merge(frame(STOCK, [(3, 1, 2)]), remove)
+    stock.merge(frame(STOCK, [(1, 3, 1)]))
+    assert unordered(stock.read()) == [(1, 3, 1), (2, 1, 1)]
+    read = {Path(file.removeprefix("file://")) for file in stock.read().inputFiles()}
+    assert base < read
+    assert len({file.parent for file in read}) == 2
 
 
-def test_a_half_reloaded_table_is_not_mistaken_for_an_empty_one(warehouse, stock):
-    warehouse.invalidate([STOCK])
-    with pytest.raises(IncompleteTableError):
-        stock.upsert(frame(STOCK, [(2, 2, 1)]), ["id"])
+def test_deltas_that_outgrow_the_base_are_compacted_into_reused_folders(warehouse, stock):
+    for version in range(2, 6):
+        stock.merge(frame(STOCK, [(1, version, 1), (2, version, 1)]))
+    assert unordered(stock.read_all_versions()) == [(1, 5, 1), (2, 5, 1), (3, 1, 2)]
+    assert len({file.parent for file in stored_files(warehouse, STOCK)}) == 4
 
 
-def test_a_merge_stopped_before_it_was_saved_changes_nothing(stock, monkeypatch):
-    stop_on_call(monkeypatch, MergeTable, "_write_journal")
+@pytest.mark.parametrize("change", [MergeTable.merge, MergeTable.reload])
+def test_a_change_stopped_before_its_commit_has_no_effect_then_or_later(stock, monkeypatch, change):
+    stop_on_call(monkeypatch, Manifest, "commit")
     with pytest.raises(Stop):
-        stock.upsert(frame(STOCK, [(2, 2, 1)]), ["id"])
+        change(stock, frame(STOCK, [(2, 2, 1)]))
     assert unordered(stock.read()) == START
+    stock.merge(frame(STOCK, [(3, 2, 2)]))
+    assert unordered(stock.read()) == [*START[:2], (3, 2, 2)]
 
 
 def test_a_stopped_merge_is_not_replayed_over_a_reloaded_table(stock, monkeypatch):
-    stop_on_call(monkeypatch, Warehouse, "replace_partitions")
+    stop_on_call(monkeypatch, Manifest, "commit", after=True)
     with pytest.raises(Stop):
-        stock.upsert(frame(STOCK, [(2, 2, 1)]), ["id"])
+        stock.merge(frame(STOCK, [(2, 2, 1)]))
+    assert unordered(stock.read()) == [(1, 1, 1), (2, 2, 1), (3, 1, 2)]
     stock.reload(frame(STOCK, [(9, 1, 1)]))
     assert unordered(stock.read()) == [(9, 1, 1)]
 
 
-def test_a_merge_stopped_with_a_partition_half_replaced_loses_no_row(warehouse, stock, monkeypatch):
-    def empty_the_partition_and_stop(self, table, partitions, rows):
-        self.replace_partition(table, partitions[0], rows.limit(0))
-        raise Stop
-
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Warehouse, "replace_partitions", empty_the_partition_and_stop)
-        stock.upsert(frame(STOCK, [(2, 2, 1)]), ["id"])
-    assert unordered(stock.read()) == [(1, 1, 1), (2, 2, 1), (3, 1, 2)]
-
-    stock.upsert(frame(STOCK, [(3, 2, 2)]), ["id"])
-    assert unordered(warehouse.read(STOCK)) == [(1, 1, 1), (2, 2, 1), (3, 2, 2)]
+def test_a_manifest_that_was_cut_off_leaves_the_version_before_it(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path / "state"))
+    for value in ("first", "second", "third"):
+        manifest.commit(value)
+    (tmp_path / "state.1").write_text((tmp_path / "state.1").read_text()[:-3])
+    assert manifest.read() == "second"
+    manifest.commit("fourth")
+    assert manifest.read() == "fourth"

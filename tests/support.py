@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_files(warehouse, table: Table) -> set[Path]:
+    return set(Path(warehouse.location(table)).rglob("*.parquet"))
+
+
+def rows_written_since(before: set[Path], warehouse, table: Table) -> int:
+    """The rows in a table's new files, given that none of its files from ``before`` is gone."""
+    now = stored_files(warehouse, table)
+    assert before <= now
+    return sum(pq.read_metadata(file).num_rows for file in now - before)
+
+
 @dataclass
 class MadeTables:
     """A source of hand-written rows. A table that is not given is empty."""

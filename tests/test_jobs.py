@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -10,6 +11,7 @@ from starloom.operators.constraints import ConstraintViolation, check_unique
 from starloom.plans.commerce import jobs as commerce_jobs
 from starloom.plans.commerce import tables as commerce_tables
 from starloom.plans.commerce.reports import revenue_by_category
+from starloom.plans.commerce.rules import Policy
 from starloom.plans.publishing import audit, file_report, publish, replace_if_passed, store
 from starloom.plans.stages import Job, Stage
 from starloom.sources.tables import Table
@@ -70,6 +72,15 @@ def test_skipping_an_unfinished_stage_does_not_count_it_as_done(job, warehouse):
     assert job.run(INPUTS, warehouse) == ["b", "c"]
 
 
+def test_other_settings_repeat_the_stages_that_use_them(warehouse):
+    stages = [replace(stage, run=lambda *_: None) for stage in commerce_jobs.job().stages]
+    usual = replace(commerce_jobs.job(), stages=stages)
+    earlier = replace(commerce_jobs.job(Policy(as_of=date(2020, 1, 1))), stages=stages)
+    usual.run(INPUTS, warehouse, stop_after="model")
+    assert earlier.run(None, warehouse, stop_after="model") == ["clean", "model"]
+    assert earlier.run(None, warehouse) == ["report"]
+
+
 def test_ingestion_needs_inputs(job, warehouse):
     with pytest.raises(ValueError, match="input"):
         job.run(None, warehouse)
@@ -195,3 +206,13 @@ def test_a_named_query_is_listed_and_written_out(spark, data_dir, tmp_path, caps
     assert "hottest_cities" in capsys.readouterr().out
     cli.main(["query", "hottest_cities", "--input", data_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+
+
+def test_a_warehouse_is_refused_by_a_query_that_would_ignore_it(data_dir):
+    with pytest.raises(SystemExit, match="--warehouse"):
+        cli.main(["query", "missing_fetches", "--input", data_dir, "--warehouse", "unused"])
+
+
+def test_live_rates_are_loaded_with_the_exports_if_asked_for(warehouse):
+    commerce_jobs.job(live_rates=True).run(SMALL_SHOP, warehouse, stop_after="ingest")
+    assert listed(warehouse.read(commerce_tables.CURRENT_RATES), "currency_code") == [("EUR",)]

@@ -2,18 +2,30 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starloom.plans.commerce.tables import ORDER_ITEMS, ORDERS
+from starloom.equivalent_sql import equivalent_sql
+from starloom.plans.commerce.tables import ORDER_ITEMS, ORDERS, PRODUCTS
 from starloom.plans.weather.tables import WEATHER_PAYLOADS, WEATHER_RAW
+from starloom.sources import layout
+from starloom.sources.manifest import Manifest
 from starloom.sources.merge_table import MergeTable
 from starloom.sources.tables import InputFolder
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import commerce, queries, runner, weather
 from tests.commerce.rows import line, order
-from tests.support import frame, stop_on_call, unordered
-from tests.weather.rows import day, document, july, responses
+from tests.support import (
+    assert_same_result,
+    duckdb_over,
+    frame,
+    rows_written_since,
+    stop_on_call,
+    stored_files,
+    unordered,
+)
+from tests.weather.rows import FETCHED_AT, day, document, july, responses
 
 
 @pytest.fixture
@@ -58,7 +70,7 @@ def test_a_revision_replaces_what_its_day_contributed(warehouse, deliver, monkey
     assert catch_up(first) == [("2023-07-01", 2, 17.5, 2, 1, 1)]
 
     revised = [day("2023-07-01", 30, temp_mean=20.01), day("2023-07-01", 99), day("2022-01-09")]
-    stop_on_call(monkeypatch, Warehouse, "replace_partitions", after=True)
+    stop_on_call(monkeypatch, Manifest, "commit", after=True)
     with pytest.raises(StreamingQueryException):
         catch_up([outdated, *revised, *first])
     assert catch_up([]) == [("2022-01-01", 1, None, 0, 0, 0), ("2023-07-01", 2, 20.01, 0, 0, 0)]
@@ -114,3 +126,65 @@ def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, wareh
     before = spark.conf.getAll
     weather.track_heat_waves(days, warehouse).awaitTermination()
     assert spark.conf.getAll == before
+
+
+ROW_OF_FILE = {
+    queries.stream_weather_ingest: (WEATHER_PAYLOADS, lambda n: (n, FETCHED_AT, document())),
+    queries.stream_city_month_climate: (WEATHER_RAW, lambda n: day(f"2023-07-0{n}", 30 + n)),
+    queries.stream_heat_waves: (WEATHER_RAW, lambda n: day(f"2023-07-0{n}", 40)),
+    queries.stream_daily_revenue: (ORDERS, order),
+}
+
+
+@pytest.mark.parametrize("first_files", [2, 3])
+@pytest.mark.parametrize("stream", ROW_OF_FILE)
+def test_a_file_that_lands_between_two_calls_is_taken_in(
+    spark, tmp_path, warehouse, configure, stream, first_files
+):
+    configure("spark.sql.shuffle.partitions", "2")
+    inputs, (table, row) = InputFolder(spark, str(tmp_path / "in put")), ROW_OF_FILE[stream]
+    frame(ORDER_ITEMS, map(line, range(9))).write.parquet(inputs.location(ORDER_ITEMS))
+    frame(PRODUCTS, []).write.parquet(inputs.location(PRODUCTS))
+
+    def land(number):
+        frame(table, [row(number)]).coalesce(1).write.mode("append").parquet(inputs.location(table))
+
+    for number in range(1, first_files + 1):
+        land(number)
+    stream(spark, inputs.root, warehouse)
+    land(first_files + 1)
+    with duckdb_over(inputs.root) as duck:
+        expected = duck.sql(equivalent_sql(stream)).to_arrow_table()
+    assert_same_result(stream(spark, inputs.root, warehouse), expected)
+
+
+def test_a_single_file_that_was_changed_is_refused(spark, tmp_path, warehouse):
+    inputs = InputFolder(spark, str(tmp_path))
+    pq.write_table(frame(WEATHER_RAW, july([20])).toArrow(), inputs.location(WEATHER_RAW))
+    runner.replay(inputs, warehouse, WEATHER_RAW, 3)
+    pq.write_table(frame(WEATHER_RAW, july([20, 21])).toArrow(), inputs.location(WEATHER_RAW))
+    with pytest.raises(runner.ChangedInputError):
+        runner.replay(inputs, warehouse, WEATHER_RAW, 3)
+
+
+def test_a_hundred_late_days_rewrite_only_the_spells_of_their_cities(warehouse, deliver):
+    def catch_up(date, cities):
+        days = deliver(WEATHER_RAW, [day(date, 40, city=f"City {n}") for n in cities])
+        weather.track_heat_waves(days, warehouse).awaitTermination()
+
+    catch_up("2023-07-01", range(1_000))
+    before = stored_files(warehouse, weather.HOT_SPELLS)
+    catch_up("2023-07-02", range(0, 1_000, 10))
+    assert rows_written_since(before, warehouse, weather.HOT_SPELLS) == 100
+
+
+def test_a_batch_of_orders_reads_only_the_revenue_files_near_its_ids(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_RANGE", 100)
+    revenue = layout.KeyRanges.store(spark.range(1_000), "id")
+    needed = ("key_range=0/", "key_range=9/")
+    for file in revenue.stored.inputFiles():
+        if not any(folder in file for folder in needed):
+            # Made unreadable for the test, so that opening it would fail the read.
+            os.truncate(file.removeprefix("file://"), 0)
+    nearby = revenue.near(frame("id bigint", [(5,), (950,)]))
+    assert unordered(nearby) == [*zip([*range(100), *range(900, 1_000)])]
