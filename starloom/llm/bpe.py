@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 A word starts as an array of single bytes. A fold then merges the neighbouring pair with the lowest
-rank, again and again, looking ranks up in a literal map. The corpus's distinct words, up to a limit,
-are folded once and broadcast; the rare rest are folded where they stand. Documents are thus encoded
-in the task that reads them, and neither texts nor ids are ever shuffled. Python does no merging: it
-cuts texts into words and looks up those that are already folded.
+rank, again and again, looking ranks up in a literal map. The corpus's distinct words, up to a
+limit, are folded once and broadcast; the rare rest are folded where they stand. Documents are thus
+encoded in the task that reads them, and neither texts nor ids are ever shuffled. Python does no
+merging: it cuts texts into words and looks up those that are already folded.
 """
 
 import base64

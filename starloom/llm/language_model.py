@@ -45,9 +45,11 @@ _TEXT_SUMS = "n_tokens bigint, log_counts double, log_probability double, unlist
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts in order, and the number of the text that each belongs to."""
     end, blank = (pa.scalar(text, texts.type) for text in (END, " "))
-    split = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts), end, blank))
-    is_token = pc.not_equal(split.flatten(), "")
-    return split.flatten().filter(is_token), split.value_parent_indices().filter(is_token).to_numpy()
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts), end, blank)
+    split = pc.ascii_split_whitespace(ended)
+    pieces, owners = split.flatten(), split.value_parent_indices()
+    is_token = pc.not_equal(pieces, "")
+    return pieces.filter(is_token), owners.filter(is_token).to_numpy()
 
 
 @dataclass(frozen=True)

@@ -68,7 +68,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigher:
 
 
 def _with_targets(sources: DataFrame, total_share: float, max_copies: float) -> DataFrame:
-    """Share the words by weight; what a source cannot supply goes to the others, again by weight."""
+    """Share the words by weight, and likewise what a source cannot supply among the others."""
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     limit = F.col("source_size") * float(max_copies)
     words_per_weight, n_exhausted = 0.0, -1
@@ -150,7 +150,7 @@ def _with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
         totals = sizes.groupBy("key").agg(
             F.sum("size").alias("source_size"),
             # Decimals add up alike in any order, which keeps the ranks the same in every run.
-            F.avg(F.col("preference").cast("decimal(28, 9)")).cast("double").alias("mean_preference"),
+            F.expr("double(avg(CAST(preference AS DECIMAL(28, 9)))) AS mean_preference"),
         )
         sources = recipe.weigh(materialize(totals.withColumn("source", F.col("key.source"))))
         targets = materialize(_with_targets(sources, recipe.total_share, recipe.max_copies))

@@ -99,7 +99,10 @@ def _window_hashes(tokens: Column) -> Column:
     """A 64-bit hash of every window, built by doubling: from words to pairs, fours and eights."""
 
     def doubled(hashes: Column, width: int) -> Column:
-        return F.transform(hashes, lambda h, i: F.shiftleft(h, width).bitwiseXOR(F.get(hashes, i + width)))
+        def with_next(code: Column, i: Column) -> Column:
+            return F.shiftleft(code, width).bitwiseXOR(F.get(hashes, i + width))
+
+        return F.transform(hashes, with_next)
 
     hashes = F.transform(tokens, lambda word: F.xxhash64(word))
     for level in range(REPEAT_WINDOW.bit_length() - 1):
@@ -197,7 +200,8 @@ def _measure(text: Column, references: Sequence[Reference]) -> Column:
         return let(tokens, lambda bound: let(classes, partial(with_distances, bound)))
 
     def with_distances(tokens: Column, classes: Column) -> Column:
-        return let(_nearest_reference(tokens, classes, references), partial(fields, tokens, classes))
+        nearest = _nearest_reference(tokens, classes, references)
+        return let(nearest, partial(fields, tokens, classes))
 
     def fields(tokens: Column, classes: Column, nearest: Column) -> Column:
         counts = {
@@ -240,7 +244,9 @@ def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Lim
     odd_characters = diverges(
         "class_distance", limits.max_class_distance, "word_chars", limits.min_class_sample
     )
-    odd_words = diverges("word_distance", limits.max_word_distance, "n_words", limits.min_word_sample)
+    odd_words = diverges(
+        "word_distance", limits.max_word_distance, "n_words", limits.min_word_sample
+    )
     kept = ~(base_failed | odd_characters | odd_words)
     return measured.withColumns({"base_failed": base_failed, "kept": kept})
 

@@ -77,7 +77,8 @@ def copy_rules() -> dict[str, Column]:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for it, their group's size and their checksum."""
     checksum = {"text_sha256": lambda content: F.sha2(content, 256)}
-    return find_copies(InputFolder(spark, folder).read(DOCUMENTS), **copy_rules(), describe=checksum)
+    docs = InputFolder(spark, folder).read(DOCUMENTS)
+    return find_copies(docs, **copy_rules(), describe=checksum)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

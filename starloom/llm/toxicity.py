@@ -79,7 +79,8 @@ def _mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     terms = over_texts(spark, terms_of, "array<bigint>")(valid_text())
     seen = examples.select(F.explode(F.array_distinct(terms)), "fold", "label")
     insults = np.repeat(word_terms(INSULTS), INSULT_PRIOR).tolist()
-    assumed = spark.range(1).select(F.explode(literal(insults, "array<bigint>")), F.lit(-1), F.lit(1))
+    insult = F.explode(literal(insults, "array<bigint>"))
+    assumed = spark.range(1, numPartitions=1).select(insult, F.lit(-1), F.lit(1))
 
     def strength_without(fold: int) -> Column:
         counted = F.col("fold") != fold
@@ -146,7 +147,12 @@ def fit_toxicity(
         # The bounded sample is now a few numbers per row. In a fixed order it gives fixed trees.
         described = materialize(described.repartition(1).sortWithinPartitions("doc_id"))
         boosting = GBTClassifier(
-            maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=128, minInstancesPerNode=2, seed=0
+            maxIter=n_trees,
+            maxDepth=depth,
+            stepSize=0.2,
+            maxBins=128,
+            minInstancesPerNode=2,
+            seed=0,
         )
         trees = boosting.fit(described.where("fold > 0"))
         calibration = _calibrate(trees, described.where("fold = 0"))

@@ -6,7 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.llm.characters import DIGIT, LOWER, SIGN, UPPER, Characters, SpanHashes, as_lists, runs
+from starloom.llm.characters import (
+    DIGIT,
+    LOWER,
+    SIGN,
+    UPPER,
+    Characters,
+    SpanHashes,
+    as_lists,
+    runs,
+)
 
 # Common English insults, with which the lexicon starts before it has seen a label.
 INSULTS = """

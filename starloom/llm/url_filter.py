@@ -1,6 +1,6 @@
 """URL filtering: listed rules first, then association rules mined from labelled URLs.
 
-A URL is a basket of tokens such as ``host:casino`` or ``path:tag``. FP-growth finds the combinations
+A URL is a basket of tokens such as ``host:casino`` or ``path:tag``. FP-growth finds combinations
 that are frequent among blocked or among allowed URLs, and those with enough support and confidence
 become rules (Liu, Hsu and Ma, 1998). An inverted index lists each rule under its rarest token, so a
 URL is compared only with rules that can fit. Judging uses built-in expressions and no shuffle.
@@ -86,7 +86,7 @@ def _contained(token_sets: Sequence[Sequence[str]], tokens: Column) -> Column:
 def _frequent_combinations(
     baskets: DataFrame, min_count: int, max_length: int, basket_size: int
 ) -> list[tuple[str, ...]]:
-    """The combinations that at least ``min_count`` baskets of one verdict have, rarest token first."""
+    """The combinations that ``min_count`` baskets of one verdict have, rarest token first."""
     blocked_share = F.avg(F.col("blocked").cast("int"))
     surprise = F.abs(blocked_share - F.lit(baskets.agg(blocked_share).first()[0]))
     tokens = baskets.select("basket", "blocked", F.explode("tokens").alias("token"))
@@ -110,7 +110,7 @@ def _frequent_combinations(
     with_verdict = growth.freqItemsets.select(F.sort_array("items").alias("items")).where(
         F.element_at("items", -1).isin(ALLOW, BLOCK) & F.size("items").between(2, max_length + 1)
     )
-    found = {tuple(item.split(" ")[1] for item in items[:-1]) for (items,) in with_verdict.collect()}
+    found = {tuple(item.split()[1] for item in items[:-1]) for (items,) in with_verdict.collect()}
     return sorted(found)
 
 
@@ -182,7 +182,8 @@ def _longest_listed(rules: Sequence[ListedRule]) -> Column:
         name = rule.host.lower() + rule.path
         entry = {"length": len(name), "verdict": rule.verdict, "rule": name, "path": rule.path}
         by_host[rule.host.lower()].append(entry)
-    index = literal_map(by_host, "array<struct<length int, verdict string, rule string, path string>>")
+    entries = "array<struct<length int, verdict string, rule string, path string>>"
+    index = literal_map(by_host, entries)
     most_labels = max((host.count(".") + 1 for host in by_host), default=1)
     domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
     listed = F.flatten(F.array_compact(F.transform(domains, lambda host: map_get(index, host))))

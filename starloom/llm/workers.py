@@ -23,7 +23,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, and keep Arrow batches small unless the session says so."""
+    """Send the library to the executors, and limit Arrow batches unless the session does."""
     ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
@@ -58,7 +58,7 @@ def over_texts(
 
 
 def count_tokens(docs: DataFrame, tokenize: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """The ``count`` of each ``word`` that ``tokenize`` finds in the texts, summed per task first."""
+    """The ``count`` of each ``word`` that ``tokenize`` finds, summed in each task first."""
     prepare_workers(docs.sparkSession)
 
     def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,7 +77,8 @@ def odd_documents() -> DataFrame:
 
 
 def assert_keeps_extra_columns(rows, replaced=()) -> None:
-    assert {row[name] for row in rows for name in CLASHING_NAMES if name not in replaced} == {"mine"}
+    kept = [name for name in CLASHING_NAMES if name not in replaced]
+    assert {row[name] for row in rows for name in kept} == {"mine"}
 
 
 def statement(name: str) -> str:

@@ -11,7 +11,8 @@ from starloom.llm import bpe, queries
 from tests.llm.corpus import assert_keeps_extra_columns, documents, odd_documents
 from tests.support import listed, plan_of, unordered
 
-PIECES = [*"aaeerstln  \n\t'.!0012éßя字😀\x00\x1c\x85\u00a0\u2028\u0301⟨⟩", "'s", "'ll", "ing", "\r\n"]
+SIGNS = "aaeerstln  \n\t'.!0012éßя字😀\x00\x1c\x85  ́⟨⟩"
+PIECES = [*SIGNS, "'s", "'ll", "ing", "\r\n"]
 
 
 @pytest.fixture(scope="module")

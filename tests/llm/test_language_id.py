@@ -30,7 +30,10 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
 
     def profile(spaced):
         trigrams = Counter(zip(spaced, spaced[1:], spaced[2:]))
-        bound = (round(n**0.5) * signs(a, 2) * signs(b, 1) * signs(c, 0) for (a, b, c), n in trigrams.items())
+        bound = (
+            round(count**0.5) * signs(first, 2) * signs(second, 1) * signs(third, 0)
+            for (first, second, third), count in trigrams.items()
+        )
         return sum(bound, np.zeros(256))
 
     long = " ".join(TRAINING).lower().replace(".", "")
@@ -56,7 +59,8 @@ def test_prototypes_do_not_depend_on_the_partitioning(profiles):
 
 def test_a_tie_goes_to_the_first_language():
     docs = documents(["same", "same"], lang=["b", "a"])
-    assert listed(fit_language_profiles(docs).identify(docs), "lang_pred", "score") == [("a", 1)] * 2
+    identified = fit_language_profiles(docs).identify(docs)
+    assert listed(identified, "lang_pred", "score") == [("a", 1)] * 2
 
 
 def test_held_out_tags_of_the_sample_corpus_are_predicted(spark, data_dir):

@@ -29,7 +29,8 @@ def assert_near_targets(rows):
     for members in by_source.values():
         size, target = sum(row["size"] for row in members), members[0].target
         assert members[0].source_size == size
-        assert abs(sum(row.taken for row in members) - target) <= max(r["size"] for r in members) / 2
+        longest = max(row["size"] for row in members)
+        assert abs(sum(row.taken for row in members) - target) <= longest / 2
         assert {row.copies - target // max(size, 1) for row in members} <= {0, 1}
     assert max(row.copies for row in rows) <= 3
 

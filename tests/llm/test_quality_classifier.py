@@ -41,7 +41,8 @@ def test_the_shards_reach_the_optimum_of_the_hinge_loss(spark):
         for n in range(40)
     ]
     examples = spark.createDataFrame(rows, "id bigint, shard int, label int, features array<int>")
-    found = quality_classifier._fit_weights(examples.coalesce(1), np.ones(N_FEATURES), 0.1, 60, 0.01)
+    ratios = np.ones(N_FEATURES)
+    found = quality_classifier._fit_weights(examples.coalesce(1), ratios, 0.1, 60, 0.01)
 
     inputs = np.column_stack([present / np.linalg.norm(present, axis=1)[:, None], np.ones(40)])
     signed, duals = inputs * signs[:, None], np.zeros(40)
@@ -51,7 +52,8 @@ def test_the_shards_reach_the_optimum_of_the_hinge_loss(spark):
     def objective(weights):
         return weights @ weights / 2 + 0.1 * np.maximum(1 - signed @ weights, 0).sum()
 
-    assert objective(found[[*range(6), -1]]) == pytest.approx(objective(signed.T @ duals), rel=0.011)
+    optimum = objective(signed.T @ duals)
+    assert objective(found[[*range(6), -1]]) == pytest.approx(optimum, rel=0.011)
 
 
 def test_unseen_junk_scores_low_and_unseen_prose_high(model):
@@ -62,7 +64,8 @@ def test_unseen_junk_scores_low_and_unseen_prose_high(model):
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, data_dir):
     judged = InputFolder(spark, data_dir).read(LABELS).dropna(subset="quality")
-    rows = queries.quality_scores(spark, data_dir).where("held_out").join(judged, "doc_id").collect()
+    held_out = queries.quality_scores(spark, data_dir).where("held_out")
+    rows = held_out.join(judged, "doc_id").collect()
     assert np.mean([row.predicted == row.quality for row in rows]) > 0.95
 
 

@@ -85,9 +85,10 @@ def test_junk_diverges_but_prose_and_texts_too_short_to_tell_are_kept(references
 def test_odd_rows(references):
     rows = judge(odd_documents(), references).collect()
     assert [row.doc_id for row in rows if not row.kept] == [1, 2, 3, 5, 7]
-    assert [(row.n_words, row.word_chars, row.word_distance) for row in rows[:3]] == [(0, 0, None)] * 3
+    assert {(row.n_words, row.word_chars, row.word_distance) for row in rows[:3]} == {(0, 0, None)}
     assert_keeps_extra_columns(rows)
-    assert [entry.lang for entry in fit_references(odd_documents(), min_texts=1)] == ["de", "en", "und"]
+    learned = fit_references(odd_documents(), min_texts=1)
+    assert [reference.lang for reference in learned] == ["de", "en", "und"]
 
 
 def test_an_empty_table_gives_no_references_and_then_only_the_counts_decide():

@@ -72,7 +72,8 @@ def test_unseen_texts_inflections_and_disguises_are_told_from_clean_ones(model):
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, data_dir):
     judged = InputFolder(spark, data_dir).read(LABELS).dropna(subset="toxic")
-    rows = queries.toxicity_scores(spark, data_dir).where("held_out").join(judged, "doc_id").collect()
+    held_out = queries.toxicity_scores(spark, data_dir).where("held_out")
+    rows = held_out.join(judged, "doc_id").collect()
     assert np.mean([row.predicted == row.toxic for row in rows]) > 0.93
 
 

@@ -28,7 +28,7 @@ def examples():
         for _ in range(600)
     ]
     return [
-        (host, path, rng.random() < 0.9 if host == "casino" else (host, path) == ("free", "download"))
+        (host, path, rng.random() < 0.9 if host == "casino" else host + path == "freedownload")
         for host, path in parts
     ]
 
@@ -71,7 +71,9 @@ def test_of_equally_long_listed_rules_the_block_wins():
 
 def test_the_mined_rules_are_those_of_brute_force(examples, mined):
     baskets = [(frozenset([f"host:{host}", f"path:{path}"]), bad) for host, path, bad in examples]
-    subsets = {frozenset(part) for tokens, _ in baskets for n in (1, 2) for part in combinations(tokens, n)}
+    subsets = {
+        frozenset(part) for tokens, _ in baskets for n in (1, 2) for part in combinations(tokens, n)
+    }
     strong = {}
     for tokens in subsets:
         verdicts = [BLOCK if bad else ALLOW for basket, bad in baskets if tokens <= basket]
