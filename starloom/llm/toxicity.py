@@ -33,6 +33,8 @@ from starloom.sources.scratch import ScratchScope, materialize
 FOLDS = 5
 # Every term starts as if seen in this many clean texts, and a known insult in this many toxic ones.
 CLEAN_PRIOR, INSULT_PRIOR = 2, 12
+# A known insult explains a toxic label, which then says this much less about the text's other terms.
+EXPLAINED_WEIGHT = 0.125
 # Isotonic regression is flat in places. This share of the trees' own score keeps their order there.
 TIE_BREAK = 0.001
 
@@ -77,18 +79,24 @@ def _mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """For each fold the lexicon of the other folds, and last the lexicon of all examples."""
     spark = examples.sparkSession
     terms = over_texts(spark, terms_of, "array<bigint>")(valid_text())
-    seen = examples.select(F.explode(F.array_distinct(terms)), "fold", "label")
-    insults = np.repeat(word_terms(INSULTS), INSULT_PRIOR).tolist()
-    insult = F.explode(literal(insults, "array<bigint>"))
-    assumed = spark.range(1, numPartitions=1).select(insult, F.lit(-1), F.lit(1))
+    insults = literal(word_terms(INSULTS).tolist(), "array<bigint>")
+    is_explained = (F.col("label") == 1) & F.arrays_overlap("terms", insults)
+    seen = (
+        examples.withColumn("terms", F.array_distinct(terms))
+        .withColumn("weight", F.when(is_explained, EXPLAINED_WEIGHT).otherwise(1.0))
+        .select(F.explode_outer("terms"), "fold", "label", "weight")
+    )
+    prior = F.explode(insults), F.lit(-1), F.lit(1), F.lit(float(INSULT_PRIOR))
+    assumed = spark.range(1, numPartitions=1).select(*prior)
 
     def strength_without(fold: int) -> Column:
-        counted = F.col("fold") != fold
-        return F.count_if(counted & (F.col("label") == 1)) / (F.count_if(counted) + CLEAN_PRIOR)
+        weight = F.when(F.col("fold") != fold, F.col("weight")).otherwise(0.0)
+        return F.sum(weight * F.col("label")) / (F.sum(weight) + CLEAN_PRIOR)
 
     mined = (
         seen.union(assumed)
-        .toDF("term", "fold", "label")
+        .toDF("term", "fold", "label", "weight")
+        .where("term IS NOT NULL")
         .groupBy("term")
         .agg(F.array(*map(strength_without, range(FOLDS + 1))).alias("strengths"))
         .where(F.array_max("strengths") >= STRENGTHS[0])

@@ -33,14 +33,14 @@ SECOND_PERSON = """
 STAND_INS, STAND_IN_LETTERS = "013457@$!*", "oieastasiu"
 
 # A word is looked up whole and by its first letters, which covers its inflected forms.
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 6)
 # The lexicon is read at these strengths: from suspicious terms to nearly certain ones.
 STRENGTHS = (0.45, 0.65, 0.85)
 # An insult this many words from a pronoun counts as aimed at the reader.
 ADDRESS_DISTANCE = 4
 
 FEATURES = (
-    *(f"lexicon_{measure}_{level}" for level in STRENGTHS for measure in ("density", "hits")),
+    *(f"lexicon_{measure}_{level}" for measure in ("density", "hits") for level in STRENGTHS),
     "insult_density",
     "second_person_density",
     "addressed_density",
@@ -112,7 +112,7 @@ def _distance_to_nearest(places: np.ndarray, targets: np.ndarray, owners: np.nda
 
 
 def features_of(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
-    """The `FEATURES` of each text. All are 0 for an empty text."""
+    """The `FEATURES` of each text, in which hits are distinct words. All are 0 for an empty text."""
     found = _Words(texts)
     chars, owners = found.chars, found.chars.owners[found.starts]
     n_words = np.maximum(chars.count(found.starts), 1)
@@ -121,8 +121,11 @@ def features_of(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
         return chars.count(found.starts[selected_words])
 
     strength = lexicon.strength_of(found.terms).max(axis=0)
-    hits = [count(strength >= level) for level in STRENGTHS]
     suspicious = np.flatnonzero(strength >= STRENGTHS[0])
+    _, firsts = np.unique(found.terms[0, suspicious] + owners[suspicious], return_index=True)
+    distinct = suspicious[firsts]
+    densities = [count(suspicious[strength[suspicious] >= level]) / n_words for level in STRENGTHS]
+    hits = [count(distinct[strength[distinct] >= level]) for level in STRENGTHS]
     pronouns = np.flatnonzero(np.isin(found.terms[0], word_terms(SECOND_PERSON)))
     distance = _distance_to_nearest(suspicious, pronouns, owners)
     proximity = np.zeros(len(texts))
@@ -131,7 +134,8 @@ def features_of(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
     letter = chars.kinds >= LOWER
     doubled = letter & (chars.codes == np.roll(chars.codes, 1))
     columns = [
-        *(measure for number in hits for measure in (number / n_words, number)),
+        *densities,
+        *hits,
         count(np.isin(found.terms[0], word_terms(INSULTS))) / n_words,
         count(pronouns) / n_words,
         count(suspicious[distance <= ADDRESS_DISTANCE]) / n_words,
