@@ -6,11 +6,13 @@ Shards of the examples descend side by side on the executors, and their steps ar
 (Ma et al., 2015), so only vectors of fixed size and a number per example are ever fetched.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +96,20 @@ class QualityModel:
         return with_fields(docs, F.struct(probability(valid_text()).alias("score")))
 
 
+def _per_shard(
+    examples: DataFrame, compute: Callable[[pa.Table], pa.Table], columns: str
+) -> pa.Table:
+    """Fetch one row per shard. Each shard lies whole in one partition, so nothing is shuffled."""
+
+    def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held)
+            for shard in rows["shard"].unique().sort():
+                yield from compute(rows.filter(pc.equal(rows["shard"], shard))).to_batches()
+
+    return examples.mapInArrow(in_partition, columns).toArrow()
+
+
 def _count_features(shard: pa.Table) -> pa.Table:
     sets = shard["features"].combine_chunks()
     labels = np.repeat(shard["label"].to_numpy(), sets.value_lengths().to_numpy())
@@ -106,7 +122,7 @@ def _sum_vectors(vectors: pa.ChunkedArray, length: int) -> np.ndarray:
 
 
 def _log_count_ratios(examples: DataFrame) -> np.ndarray:
-    shards = examples.groupBy("shard").applyInArrow(_count_features, "counts binary").toArrow()
+    shards = _per_shard(examples, _count_features, "counts binary")
     bad, good = _sum_vectors(shards["counts"], 2 * N_FEATURES).reshape(2, -1)
     # Smoothing in proportion to the classes leaves an n-gram that was never seen neutral.
     share = (good.sum() + 1) / (good.sum() + bad.sum() + 2)
@@ -114,7 +130,7 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
 
 
 def _descend(shard: pa.Table, state: Broadcast, cost: float, sweeps: int = 2) -> pa.Table:
-    """Improve the dual variables of one shard, cautiously enough for all shards' steps to add up."""
+    """Improve one shard's dual variables, cautiously enough for all shards' steps to add up."""
     ratios, weights, known_duals = state.value
     shard = shard.sort_by("id")
     sets, ids = shard["features"].combine_chunks(), shard["id"].to_pylist()
@@ -142,8 +158,7 @@ def _fit_weights(
     weights, duals = np.zeros(N_FEATURES + 1), {}
     for _ in range(max_passes):
         state = examples.sparkSession.sparkContext.broadcast((ratios, weights, duals))
-        descend = partial(_descend, state=state, cost=cost)
-        steps = examples.groupBy("shard").applyInArrow(lambda rows: descend(rows), _STEP).toArrow()
+        steps = _per_shard(examples, partial(_descend, state=state, cost=cost), _STEP)
         state.destroy()
         primal = weights @ weights / 2 + cost * steps["loss"].to_numpy().sum()
         if primal - (sum(duals.values()) - weights @ weights / 2) <= tolerance * primal:
@@ -179,7 +194,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit a model on the whole texts of a `labelled_sample` of at most ``max_examples`` rows.
 
-    ``cost`` weighs the hinge loss against the size of the weights. The descent ends when the duality
+    ``cost`` weighs the hinge loss against the size of the weights. Descent ends when the duality
     gap is within ``tolerance`` of the objective, or after ``max_passes``. Without examples every
     text scores 0.5, and with one class only, every text leans to that class.
     """
@@ -187,7 +202,7 @@ def fit_quality(
     identity = F.xxhash64("doc_id", "label")
     sample = (
         labelled_sample(docs, labels, label, max_examples)
-        .select(identity.alias("id"), F.pmod(identity, F.lit(SHARDS)).alias("shard"), "label", "text")
+        .withColumns({"id": identity, "shard": F.pmod(identity, F.lit(SHARDS))})
         .repartition(SHARDS, "shard")
         .select("id", "shard", "label", describe(valid_text()).alias("features"))
     )
