@@ -9,7 +9,6 @@ The trees learn from all folds but one, and that one calibrates them.
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -33,7 +32,7 @@ from starloom.sources.scratch import ScratchScope, materialize
 FOLDS = 5
 # Every term starts as if seen in this many clean texts, and a known insult in this many toxic ones.
 CLEAN_PRIOR, INSULT_PRIOR = 2, 12
-# A known insult explains a toxic label, which then says this much less about the text's other terms.
+# A known insult explains a toxic label, which then counts only this much for the other terms.
 EXPLAINED_WEIGHT = 0.125
 # Isotonic regression is flat in places. This share of the trees' own score keeps their order there.
 TIE_BREAK = 0.001

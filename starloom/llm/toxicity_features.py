@@ -112,7 +112,7 @@ def _distance_to_nearest(places: np.ndarray, targets: np.ndarray, owners: np.nda
 
 
 def features_of(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
-    """The `FEATURES` of each text, in which hits are distinct words. All are 0 for an empty text."""
+    """The `FEATURES` of each text; all 0 for an empty one. Hits count distinct words."""
     found = _Words(texts)
     chars, owners = found.chars, found.chars.owners[found.starts]
     n_words = np.maximum(chars.count(found.starts), 1)
