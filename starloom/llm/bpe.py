@@ -9,20 +9,16 @@ merging: it cuts texts into words and looks up those that are already folded.
 
 import base64
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.characters import as_lists
+from starloom.llm import bpe_words
 from starloom.llm.expressions import let, literal, literal_map, map_get, unpack
 from starloom.llm.workers import LOOKUP_CHUNK, count_tokens, over_texts, valid_text
 from starloom.operators.joins import estimated_bytes
@@ -35,7 +31,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SURVEYED_BYTES = 2**27
 # Longer words are rare. They are not folded ahead, and take all equal merges in one step.
 LONG_WORD = 48
-_STEPS_PER_BLOCK = 512
+_PLACES = LONG_WORD + 1
 
 # While merging, a byte is held as the character of the same number. The brackets are no bytes.
 _BYTES_AS_TEXT = "ISO-8859-1"
@@ -44,7 +40,11 @@ _OPEN, _CLOSE = "⟨", "⟩"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank, and thereby the id, of every piece of bytes, as BPE training has produced them."""
+    """The rank, and thereby the id, of every piece of bytes, as BPE training has produced them.
+
+    Like all the usual ones, the pattern must match every character and never join a space to the
+    visible character before it.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -63,95 +63,70 @@ def read_vocabulary(
     return Vocabulary(dict(zip(pieces, ranks)), pattern)
 
 
-def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
-    find_words = regex.compile(pattern).findall
-    each = [pa.array(find_words(text.as_py()), pa.string()) for text in texts]
-    return as_lists(pa.concat_arrays(each), np.array([len(words) for words in each]))
-
-
 def _rank_map(vocabulary: Vocabulary) -> Column:
     as_text = {piece.decode(_BYTES_AS_TEXT): rank for piece, rank in vocabulary.ranks.items()}
     return literal_map(as_text, "int")
 
 
-def _state(pieces: Column, rank_map: Column) -> Column:
-    """The state of the fold: the pieces, and the rank of each together with the next, if any."""
-
-    def with_ranks(bound: Column) -> Column:
-        pairs = F.transform(bound, lambda piece, i: F.concat(piece, F.get(bound, i + 1)))
-        ranks = F.transform(pairs, lambda pair: map_get(rank_map, pair))
-        return F.struct(bound.alias("pieces"), ranks.alias("ranks"))
-
-    return let(pieces, with_ranks)
+def _fold_short(word: Column, rank_map: Column) -> Column:
+    """The ids of a word. The state is the array of cuts between pieces; a merge removes one."""
 
+    def rank(cuts: Column, n_pieces: int, start: Column, i: Column) -> Column:
+        return map_get(rank_map, F.substr(word, start, F.get(cuts, i + n_pieces) - start))
 
-def _merge_one(state: Column, at: Column, rank_map: Column) -> Column:
-    """Merge the piece at an index with the next. Only the two ranks around it change."""
-    pieces, ranks = state["pieces"], state["ranks"]
+    def merge_lowest(cuts: Column, _: Column) -> Column:
+        # With the cut as its last digit, the lowest rank is found together with its first place.
+        merges = F.transform(cuts, lambda c, i: rank(cuts, 2, c, i) * _PLACES + F.get(cuts, i + 1))
+        return F.array_remove(cuts, F.coalesce(F.array_min(merges) % _PLACES, F.lit(0)))
 
-    def splice(merged: Column) -> Column:
-        pairs = F.array(
-            F.concat(F.get(pieces, at - 1), merged), F.concat(merged, F.get(pieces, at + 2))
-        )
-        changed = F.transform(pairs, lambda pair: map_get(rank_map, pair))
-        new_ranks = F.concat(
-            F.slice(ranks, 1, F.greatest(at - 1, F.lit(0))),
-            F.slice(changed, F.when(at == 0, 2).otherwise(1), 2),
-            F.slice(ranks, at + 3, LONG_WORD),
-        )
-        new_pieces = F.concat(
-            F.slice(pieces, 1, at), F.array(merged), F.slice(pieces, at + 3, LONG_WORD)
-        )
-        return F.struct(new_pieces.alias("pieces"), new_ranks.alias("ranks"))
+    def ids(cuts: Column) -> Column:
+        return F.array_compact(F.transform(cuts, lambda cut, i: rank(cuts, 1, cut, i)))
 
-    return let(F.concat(pieces[at], pieces[at + 1]), splice)
+    single_bytes = F.sequence(F.lit(1), F.length(word) + 1)
+    turns = F.array_repeat(F.lit(0), F.length(word) - 1)
+    return F.aggregate(turns, single_bytes, merge_lowest, ids)
 
 
-def _merge_all(state: Column, at: Column, rank_map: Column) -> Column:
-    """Merge the pair at an index wherever it occurs, from left to right.
+def _fold_long(word: Column, rank_map: Column) -> Column:
+    """The ids of a word, by steps that merge the lowest pair wherever it occurs, left to right.
 
     In a trained vocabulary a merge makes only pairs of higher rank, so these merges would have come
     next anyway. A run of a million equal bytes then takes a few steps instead of a million.
     """
-    pieces, start, end = state["pieces"], F.lit(_OPEN), F.lit(_CLOSE)
-    spelled = F.concat(start, F.array_join(pieces, _CLOSE + _OPEN), end)
-    apart = F.concat(start, pieces[at], end, start, pieces[at + 1], end)
-    together = F.concat(start, pieces[at], pieces[at + 1], end)
-    merged = F.btrim(F.replace(spelled, apart, together), F.lit(_OPEN + _CLOSE))
-    return _state(F.split(merged, _CLOSE + _OPEN), rank_map)
 
+    def with_lowest(pieces: Column) -> Column:
+        pairs = F.transform(pieces, lambda piece, i: F.concat(piece, F.get(pieces, i + 1)))
+        merges = F.transform(pairs, lambda pair, i: map_get(rank_map, pair) * 2**32 + i)
+        lowest = (F.array_min(merges) % 2**32).cast("int")
+        return F.struct(pieces.alias("pieces"), lowest.alias("at"))
 
-def _fold_word(word: Column, rank_map: Column) -> Column:
-    """The ids of one word."""
-
-    def step(state: Column, _: Column) -> Column:
-        def merge(at: Column) -> Column:
-            finished = state.withField("ranks", F.lit(None).cast("array<int>"))
-            return (
-                F.when(at.isNull(), finished)
-                .when(F.size(state["pieces"]) <= LONG_WORD, _merge_one(state, at, rank_map))
-                .otherwise(_merge_all(state, at, rank_map))
-            )
+    def merge_all(state: Column) -> Column:
+        pieces, start, end = state["pieces"], F.lit(_OPEN), F.lit(_CLOSE)
+        left, right = pieces[state["at"]], pieces[state["at"] + 1]
+        spelled = F.concat(start, F.array_join(pieces, _CLOSE + _OPEN), end)
+        apart = F.concat(start, left, end, start, right, end)
+        merged = F.replace(spelled, apart, F.concat(start, left, right, end))
+        return let(F.split(F.btrim(merged, F.lit(_OPEN + _CLOSE)), _CLOSE + _OPEN), with_lowest)
 
-        ranks = state["ranks"]
-        lowest = F.array_position(ranks, F.array_min(ranks)).cast("int") - 1
-        return F.when(ranks.isNull(), state).otherwise(let(lowest, merge))
+    def repeat(step: Callable[[Column], Column], start: Column) -> Column:
+        def unless_finished(state: Column, _: Column) -> Column:
+            return F.when(state["at"].isNull(), state).otherwise(step(state))
 
-    def ids(state: Column) -> Column:
-        return F.transform(state["pieces"], lambda piece: map_get(rank_map, piece))
+        turns = F.array_repeat(F.lit(0), F.ceil(F.sqrt(F.length(word))).cast("int"))
+        return F.aggregate(turns, start, unless_finished)
 
-    def fold(single_bytes: Column) -> Column:
-        # A word of n bytes needs at most n steps. A fold cannot stop early and copies its state at
-        # every step, so steps come in blocks, which a finished word skips whole.
-        block = F.slice(single_bytes, 1, _STEPS_PER_BLOCK)
-        blocks = F.sequence(F.lit(0), (F.size(single_bytes) / _STEPS_PER_BLOCK).cast("int"))
+    # A fold cannot stop early and copies its state at every step. Nested, the n steps that a word
+    # may need cost a finished word only twice the root of n.
+    folded = repeat(partial(repeat, merge_all), let(F.split(word, ""), with_lowest))
+    return F.transform(folded["pieces"], lambda piece: map_get(rank_map, piece))
 
-        def run_block(state: Column, _: Column) -> Column:
-            return F.when(state["ranks"].isNull(), state).otherwise(F.aggregate(block, state, step))
 
-        return F.aggregate(blocks, _state(single_bytes, rank_map), run_block, ids)
+def _fold_word(word: Column, rank_map: Column) -> Column:
+    def fold(spelled: Column) -> Column:
+        long = F.when(F.length(spelled) > LONG_WORD, _fold_long(spelled, rank_map))
+        return long.otherwise(_fold_short(spelled, rank_map))
 
-    return let(F.split(F.decode(word.cast("binary"), _BYTES_AS_TEXT), ""), fold)
+    return let(F.decode(word.cast("binary"), _BYTES_AS_TEXT), fold)
 
 
 def _fold_distinct_words(
@@ -159,8 +134,9 @@ def _fold_distinct_words(
 ) -> pa.Table:
     share = min(1.0, SURVEYED_BYTES / max(estimated_bytes(docs), 1))
     surveyed = docs.select("text").sample(share, seed=0)
+    split = partial(bpe_words.split, pattern=vocabulary.pattern)
     return (
-        count_tokens(surveyed, lambda texts: _split(texts, vocabulary.pattern).flatten())
+        count_tokens(surveyed, lambda texts: split(texts)[0].dictionary_decode())
         .where(F.octet_length("word") <= LONG_WORD)
         .orderBy(F.desc("count"), "word")
         .limit(limit)
@@ -170,33 +146,19 @@ def _fold_distinct_words(
     )
 
 
-def _look_up(texts: pa.Array, pattern: str, folded: Broadcast) -> pa.StructArray:
-    """Per text the words that are still ``unfolded``, and the ids of the ``stretches`` between."""
-    known_words, known_ids = folded.value
-    words = _split(texts, pattern)
-    entries = pc.index_in(words.values, known_words)
-    ids = known_ids.take(entries)
-    unfolded = np.flatnonzero(entries.is_null())
-    text_bounds = words.offsets.to_numpy()
-    n_unfolded = np.diff(np.searchsorted(unfolded, text_bounds))
-    cuts = ids.offsets.to_numpy()[np.sort(np.r_[text_bounds, unfolded])]
-    stretches = as_lists(as_lists(ids.values, np.diff(cuts)), n_unfolded + 1)
-    parts = [stretches, as_lists(words.values.take(unfolded), n_unfolded)]
-    return pa.StructArray.from_arrays(parts, ["stretches", "unfolded"])
-
-
 def encode(docs: DataFrame, vocabulary: Vocabulary, folded_ahead: int = 2**20) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text, and their number as ``n_tokens``.
 
     A null or empty text has no ids, special tokens are ordinary text, and every row is encoded on
     its own, repeated or not. ``folded_ahead`` bounds the number of words that are broadcast.
     """
-    spark, rank_map = docs.sparkSession, _rank_map(vocabulary)
-    table = _fold_distinct_words(docs, vocabulary, rank_map, folded_ahead)
-    folded = spark.sparkContext.broadcast([column.combine_chunks() for column in table.columns])
+    spark, pattern, rank_map = docs.sparkSession, vocabulary.pattern, _rank_map(vocabulary)
+    folded = spark.sparkContext.broadcast(
+        _fold_distinct_words(docs, vocabulary, rank_map, folded_ahead)
+    )
     look_up = over_texts(
         spark,
-        partial(_look_up, pattern=vocabulary.pattern, folded=folded),
+        lambda texts: bpe_words.look_up(texts, pattern, folded.value),
         "stretches array<array<int>>, unfolded array<string>",
         **LOOKUP_CHUNK,
     )
