@@ -5,8 +5,12 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from starloom.operators.conform import conform
 from starloom.session import is_single_process
+from starloom.sources.tables import Table
 
 URL_SETTING = "spark.starloom.database.url"
 
@@ -74,3 +78,22 @@ class Database:
         query = f"(SELECT {aggregates} FROM {table}) summary"
         (row,) = spark.read.jdbc(self.url, query, properties=dict(self.properties)).collect()
         return tuple(row)
+
+
+@dataclass(frozen=True)
+class DatabaseTables:
+    """A source from which a job reads its tables, by their bare names, out of a database.
+
+    ``root`` stands for the source in the job's progress file, which must not hold the address.
+    """
+
+    spark: SparkSession
+    database: Database
+    root: str = "database"
+
+    def read(self, table: Table) -> DataFrame:
+        """All rows, read in ranges of the first integer column. Columns that it lacks are null."""
+        split_by = next(f.name for f in table.schema if isinstance(f.dataType, IntegralType))
+        rows = self.database.read(self.spark, table.name, split_by)
+        lacking = {name: F.lit(None) for name in table.schema.names if name not in rows.columns}
+        return conform(rows.withColumns(lacking), table.schema)

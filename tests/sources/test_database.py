@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starloom.sources.database import URL_SETTING, Database
+from starloom.plans.weather import jobs
+from starloom.plans.weather.tables import WEATHER_RAW
+from starloom.sources.database import URL_SETTING, Database, DatabaseTables
 from tests.support import frame, unordered
+from tests.weather.rows import july
 
 COLUMNS = "id bigint, note string, day date, amount decimal(18,2)"
 ROWS = [(-5, " Chèque 😀 ", "2024-02-29", -0.01), (1, "", None, None), (2**40, None, None, 12.5)]
@@ -48,3 +51,9 @@ def test_the_session_can_name_the_database(spark, configure):
     database = Database.of_session(spark)
     assert database.url.startswith("jdbc:postgresql://db.example/")
     assert "password" not in repr(database)
+
+
+def test_a_stage_can_start_from_staging_in_a_database(spark, database, warehouse):
+    database.replace(WEATHER_RAW.name, frame(WEATHER_RAW, july([36, 99])).drop("payload_id"))
+    clean = jobs.clean_weather(DatabaseTables(spark, database), warehouse)
+    assert unordered(clean, "city_name", "temp_max", "is_hot_day") == [("Ava", 36, True)]

@@ -95,3 +95,8 @@ def test_density_and_tiers():
         (0.13, "Small (<1M)", "Tiny (<10k km2)"),
         (None, "Unknown", "Unknown"),
     ]
+
+
+def test_empty_staging_is_counted_as_nothing_read(warehouse):
+    assert jobs.clean_weather(MadeTables({}), warehouse).isEmpty()
+    assert listed(warehouse.read(jobs.CLEANING_COUNTS)) == [(0, 0, 0)]
