@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,17 +73,18 @@ def _fold_short(word: Column, rank_map: Column) -> Column:
     def rank(cuts: Column, n_pieces: int, start: Column, i: Column) -> Column:
         return map_get(rank_map, F.substr(word, start, F.get(cuts, i + n_pieces) - start))
 
-    def merge_lowest(cuts: Column, _: Column) -> Column:
+    def merge_lowest(cuts: Column, n_cuts_if_unfinished: Column) -> Column:
         # With the cut as its last digit, the lowest rank is found together with its first place.
         merges = F.transform(cuts, lambda c, i: rank(cuts, 2, c, i) * _PLACES + F.get(cuts, i + 1))
-        return F.array_remove(cuts, F.coalesce(F.array_min(merges) % _PLACES, F.lit(0)))
+        merged = F.array_remove(cuts, F.coalesce(F.array_min(merges) % _PLACES, F.lit(0)))
+        return F.when(F.size(cuts) == n_cuts_if_unfinished, merged).otherwise(cuts)
 
     def ids(cuts: Column) -> Column:
         return F.array_compact(F.transform(cuts, lambda cut, i: rank(cuts, 1, cut, i)))
 
     single_bytes = F.sequence(F.lit(1), F.length(word) + 1)
-    turns = F.array_repeat(F.lit(0), F.length(word) - 1)
-    return F.aggregate(turns, single_bytes, merge_lowest, ids)
+    countdown = F.sequence(F.length(word) + 1, F.lit(2))
+    return F.aggregate(countdown, single_bytes, merge_lowest, ids)
 
 
 def _fold_long(word: Column, rank_map: Column) -> Column:
@@ -131,19 +131,20 @@ def _fold_word(word: Column, rank_map: Column) -> Column:
 
 def _fold_distinct_words(
     docs: DataFrame, vocabulary: Vocabulary, rank_map: Column, limit: int
-) -> pa.Table:
+) -> list[bytes]:
     share = min(1.0, SURVEYED_BYTES / max(estimated_bytes(docs), 1))
     surveyed = docs.select("text").sample(share, seed=0)
     split = partial(bpe_words.split, pattern=vocabulary.pattern)
-    return (
+    packs = (
         count_tokens(surveyed, lambda texts: split(texts)[0].dictionary_decode())
         .where(F.octet_length("word") <= LONG_WORD)
         .orderBy(F.desc("count"), "word")
         .limit(limit)
         .repartition(docs.sparkSession.sparkContext.defaultParallelism)
         .select("word", let(rank_map, partial(_fold_word, F.col("word"))).alias("ids"))
-        .toArrow()
+        .mapInArrow(bpe_words.pack, "pack binary")
     )
+    return [pack for (pack,) in packs.collect()]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, folded_ahead: int = 2**20) -> DataFrame:
@@ -158,7 +159,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, folded_ahead: int = 2**20) -
     )
     look_up = over_texts(
         spark,
-        lambda texts: bpe_words.look_up(texts, pattern, folded.value),
+        lambda texts: bpe_words.look_up(texts, pattern, bpe_words.unpack(folded.value)),
         "stretches array<array<int>>, unfolded array<string>",
         **LOOKUP_CHUNK,
     )

@@ -1,5 +1,6 @@
 """The part of BPE encoding that runs in Python: cutting texts into words and looking those up."""
 
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -9,6 +10,8 @@ import regex
 
 from starloom.llm.characters import as_lists
 
+_FOLDED = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+
 
 class _Bytes:
     """Texts end to end, with the places where a space follows a visible ASCII character.
@@ -54,6 +57,21 @@ def split(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray
     return pa.DictionaryArray.from_arrays(in_order.values, words.dictionary), text_bounds
 
 
+def pack(folded: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each batch of folded words, so that only the executors ever hold them in full."""
+    for batch in folded:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch.sort_by("word"))
+        yield pa.record_batch({"pack": [sink.getvalue().to_pybytes()]})
+
+
+def unpack(packs: Iterable[bytes]) -> pa.Table:
+    """The folded words again."""
+    tables = (pa.ipc.open_stream(packed).read_all().cast(_FOLDED) for packed in packs)
+    return pa.concat_tables([_FOLDED.empty_table(), *tables])
+
+
 def look_up(texts: pa.Array, pattern: str, folded: pa.Table) -> pa.StructArray:
     """Per text the words that are still ``unfolded``, and the ids of the ``stretches`` between."""
     words, text_bounds = split(texts, pattern)
