@@ -41,9 +41,18 @@ def _precedence(prefer: Column | None) -> Column:
     )
 
 
-def _sharing_a_key(fingerprints: DataFrame) -> DataFrame:
-    shared = fingerprints.groupBy("key").count().where("count > 1").select("key")
-    return lookup(fingerprints, shared, "key", "left_semi", shuffle=True)
+def _shared_keys(fingerprints: DataFrame, *figures: Column) -> DataFrame:
+    """The keys that several rows have, with their ``group_size``."""
+    groups = fingerprints.groupBy("key").agg(F.count("*").alias("group_size"), *figures)
+    return materialize(groups.where("group_size > 1"))
+
+
+def _sift_suspects(
+    docs: DataFrame, fingerprints: DataFrame, groups: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that may belong to one of the groups, and those that surely have no copy."""
+    members, _ = sift(fingerprints, groups, "key")
+    return sift(docs, members, "doc_id")
 
 
 def _colliding_keys(suspects: DataFrame, content: Column, digest: Digest) -> DataFrame:
@@ -68,27 +77,26 @@ def find_copies(
     compared = docs.select("doc_id", _precedence(prefer).alias("rank"), content.alias("bytes"))
     hashed = compared.withColumn("key", digest(F.col("bytes")))
 
-    def store(rows: DataFrame) -> DataFrame:
+    def store(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         details = [function(F.col("bytes")).alias(name) for name, function in describe.items()]
         # Once stored, the running number tells repeated rows apart in every later read.
         place = F.struct("rank.*", F.monotonically_increasing_id().alias("row")).alias("place")
-        return materialize(rows.select("doc_id", "key", place, *details))
+        stored = materialize(rows.select("doc_id", "key", place, *details))
+        return stored, _shared_keys(stored, F.min("place").alias("first"))
 
-    fingerprints = store(hashed)
-    suspects, _ = sift(docs, _sharing_a_key(fingerprints), "doc_id")
+    fingerprints, groups = store(hashed)
+    suspects, _ = _sift_suspects(docs, fingerprints, groups)
     collisions = materialize(_colliding_keys(suspects, content, digest))
     if not collisions.isEmpty():
-        exact_key = F.when(F.col("count").isNull(), F.col("key")).otherwise(F.concat("key", "bytes"))
-        fingerprints = store(lookup(hashed, collisions, "key").withColumn("key", exact_key))
+        exact_key = F.coalesce(F.when(F.col("count") > 1, F.concat("key", "bytes")), "key")
+        fingerprints, groups = store(lookup(hashed, collisions, "key").withColumn("key", exact_key))
 
-    groups = fingerprints.groupBy("key").agg(
-        F.min("place").alias("first"), F.count("*").alias("group_size")
-    )
-    return lookup(fingerprints, groups, "key", "inner", shuffle=True).select(
+    first = F.coalesce("first", "place")
+    return lookup(fingerprints, groups, "key").select(
         "doc_id",
-        F.col("first.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("place.row") == F.col("first.row")).alias("kept"),
+        first["doc_id"].alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (first["row"] == F.col("place.row")).alias("kept"),
         *describe,
     )
 
@@ -102,7 +110,7 @@ def drop_copies(
     """The rows that `find_copies` keeps, with all their columns."""
     content = _as_bytes(content)
     fingerprints = materialize(docs.select("doc_id", digest(content).alias("key")))
-    suspects, unique = sift(docs, _sharing_a_key(fingerprints), "doc_id")
+    suspects, unique = _sift_suspects(docs, fingerprints, _shared_keys(fingerprints))
     keyed = suspects.select(
         F.struct("*").alias("row"), _precedence(prefer).alias("rank"), content.alias("bytes")
     ).withColumn("key", digest(F.col("bytes")))
