@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starloom.llm.minhash import Banding, similarities, sketch, wording_digests
+from starloom.llm.minhash import Banding, share_a_bucket, similarities, sketch, wording_digests
 from starloom.llm.sieve import sift
 from starloom.llm.workers import over_texts, valid_text
 from starloom.operators.components import connected_components
@@ -96,8 +96,9 @@ def _with_blocks(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
     """Add a ``block``: the anchor, split by a hash into as many parts as its texts need."""
     load = F.greatest(F.col("bytes") / settings.block_bytes, F.lit(1 / settings.block_texts))
     parts = candidates.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
-    return lookup(candidates, parts, "anchor", "inner", shuffle=True).withColumn("block", block)
+    crowded = materialize(parts.where("parts > 1"))
+    block = F.xxhash64("anchor", F.zeroifnull(F.pmod(F.xxhash64("node"), "parts")))
+    return lookup(candidates, crowded, "anchor").withColumn("block", block)
 
 
 def _wording(docs: DataFrame) -> Column:
@@ -134,10 +135,11 @@ def _tiles(
 def _verify(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tile's links, each once: the row numbers of both ends, and the similarity."""
     left, right = (
-        np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high")
+        np.flatnonzero(tile["block"].to_numpy() == tile[end].to_numpy()) for end in ("low", "high")
     )
     similarity = similarities(tile["text"].combine_chunks(), left, right, settings.n)
-    linked = similarity >= settings.threshold
+    is_candidate = share_a_bucket(tile["buckets"].combine_chunks(), left, right)
+    linked = is_candidate & (similarity >= settings.threshold)
     rows, columns = np.nonzero(np.triu(linked, 1) if tile["low"][0] == tile["high"][0] else linked)
     return left[rows], right[columns], similarity[rows, columns]
 
@@ -175,7 +177,8 @@ def similar_pairs(
     wordings = _wordings(sketches)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     links = _tiles(docs, sketches, wordings, settings).applyInArrow(
-        lambda tile: _list_links(tile, settings), f"first {id_type}, second {id_type}, jaccard double"
+        lambda tile: _list_links(tile, settings),
+        f"first {id_type}, second {id_type}, jaccard double",
     )
     ids = F.array_sort(F.array("first", "second"))
     representatives = wordings.select("wording", F.col("doc_id").alias("representative_id"))

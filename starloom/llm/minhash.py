@@ -81,30 +81,44 @@ def sketch(texts: pa.Array, n: int, banding: Banding) -> pa.StructArray:
     return pa.StructArray.from_arrays([_digests(words), listed], ["wording", "bands"])
 
 
-def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (n-gram, text) pairs in n-gram order. N-grams are numbered, not hashed."""
-    words = _words(texts)
-    numbers = np.append(words.flatten().dictionary_encode().indices.to_numpy(), np.int32(-1))
-    owners, firsts, ends = _ngram_spans(words, n)
-    spelled = np.column_stack([numbers[np.where(firsts + i < ends, firsts + i, -1)] for i in range(n)])
-    buffers = [None, pa.py_buffer(spelled)]
-    ngrams = pa.Array.from_buffers(pa.binary(4 * n), len(spelled), buffers).dictionary_encode()
-    pairs = np.sort(ngrams.indices.to_numpy().astype(np.int64) * len(texts) + owners)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(texts))
-
-
-def similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """The exact Jaccard similarity of the n-gram sets of each ``left`` and each ``right`` text."""
-    ngrams, owners = _ngram_sets(texts, n)
-    sizes = np.bincount(owners)
-    is_shared = np.bincount(ngrams) > 1
-    columns, owners = (np.cumsum(is_shared) - 1)[ngrams[is_shared[ngrams]]], owners[is_shared[ngrams]]
+def _overlaps(
+    items: pa.Array, owners: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct items each owner has, and how many each left and right one share."""
+    n_owners = owners[-1] + 1
+    numbered = items.dictionary_encode().indices.to_numpy().astype(np.int64)
+    pairs = np.sort(numbered * n_owners + owners)
+    numbers, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], n_owners)
+    is_shared = np.bincount(numbers) > 1
+    counted = is_shared[numbers]
+    rows, columns = owners[counted], (np.cumsum(is_shared) - 1)[numbers[counted]]
 
     common = np.zeros((len(left), len(right)))
-    n_columns, width = int(is_shared.sum()), max(_MATRIX_CELLS // len(texts), 1)
+    n_columns, width = int(is_shared.sum()), max(_MATRIX_CELLS // n_owners, 1)
     for first in range(0, n_columns, width):
         part = slice(*np.searchsorted(columns, [first, first + width]))
-        has_ngram = np.zeros((len(texts), min(width, n_columns - first)), np.float32)
-        has_ngram[owners[part], columns[part] - first] = 1
-        common += has_ngram[left] @ has_ngram[right].T
+        has_item = np.zeros((n_owners, min(width, n_columns - first)), np.float32)
+        has_item[rows[part], columns[part] - first] = 1
+        common += has_item[left] @ has_item[right].T
+    return np.bincount(owners), common
+
+
+def share_a_bucket(buckets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each ``left`` and each ``right`` text agree in a band."""
+    _, common = _overlaps(buckets.flatten(), buckets.value_parent_indices().to_numpy(), left, right)
+    return common > 0
+
+
+def similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """The exact Jaccard similarity of the n-gram sets of each ``left`` and each ``right`` text.
+
+    An n-gram is spelled out as the numbers of its words, so no hash can make two of them equal.
+    """
+    words = _words(texts)
+    numbers = np.append(words.flatten().dictionary_encode().indices.to_numpy(), np.int32(-1))
+    owners, firsts, ends = _ngram_spans(words, n)
+    places = firsts[:, None] + np.arange(n)
+    spelled = numbers[np.where(places < ends[:, None], places, -1)]
+    ngrams = pa.Array.from_buffers(pa.binary(4 * n), len(spelled), [None, pa.py_buffer(spelled)])
+    sizes, common = _overlaps(ngrams, owners, left, right)
     return common / (sizes[left, None] + sizes[right] - common)
