@@ -1,5 +1,7 @@
 """Running NumPy code over a text column on the executors, in chunks of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,10 +27,18 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and limit Arrow batches unless the session does."""
     ship_package(spark)
+    _release_memory()
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Processes are reused, and would carry their peak into later jobs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def valid_text() -> Column:
     """The ``text`` column as Python can read it: never null, and with broken bytes replaced."""
     return F.make_valid_utf8(text_or_empty())
@@ -52,7 +62,9 @@ def over_texts(
     prepare_workers(spark)
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts, **limits)])
+        results = pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts, **limits)])
+        _release_memory()
+        return results
 
     return F.arrow_udf(by_chunk, data_type)
 
@@ -66,6 +78,7 @@ def count_tokens(docs: DataFrame, tokenize: Callable[[pa.Array], pa.Array]) -> D
             for chunk in chunks(batch["text"], **LOOKUP_CHUNK):
                 counts = tokenize(batch["text"][chunk]).value_counts()
                 yield pa.record_batch(counts.flatten(), ["word", "count"])
+        _release_memory()
 
     texts = docs.select(valid_text().alias("text"))
     partial_counts = texts.mapInArrow(by_chunk, "word string, count bigint")
