@@ -115,8 +115,9 @@ def _tiles(
     blocks_in_bucket = members.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
     opposites = (
         lookup(members, blocks_in_bucket, "bucket", "inner", shuffle=True)
-        .select("node", F.explode("blocks").alias("opposite"))
-        .distinct()
+        .groupBy("node")
+        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("opposites"))
+        .select("node", F.explode("opposites").alias("opposite"))
     )
     wanted, _ = sift(docs, candidates, "doc_id")
     texts = first_per_key(wanted.select(_wording(docs), valid_text().alias("text")), ["wording"])
