@@ -9,11 +9,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import weather_and_sales
+from starloom.plans import stored_reports, weather_and_sales
 from starloom.plans.commerce import jobs as commerce_jobs
 from starloom.plans.commerce import queries as commerce_queries
 from starloom.plans.commerce import star as commerce_star
 from starloom.plans.commerce import tables as commerce_tables
+from starloom.plans.commerce.incremental import CurrentStar, load_batch
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
 from starloom.plans.publishing import run_sql
 from starloom.plans.stages import Job
@@ -23,6 +24,7 @@ from starloom.plans.weather import star as weather_star
 from starloom.plans.weather import tables as weather_tables
 from starloom.plans.weather.response_files import ResponseFiles
 from starloom.session import build_session
+from starloom.sources.database import Database
 from starloom.sources.tables import InputFolder
 from starloom.sources.text_files import CsvFolder, JsonLinesFolder
 from starloom.sources.warehouse import Warehouse
@@ -34,6 +36,13 @@ INPUT_FORMATS = {
     "jsonl": JsonLinesFolder,
     "responses": ResponseFiles,
 }
+QUERY_MODULES = (
+    weather_queries,
+    commerce_queries,
+    stream_queries,
+    stored_reports,
+    weather_and_sales,
+)
 STARS = {"weather": weather_tables.STAR_TABLES, "commerce": commerce_tables.STAR_TABLES}
 VIEWS = {"weather": weather_star.VIEWS, "commerce": commerce_star.VIEWS}
 
@@ -42,7 +51,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and a folder of input tables, by name."""
     return {
         name: function
-        for module in (weather_queries, commerce_queries, stream_queries, weather_and_sales)
+        for module in QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -84,11 +93,29 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_statement(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, args.warehouse)
-    star = {table: warehouse.read(table) for table in STARS[args.star]}
+    current = CurrentStar(Warehouse(spark, args.warehouse))
+    star = {table: current.read(table) for table in STARS[args.star]}
     _deliver(run_sql(spark, star, args.statement, dict(args.param), VIEWS[args.star]), args)
 
 
+def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse, parameters = Warehouse(spark, args.warehouse), dict(args.param)
+    _deliver(stored_reports.stored_star_report(spark, None, warehouse, args.name, parameters), args)
+
+
+def _load_batch(spark: SparkSession, args: argparse.Namespace) -> None:
+    given = {commerce_tables.ORDERS: args.orders, commerce_tables.ORDER_ITEMS: args.items}
+    rows = (table.reader(spark).parquet(path) if path else None for table, path in given.items())
+    policy = Policy(args.first_day, args.last_day, args.as_of)
+    load_batch(Warehouse(spark, args.warehouse, args.prefix), args.name, *rows, policy)
+
+
+def _build_from_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    staging = {"database": Database(args.url) if args.url else None, "namespace": args.namespace}
+    commerce_queries.warehouse_from_database(spark, None, warehouse, **staging).show()
+
+
 def _parameter(assignment: str) -> tuple[str, object]:
     """Split ``name=value``. The value is read as JSON if it is that, and as text otherwise."""
     name, value = assignment.split("=", 1)
@@ -98,10 +125,23 @@ def _parameter(assignment: str) -> tuple[str, object]:
         return name, value
 
 
-def _add_stage_options(command: argparse.ArgumentParser, job: Job) -> None:
-    stages = job.stage_names
+def _add_warehouse_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="folder that holds the layers")
     command.add_argument("--prefix", default="", help="start of the names of its namespaces")
+
+
+def _add_policy_options(command: argparse.ArgumentParser) -> None:
+    for option, default, meaning in (
+        ("--first-day", DEFAULT_POLICY.first_day, "first day of the calendar"),
+        ("--last-day", DEFAULT_POLICY.last_day, "last day of the calendar"),
+        ("--as-of", DEFAULT_POLICY.as_of, "day on which ages are taken"),
+    ):
+        command.add_argument(option, type=date.fromisoformat, default=default, help=meaning)
+
+
+def _add_stage_options(command: argparse.ArgumentParser, job: Job) -> None:
+    stages = job.stage_names
+    _add_warehouse_options(command)
     command.add_argument("--input", help="folder of raw inputs; only ingestion needs it")
     command.add_argument("--input-format", choices=INPUT_FORMATS, default="parquet")
     command.add_argument("--from", dest="start_at", choices=stages, help="first stage to run")
@@ -126,12 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     commerce = commands.add_parser("commerce", help="build the retail warehouse")
     _add_stage_options(commerce, commerce_jobs.job())
-    for option, default, meaning in (
-        ("--first-day", DEFAULT_POLICY.first_day, "first day of the calendar"),
-        ("--last-day", DEFAULT_POLICY.last_day, "last day of the calendar"),
-        ("--as-of", DEFAULT_POLICY.as_of, "day on which ages are taken"),
-    ):
-        commerce.add_argument(option, type=date.fromisoformat, default=default, help=meaning)
+    _add_policy_options(commerce)
     commerce.add_argument("--live-rates", action="store_true", help="also load rate responses")
     commerce.set_defaults(run=_build_commerce)
 
@@ -150,6 +185,29 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     _add_result_options(sql)
     sql.set_defaults(run=_run_statement)
+
+    report = commands.add_parser("report", help="answer one report from a stored star")
+    report.add_argument("name", choices=stored_reports.REPORT_NAMES, metavar="name")
+    report.add_argument("--warehouse", required=True, help="folder that holds the layers")
+    report.add_argument(
+        "--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE"
+    )
+    _add_result_options(report)
+    report.set_defaults(run=_run_report)
+
+    batch = commands.add_parser("batch", help="add orders and lines to a stored retail star")
+    batch.add_argument("name", help="name of the batch; loading it again changes nothing")
+    _add_warehouse_options(batch)
+    batch.add_argument("--orders", help="Parquet file or folder of order headers")
+    batch.add_argument("--items", help="Parquet file or folder of order lines")
+    _add_policy_options(batch)
+    batch.set_defaults(run=_load_batch)
+
+    database = commands.add_parser("from-database", help="build the retail star over JDBC")
+    _add_warehouse_options(database)
+    database.add_argument("--url", help="JDBC address; by default spark.starloom.database.url")
+    database.add_argument("--namespace", default=commerce_tables.STAGING, help="where staging is")
+    database.set_defaults(run=_build_from_database)
     return parser
 
 

@@ -7,14 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starloom.plans.commerce import cleaning, currencies, insights, quality, reports, star, tables
+from starloom.plans.commerce.incremental import CurrentStar
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
 from starloom.plans.commerce.sales import StarSales
 from starloom.plans.publishing import file_report, publish
 from starloom.plans.stages import Job, Stage
 from starloom.session import concurrently
+from starloom.sources.database import DatabaseTables
 from starloom.sources.markdown import write_document
-from starloom.sources.scratch import ScratchScope
-from starloom.sources.tables import Source, Table
+from starloom.sources.scratch import ScratchScope, scratch_folder
+from starloom.sources.tables import InputFolder, Source, Table
 from starloom.sources.text_files import CsvFolder
 from starloom.sources.warehouse import Warehouse
 
@@ -72,10 +74,12 @@ def load_rates(source: Source, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(tables.CURRENT_RATES, currencies.current_rates(payloads, exported))
 
 
-def clean(source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
+def clean(
+    source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, live_rates: bool = False
+) -> None:
     """Store the six clean tables with their CSV copies and their rejects."""
     with ScratchScope(warehouse.spark):
-        screened = cleaning.clean_all(source, policy)
+        screened = cleaning.clean_all(source, policy, live_rates)
         warehouse.replace_all(
             {tables.CLEAN_OF[export]: rows.kept for export, rows in screened.items()}
             | {tables.REJECTS_OF[export]: rows.rejects for export, rows in screened.items()}
@@ -97,6 +101,20 @@ def build_star(source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_PO
     store_star(star.Shop(source, policy, cleaned=True), warehouse)
 
 
+def build_star_from_database(
+    staging: DatabaseTables, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY
+) -> None:
+    """Store the star of exports that are staged in a database, whose tables are only read.
+
+    A build scans its input several times, so each table is fetched once, into scratch files.
+    """
+    with ScratchScope(warehouse.spark):
+        fetched = InputFolder(warehouse.spark, scratch_folder(warehouse.spark))
+        for export in tables.STAR_EXPORTS:
+            staging.read(export).write.parquet(fetched.location(export))
+        store_star(star.Shop(fetched, policy), warehouse)
+
+
 def check_staging(
     source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -135,15 +153,21 @@ def _ingest_with_rates(source: Source, warehouse: Warehouse) -> None:
     load_rates(source, warehouse)
 
 
+def _report_on_current_star(_: Source, warehouse: Warehouse) -> None:
+    store_reports(CurrentStar(warehouse), warehouse)
+
+
 def job(policy: Policy = DEFAULT_POLICY, live_rates: bool = False) -> Job:
     """The stages that lead from the exports, and optionally the rate responses, to the reports."""
+    load = _ingest_with_rates if live_rates else ingest
+    tidy = partial(clean, policy=policy, live_rates=live_rates)
     return Job(
         "commerce",
         (
-            Stage("ingest", _ingest_with_rates if live_rates else ingest, reads_inputs=True),
-            Stage("clean", partial(clean, policy=policy), uses_settings=True),
+            Stage("ingest", load, reads_inputs=True, uses_settings=live_rates),
+            Stage("clean", tidy, uses_settings=True),
             Stage("model", partial(build_star, policy=policy), uses_settings=True),
-            Stage("report", store_reports),
+            Stage("report", _report_on_current_star),
         ),
-        settings=repr(policy),
+        settings=f"{policy!r} with live rates" if live_rates else repr(policy),
     )

@@ -7,6 +7,7 @@ cluster's checkpoint folder, which lasts as long as the application. A report th
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from starloom.plans.commerce import (
     currencies,
     customers,
     estimates,
+    exploration,
+    incremental,
     insights,
     jobs,
     loss_model,
@@ -28,12 +31,13 @@ from starloom.plans.commerce import (
     star,
     tables,
 )
+from starloom.plans.commerce.incremental import CurrentStar
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
 from starloom.plans.commerce.sales import Sales, StagedSales, StarSales
 from starloom.plans.commerce.tables import CURRENCIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from starloom.plans.publishing import audit, run_sql, store
 from starloom.sources.batches import file_batches
-from starloom.sources.database import Database
+from starloom.sources.database import Database, DatabaseTables
 from starloom.sources.merge_table import MergeTable
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import InputFolder, Table
@@ -71,7 +75,7 @@ def _shop(spark: SparkSession, data_dir: str) -> star.Shop:
 
 
 def _sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Sales:
-    return StarSales(warehouse) if warehouse else StagedSales(_shop(spark, data_dir))
+    return StarSales(CurrentStar(warehouse)) if warehouse else StagedSales(_shop(spark, data_dir))
 
 
 def _keep_rejects(export: Table, screened: Screened, warehouse: Warehouse | None) -> DataFrame:
@@ -262,6 +266,70 @@ def commerce_end_to_end(
     return warehouse.read_in_order(jobs.RESULTS[reports.revenue_by_category])
 
 
+def commerce_live_rates_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    start_at: str | None = None,
+) -> DataFrame:
+    """Run all stages with the fetched exchange rates; return each clean rate with its orders."""
+    inputs, warehouse = open_folders(spark, data_dir, warehouse)
+    jobs.job(live_rates=True).run(inputs, warehouse, start_at)
+    stored = (tables.CLEAN_CURRENCIES, tables.CURRENT_RATES, tables.FACT_ORDERS)
+    return currencies.rates_in_use(*map(CurrentStar(warehouse).read, stored))
+
+
+def commerce_exploration(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store and return a loaded warehouse's row counts and revenue by month, category and tier.
+
+    Only without a warehouse are the inputs read, to load a temporary one.
+    """
+    if warehouse is None:
+        inputs, warehouse = open_folders(spark, data_dir, None)
+        jobs.job().run(inputs, warehouse, stop_after="model")
+    exploration.explore(warehouse)
+    return exploration.overview(warehouse)
+
+
+def commerce_incremental_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 3
+) -> DataFrame:
+    """Fill both facts batch by batch; return their totals per order date and status.
+
+    Headers and lines are cut independently, so a line may come before or after its header.
+    """
+    inputs, warehouse = open_folders(spark, data_dir, warehouse)
+    incremental.start_star(star.Shop(inputs), warehouse)
+    cuts = (file_batches(inputs.read(export), batches) for export in (ORDERS, ORDER_ITEMS))
+    for number, (orders, items) in enumerate(zip_longest(*cuts), 1):
+        incremental.load_batch(warehouse, f"backfill-{number}", orders, items)
+    current = CurrentStar(warehouse)
+    return union_all(incremental.daily_totals(current, fact) for fact in tables.FACTS)
+
+
+def warehouse_from_database(
+    spark: SparkSession,
+    data_dir: str | None,
+    warehouse: Warehouse | None = None,
+    database: Database | None = None,
+    namespace: str | None = tables.STAGING,
+) -> DataFrame:
+    """Build and store the star from staging tables in a database; return its control totals.
+
+    The exports in ``data_dir`` first replace those tables. With None for it, the database is taken
+    as it is and only read. Without ``database`` the session's is used; see `Database.of_session`.
+    """
+    staging = DatabaseTables(spark, database or Database.of_session(spark), namespace=namespace)
+    if data_dir is not None:
+        for export in tables.STAR_EXPORTS:
+            staging.write(export, *_read(spark, data_dir, export))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    jobs.build_star_from_database(staging, warehouse)
+    return quality.control_totals(warehouse)
+
+
 def dim_customer_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 3
 ) -> DataFrame:
@@ -314,7 +382,7 @@ def warehouse_sql(
     """
     values = {"excluded_statuses": list(rules.LOST_STATUSES), **(parameters or {})}
     if warehouse:
-        queried = {table: warehouse.read(table) for table in tables.STAR_TABLES}
+        queried = {table: CurrentStar(warehouse).read(table) for table in tables.STAR_TABLES}
     else:
         queried = star.unstored_star(_shop(spark, data_dir))
     return run_sql(spark, queried, statement, values, star.VIEWS)
@@ -524,7 +592,7 @@ def table_counts(
     source = warehouse or InputFolder(spark, data_dir)
     counted = {export: source.read(export) for export in tables.EXPORTS}
     if warehouse:
-        counted |= {table: warehouse.read(table) for table in tables.STAR_TABLES}
+        counted |= {table: CurrentStar(warehouse).read(table) for table in tables.STAR_TABLES}
     else:
         # A fact has a row for each line, or each order, so it need not be joined to be counted.
         shop = star.Shop(source)
@@ -542,7 +610,7 @@ def fact_reconciliation(
     Only stored facts can disagree. Without a warehouse both are derived from the same exports.
     """
     if warehouse:
-        return quality.reconcile_facts(*map(warehouse.read, tables.FACTS))
+        return quality.reconcile_facts(*map(CurrentStar(warehouse).read, tables.FACTS))
     shop = _shop(spark, data_dir)
     return quality.reconcile_facts(rules.with_revenue(shop.items), StagedSales(shop).orders())
 

@@ -168,7 +168,7 @@ def dimensions(shop: Shop, keying: Keying = dense_keys) -> Star:
     }
 
 
-def _headers(shop: Shop, dims: Star) -> DataFrame:
+def keyed_headers(orders: DataFrame, dims: Star) -> DataFrame:
     """Order headers with their dimension keys.
 
     Repeats are removed only afterwards, since that leaves the rows partitioned by order, ready to
@@ -176,8 +176,8 @@ def _headers(shop: Shop, dims: Star) -> DataFrame:
     """
     customers = dims[tables.DIM_CUSTOMER].select("customer_id", "customer_key", "location_key")
     payments = dims[tables.DIM_PAYMENT].select("payment_method", "payment_key")
-    keyed = lookup(shop.orders, customers, "customer_id")
-    keyed = lookup(keyed, payments, "payment_method", sample_from=shop.orders)
+    keyed = lookup(orders, customers, "customer_id")
+    keyed = lookup(keyed, payments, "payment_method", sample_from=orders)
     date_keys = {f"{day}_key": dates.date_key(day) for day in ("order_date", "ship_date")}
     return keyed.withColumns(date_keys).withColumnRenamed("status", "order_status")
 
@@ -186,14 +186,15 @@ def _product_costs(dims: Star) -> DataFrame:
     return dims[tables.DIM_PRODUCT].select("product_id", "product_key", "cost_price")
 
 
-def _costed_items(shop: Shop, dims: Star) -> DataFrame:
-    return lookup(shop.items, _product_costs(dims), "product_id")
+def costed_items(items: DataFrame, dims: Star) -> DataFrame:
+    """Order lines with the key and the cost price of their product."""
+    return lookup(items, _product_costs(dims), "product_id")
 
 
 def fact_sales(shop: Shop, dims: Star, keying: Keying = dense_keys) -> DataFrame:
     """One row per order line. Measures are derived last, so narrow rows are joined and numbered."""
-    headers = rules.distinct_orders(_headers(shop, dims))
-    items = _costed_items(shop, dims)
+    headers = rules.distinct_orders(keyed_headers(shop.orders, dims))
+    items = costed_items(shop.items, dims)
     lines = lookup(items, headers, "order_id", sample_from=shop.items, shuffle=True)
     given = [column for column in tables.FACT_SALES.attributes if column in lines.columns]
     keyed = keying(lines.select(*given, "cost_price"), tables.FACT_SALES)
@@ -204,8 +205,9 @@ def fact_orders(
     shop: Shop, dims: Star, keying: Keying = dense_keys, line_fact: DataFrame | None = None
 ) -> DataFrame:
     """One row per order, with the totals of its lines, taken from ``line_fact`` if given."""
-    lines = rules.with_margin(_costed_items(shop, dims)) if line_fact is None else line_fact
-    return _keyed(rules.with_totals(_headers(shop, dims), lines), tables.FACT_ORDERS, keying)
+    lines = rules.with_margin(costed_items(shop.items, dims)) if line_fact is None else line_fact
+    totalled = rules.with_totals(keyed_headers(shop.orders, dims), lines)
+    return _keyed(totalled, tables.FACT_ORDERS, keying)
 
 
 def facts(shop: Shop, dims: Star, wanted: Sequence[Table] = tables.FACTS) -> Star:

@@ -7,6 +7,7 @@ STAGING = "commerce_staging"
 CLEAN = "commerce_clean"
 STAR = "commerce_dw"
 REPORTS = "commerce_reports"
+EXPLORATION = "commerce_exploration"
 REJECTS = "commerce_rejects"
 
 _COUNTRY_DETAILS = "subregion STRING, population BIGINT, currency_code STRING, currency_name STRING"
@@ -136,6 +137,7 @@ CLEAN_OF = {
     ORDER_ITEMS: CLEAN_ORDER_ITEMS,
 }
 EXPORTS = tuple(CLEAN_OF)
+STAR_EXPORTS = (COUNTRIES, PRODUCTS, CUSTOMERS, ORDERS, ORDER_ITEMS)
 REJECTS_OF = {
     export: Table(
         REJECTS,

@@ -82,7 +82,7 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTables:
-    """A source from which a job reads its tables, by their bare names, out of a database.
+    """A source from which a job reads its tables out of a database, or one of its namespaces.
 
     ``root`` stands for the source in the job's progress file, which must not hold the address.
     """
@@ -90,10 +90,18 @@ class DatabaseTables:
     spark: SparkSession
     database: Database
     root: str = "database"
+    namespace: str | None = None
+
+    def _name(self, table: Table) -> str:
+        return f"{self.namespace}.{table.name}" if self.namespace else table.name
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the table in the database."""
+        self.database.replace(self._name(table), rows)
 
     def read(self, table: Table) -> DataFrame:
         """All rows, read in ranges of the first integer column. Columns that it lacks are null."""
         split_by = next(f.name for f in table.schema if isinstance(f.dataType, IntegralType))
-        rows = self.database.read(self.spark, table.name, split_by)
+        rows = self.database.read(self.spark, self._name(table), split_by)
         lacking = {name: F.lit(None) for name in table.schema.names if name not in rows.columns}
         return conform(rows.withColumns(lacking), table.schema)

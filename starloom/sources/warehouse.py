@@ -61,12 +61,17 @@ class Warehouse:
         """Whether the last write of the table has finished."""
         return filesystem.read_text(self.spark, self._status_file(table)) == _COMPLETE
 
+    def require_complete(self, tables: Sequence[Table]) -> None:
+        """Raise `IncompleteTableError` unless all these tables are completely written."""
+        for table in tables:
+            if not self.is_complete(table):
+                raise IncompleteTableError(
+                    f"{self.location(table)} is missing, half written or stale; rebuild it."
+                )
+
     def read(self, table: Table) -> DataFrame:
         """All rows of a completely written table."""
-        if not self.is_complete(table):
-            raise IncompleteTableError(
-                f"{self.location(table)} is missing, half written or stale; rebuild it."
-            )
+        self.require_complete([table])
         return table.reader(self.spark).parquet(self.location(table))
 
     def read_in_order(self, table: Table) -> DataFrame:
