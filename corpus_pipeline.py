@@ -55,8 +55,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no ids.
     """
     vocabulary = bpe.read_vocabulary()
-    round_trip = bpe.decode(F.col("token_ids"), vocabulary) == text_or_empty().cast("binary")
-    return bpe.encode(docs, vocabulary).withColumn("round_trip", round_trip).drop("text")
+    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, into="round_trip")
+    is_text = F.col("round_trip") == text_or_empty().cast("binary")
+    return decoded.withColumn("round_trip", is_text).drop("text")
 
 
 STAGES = [

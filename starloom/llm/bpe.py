@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe_words
-from starloom.llm.expressions import let, literal, literal_map, map_get, unpack
+from starloom.llm.expressions import let, literal, literal_map, map_get, unpack, with_large_literal
 from starloom.llm.workers import LOOKUP_CHUNK, count_tokens, over_texts, valid_text
 from starloom.operators.joins import estimated_bytes
 
@@ -135,16 +135,16 @@ def _fold_distinct_words(
     share = min(1.0, SURVEYED_BYTES / max(estimated_bytes(docs), 1))
     surveyed = docs.select("text").sample(share, seed=0)
     split = partial(bpe_words.split, pattern=vocabulary.pattern)
-    packs = (
+    frequent = (
         count_tokens(surveyed, lambda texts: split(texts)[0].dictionary_decode())
         .where(F.octet_length("word") <= LONG_WORD)
         .orderBy(F.desc("count"), "word")
         .limit(limit)
         .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        .select("word", let(rank_map, partial(_fold_word, F.col("word"))).alias("ids"))
-        .mapInArrow(bpe_words.pack, "pack binary")
+        .select("word")
     )
-    return [pack for (pack,) in packs.collect()]
+    folded = with_large_literal(frequent, "ids", rank_map, partial(_fold_word, F.col("word")))
+    return [pack for (pack,) in folded.mapInArrow(bpe_words.pack, "pack binary").collect()]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, folded_ahead: int = 2**20) -> DataFrame:
@@ -164,20 +164,30 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, folded_ahead: int = 2**20) -
         **LOOKUP_CHUNK,
     )
 
-    def then_word(stretch: Column, word: Column) -> Column:
-        return F.array(stretch, F.coalesce(let(rank_map, partial(_fold_word, word)), F.array()))
+    def ids(ranks: Column) -> Column:
+        def then_word(stretch: Column, word: Column) -> Column:
+            return F.array(stretch, F.coalesce(_fold_word(word, ranks), F.array()))
+
+        return F.flatten(F.flatten(F.zip_with("parts.stretches", "parts.unfolded", then_word)))
 
     parts = docs.select(F.struct("*").alias("row"), look_up(valid_text()).alias("parts"))
-    ids = F.flatten(F.flatten(F.zip_with("parts.stretches", "parts.unfolded", then_word)))
-    encoded = unpack(parts, "row", F.struct(ids.alias("token_ids")))
+    joined = with_large_literal(parts, "token_ids", rank_map, ids)
+    encoded = unpack(joined, "row", F.struct("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. An unknown id gives the replacement character."""
+def decode(encoded: DataFrame, vocabulary: Vocabulary, into: str = "decoded") -> DataFrame:
+    """Add the bytes that ``token_ids`` stand for, in place of any other column named ``into``.
+
+    An unknown id gives the replacement character, no ids give no bytes, and null gives null.
+    """
     by_rank = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
     listed = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
     # Only strings can be joined in one pass. The casts leave the bytes as they are.
     table = literal(listed, "array<binary>").cast("array<string>")
-    pieces = F.transform(token_ids, lambda token: F.get(table, token))
-    return F.array_join(pieces, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+
+    def concatenate(pieces: Column) -> Column:
+        spelled = F.transform("token_ids", lambda token: F.get(pieces, token))
+        return F.array_join(spelled, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+
+    return with_large_literal(encoded, into, table, concatenate)

@@ -81,6 +81,20 @@ def literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def with_large_literal(
+    rows: DataFrame, name: str, constant: Column, body: Callable[[Column], Column]
+) -> DataFrame:
+    """Add ``body(constant)`` as the column ``name``, for a `literal` of many thousand entries.
+
+    Written into an expression, it would be printed in every description of the plan and sent to
+    each task object by object. As a scalar subquery it is folded once, into one block of bytes.
+    """
+    subquery = rows.sparkSession.sql("VALUES (0)").select(constant.alias(name)).scalar()
+    # Above a generator the subquery merges with its one use, and is not copied into every row.
+    fenced = rows.withColumn(name, F.explode(F.array(F.lit(0))))
+    return fenced.withColumn(name, subquery).withColumn(name, let(F.col(name), body))
+
+
 def literal_map(entries: Mapping[str, Any], value_type: str) -> Column:
     """A constant map for `map_get`.
 

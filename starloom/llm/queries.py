@@ -108,12 +108,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, and checksums of the ids and of their decoding."""
     vocabulary = bpe.read_vocabulary(tokenizer_dir)
+    encoded = bpe.encode(InputFolder(spark, folder).read(DOCUMENTS), vocabulary)
     ids = F.col("token_ids")
-    return bpe.encode(InputFolder(spark, folder).read(DOCUMENTS), vocabulary).select(
+    return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

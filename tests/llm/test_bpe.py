@@ -1,11 +1,11 @@
 """Encoding against the tiktoken library, and exact round trips."""
 
 import random
+import re
 from hashlib import sha256
 
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from starloom.llm import bpe, queries
 from tests.llm.corpus import assert_keeps_extra_columns, documents, odd_documents
@@ -36,7 +36,7 @@ def test_ids_are_those_of_the_library_wherever_words_are_folded(file, folded_ahe
     texts += [sign * length for sign in "a=. \n0" for length in (3, 7, 49, 1_001)]
     texts += ["<|endoftext|>"]
     encoded = bpe.encode(documents(texts).coalesce(2), vocabulary, folded_ahead)
-    rows = listed(encoded.select("token_ids", bpe.decode(F.col("token_ids"), vocabulary)))
+    rows = listed(bpe.decode(encoded, vocabulary), "token_ids", "decoded")
     assert [ids for ids, _ in rows] == list(map(library_encoder(vocabulary), texts))
     assert [decoded.decode() for _, decoded in rows] == texts
 
@@ -55,10 +55,17 @@ def test_the_query_digests_the_library_s_ids_without_a_shuffle(spark, duck, data
     assert "Exchange " not in "".join(line[:40] for line in plan_of(result).splitlines())
 
 
+def test_the_vocabulary_is_neither_printed_in_the_plan_nor_copied_into_rows(vocabulary):
+    plan = plan_of(bpe.decode(bpe.encode(documents(["a text"]), vocabulary), vocabulary))
+    assert len(plan) < 100_000
+    assert len(re.findall(r"array\(Subquery subquery#", plan)) == 2
+    assert not re.search(r"\[id=#\d+\] AS ", plan)
+
+
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark, vocabulary):
     rows = [([vocabulary.ranks[b"\xc3"]],), ([-1, 10**6],), ([],), (None,)]
-    ids = spark.createDataFrame(rows, "ids array<int>").coalesce(1)
-    decoded = ids.select(bpe.decode(F.col("ids"), vocabulary).alias("bytes"))
+    ids = spark.createDataFrame(rows, "token_ids array<int>").coalesce(1)
+    decoded = bpe.decode(ids, vocabulary).select("decoded")
     assert listed(decoded) == [(b"\xc3",), ("\ufffd\ufffd".encode(),), (b"",), (None,)]
 
 
@@ -69,7 +76,7 @@ def test_a_vocabulary_that_lacks_a_byte_is_refused():
 
 def test_odd_rows(vocabulary):
     encoded = bpe.encode(odd_documents().coalesce(2), vocabulary)
-    rows = encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), vocabulary)).collect()
+    rows = bpe.decode(encoded, vocabulary).collect()
     assert [row.decoded.decode() for row in rows] == [row.text or "" for row in rows]
     assert [row.n_tokens for row in rows[:2]] == [0, 0]
     assert_keeps_extra_columns(rows)
