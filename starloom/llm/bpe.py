@@ -11,7 +11,7 @@ import base64
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +30,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SURVEYED_BYTES = 2**27
 # Longer words are rare. They are not folded ahead, and take all equal merges in one step.
 LONG_WORD = 48
-_PLACES = LONG_WORD + 1
+_PLACE_BITS = (LONG_WORD + 1).bit_length()
+_NO_RANK = 2**31 - 1
 
 # While merging, a byte is held as the character of the same number. The brackets are no bytes.
 _BYTES_AS_TEXT = "ISO-8859-1"
@@ -64,27 +65,53 @@ def read_vocabulary(
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
     as_text = {piece.decode(_BYTES_AS_TEXT): rank for piece, rank in vocabulary.ranks.items()}
+    as_text.pop("", None)
     return literal_map(as_text, "int")
 
 
 def _fold_short(word: Column, rank_map: Column) -> Column:
-    """The ids of a word. The state is the array of cuts between pieces; a merge removes one."""
+    """The ids of a word. A merge looks up only the two pairs that it changes.
 
-    def rank(cuts: Column, n_pieces: int, start: Column, i: Column) -> Column:
-        return map_get(rank_map, F.substr(word, start, F.get(cuts, i + n_pieces) - start))
+    The state has a number for each piece, which packs the rank of its pair with the next piece,
+    that pair's start and end, and the cut between the two. The lowest number is the next merge.
+    """
+
+    def rank(start: Column, end: Column) -> Column:
+        return map_get(rank_map, F.substr(word, start, end - start))
+
+    def pair(start: Column, end: Column, cut: Column) -> Column:
+        fields = F.coalesce(rank(start, end), F.lit(_NO_RANK)).cast("long"), start, end, cut
+        return reduce(lambda high, low: F.shiftleft(high, _PLACE_BITS).bitwiseOR(low), fields)
+
+    def places(packed: Column) -> list[Column]:
+        fields = F.shiftright(packed, 2 * _PLACE_BITS), F.shiftright(packed, _PLACE_BITS), packed
+        return [field.bitwiseAND(2**_PLACE_BITS - 1) for field in fields]
 
-    def merge_lowest(cuts: Column, n_cuts_if_unfinished: Column) -> Column:
-        # With the cut as its last digit, the lowest rank is found together with its first place.
-        merges = F.transform(cuts, lambda c, i: rank(cuts, 2, c, i) * _PLACES + F.get(cuts, i + 1))
-        merged = F.array_remove(cuts, F.coalesce(F.array_min(merges) % _PLACES, F.lit(0)))
-        return F.when(F.size(cuts) == n_cuts_if_unfinished, merged).otherwise(cuts)
+    def merge(pairs: Column, lowest: Column) -> Column:
+        merged_start, merged_end, _ = places(lowest)
 
-    def ids(cuts: Column) -> Column:
-        return F.array_compact(F.transform(cuts, lambda cut, i: rank(cuts, 1, cut, i)))
+        def widen(other: Column) -> Column:
+            start, end, cut = places(other)
+            before = F.when(cut == merged_start, pair(start, merged_end, cut))
+            return before.when(cut == merged_end, pair(merged_start, end, cut)).otherwise(other)
 
-    single_bytes = F.sequence(F.lit(1), F.length(word) + 1)
-    countdown = F.sequence(F.length(word) + 1, F.lit(2))
-    return F.aggregate(countdown, single_bytes, merge_lowest, ids)
+        merged = F.transform(F.array_remove(pairs, lowest), widen)
+        return F.when(lowest < _NO_RANK << 3 * _PLACE_BITS, merged).otherwise(pairs)
+
+    def step(pairs: Column, size_if_unfinished: Column) -> Column:
+        merged = let(F.array_min(pairs), partial(merge, pairs))
+        return F.when(F.size(pairs) == size_if_unfinished, merged).otherwise(pairs)
+
+    def piece_id(packed: Column) -> Column:
+        start, _, cut = places(packed)
+        return rank(start, cut)
+
+    # The last piece has no next one. Its pair ends at 0, so it is empty and has no rank.
+    countdown = F.sequence(F.length(word), F.lit(1))
+    single_bytes = F.transform(
+        countdown, lambda left, i: pair(i + 1, F.when(left > 1, i + 3).otherwise(0), i + 2)
+    )
+    return F.aggregate(countdown, single_bytes, step, lambda pairs: F.transform(pairs, piece_id))
 
 
 def _fold_long(word: Column, rank_map: Column) -> Column:
