@@ -4,6 +4,9 @@ A URL is a basket of tokens such as ``host:casino`` or ``path:tag``. FP-growth f
 that are frequent among blocked or among allowed URLs, and those with enough support and confidence
 become rules (Liu, Hsu and Ma, 1998). An inverted index lists each rule under its rarest token, so a
 URL is compared only with rules that can fit. Judging uses built-in expressions and no shuffle.
+
+FP-growth has no length limit and would list every subset of a long basket, so the combinations that
+occur in long baskets are counted level by level instead (Agrawal and Srikant, 1994).
 """
 
 from collections import defaultdict
@@ -18,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.expressions import let, literal, literal_map, map_get, with_fields
-from starloom.operators.joins import lookup
 from starloom.sources.scratch import ScratchScope, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,6 +28,9 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _HOST, _PATH, _QUERY = 1, 2, 3
 
+# For ascending numbers of tokens, how many blocked and how many allowed examples have them all.
+_Counts = dict[tuple[int, ...], tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class ListedRule:
@@ -83,35 +88,94 @@ def _contained(token_sets: Sequence[Sequence[str]], tokens: Column) -> Column:
     return let(tokens, within)
 
 
-def _frequent_combinations(
-    baskets: DataFrame, min_count: int, max_length: int, basket_size: int
-) -> list[tuple[str, ...]]:
-    """The combinations that ``min_count`` baskets of one verdict have, rarest token first."""
-    blocked_share = F.avg(F.col("blocked").cast("int"))
-    surprise = F.abs(blocked_share - F.lit(baskets.agg(blocked_share).first()[0]))
-    tokens = baskets.select("basket", "blocked", F.explode("tokens").alias("token"))
-    frequent = (
-        tokens.groupBy("token")
-        .agg(F.count("*").alias("count"), surprise.alias("surprise"))
-        .where(F.col("count") >= min_count)
+def _by_verdict(examples: DataFrame, key: str) -> DataFrame:
+    return examples.groupBy(key).agg(
+        F.count_if("blocked").alias(BLOCK), F.count_if(~F.col("blocked")).alias(ALLOW)
     )
-    # With its count in front, an item sorts before the commoner ones. A verdict sorts last.
-    item = F.format_string("%019d %s", "count", "token").alias("item")
-    telling = F.sort_array(F.collect_list(F.struct("surprise", item)), asc=False)["item"]
-    verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
-    transactions = materialize(
-        lookup(tokens, materialize(frequent), "token", "inner")
-        .groupBy("basket", "blocked")
-        .agg(F.array_append(F.slice(telling, 1, basket_size), verdict).alias("items"))
-    )
-    if not (n_transactions := transactions.count()):
-        return []
+
+
+def _frequent_tokens(baskets: DataFrame, min_count: int) -> list[str]:
+    """The tokens that ``min_count`` baskets of one verdict have, rarest first."""
+    counts = _by_verdict(baskets.select("blocked", F.explode("tokens").alias("token")), "token")
+    frequent = counts.where(F.greatest(BLOCK, ALLOW) >= min_count).collect()
+    return [row.token for row in sorted(frequent, key=lambda r: (r[BLOCK] + r[ALLOW], r.token))]
+
+
+def _grow_combinations(baskets: DataFrame, min_count: int, max_length: int) -> set[tuple[int, ...]]:
+    """By FP-growth, the combinations of ``items`` that ``min_count`` baskets of a verdict have."""
+    # A verdict is a negative item, so it sorts first.
+    verdict = F.when(F.col("blocked"), -1).otherwise(-2)
+    transactions = baskets.select(F.array_append("items", verdict).alias("items"))
+    if (n_transactions := transactions.count()) < max(min_count, 1):
+        return set()
     growth = FPGrowth(minSupport=(min_count - 0.5) / n_transactions).fit(transactions)
     with_verdict = growth.freqItemsets.select(F.sort_array("items").alias("items")).where(
-        F.element_at("items", -1).isin(ALLOW, BLOCK) & F.size("items").between(2, max_length + 1)
+        (F.col("items")[0] < 0) & F.size("items").between(2, max_length + 1)
     )
-    found = {tuple(item.split()[1] for item in items[:-1]) for (items,) in with_verdict.collect()}
-    return sorted(found)
+    return {tuple(items[1:]) for (items,) in with_verdict.collect()}
+
+
+def _count_by_level(baskets: DataFrame, wanted: Column, min_count: int, max_length: int) -> _Counts:
+    """Count, in all baskets, the frequent combinations of ``items`` that a wanted basket has.
+
+    Only what cannot improve on a shorter rule is skipped: a combination with the same examples as
+    one of its parts, and whatever contains such a combination or one with a single verdict.
+    """
+    spark = baskets.sparkSession
+    spread = _by_verdict(baskets, "items").repartition(spark.sparkContext.defaultParallelism)
+    found = materialize(spread).withColumns(
+        {"wanted": wanted, "chosen": F.array().cast("array<int>"), "passed": F.lit(0)}
+    )
+    later_items = F.slice("items", F.col("passed") + 1, F.size("items"))
+    step = {"chosen": F.array_append("chosen", F.col("col")), "passed": F.expr("passed + pos + 1")}
+    counts, growing = {}, [()]
+    for length in range(1, max_length + 1):
+        parts = spark.createDataFrame([(list(part),) for part in growing], "part array<int>")
+        found = found.join(F.broadcast(parts.toDF("chosen")), "chosen", "semi")
+        found = found.select("*", F.posexplode(later_items)).withColumns(step).drop("pos", "col")
+        for place in range(length - 1):
+            without = F.array_remove("chosen", F.col("chosen")[place])
+            found = found.join(F.broadcast(parts), without == F.col("part"), "semi")
+        frequent = (
+            found.groupBy("chosen")
+            .agg(F.sum(BLOCK).alias(BLOCK), F.sum(ALLOW).alias(ALLOW), F.max("wanted").alias("any"))
+            .where(F.col("any") & (F.greatest(BLOCK, ALLOW) >= min_count))
+        )
+        level = {
+            tuple(items): (blocked, allowed)
+            for items, blocked, allowed, _ in frequent.collect()
+            if (blocked, allowed) not in map(counts.get, combinations(items, length - 1))
+        }
+        counts |= level
+        if not (growing := [items for items, by_verdict in level.items() if all(by_verdict)]):
+            break
+    return counts
+
+
+def _frequent_combinations(
+    baskets: DataFrame, min_count: int, max_length: int, basket_size: int
+) -> list[tuple[tuple[str, ...], int, int]]:
+    """What could be a rule: its tokens, rarest first, and its blocked and allowed examples."""
+    tokens = _frequent_tokens(baskets, min_count)
+    if not tokens:
+        return []
+
+    def spelled(items: Sequence[int]) -> tuple[str, ...]:
+        return tuple(tokens[item] for item in items)
+
+    numbers = literal_map({token: number for number, token in enumerate(tokens)}, "int")
+    known = F.array_compact(F.transform("tokens", lambda token: map_get(numbers, token)))
+    numbered = materialize(baskets.select("blocked", F.sort_array(known).alias("items")))
+    # A frequent combination occurs in a long basket, or else is frequent among the short ones.
+    is_long, counts = F.size("items") > basket_size, {}
+    if not numbered.where(is_long).isEmpty():
+        counts = _count_by_level(numbered, is_long, min_count, max_length)
+    grown = _grow_combinations(numbered.where(~is_long), min_count, max_length)
+    if uncounted := sorted(grown - counts.keys()):
+        fitting = F.explode(_contained(list(map(spelled, uncounted)), F.col("tokens")))
+        recounted = _by_verdict(baskets.select("blocked", fitting), "col").collect()
+        counts |= {uncounted[number]: (blocked, allowed) for number, blocked, allowed in recounted}
+    return [(spelled(items), *by_verdict) for items, by_verdict in counts.items()]
 
 
 def _without_redundant(rules: Sequence[MinedRule]) -> list[MinedRule]:
@@ -145,27 +209,17 @@ def mine_rules(
         min_examples: Likewise their number.
         min_confidence: The lowest confidence of a rule.
         max_length: The most tokens in a rule.
-        basket_size: A URL proposes combinations of this many of its tokens, those that say most
-            about the verdict. That bounds the itemsets by 2^(basket_size + 1) / min_support,
-            however long the URLs are. Support and confidence are counted on all tokens.
+        basket_size: URLs with at most this many frequent tokens go to FP-growth, and longer ones
+            are counted level by level. It divides the work and has no effect on the rules.
     """
     labelled = examples.where(F.col("blocked").isNotNull())
-    numbered = labelled.select(
-        F.monotonically_increasing_id().alias("basket"), "blocked", url_tokens().alias("tokens")
-    )
     with ScratchScope(examples.sparkSession):
-        baskets = materialize(numbered)
+        baskets = materialize(labelled.select("blocked", url_tokens().alias("tokens")))
         min_count = max(ceil(min_support * baskets.count()), min_examples)
-        proposed = _frequent_combinations(baskets, min_count, max_length, basket_size)
-        counts = (
-            baskets.select("blocked", F.explode(_contained(proposed, F.col("tokens"))))
-            .groupBy("col")
-            .agg(F.count_if("blocked"), F.count_if(~F.col("blocked")))
-            .collect()
-        )
+        counts = _frequent_combinations(baskets, min_count, max_length, basket_size)
     rules = [
-        MinedRule(proposed[number], verdict, support, support / (blocked + allowed))
-        for number, blocked, allowed in counts
+        MinedRule(tokens, verdict, support, support / (blocked + allowed))
+        for tokens, blocked, allowed in counts
         for verdict, support in ((BLOCK, blocked), (ALLOW, allowed))
         if support >= min_count and support / (blocked + allowed) >= min_confidence
     ]

@@ -1,6 +1,7 @@
 """Listed and mined URL rules. All addresses are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -88,6 +89,42 @@ def test_the_mined_rules_are_those_of_brute_force(examples, mined):
     assert {(frozenset(rule.tokens), rule.verdict): rule.confidence for rule in mined} == expected
 
 
+@pytest.mark.parametrize("slug_lengths", [(13, 14), (0, 2, 5, 14)])
+def test_long_urls_give_the_rules_of_brute_force(slug_lengths):
+    """Alone, the hot host says less than any word of a slug, but all its downloads are blocked."""
+    rng = random.Random(1)
+    rows, counts = [], Counter()
+    for _ in range(600):
+        length, action = rng.choice(slug_lengths), rng.choice(["download", "faq"])
+        host = rng.choice(["hot", "news", "shop"] if length else ["hot", "tiny"])
+        bad = action == "download" if host in ("hot", "tiny") else rng.random() < 0.5
+        topic = "abcdefghijklmn" if rng.random() < (0.7 if bad else 0.3) else "mnopqrstuvwxyz"
+        path = [action, *rng.sample(topic, length)]
+        rows.append((f"http://{host}/{'-'.join(path)}", bad))
+        tokens = sorted([f"host:{host}", *(f"path:{word}" for word in path)])
+        parts = (part for n in (1, 2, 3) for part in combinations(tokens, n))
+        counts.update((part, BLOCK if bad else ALLOW) for part in parts)
+    confidence = {
+        (tokens, verdict): count / (counts[tokens, BLOCK] + counts[tokens, ALLOW])
+        for (tokens, verdict), count in counts.items()
+    }
+    expected = {
+        (tokens, verdict, counts[tokens, verdict], share)
+        for (tokens, verdict), share in confidence.items()
+        if counts[tokens, verdict] >= 10
+        and share >= 0.8
+        and all(
+            confidence[part, verdict] < share
+            for n in range(1, len(tokens))
+            for part in combinations(tokens, n)
+        )
+    }
+    assert (("host:hot", "path:download"), BLOCK) in {rule[:2] for rule in expected}
+    rules = mine_rules(frame(EXAMPLE, rows))
+    found = {(tuple(sorted(r.tokens)), r.verdict, r.support, r.confidence) for r in rules}
+    assert found == expected
+
+
 def test_mined_rules_decide_where_no_listed_rule_fits(mined):
     cases = {
         "http://my-casino.org/": BLOCK,
