@@ -5,11 +5,14 @@ frequent word is a symbol of `MaxEnt`. Rarer words share one, whose probability
 them by their counts, so the model is a distribution over all words and one unknown word.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). In each pass, tasks take
-gradient steps over their own texts, and Spark averages their changes. Only tables of fixed size are
-broadcast. The counts of rare words stay in a stored table, to which scoring joins.
+gradient steps over their own texts, and Spark averages their changes. The tables that are broadcast
+grow with the corpus up to a bound. The counts of rare words stay in a stored table, to which
+scoring joins.
 """
 
+import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, log10
@@ -18,11 +21,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.characters import as_lists
-from starloom.llm.maxent import N_SLOTS, N_SYMBOLS, WIDTH, MaxEnt, Tokens
+from starloom.llm.maxent import WIDTH, MaxEnt, Tokens, count_levels, count_slot_bits
 from starloom.llm.workers import chunks, count_tokens, over_texts, valid_text
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
@@ -38,6 +41,7 @@ TOKENS_PER_TASK = 6_000_000
 BLOCKS, FAN_IN = 64, 128
 
 _CHUNK = {"size": 2**22, "rows": 2**14}
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHANGES = "block int, task int, visits binary, change binary"
 _TEXT_SUMS = "n_tokens bigint, log_counts double, log_probability double, unlisted array<string>"
 
@@ -69,13 +73,22 @@ class WordList:
     log_shares: np.ndarray
 
     def find(self, tokens: pa.Array, owners: np.ndarray) -> Tokens:
-        """The entry, the symbol and the position of each token."""
+        """The number, the symbol and the position of each token.
+
+        A listed word's number is its entry. Any other word has a higher one, from a hash of its
+        spelling, so that it is a context of its own.
+        """
         entries = pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
+        unlisted, numbers = entries == len(self.words), entries.astype(np.int64)
+        spellings = tokens.filter(unlisted).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        numbers[unlisted] += np.fromiter(map(zlib.crc32, spellings), np.int64) >> 2
         positions = np.arange(len(owners)) - np.flatnonzero(np.diff(owners, prepend=-1))[owners]
-        return Tokens(entries, self.symbols[entries], positions)
+        return Tokens(numbers, self.symbols[entries], positions)
 
 
-def _list_words(counts: DataFrame, total: float, limit: int) -> tuple[WordList, np.ndarray]:
+def _list_words(
+    counts: DataFrame, total: float, limit: int, n_symbols: int
+) -> tuple[WordList, np.ndarray]:
     """The word list and the smoothed count of each symbol.
 
     The words are sorted by spelling and cut into symbols of equal frequency, so a class holds words
@@ -84,7 +97,7 @@ def _list_words(counts: DataFrame, total: float, limit: int) -> tuple[WordList,
     commonest = counts.orderBy(F.desc("count"), "word").limit(limit).toArrow().sort_by("word")
     words, smoothed = commonest["word"].combine_chunks(), commonest["count"].to_numpy() + SMOOTHING
     middles = (np.cumsum(smoothed) - smoothed / 2) / max(smoothed.sum(), 1)
-    symbols = np.append((middles * (N_SYMBOLS - 1)).astype(int), N_SYMBOLS - 1)
+    symbols = np.append((middles * (n_symbols - 1)).astype(int), n_symbols - 1)
     frequencies = np.bincount(symbols, np.append(smoothed, total - smoothed.sum()))
     log_counts = np.append(np.log10(smoothed), 0)
     log_shares = log_counts - np.log10(frequencies[symbols])
@@ -95,12 +108,13 @@ def _sum_texts(texts: pa.Array, shared: Broadcast) -> pa.StructArray:
     listed, maxent = shared.value
     tokens, owners = _tokenize(texts)
     found = listed.find(tokens, owners)
-    log_probabilities = maxent.log10_probabilities(found) + listed.log_shares[found.words]
-    unlisted = found.words == len(listed.words)
+    entries = np.minimum(found.words, len(listed.words))
+    log_probabilities = maxent.log10_probabilities(found) + listed.log_shares[entries]
+    unlisted = entries == len(listed.words)
     n_unlisted = np.bincount(owners[unlisted], minlength=len(texts))
     sums = {
         "n_tokens": np.bincount(owners),
-        "log_counts": np.bincount(owners, listed.log_counts[found.words]),
+        "log_counts": np.bincount(owners, listed.log_counts[entries]),
         "log_probability": np.bincount(owners, log_probabilities),
         "unlisted": as_lists(tokens.filter(unlisted), n_unlisted),
     }
@@ -166,10 +180,17 @@ def _descend(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[p
     for batch in batches:
         for chunk in chunks(batch["text"], **_CHUNK):
             after.learn(listed.find(*_tokenize(batch["text"][chunk])))
-    visits, change = after.visits - before.visits, (after.weights - before.weights).T
-    if visits.any():
-        for block, parts in enumerate(zip(np.split(visits, BLOCKS), np.split(change, BLOCKS))):
-            yield from _pack(block, 0, *parts).to_batches()
+    if (after.visits != before.visits).any():
+        for block in range(BLOCKS):
+            slots = _slots_of(block, before)
+            visits = after.visits[slots] - before.visits[slots]
+            change = after.weights[slots] - before.weights[slots]
+            yield from _pack(block, 0, visits, change).to_batches()
+
+
+def _slots_of(block: int, maxent: MaxEnt) -> slice:
+    size = len(maxent.visits) // BLOCKS
+    return slice(block * size, (block + 1) * size)
 
 
 def _pack(block: int, task: int, visits: np.ndarray, change: np.ndarray) -> pa.Table:
@@ -196,6 +217,17 @@ def _average(key: tuple[pa.Scalar, ...], changes: pa.Table) -> pa.Table:
     return _pack(*(part.as_py() for part in key), visits.sum(axis=0), mean)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block Spark frees a query's shuffle when it ends, so passes do not pile up."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def _train_pass(texts: DataFrame, listed: WordList, maxent: MaxEnt, n_tasks: int) -> None:
     shared = texts.sparkSession.sparkContext.broadcast((listed, maxent))
     changes = texts.coalesce(n_tasks).mapInArrow(partial(_descend, shared=shared), _CHANGES)
@@ -204,30 +236,38 @@ def _train_pass(texts: DataFrame, listed: WordList, maxent: MaxEnt, n_tasks: int
         n_tasks = ceil(n_tasks / FAN_IN)
         merging = changes.withColumn("task", F.col("task") % n_tasks).groupBy("block", "task")
         changes = merging.applyInArrow(_average, _CHANGES)
-    blocks = changes.toArrow().sort_by("block")
+    blocks = changes.toArrow()
     shared.destroy()
-    if len(blocks):
-        visits, change = _unpack(blocks)
-        maxent.visits += visits.ravel()
-        maxent.weights += change.reshape(N_SLOTS, WIDTH).T
+    for row, block in enumerate(blocks["block"].to_pylist()):
+        slots, (visits, change) = _slots_of(block, maxent), _unpack(blocks.slice(row, 1))
+        maxent.visits[slots] += visits.ravel()
+        maxent.weights[slots] += change[0]
 
 
-def fit_language_model(docs: DataFrame, mixes: int = 3, listed_words: int = 2**18) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, mixes: int = 3, listed_words: int = 2**18, max_weight_bytes: int = 2**27
+) -> LanguageModel:
     """Count, and train once on, every token of every row; a repeated row counts each time.
 
     The texts are dealt into ``mixes`` parts, after each of which the tasks' changes are averaged.
     Weights depend slightly on the partitioning; counts do not. The ``listed_words`` commonest words
     are broadcast with their counts. After an empty table every token is the unknown word, whose
     probability is 1.
+
+    The numbers of symbols and of slots follow the counts. The slots take at most
+    ``max_weight_bytes``; a task holds them twice while it trains and once while it scores.
     """
     counts = materialize(count_tokens(docs, lambda texts: _tokenize(texts)[0]))
     n_tokens, n_words = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     smoothed_total = n_tokens + SMOOTHING * (n_words + 1)
-    listed, frequencies = _list_words(counts, smoothed_total, listed_words)
+    levels = count_levels(n_tokens, min(n_words, listed_words))
+    listed, frequencies = _list_words(counts, smoothed_total, listed_words, WIDTH**levels)
 
-    maxent = MaxEnt.untrained(frequencies)
+    slot_bits = count_slot_bits(n_tokens, levels, max_weight_bytes)
+    maxent = MaxEnt.untrained(frequencies, levels, slot_bits)
     for part in range(mixes if n_tokens else 0):
         dealt = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(mixes)) == part)
         n_tasks = ceil(n_tokens / mixes / TOKENS_PER_TASK)
-        _train_pass(dealt.select(valid_text().alias("text")), listed, maxent, n_tasks)
+        with _freeing_shuffles(docs.sparkSession):
+            _train_pass(dealt.select(valid_text().alias("text")), listed, maxent, n_tasks)
     return LanguageModel(counts, n_tokens, smoothed_total, listed, maxent)

@@ -1,25 +1,27 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax, for one task.
 
 A symbol's probability is that of its class times that of the symbol within the class (Goodman,
-2001). Classes are nested, so each of the `LEVELS` factors is a softmax over only `WIDTH` choices. A
+2001). Classes are nested, so the factor of each level is a softmax over only `WIDTH` choices. A
 factor starts from the choices' frequencies in the corpus. Every context feature adds a weight per
 choice, from a slot that is found by hashing the feature with the class (Mikolov et al., 2011).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
 from starloom.llm.characters import scramble
 
-WIDTH, LEVELS = 16, 3
-N_SYMBOLS = WIDTH**LEVELS
+WIDTH, MIN_LEVELS = 16, 3
+# Classes are nested one level deeper if that leaves every symbol this many tokens to learn from.
+TOKENS_PER_SYMBOL = 256
 # How far back the words of each feature lie: a bigram, a trigram and a skipping bigram.
 FEATURES = ((1,), (1, 2), (2,))
-SLOT_BITS = 16
-N_SLOTS = len(FEATURES) << SLOT_BITS
+# A slot holds a single-precision weight per choice, and its visits.
+SLOT_BYTES = 4 * WIDTH + 8
+MIN_SLOT_BITS = 16
 
 BATCH_TOKENS = 16_384
 # A slot moves by LEARNING_RATE / (DAMPING + its visits so far) times its gradient.
@@ -28,11 +30,23 @@ LEARNING_RATE, DAMPING = 5.0, 40.0
 MAX_LOGIT = 30.0
 
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
-_FIRST_SLOTS = (np.arange(len(FEATURES)) << SLOT_BITS)[:, None]
-# The classes of all levels are numbered from the root down, as the nodes of a heap.
-_FIRST_CLASSES = (WIDTH ** np.arange(LEVELS)[:, None] - 1) // (WIDTH - 1)
-_PREFIXES = np.arange(N_SYMBOLS) // WIDTH ** np.arange(LEVELS)[::-1, None]
-_CLASS_ON_PATH, _CHOICE_ON_PATH = _FIRST_CLASSES + _PREFIXES // WIDTH, _PREFIXES % WIDTH
+
+
+def count_levels(n_tokens: int, n_words: int) -> int:
+    """How deep classes are nested: until symbols outnumber the words or would be too rare."""
+    levels = MIN_LEVELS
+    while WIDTH**levels <= n_words and WIDTH ** (levels + 1) * TOKENS_PER_SYMBOL <= n_tokens:
+        levels += 1
+    return levels
+
+
+def count_slot_bits(n_tokens: int, levels: int, max_bytes: int) -> int:
+    """The log2 of a feature's slots: one per token and level, as far as ``max_bytes`` allow."""
+    fitting = (max_bytes // (len(FEATURES) * SLOT_BYTES)).bit_length() - 1
+    if fitting < MIN_SLOT_BITS:
+        smallest = len(FEATURES) * SLOT_BYTES << MIN_SLOT_BITS
+        raise ValueError(f"The weights need at least {smallest} bytes, not {max_bytes}.")
+    return min(max((n_tokens * levels).bit_length(), MIN_SLOT_BITS), fitting)
 
 
 class Tokens(NamedTuple):
@@ -53,62 +67,94 @@ def _context_hashes(tokens: Tokens) -> np.ndarray:
     return scramble(keys)
 
 
+def _row_sums(odds: np.ndarray) -> np.ndarray:
+    # For short rows this is faster than sum(axis=1).
+    return np.einsum("ij->i", odds)
+
+
 @dataclass
 class MaxEnt:
     """The model's parameters.
 
     Attributes:
-        frequencies: For each choice, its frequency in each class.
-        weights: For each choice, its weight in each slot.
+        levels: How deep the classes are nested.
+        slot_bits: The log2 of the number of slots of each feature.
+        frequencies: For each class, the frequency of each choice.
+        weights: For each slot, the weight of each choice. They share a cache line, which keeps
+            large tables fast.
         visits: How many gradients each slot has had.
     """
 
+    levels: int
+    slot_bits: int
     frequencies: np.ndarray
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, symbol_frequencies: np.ndarray) -> "MaxEnt":
+    def untrained(cls, symbol_frequencies: np.ndarray, levels: int, slot_bits: int) -> "MaxEnt":
         """The model that predicts every symbol by its frequency alone."""
         shares = symbol_frequencies / symbol_frequencies.sum()
-        by_level = [shares.reshape(WIDTH**level, WIDTH, -1).sum(axis=2) for level in range(LEVELS)]
-        frequencies = np.concatenate(by_level).T.astype(np.float32, order="C")
-        return cls(frequencies, np.zeros((WIDTH, N_SLOTS), np.float32), np.zeros(N_SLOTS))
+        by_level = [shares.reshape(WIDTH**level, WIDTH, -1).sum(axis=2) for level in range(levels)]
+        frequencies = np.concatenate(by_level).astype(np.float32)
+        weights = np.zeros((len(FEATURES) << slot_bits, WIDTH), np.float32)
+        return cls(levels, slot_bits, frequencies, weights, np.zeros(len(weights)))
+
+    @property
+    def n_symbols(self) -> int:
+        """How many symbols the model tells apart."""
+        return WIDTH**self.levels
 
     def copy(self) -> "MaxEnt":
         """A model that can learn on its own."""
-        # The views restore the built-in types, which unpickled arrays lack and add.at is fast for.
-        weights, visits = self.weights.copy().view(np.float32), self.visits.copy().view(np.float64)
-        return MaxEnt(self.frequencies, weights, visits)
+        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+
+    def __getstate__(self) -> dict:
+        # Every executor keeps a broadcast on disk, so it travels in the precision of the changes.
+        weights, visits = self.weights.astype(np.float16), self.visits.astype(np.float32)
+        return vars(self) | {"weights": weights, "visits": visits}
+
+    def __setstate__(self, state: dict) -> None:
+        weights, visits = state["weights"].astype(np.float32), state["visits"].astype(np.float64)
+        vars(self).update(state, weights=weights, visits=visits)
 
     def _factors(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch, with a column per level and token: slots, odds and the cells of the truth."""
+        """Per batch, with a row per level and token: slots, odds and the cells of the truth."""
         contexts = _context_hashes(tokens)
+        first_slots = (np.arange(len(FEATURES)) << self.slot_bits)[:, None]
+        unused_bits = np.uint64(64 - self.slot_bits)
+        n_classes = WIDTH ** np.arange(self.levels)[:, None]
+        # The classes of all levels are numbered from the root down, as the nodes of a heap.
+        first_classes = (n_classes - 1) // (WIDTH - 1)
         for start in range(0, len(tokens.words), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
-            classes = _CLASS_ON_PATH.take(tokens.symbols[batch], axis=1)
-            choices = _CHOICE_ON_PATH.take(tokens.symbols[batch], axis=1).ravel()
+            prefixes = tokens.symbols[batch] // n_classes[::-1]
+            classes, choices = first_classes + prefixes // WIDTH, prefixes.ravel() % WIDTH
             keys = (contexts[:, None, batch] + classes.view(np.uint64)).reshape(len(FEATURES), -1)
-            slots = (keys * _MULTIPLIER >> np.uint64(64 - SLOT_BITS)).view(np.int64) + _FIRST_SLOTS
-            odds = np.empty((WIDTH, len(choices)), np.float32)
-            for row, weights, frequencies in zip(odds, self.weights, self.frequencies):
-                weights.take(slots, mode="wrap").sum(axis=0, out=row)
-                np.exp(row.clip(-MAX_LOGIT, MAX_LOGIT, out=row), out=row)
-                row *= frequencies.take(classes.ravel(), mode="wrap")
-            yield slots, odds, choices * len(choices) + np.arange(len(choices))
+            slots = (keys * _MULTIPLIER >> unused_bits).view(np.int64) + first_slots
+            odds = self.weights.take(slots[0], axis=0)
+            for of_feature in slots[1:]:
+                odds += self.weights.take(of_feature, axis=0)
+            np.exp(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
+            odds *= self.frequencies.take(classes.ravel(), axis=0)
+            yield slots, odds, np.arange(len(choices)) * WIDTH + choices
 
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The logarithm of each symbol's probability, given the words before it in its text."""
-        factors = (odds.take(truth) / odds.sum(axis=0) for _, odds, truth in self._factors(tokens))
-        by_level = np.concatenate([batch.reshape(LEVELS, -1) for batch in factors], axis=1)
+        factors = (odds.take(truth) / _row_sums(odds) for _, odds, truth in self._factors(tokens))
+        by_level = np.concatenate([batch.reshape(self.levels, -1) for batch in factors], axis=1)
         return np.log10(by_level.prod(axis=0, dtype=float))
 
     def learn(self, tokens: Tokens) -> None:
         """Take a gradient step on the log-likelihood of each batch, touching active slots only."""
+        # Taken as complex numbers, two weights are added at once.
+        pairs, within_slot = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for slots, gradients, truth in self._factors(tokens):
-            gradients /= gradients.sum(axis=0)
+            gradients /= _row_sums(gradients)[:, None]
             gradients.ravel()[truth] -= 1
             np.add.at(self.visits, slots.ravel(), 1.0)
             rates = (-LEARNING_RATE / (DAMPING + self.visits.take(slots))).astype(np.float32)
-            for weights, gradient in zip(self.weights, gradients):
-                np.add.at(weights, slots.ravel(), (rates * gradient).ravel())
+            for of_feature, rate in zip(slots, rates):
+                cells = of_feature[:, None] * len(within_slot) + within_slot
+                steps = (rate[:, None] * gradients).view(np.complex64)
+                np.add.at(pairs, cells.ravel(), steps.ravel())

@@ -6,9 +6,9 @@ import zlib
 import numpy as np
 import pytest
 
-from starloom.llm import language_model, queries
+from starloom.llm import language_model, maxent, queries
 from starloom.llm.language_model import fit_language_model
-from starloom.llm.maxent import N_SYMBOLS, Tokens
+from starloom.llm.maxent import Tokens
 from tests.llm.corpus import documents, odd_documents, statement
 from tests.support import unordered
 
@@ -45,7 +45,7 @@ def test_the_query_agrees_with_its_sql_and_beats_it_on_held_out_texts(spark, duc
 
 def test_the_probabilities_of_all_words_after_a_context_add_up_to_one(model):
     listed, symbols = model.listed, np.unique(model.listed.symbols)
-    assert symbols[-1] == N_SYMBOLS - 1
+    assert symbols[-1] == model.maxent.n_symbols - 1 == 4_095
     after_two_words = Tokens(
         np.tile([3, 5, 0], len(symbols)), np.repeat(symbols, 3), np.tile([0, 1, 2], len(symbols))
     )
@@ -71,6 +71,30 @@ def test_words_beyond_the_list_are_counted_exactly_and_only_ascii_is_lowered():
     assert row.base_score == pytest.approx(np.log10(np.array([2.5, 1.5, 0.5, 3.5, 1.5]) / 11).sum())
 
 
+def test_words_beyond_the_list_are_contexts_of_their_own():
+    texts = [f"r{n % 20} {'odd' if n % 2 else 'even'}" for n in range(2_000)]
+    fitted = fit_language_model(documents(texts), listed_words=3)
+    assert mean_score(fitted, ["r1 odd", "r2 even"]) > mean_score(fitted, ["r2 odd", "r1 even"]) + 1
+
+
+def test_the_slots_grow_with_the_corpus_up_to_the_memory_bound(model):
+    larger = documents(map(patterned, range(1_000)))
+    assert fit_language_model(larger, mixes=1).maxent.weights.size > model.maxent.weights.size
+    bounded = fit_language_model(larger, mixes=1, max_weight_bytes=2**25).maxent
+    assert 2**24 < bounded.weights.nbytes + bounded.visits.nbytes <= 2**25
+
+
+def test_with_enough_tokens_context_tells_apart_more_words(monkeypatch):
+    monkeypatch.setattr(maxent, "TOKENS_PER_SYMBOL", 1, raising=False)
+    fitted = fit_language_model(documents([" ".join(f"w{n}" for n in range(7_000))] * 10))
+    symbols = fitted.listed.symbols
+    assert len(set(symbols)) == len(symbols) == 7_002
+    first_words = Tokens(np.zeros_like(symbols), symbols, np.zeros_like(symbols))
+    probabilities = 10 ** fitted.maxent.log10_probabilities(first_words)
+    assert probabilities.sum() == pytest.approx(1, rel=1e-5)
+    assert fitted.listed.words[probabilities.argmax()].as_py() == "w0"
+
+
 def test_odd_rows():
     scored = fit_language_model(odd_documents()).score(odd_documents())
     lengths = [1, 1, 1, 121, 121, 121, 5, 150_001, 2, 121, 121]
