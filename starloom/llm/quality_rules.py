@@ -42,6 +42,8 @@ MARKED_CLASSES = (
 )
 N_CLASSES = len(MARKED_CLASSES) + 2
 
+# Weights are multiples of this power of two, so that their sums do not depend on the order.
+_WEIGHT_STEP = 2**-20
 _REFERENCES = "array<struct<lang: string, classes: array<double>, words: map<string, double>>>"
 
 
@@ -268,13 +270,14 @@ def _typical_classes(texts: DataFrame, min_texts: int) -> DataFrame:
 
 def _common_words(texts: DataFrame, n_words: int, min_variety: float) -> DataFrame:
     """Per language the share of each of its commonest words that consist of letters."""
-
-    def if_varied(tokens: Column) -> Column:
-        return F.size(F.array_distinct(tokens)) > min_variety * F.sqrt(F.size(tokens))
-
-    varied = F.flatten(F.filter(F.array(words(F.col("text"))), if_varied))
-    occurrences = texts.select("lang", F.explode(varied).alias("word"))
-    counts = materialize(occurrences.groupBy("lang", "word").count())
+    n_tokens, n_distinct = F.size("tokens"), F.size(F.array_distinct("tokens"))
+    damping = F.least(F.try_divide(n_distinct**2, n_tokens * float(min_variety) ** 2), F.lit(1.0))
+    occurrences = (
+        texts.select("lang", F.explode(F.array(words(F.col("text")))).alias("tokens"))
+        .withColumn("weight", F.ceil(damping / _WEIGHT_STEP) * _WEIGHT_STEP)
+        .select("lang", "weight", F.explode("tokens").alias("word"))
+    )
+    counts = materialize(occurrences.groupBy("lang", "word").agg(F.sum("weight").alias("count")))
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     # Spark applies the limit on the place in every task first, so a language is no hot key.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
@@ -294,9 +297,9 @@ def fit_references(
 ) -> list[Reference]:
     """Learn a reference for every ``lang`` with ``min_texts`` non-empty texts, from all of them.
 
-    A null ``lang`` counts as ``und``. The ``n_words`` common words are counted in the texts whose
-    distinct words exceed ``min_variety`` times the root of their length, so that a word repeated
-    thousands of times does not become common. An empty table gives no references.
+    A null ``lang`` counts as ``und``. The ``n_words`` common words are counted in every text. A
+    text with d distinct words weighs at most as much as (d / ``min_variety``)^2 words, so that a
+    word repeated thousands of times does not become common. An empty table gives no references.
     """
     language = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     texts = docs.where(F.col("text") != "").select(language, "text")

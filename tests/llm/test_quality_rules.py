@@ -57,6 +57,15 @@ def test_a_word_repeated_in_one_text_does_not_become_common(references):
     assert common == {lang: set(FUNCTION_WORDS[lang]) for lang in ("de", "en")}
 
 
+def test_short_and_repetitive_texts_count_towards_the_common_words():
+    texts = ["a b c d e f g h i j k l", "a b c x y z " * 100, "der die das"]
+    de, en = fit_references(documents(texts, lang=["en", "en", "de"]), min_texts=1)
+    assert de.words == pytest.approx(dict.fromkeys(["der", "die", "das"], 1 / 3))
+    # The varied text weighs its 12 words, and the repetitive one (6 / 3)^2 = 4.
+    expected = {"a": (1 + 4 / 6) / 16, "d": 1 / 16, "x": 4 / 6 / 16}
+    assert {word: en.words[word] for word in expected} == pytest.approx(expected, rel=1e-3)
+
+
 def test_distances_follow_the_formula():
     text = "The cat and the dög, #12 € the"
     reference = Reference("en", [0.2, 0, 0.05, 0.05, 0.1, 0, 0.6], {"the": 0.1, "of": 0.2})
