@@ -1,14 +1,49 @@
 """Jobs shuffle narrow rows, keep their tasks small and write compact files."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
-from starloom.plans.commerce import jobs, tables
+from starloom.plans.commerce import jobs, star, tables
 from tests.commerce.rows import SMALL_SHOP
 from tests.support import stored_files, unordered
 
 
+def shuffles(rows) -> list[set[str]]:
+    """The names of the columns that pass through each shuffle of a query that is not adaptive."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield set(re.findall(r"(\w+)#\d+", node.output().mkString(" ")))
+        for n in range(node.children().size()):
+            yield from below(node.children().apply(n))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
+@pytest.fixture
+def large(configure):
+    """Fixed plans, as for tables of which none can be broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+
+
+@pytest.fixture
+def written(large, monkeypatch):
+    """The shuffles of all queries that are written to files during a test."""
+    found, create = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        found.extend(shuffles(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return found
+
+
 def test_landed_and_staged_exports_are_compressed_and_unchanged(warehouse):
     jobs.ingest(SMALL_SHOP, warehouse)
     landed = Path(warehouse.root, tables.LANDING).glob("*/part-*")
@@ -16,3 +51,12 @@ def test_landed_and_staged_exports_are_compressed_and_unchanged(warehouse):
     for file in stored_files(warehouse, tables.ORDERS):
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
     assert unordered(warehouse.read(tables.ORDERS)) == unordered(SMALL_SHOP.read(tables.ORDERS))
+
+
+def test_the_measures_of_clean_lines_are_not_carried_through_the_joins(warehouse, written):
+    jobs.clean(SMALL_SHOP, warehouse)
+    shop = star.Shop(warehouse, cleaned=True)
+    lines = star.fact_sales(shop, star.dimensions(shop, star.natural_keys))
+    assert any({"quantity", "product_key"} <= columns for columns in written)
+    assert not any("line_net" in columns for columns in written)
+    assert unordered(lines, "line_net") == [(10,), (10,), (90,), (150,)]
