@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starloom.plans.commerce import jobs, star, tables
+from starloom.plans.commerce import jobs, reports, star, tables
+from starloom.plans.commerce.sales import StarSales
+from starloom.sources.warehouse import Warehouse
 from tests.commerce.rows import SMALL_SHOP
-from tests.support import stored_files, unordered
+from tests.support import listed, stored_files, unordered
 
 
 def shuffles(rows) -> list[set[str]]:
@@ -24,6 +26,13 @@ def shuffles(rows) -> list[set[str]]:
     return list(below(rows._jdf.queryExecution().executedPlan()))
 
 
+@pytest.fixture(scope="module")
+def stored(spark):
+    warehouse = Warehouse.temporary(spark)
+    jobs.store_star(star.Shop(SMALL_SHOP), warehouse)
+    return warehouse
+
+
 @pytest.fixture
 def large(configure):
     """Fixed plans, as for tables of which none can be broadcast."""
@@ -60,3 +69,12 @@ def test_the_measures_of_clean_lines_are_not_carried_through_the_joins(warehouse
     assert any({"quantity", "product_key"} <= columns for columns in written)
     assert not any("line_net" in columns for columns in written)
     assert unordered(lines, "line_net") == [(10,), (10,), (90,), (150,)]
+
+
+def test_top_products_of_a_star_shuffle_sums_and_no_lines(stored, large):
+    best = reports.top_products(StarSales(stored))
+    assert not any({"product_key", "line_net"} <= columns for columns in shuffles(best))
+    assert listed(best.drop("brand")) == [
+        ("P1", "Toys", 5, 240, 90, 36.7),
+        ("P2", None, 1, 10, 5, 50),
+    ]
