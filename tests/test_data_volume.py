@@ -78,3 +78,9 @@ def test_top_products_of_a_star_shuffle_sums_and_no_lines(stored, large):
         ("P1", "Toys", 5, 240, 90, 36.7),
         ("P2", None, 1, 10, 5, 50),
     ]
+
+
+def test_category_margins_of_a_star_shuffle_sums_and_no_lines(stored, large):
+    margins = reports.category_revenue_margin(StarSales(stored))
+    assert not any({"product_key", "line_net"} <= columns for columns in shuffles(margins))
+    assert listed(margins) == [("Toys", 240, 36.7), (None, 10, 50)]
