@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.decimals import total
+from starloom.operators.dedup import first_per_key
 from starloom.operators.joins import lookup
 from starloom.operators.keys import next_key, number_rows
 from starloom.plans.commerce import rules, star, tables
@@ -38,6 +39,8 @@ MERGED = {
         FACT_ORDERS, name="fact_orders_current", merge_key=("order_id",), **_BY_ORDER
     ),
 }
+# What a line needs, beside its key and its header, for all of its measures to be derived.
+_LINE_TERMS = "order_id product_key quantity unit_price discount_pct line_cost batch".split()
 
 
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
@@ -111,8 +114,7 @@ def _all_lines(
     if not stored.where(F.col("batch") == batch).isEmpty():
         items = items.limit(0)
     lines = rules.with_margin(star.costed_items(items, dims)).withColumn("batch", F.lit(batch))
-    own = [name for name in fact.table.attributes if name not in _header_columns()]
-    return _with_new_rows(fact, stored, lines.select("order_id", *own))
+    return _with_new_rows(fact, stored, lines.select(_LINE_TERMS))
 
 
 def _merge_batch(warehouse: Warehouse, batch: str, orders: DataFrame, items: DataFrame) -> None:
@@ -122,21 +124,25 @@ def _merge_batch(warehouse: Warehouse, batch: str, orders: DataFrame, items: Dat
     touched = materialize(orders.select("order_id").union(items.select("order_id")).distinct())
     nearby = F.col("order_id").between(*touched.agg(F.min("order_id"), F.max("order_id")).first())
 
-    def stored(fact: MergeTable) -> DataFrame:
-        return materialize(lookup(fact.read().where(nearby), touched, "order_id", "left_semi"))
+    def stored(fact: MergeTable, columns: list[str]) -> DataFrame:
+        # These columns are the same in all versions of a row, so any one of them will do.
+        versions = fact.read_all_versions().where(nearby).select(fact.table.key, *columns)
+        wanted = lookup(versions, touched, "order_id", "left_semi")
+        return materialize(first_per_key(wanted, fact.table.merge_key), compact=True)
 
     headers, lines = concurrently(
         spark,
         [
-            lambda: _all_headers(order_fact, stored(order_fact), orders, dims),
-            lambda: _all_lines(line_fact, stored(line_fact), items, dims, batch),
+            lambda: _all_headers(order_fact, stored(order_fact, _header_columns()), orders, dims),
+            lambda: _all_lines(line_fact, stored(line_fact, _LINE_TERMS), items, dims, batch),
         ],
     )
+    new_headers, new_lines = (rows.where("is_new").count() for rows in (headers, lines))
     headers = headers.withColumnRenamed("is_new", "has_new_header")
     changed = lookup(lines, headers, "order_id", shuffle=True).where("is_new OR has_new_header")
     # Lines come first: after a stop, a header must still be new until its lines are completed.
-    line_fact.merge(changed)
-    order_fact.merge(rules.with_totals(headers, lines))
+    line_fact.merge(rules.with_measures(changed), added=new_lines)
+    order_fact.merge(rules.with_totals(headers, rules.with_measures(lines)), added=new_headers)
 
 
 def load_batch(
@@ -173,18 +179,28 @@ def load_batch(
 
 
 def daily_totals(current: CurrentStar, fact: Table) -> DataFrame:
-    """Control totals of one fact per order date and status."""
+    """Control totals of one fact per order date and status.
+
+    Rows are summed per customer, who has one location, because two distinct counts in one
+    aggregation would triple them.
+    """
     units, revenue, profit = {
         FACT_SALES: ("quantity", "line_net", "line_margin"),
         FACT_ORDERS: ("total_quantity", "net_revenue", "gross_margin"),
     }[fact]
-    groups = F.lit(fact.name).alias("table_name"), "order_date_key", "order_status"
-    figures = (
+    groups = "order_date_key", "order_status"
+    by_customer = current.read(fact).groupBy(*groups, "customer_key", "location_key")
+    purchases = by_customer.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("customer_key").alias("customers"),
+        F.sum(units).alias(units),
+        *(total(amount).alias(amount) for amount in (revenue, profit)),
+    )
+    figures = (
+        F.sum("row_count").alias("row_count"),
+        F.count("customer_key").alias("customers"),
         F.count_distinct("location_key").alias("countries"),
         F.sum(units).alias("units_sold"),
         total(revenue).alias("net_revenue"),
         total(profit).alias("gross_profit"),
     )
-    return current.read(fact).groupBy(*groups).agg(*figures)
+    return purchases.groupBy(F.lit(fact.name).alias("table_name"), *groups).agg(*figures)

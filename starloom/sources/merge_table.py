@@ -12,7 +12,7 @@ from starloom.operators.conform import conform
 from starloom.sources import filesystem
 from starloom.sources.layout import parquet_writer
 from starloom.sources.manifest import Manifest
-from starloom.sources.scratch import ScratchScope
+from starloom.sources.scratch import COMPACT_PARQUET, ScratchScope
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -25,6 +25,7 @@ MAX_DELTAS = 16
 class _Part(NamedTuple):
     folder: int
     rows: int
+    added: int = 0
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,9 @@ class MergeTable:
     A merge writes one delta and then names it in a manifest, so it happens entirely or not at all.
     Readers, and the view under the table's catalog name, take each ``merge_key`` from the newest
     part that has it. The base is rewritten only when the deltas have outgrown it, so a row is
-    copied a constant number of times on average. Folders that the manifest has dropped are used
-    again by later writes: a reader should not hold on to a DataFrame across merges.
+    copied a constant number of times on average, and deltas that mostly add rows may pile up to
+    `MAX_DELTAS` first. Folders that the manifest has dropped are used again by later writes: a
+    reader should not hold on to a DataFrame across merges.
     """
 
     warehouse: Warehouse
@@ -56,35 +58,51 @@ class MergeTable:
         """Replace the whole table. Until that is done, readers see the old one."""
         self._commit([self._write(conform(rows, self.table.schema), laid_out=True)])
 
-    def merge(self, changes: DataFrame, settle: Settle | None = None) -> None:
+    def merge(self, changes: DataFrame, settle: Settle | None = None, *, added: int = 0) -> None:
         """Store ``changes`` in place of all rows with their keys, which must not be null.
 
         With ``settle``, what is stored for those keys is ``settle(their stored rows, changes)``,
-        and a key for which that has no row is removed. The changes are read several times.
+        and a key for which that has no row is removed. The changes may be read several times.
+
+        ``added`` is the number of changes, if known, whose keys the table has never had. It has a
+        say only in when the table is compacted.
         """
-        key, schema = list(self.table.merge_key), self.table.schema
+        key, parts = list(self.table.merge_key), self._parts()
+        if parts and not settle:
+            self._add_delta(self._as_delta(changes), added)
+            return
         sorted_by = self.table.lookup_keys[0]
         lowest, highest = changes.agg(F.min(sorted_by), F.max(sorted_by)).first()
         if lowest is None:
             return
-        keys, parts = changes.select(key).distinct(), self._parts()
+        keys = changes.select(key).distinct()
         with ScratchScope(self.warehouse.spark):
             rows = changes
             if settle:
                 nearby = self.read().where(F.col(sorted_by).between(lowest, highest))
                 rows = settle(nearby.join(keys, key, "left_semi"), changes)
-            if not parts:
+            if parts:
+                self._add_delta(keys.join(self._as_delta(rows), key, "left"), added)
+            else:
                 self.reload(rows)
-                return
-            delta = conform(rows, schema).withColumn("_present", F.lit(True))
-            self._commit([*parts, self._write(keys.join(delta, key, "left") if settle else delta)])
-        self._compact_if_due()
+
+    def _as_delta(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.table.schema).withColumn("_present", F.lit(True))
+
+    def _add_delta(self, rows: DataFrame, added: int) -> None:
+        delta = self._write(rows)._replace(added=added)
+        if delta.rows:
+            self._commit([*self._parts(), delta])
+            self._compact_if_due()
 
     def _compact_if_due(self) -> None:
         base, *deltas = self._parts()
-        if len(deltas) > 1 and sum(delta.rows for delta in deltas) > base.rows:
+        changed, added = sum(delta.rows for delta in deltas), sum(delta.added for delta in deltas)
+        is_mostly_stale = len(deltas) > 1 and changed - added > base.rows + added
+        is_scattered = len(deltas) > MAX_DELTAS
+        if is_mostly_stale or (is_scattered and changed > base.rows):
             self.reload(self.read())
-        elif len(deltas) > MAX_DELTAS:
+        elif is_scattered:
             self._commit([base, self._write(self.warehouse.spark.sql(self._newest(deltas)))])
 
     def _empty(self) -> DataFrame:
@@ -112,9 +130,10 @@ class MergeTable:
         if not deltas:
             return unchanged
         key = ", ".join(self.table.merge_key)
-        return f"""
-            {unchanged} ANTI JOIN ({self._numbered(deltas)}) USING ({key})
-            UNION ALL SELECT {columns} FROM ({self._newest(deltas)}) WHERE _present"""
+        changed = f"SELECT {columns} FROM ({self._newest(deltas)}) WHERE _present"
+        if not base.rows:
+            return changed
+        return f"{unchanged} ANTI JOIN ({self._numbered(deltas)}) USING ({key}) UNION ALL {changed}"
 
     @property
     def _manifest(self) -> Manifest:
@@ -127,7 +146,7 @@ class MergeTable:
         taken = {part.folder for part in self._parts()}
         number = next(number for number in count() if number not in taken)
         writer = parquet_writer(rows, self.table) if laid_out else rows.write.format("parquet")
-        writer.mode("overwrite").save(self._folder(number))
+        writer.options(**COMPACT_PARQUET).mode("overwrite").save(self._folder(number))
         written = self.table.reader(self.warehouse.spark).parquet(self._folder(number))
         return _Part(number, written.count())
 

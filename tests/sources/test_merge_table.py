@@ -73,6 +73,17 @@ def test_deltas_that_outgrow_the_base_are_compacted_into_reused_folders(warehous
     assert len({file.parent for file in stored_files(warehouse, STOCK)}) == 4
 
 
+def test_deltas_of_added_rows_are_compacted_only_when_there_are_many(warehouse, stock, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_DELTAS", 2)
+    before = stored_files(warehouse, STOCK)
+    for first in (4, 6):
+        stock.merge(frame(STOCK, [(first, 1, 1), (first + 1, 1, 1)]), added=2)
+    assert rows_written_since(before, warehouse, STOCK) == 4
+    stock.merge(frame(STOCK, [(8, 1, 1)]), added=1)
+    assert len({Path(file).parent for file in stock.read().inputFiles()}) == 1
+    assert unordered(stock.read(), "id") == [*zip(range(1, 9))]
+
+
 @pytest.mark.parametrize("change", [MergeTable.merge, MergeTable.reload])
 def test_a_change_stopped_before_its_commit_has_no_effect_then_or_later(stock, monkeypatch, change):
     stop_on_call(monkeypatch, Manifest, "commit")

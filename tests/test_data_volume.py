@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starloom.plans.commerce import jobs, reports, star, tables
+from starloom.plans.commerce import incremental, jobs, reports, star, tables
 from starloom.plans.commerce.sales import StarSales
 from starloom.sources.warehouse import Warehouse
-from tests.commerce.rows import SMALL_SHOP
-from tests.support import listed, stored_files, unordered
+from tests.commerce.rows import SMALL_SHOP, line, order
+from tests.support import frame, listed, plan_of, rows_written_since, stored_files, unordered
 
 
 def shuffles(rows) -> list[set[str]]:
@@ -84,3 +84,16 @@ def test_category_margins_of_a_star_shuffle_sums_and_no_lines(stored, large):
     margins = reports.category_revenue_margin(StarSales(stored))
     assert not any({"product_key", "line_net"} <= columns for columns in shuffles(margins))
     assert listed(margins) == [("Toys", 240, 36.7), (None, 10, 50)]
+
+
+def test_batches_of_new_orders_are_written_once_and_joined_without_measures(warehouse, written):
+    incremental.start_star(star.Shop(SMALL_SHOP), warehouse)
+    for number in (1, 2):
+        batch = frame(tables.ORDERS, [order(number)]), frame(tables.ORDER_ITEMS, [line(number)])
+        incremental.load_batch(warehouse, f"day-{number}", *batch)
+    for merged in incremental.MERGED.values():
+        assert rows_written_since(set(), warehouse, merged) == 2
+    assert not any({"is_new", "line_net"} <= columns for columns in written)
+    totals = incremental.daily_totals(incremental.CurrentStar(warehouse), tables.FACT_SALES)
+    assert "Expand" not in plan_of(totals)
+    assert listed(totals) == [("fact_sales", 20230301, "Delivered", 2, 1, 1, 2, 20, -40)]
