@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_from_key
 from starloom.functions.decimals import mean, ratio, rounded, total
-from starloom.operators.joins import lookup, will_be_broadcast
+from starloom.operators.joins import lookup, task_count, will_be_broadcast
 from starloom.plans.commerce import rules, star, tables
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize
@@ -79,7 +79,8 @@ class Sales(ABC):
         """The lines of active orders and known products, with measures and product labels.
 
         ``by_order`` announces that distinct orders will be counted. If the lines can be left
-        partitioned by order, that takes no further shuffle.
+        partitioned by order, that takes no further shuffle. A task then holds all of its orders in
+        memory, so the number of tasks grows with the lines.
         """
 
     def product_groups(self, *labels: str) -> DataFrame:
@@ -211,9 +212,12 @@ class StagedSales(Sales):
         items = self._shop.items
         products = self._shop.products.select(*_PRODUCT_LABELS, "cost_price")
         active = self._shop.orders.where(rules.is_active("status")).select("order_id").distinct()
+        tasks = task_count(items) if by_order else None
 
         def of_active_orders(lines: DataFrame) -> DataFrame:
-            return lookup(lines, active, "order_id", "inner", sample_from=items, shuffle=True)
+            return lookup(
+                lines, active, "order_id", "inner", sample_from=items, shuffle=True, tasks=tasks
+            )
 
         def with_product(lines: DataFrame) -> DataFrame:
             return lookup(lines, products, "product_id", "inner", sample_from=items)

@@ -6,12 +6,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from starloom.operators import joins
 from starloom.plans.commerce import incremental, jobs, reports, star, tables
-from starloom.plans.commerce.sales import StarSales
+from starloom.plans.commerce.sales import StagedSales, StarSales
 from starloom.sources.warehouse import Warehouse
 from tests.commerce.rows import SMALL_SHOP, line, order
-from tests.support import frame, listed, plan_of, rows_written_since, stored_files, unordered
+from tests.support import (
+    MadeTables,
+    frame,
+    listed,
+    plan_of,
+    rows_written_since,
+    stored_files,
+    unordered,
+)
 
 
 def shuffles(rows) -> list[set[str]]:
@@ -26,6 +36,10 @@ def shuffles(rows) -> list[set[str]]:
     return list(below(rows._jdf.queryExecution().executedPlan()))
 
 
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 @pytest.fixture(scope="module")
 def stored(spark):
     warehouse = Warehouse.temporary(spark)
@@ -33,6 +47,17 @@ def stored(spark):
     return warehouse
 
 
+@pytest.fixture
+def busy_shop(monkeypatch):
+    """A thousand orders of two lines each, where a task is meant to hold fifty lines."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    sales = {
+        tables.ORDERS: [order(n) for n in range(1_000)],
+        tables.ORDER_ITEMS: [line(n // 2) for n in range(2_000)],
+    }
+    return MadeTables(SMALL_SHOP.rows | sales)
+
+
 @pytest.fixture
 def large(configure):
     """Fixed plans, as for tables of which none can be broadcast."""
@@ -97,3 +122,10 @@ def test_batches_of_new_orders_are_written_once_and_joined_without_measures(ware
     totals = incremental.daily_totals(incremental.CurrentStar(warehouse), tables.FACT_SALES)
     assert "Expand" not in plan_of(totals)
     assert listed(totals) == [("fact_sales", 20230301, "Delivered", 2, 1, 1, 2, 20, -40)]
+
+
+def test_distinct_orders_are_counted_in_tasks_of_bounded_size(busy_shop):
+    sales = StagedSales(star.Shop(busy_shop))
+    assert largest_task(sales.active_lines(by_order=True)) <= 100
+    nodes = unordered(reports.hierarchy_revenue(sales), "depth", "orders", "net_revenue")
+    assert nodes == [(depth, 1_000, 20_000) for depth in range(4)]
