@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import first_per_key
-from starloom.operators.joins import flag_known, hot_keys, lookup
+from starloom.operators.joins import flag_known, gather, hot_keys, lookup
 from starloom.sources.scratch import materialize
 from tests.support import frame, plan_of, unordered
 
@@ -64,6 +64,15 @@ def test_the_salt_does_not_depend_on_which_copy_survived_deduplication(skewed, l
     assert "row_index" not in after_dedup
 
 
+def test_gathering_spreads_hot_keys_and_unites_all_others(skewed, configure):
+    configure("spark.sql.shuffle.partitions", "24")
+    gathered = gather(skewed, "key", skewed)
+    assert digest(gathered) == digest(skewed)
+    assert largest_task(gathered) < ROWS / 10
+    places = gathered.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert unordered(places.where("count > 1"), "key") == [(7,), (None,)]
+
+
 def test_only_keys_above_an_average_partition_are_hot(skewed):
     assert len(hot_keys(skewed, F.xxhash64("key"))) == 2
     assert hot_keys(skewed, F.xxhash64("id")) == {}

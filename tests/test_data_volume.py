@@ -129,3 +129,9 @@ def test_distinct_orders_are_counted_in_tasks_of_bounded_size(busy_shop):
     assert largest_task(sales.active_lines(by_order=True)) <= 100
     nodes = unordered(reports.hierarchy_revenue(sales), "depth", "orders", "net_revenue")
     assert nodes == [(depth, 1_000, 20_000) for depth in range(4)]
+
+
+def test_orders_per_category_of_a_star_are_counted_on_keys_alone(stored, large):
+    categories = reports.revenue_by_category(StarSales(stored))
+    assert {len(columns) for columns in shuffles(categories) if "order_id" in columns} == {2}
+    assert listed(categories) == [("Toys", 2, 5, 240, 90, 36.7), (None, 1, 1, 10, 5, 50)]
