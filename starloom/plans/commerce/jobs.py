@@ -93,7 +93,7 @@ def store_star(
     with ScratchScope(warehouse.spark):
         dimensions = star.dimensions(shop)
         built = {**dimensions, **star.facts(shop, dimensions, facts)}
-        publish(warehouse, built, tables.STAR_TABLES)
+        publish(warehouse, built, tables.STAR_TABLES, star.DERIVATIONS)
 
 
 def build_star(source: Source, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:

@@ -183,6 +183,23 @@ def keyed_headers(orders: DataFrame, dims: Star) -> DataFrame:
     return keyed.withColumns(date_keys).withColumnRenamed("status", "order_status")
 
 
+def _with_days_to_ship(rows: DataFrame) -> DataFrame:
+    shipped, ordered = map(dates.date_from_key, ("ship_date_key", "order_date_key"))
+    return rows.withColumn("days_to_ship", F.datediff(shipped, ordered).cast("smallint"))
+
+
+def _with_date_parts(rows: DataFrame) -> DataFrame:
+    """Derive anew what follows from the date keys, so that no earlier shuffle has to carry it."""
+    year = F.year(dates.date_from_key("order_date_key")).cast("smallint")
+    return _with_days_to_ship(rows).withColumn("order_year", year)
+
+
+# How each fact gets back the columns that it need not carry into its layout.
+DERIVATIONS = {
+    tables.FACT_SALES: lambda lines: _with_days_to_ship(rules.with_measures(lines)),
+}
+
+
 def _product_costs(dims: Star) -> DataFrame:
     return dims[tables.DIM_PRODUCT].select("product_id", "product_key", "cost_price")
 
@@ -197,6 +214,7 @@ def fact_sales(shop: Shop, dims: Star, keying: Keying = dense_keys) -> DataFrame
     headers = rules.distinct_orders(keyed_headers(shop.orders, dims))
     items = costed_items(shop.items, dims)
     lines = lookup(items, headers, "order_id", sample_from=shop.items, shuffle=True)
+    lines = _with_date_parts(lines)
     given = [column for column in tables.FACT_SALES.attributes if column in lines.columns]
     keyed = keying(lines.select(*given, "cost_price"), tables.FACT_SALES)
     return rules.with_margin(keyed).drop("cost_price")

@@ -14,8 +14,9 @@ from starloom.operators.joins import flag_known
 from starloom.operators.keys import key_statistics
 from starloom.operators.summaries import union_all
 from starloom.session import concurrently
+from starloom.sources.layout import Derive
 from starloom.sources.tables import Table
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Derivable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -71,22 +72,35 @@ def _require_unique_rows(table: Table, star: Star) -> None:
     require(check_unique(star[table], rule, table.unique))
 
 
-def store(warehouse: Warehouse, built: Star, star_tables: Sequence[Table]) -> None:
+def store(
+    warehouse: Warehouse,
+    built: Star,
+    star_tables: Sequence[Table],
+    derivations: Mapping[Table, Derive] | None = None,
+) -> None:
     """Replace some or all tables of a star, dimensions before facts.
 
     Reloading a dimension renumbers it. Stored tables that point to it and are not rebuilt with it
-    would then point to the wrong members, so they are made unreadable.
+    would then point to the wrong members, so they are made unreadable. For ``derivations`` see
+    `Derivable`.
     """
     left_out = [table for table in star_tables if table not in built]
     warehouse.invalidate([table for table in left_out if built.keys() & table.references.values()])
     parents = {parent for table in star_tables for parent in table.references.values()}
+    derivations = derivations or {}
+    contents = {table: Derivable(rows, derivations.get(table)) for table, rows in built.items()}
     warehouse.replace_all(
-        {table: rows for table, rows in built.items() if table in parents},
-        {table: rows for table, rows in built.items() if table not in parents},
+        {table: rows for table, rows in contents.items() if table in parents},
+        {table: rows for table, rows in contents.items() if table not in parents},
     )
 
 
-def publish(warehouse: Warehouse, built: Star, star_tables: Sequence[Table]) -> None:
+def publish(
+    warehouse: Warehouse,
+    built: Star,
+    star_tables: Sequence[Table],
+    derivations: Mapping[Table, Derive] | None = None,
+) -> None:
     """`store` the built tables, provided that they obey their declared constraints.
 
     A `ConstraintViolation` is raised before anything is written, so the stored star stays as it
@@ -98,7 +112,7 @@ def publish(warehouse: Warehouse, built: Star, star_tables: Sequence[Table]) ->
     checks = [partial(_require_valid_rows, table, built, keys) for table in facts_first]
     checks += [partial(_require_unique_rows, table, built) for table in facts_first if table.unique]
     concurrently(warehouse.spark, checks)
-    store(warehouse, built, star_tables)
+    store(warehouse, built, star_tables, derivations)
 
 
 def replace_if_passed(

@@ -1,5 +1,6 @@
 """Arranging Parquet files so that readers skip most of them, as indexes would in a database."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 
@@ -10,32 +11,37 @@ from starloom.operators.joins import scatter
 from starloom.sources.scratch import COMPACT_PARQUET, ScratchScope, materialize, scratch_folder
 from starloom.sources.tables import Table
 
+Derive = Callable[[DataFrame], DataFrame]
+
 ROWS_PER_RANGE = 250_000
 
 _TIE_BREAK = "_tie_break"
 _RANGE = "key_range"
 
 
-def parquet_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+def parquet_writer(rows: DataFrame, table: Table, derive: Derive | None = None) -> DataFrameWriter:
     """A writer that lays ``rows`` out as the table asks.
 
     Each value of the partition column gets a folder. Within it, files cover consecutive ranges of
     the lookup keys, so that statistics rule out most files for the first key. The other keys get
     Bloom filters, which rule out most row groups for a search by value.
+
+    ``derive`` computes some of the columns anew, row by row, once the rows are in place. Those
+    columns are then not shuffled.
     """
     folders = [table.partition_by] if table.partition_by else []
     if table.lookup_keys:
         order = [*folders, *table.lookup_keys]
         # Breaking ties lets the rows of one hot key fill many files.
-        rows = (
-            rows.withColumn(_TIE_BREAK, F.col(table.key) if table.key else scatter(rows))
-            .repartitionByRange(*order, _TIE_BREAK)
-            .drop(_TIE_BREAK)
-            .sortWithinPartitions(*order)
-        )
+        if not table.key:
+            rows = rows.withColumn(_TIE_BREAK, scatter(rows))
+        rows = rows.repartitionByRange(*order, table.key or _TIE_BREAK)
+        rows = rows.drop(_TIE_BREAK).sortWithinPartitions(*order)
     elif folders:
         # Few files per folder, while adaptive execution still splits a large folder over tasks.
         rows = rows.hint("rebalance", *folders)
+    if derive:
+        rows = derive(rows)
     bloom_filters = {f"parquet.bloom.filter.enabled#{key}": True for key in table.lookup_keys[1:]}
     return (
         rows.write.format("parquet")

@@ -13,12 +13,21 @@ from pyspark.sql.types import StructType
 from starloom.operators.conform import conform
 from starloom.session import concurrently
 from starloom.sources import filesystem
-from starloom.sources.layout import parquet_writer
+from starloom.sources.layout import Derive, parquet_writer
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import InputFolder, Table
 from starloom.sources.text_files import CsvFolder
 
-Rows = DataFrame | Callable[[], DataFrame]
+
+@dataclass(frozen=True)
+class Derivable:
+    """Rows to store, some of whose columns are cheaper to ``derive`` again than to shuffle."""
+
+    rows: DataFrame
+    derive: Derive | None
+
+
+Rows = DataFrame | Derivable | Callable[[], DataFrame]
 
 _INCOMPLETE = "incomplete"
 _COMPLETE = "complete"
@@ -161,10 +170,13 @@ class Warehouse:
         )
 
     def _overwrite(self, table: Table, content: Rows) -> StructType:
+        derive = None
+        if isinstance(content, Derivable):
+            content, derive = content.rows, content.derive
         rows = content if isinstance(content, DataFrame) else content()
         if table.columns:
             rows = conform(rows, table.schema)
-        writer = parquet_writer(rows, table).option("partitionOverwriteMode", "static")
+        writer = parquet_writer(rows, table, derive).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").save(self.location(table))
         if table.csv_copy:
             written = table.reader(self.spark).parquet(self.location(table))

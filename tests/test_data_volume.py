@@ -135,3 +135,18 @@ def test_orders_per_category_of_a_star_are_counted_on_keys_alone(stored, large):
     categories = reports.revenue_by_category(StarSales(stored))
     assert {len(columns) for columns in shuffles(categories) if "order_id" in columns} == {2}
     assert listed(categories) == [("Toys", 2, 5, 240, 90, 36.7), (None, 1, 1, 10, 5, 50)]
+
+
+def test_the_line_fact_is_laid_out_without_shuffling_what_can_be_derived(warehouse, written):
+    jobs.store_star(star.Shop(SMALL_SHOP), warehouse, [tables.FACT_SALES])
+    assert any("sales_key" in columns for columns in written)
+    assert not any({"line_net", "margin_pct", "days_to_ship"} & columns for columns in written)
+    assert unordered(
+        warehouse.read(tables.FACT_SALES), "order_id", "line_net", "margin_pct", "days_to_ship"
+    ) == [
+        (10, 10, 50, 2),
+        (10, 90, 33.33, 2),
+        (11, 150, 40, 6),
+        (12, 10, 50, 1),
+        (77, 10, None, None),
+    ]
