@@ -19,6 +19,10 @@ def _file_start(stored: DataFrame, length: Column, first: int) -> Column:
     return F.get(F.split(F.lit(starts), ",").cast("array<bigint>"), F.col(_FILE))
 
 
+def _row_number(stored: DataFrame, first: int) -> Column:
+    return _file_start(stored, F.count("*"), first) + F.col("_metadata.row_index")
+
+
 def number_rows(
     rows: DataFrame, key: str, order_by: Sequence[str] = (), first: int = 1
 ) -> DataFrame:
@@ -33,8 +37,19 @@ def number_rows(
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
     stored = materialize(ordered.withColumn(_FILE, F.spark_partition_id()), compact=True)
-    start = _file_start(stored, F.count("*"), first)
-    return stored.select((start + F.col("_metadata.row_index")).alias(key), *rows.columns)
+    return stored.select(_row_number(stored, first).alias(key), *rows.columns)
+
+
+def number_apart(rows: DataFrame, named_in: str, keys: Sequence[str]) -> list[DataFrame]:
+    """Compute the rows of several tables at once and number each table as `number_rows` does.
+
+    The column ``named_in`` tells which of ``keys``, and so which table, a row belongs to.
+    """
+    placed = rows.withColumn(_FILE, F.spark_partition_id())
+    stored = materialize(placed, compact=True, split_by=named_in)
+    parts = {key: stored.where(F.col(named_in) == key) for key in keys}
+    columns = rows.drop(named_in).columns
+    return [part.select(_row_number(part, 1).alias(key), *columns) for key, part in parts.items()]
 
 
 def number_ranges(rows: DataFrame, key: str, size: str, order_by: Sequence[str]) -> DataFrame:

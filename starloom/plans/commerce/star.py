@@ -4,15 +4,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import dates
 from starloom.functions.text import or_unknown
 from starloom.operators.conform import conform
 from starloom.operators.dedup import first_per_key
-from starloom.operators.joins import lookup, will_be_broadcast
-from starloom.operators.keys import number_rows
+from starloom.operators.joins import has_hot_key, lookup, task_count, will_be_broadcast
+from starloom.operators.keys import number_apart, number_rows
 from starloom.plans.commerce import rules, tables
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
 from starloom.plans.publishing import Star
@@ -229,13 +229,56 @@ def fact_orders(
     return _keyed(totalled, tables.FACT_ORDERS, keying)
 
 
+def _totalled_lines_and_headers(shop: Shop, dims: Star) -> DataFrame:
+    """Each line beside its header and its order's totals, and each header that has no line."""
+    tasks = task_count(shop.items)
+    items = costed_items(shop.items, dims).repartition(tasks, "order_id")
+    lines = rules.beside_order_totals(rules.with_margin(items))
+    copies = keyed_headers(shop.orders, dims).repartition(tasks, "order_id")
+    headers = rules.distinct_orders(copies).withColumn("has_header", F.lit(True))
+    return _with_date_parts(lines.join(headers.hint("merge"), "order_id", "full"))
+
+
+def _facts_from_one_join(shop: Shop, dims: Star) -> Star:
+    """Both facts, with lines and headers shuffled by order only once. No order may be hot."""
+    joined = _totalled_lines_and_headers(shop, dims)
+    line_key, order_key = (fact.key for fact in tables.FACTS)
+    of_order = tables.FACT_ORDERS.attributes
+    header = [name for name in of_order if name in tables.FACT_SALES.attributes]
+    terms = ["product_key", "unit_price", "cost_price", "quantity", "discount_pct"]
+
+    def only_for(key: str, names: Sequence[str]) -> list[Column]:
+        return [F.when(F.col("fact") == key, F.col(name)).alias(name) for name in names]
+
+    as_line = F.when(F.col("line_number").isNotNull(), line_key)
+    as_order = F.when(F.expr("has_header AND coalesce(line_number, 1) = 1"), order_key)
+    rows = joined.withColumn("fact", F.explode(F.array(as_line, as_order))).dropna(subset="fact")
+    rows = rows.select(
+        *header,
+        *only_for(line_key, terms),
+        *only_for(order_key, [name for name in of_order if name not in header]),
+        "fact",
+    )
+    rows = rows.sortWithinPartitions("fact", "order_id")
+    lines, orders = number_apart(rows, "fact", [line_key, order_key])
+    measured = rules.with_margin(lines.select(line_key, *header, *terms))
+    return {
+        tables.FACT_SALES: measured.select(tables.FACT_SALES.schema.names),
+        tables.FACT_ORDERS: orders.select(tables.FACT_ORDERS.schema.names),
+    }
+
+
 def facts(shop: Shop, dims: Star, wanted: Sequence[Table] = tables.FACTS) -> Star:
     """The wanted facts over the given dimensions, keyed for storing.
 
-    They are built side by side, unless there are too many products to broadcast. Each would then
+    Both come from one join of lines and headers, unless an order is too large for one task. Then
+    they are built side by side, unless there are too many products to broadcast. Each would then
     shuffle all lines by product, so the order fact waits for the line fact and totals that.
     """
-    if set(wanted) == set(tables.FACTS) and not will_be_broadcast(_product_costs(dims)):
+    wants_both = set(wanted) == set(tables.FACTS)
+    if wants_both and not any(has_hot_key(rows, "order_id") for rows in (shop.items, shop.orders)):
+        return _facts_from_one_join(shop, dims)
+    if wants_both and not will_be_broadcast(_product_costs(dims)):
         lines = fact_sales(shop, dims)
         orders = fact_orders(shop, dims, line_fact=lines)
         return {tables.FACT_SALES: lines, tables.FACT_ORDERS: orders}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import first_per_key
-from starloom.operators.joins import flag_known, gather, hot_keys, lookup
+from starloom.operators.joins import flag_known, gather, has_hot_key, hot_keys, lookup
 from starloom.sources.scratch import materialize
 from tests.support import frame, plan_of, unordered
 
@@ -73,6 +73,10 @@ def test_gathering_spreads_hot_keys_and_unites_all_others(skewed, configure):
     assert unordered(places.where("count > 1"), "key") == [(7,), (None,)]
 
 
+def test_a_column_with_a_hot_key_is_told_from_an_even_one(skewed):
+    assert (has_hot_key(skewed, "key"), has_hot_key(skewed, "id")) == (True, False)
+
+
 def test_only_keys_above_an_average_partition_are_hot(skewed):
     assert len(hot_keys(skewed, F.xxhash64("key"))) == 2
     assert hot_keys(skewed, F.xxhash64("id")) == {}

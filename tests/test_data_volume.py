@@ -150,3 +150,14 @@ def test_the_line_fact_is_laid_out_without_shuffling_what_can_be_derived(warehou
         (12, 10, 50, 1),
         (77, 10, None, None),
     ]
+
+
+def test_both_facts_come_from_one_join_and_equal_those_built_apart(stored, written, monkeypatch):
+    shop, dimensions = star.Shop(SMALL_SHOP), {t: stored.read(t) for t in tables.DIMENSIONS}
+    together = star.facts(shop, dimensions)
+    # Lines go by product and by order, headers by customer, by payment method and by order.
+    assert sum("order_id" in columns for columns in written) == 5
+    monkeypatch.setattr(star, "has_hot_key", lambda *_: True)
+    for fact, apart in star.facts(shop, dimensions).items():
+        assert unordered(together[fact], *fact.attributes) == unordered(apart, *fact.attributes)
+        assert unordered(together[fact], fact.key) == [*zip(range(1, 6))]
