@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import dates
+from starloom.functions.decimals import rounded
 from starloom.functions.text import or_unknown
 from starloom.operators.conform import conform
 from starloom.operators.dedup import first_per_key
-from starloom.operators.joins import has_hot_key, lookup, task_count, will_be_broadcast
+from starloom.operators.joins import gather, has_hot_key, lookup, task_count, will_be_broadcast
 from starloom.operators.keys import number_apart, number_rows
 from starloom.plans.commerce import rules, tables
 from starloom.plans.commerce.rules import DEFAULT_POLICY, Policy
@@ -194,9 +195,16 @@ def _with_date_parts(rows: DataFrame) -> DataFrame:
     return _with_days_to_ship(rows).withColumn("order_year", year)
 
 
+def _with_net_revenue(orders: DataFrame) -> DataFrame:
+    # A line has a gross amount, a discount and a net amount or none of them, so their sums agree.
+    net = F.col("gross_revenue") - F.col("total_discount")
+    return orders.withColumn("net_revenue", rounded(net))
+
+
 # How each fact gets back the columns that it need not carry into its layout.
 DERIVATIONS = {
     tables.FACT_SALES: lambda lines: _with_days_to_ship(rules.with_measures(lines)),
+    tables.FACT_ORDERS: lambda orders: _with_days_to_ship(_with_net_revenue(orders)),
 }
 
 
@@ -220,13 +228,21 @@ def fact_sales(shop: Shop, dims: Star, keying: Keying = dense_keys) -> DataFrame
     return rules.with_margin(keyed).drop("cost_price")
 
 
+def _lines_to_total(shop: Shop, dims: Star) -> DataFrame:
+    lines = costed_items(shop.items, dims)
+    if not will_be_broadcast(_product_costs(dims).drop("product_key")):
+        # The join by product has scattered the lines of each order over all tasks.
+        lines = gather(lines, "order_id", shop.items)
+    return rules.with_margin(lines)
+
+
 def fact_orders(
     shop: Shop, dims: Star, keying: Keying = dense_keys, line_fact: DataFrame | None = None
 ) -> DataFrame:
     """One row per order, with the totals of its lines, taken from ``line_fact`` if given."""
-    lines = rules.with_margin(costed_items(shop.items, dims)) if line_fact is None else line_fact
+    lines = _lines_to_total(shop, dims) if line_fact is None else line_fact
     totalled = rules.with_totals(keyed_headers(shop.orders, dims), lines)
-    return _keyed(totalled, tables.FACT_ORDERS, keying)
+    return _keyed(_with_date_parts(totalled), tables.FACT_ORDERS, keying)
 
 
 def _totalled_lines_and_headers(shop: Shop, dims: Star) -> DataFrame:

@@ -161,3 +161,13 @@ def test_both_facts_come_from_one_join_and_equal_those_built_apart(stored, writt
     for fact, apart in star.facts(shop, dimensions).items():
         assert unordered(together[fact], *fact.attributes) == unordered(apart, *fact.attributes)
         assert unordered(together[fact], fact.key) == [*zip(range(1, 6))]
+
+
+def test_the_order_fact_shuffles_no_partial_totals_and_nothing_derivable(warehouse, written):
+    jobs.store_star(star.Shop(SMALL_SHOP), warehouse, [tables.FACT_ORDERS])
+    assert any("order_fact_key" in columns for columns in written)
+    assert not any({"sum", "net_revenue", "days_to_ship"} & columns for columns in written)
+    orders = unordered(
+        warehouse.read(tables.FACT_ORDERS), "order_id", "net_revenue", "days_to_ship"
+    )
+    assert orders == [(10, 100, 2), (11, 150, 6), (12, 10, 1), (13, None, None), (14, None, None)]
