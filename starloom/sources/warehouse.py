@@ -180,7 +180,7 @@ class Warehouse:
         writer.mode("overwrite").save(self.location(table))
         if table.csv_copy:
             written = table.reader(self.spark).parquet(self.location(table))
-            CsvFolder(self.spark, f"{self.root}/{table.layer}").write(table, written)
+            CsvFolder(self.spark, f"{self.root}/{table.layer}", "gzip").write(table, written)
         return rows.schema
 
     def _status_file(self, table: Table) -> str:

@@ -1,5 +1,6 @@
 """Jobs shuffle narrow rows, keep their tasks small and write compact files."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -171,3 +172,13 @@ def test_the_order_fact_shuffles_no_partial_totals_and_nothing_derivable(warehou
         warehouse.read(tables.FACT_ORDERS), "order_id", "net_revenue", "days_to_ship"
     )
     assert orders == [(10, 100, 2), (11, 150, 6), (12, 10, 1), (13, None, None), (14, None, None)]
+
+
+def test_the_csv_copy_of_a_clean_table_is_gzipped_text_with_a_header(warehouse):
+    table = tables.CLEAN_CURRENCIES
+    warehouse.replace(table, frame(table, [("EUR", "2023-01-01", 0.9, 0.9, False)]).coalesce(1))
+    (copy,) = Path(f"{warehouse.location(table)}.csv").glob("part-*")
+    assert gzip.decompress(copy.read_bytes()).decode().splitlines() == [
+        "currency_code,rate_date,raw_rate,rate_per_usd,was_capped",
+        "EUR,2023-01-01,0.900000,0.900000,false",
+    ]
