@@ -383,9 +383,11 @@ def warehouse_sql(
     values = {"excluded_statuses": list(rules.LOST_STATUSES), **(parameters or {})}
     if warehouse:
         queried = {table: CurrentStar(warehouse).read(table) for table in tables.STAR_TABLES}
+        views = star.VIEWS
     else:
-        queried = star.unstored_star(_shop(spark, data_dir))
-    return run_sql(spark, queried, statement, values, star.VIEWS)
+        shop = _shop(spark, data_dir)
+        queried, views = star.unstored_star(shop), star.unstored_views(shop)
+    return run_sql(spark, queried, statement, values, views)
 
 
 def database_round_trip(

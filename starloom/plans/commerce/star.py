@@ -353,3 +353,26 @@ def product_sales(star: Star) -> DataFrame:
 
 
 VIEWS = (dated_orders, dated_sales, product_sales)
+
+
+def unstored_views(shop: Shop) -> tuple[Callable[[Star], DataFrame], ...]:
+    """`VIEWS` for the `unstored_star` of a shop.
+
+    Lines get all columns of their product where they get its cost, and meet their headers last.
+    They stay partitioned by order in tasks of bounded size, in which distinct orders are counted.
+    """
+
+    def product_sales(star: Star) -> DataFrame:
+        fact, products = star[tables.FACT_SALES], star[tables.DIM_PRODUCT]
+        listed = products.withColumnRenamed("unit_price", "list_price")
+        items = lookup(shop.items, listed, "product_id", "inner")
+        headers = rules.distinct_orders(keyed_headers(shop.orders, star))
+        tasks = task_count(shop.items)
+        lines = lookup(
+            items, headers, "order_id", sample_from=shop.items, shuffle=True, tasks=tasks
+        )
+        own = ["product_key", *fact.drop("product_key").columns]
+        lines = rules.with_margin(lines).select(*own, *listed.drop("product_key").columns)
+        return lines.toDF(*own, *tables.DIM_PRODUCT.attributes)
+
+    return dated_orders, dated_sales, product_sales

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.operators import joins
 from starloom.plans.commerce import incremental, jobs, reports, star, tables
 from starloom.plans.commerce.sales import StagedSales, StarSales
+from starloom.plans.publishing import run_sql
 from starloom.sources.warehouse import Warehouse
 from tests.commerce.rows import SMALL_SHOP, line, order
 from tests.support import (
@@ -182,3 +183,15 @@ def test_the_csv_copy_of_a_clean_table_is_gzipped_text_with_a_header(warehouse):
         "currency_code,rate_date,raw_rate,rate_per_usd,was_capped",
         "EUR,2023-01-01,0.900000,0.900000,false",
     ]
+
+
+def test_sql_meets_product_sales_in_bounded_tasks_that_hold_whole_orders(spark, busy_shop, large):
+    shop = star.Shop(busy_shop)
+    tables_by_name, statement = star.unstored_star(shop), "SELECT * FROM product_sales"
+    joined = run_sql(spark, tables_by_name, statement, {}, star.VIEWS)
+    lines = run_sql(spark, tables_by_name, statement, {}, star.unstored_views(shop))
+    assert (lines.dtypes, unordered(lines)) == (joined.dtypes, unordered(joined))
+    dated = lines.dropna(subset="order_date_key")
+    assert largest_task(dated) <= 100
+    orders = dated.groupBy("category").agg(F.count_distinct("order_id"), F.sum("quantity"))
+    assert not any({"order_id", "sum"} <= columns for columns in shuffles(orders))
