@@ -24,12 +24,16 @@ SLOT_BYTES = 4 * WIDTH + 8
 MIN_SLOT_BITS = 16
 
 BATCH_TOKENS = 16_384
+# A batch is worked through in tiles of this many rows, which stay in the processor's cache.
+TILE_ROWS = 4_096
+CACHE_LINE_BYTES = 64
 # A slot moves by LEARNING_RATE / (DAMPING + its visits so far) times its gradient.
 LEARNING_RATE, DAMPING = 5.0, 40.0
 # Keeps the exponential of a sum of weights finite in single precision.
 MAX_LOGIT = 30.0
 
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+_PAIRS_IN_SLOTS = np.tile(np.arange(WIDTH // 2), TILE_ROWS)
 
 
 def count_levels(n_tokens: int, n_words: int) -> int:
@@ -72,10 +76,36 @@ def _row_sums(odds: np.ndarray) -> np.ndarray:
     return np.einsum("ij->i", odds)
 
 
+def _tiles(n_rows: int) -> Iterator[slice]:
+    return (slice(start, start + TILE_ROWS) for start in range(0, n_rows, TILE_ROWS))
+
+
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A single-precision copy in which no slot straddles two cache lines."""
+    n_bytes = 4 * weights.size
+    memory = np.empty(n_bytes + CACHE_LINE_BYTES, np.uint8)
+    start = -memory.ctypes.data % CACHE_LINE_BYTES
+    aligned = memory[start : start + n_bytes].view(np.float32).reshape(weights.shape)
+    aligned[:] = weights
+    return aligned
+
+
+def _add_steps(weights: np.ndarray, slots: np.ndarray, steps: np.ndarray) -> None:
+    """Add a tile's steps to their slots. Taken as complex numbers, two weights move at once."""
+    # Reading the slots first fetches many at a time; np.add.at would wait for each in turn.
+    weights.take(slots * WIDTH)
+    cells = (slots * (WIDTH // 2)).repeat(WIDTH // 2)
+    cells += _PAIRS_IN_SLOTS[: len(cells)]
+    np.add.at(weights.view(np.complex64).ravel(), cells, steps.view(np.complex64).ravel())
+
+
 @dataclass
 class MaxEnt:
     """The model's parameters.
 
+    They are kept and sent in a compact form, with weights in half precision and visits in single
+    precision. Learning and scoring need twice that; see `copy` and `widen`.
+
     Attributes:
         levels: How deep the classes are nested.
         slot_bits: The log2 of the number of slots of each feature.
@@ -93,12 +123,12 @@ class MaxEnt:
 
     @classmethod
     def untrained(cls, symbol_frequencies: np.ndarray, levels: int, slot_bits: int) -> "MaxEnt":
-        """The model that predicts every symbol by its frequency alone."""
+        """The compact model that predicts every symbol by its frequency alone."""
         shares = symbol_frequencies / symbol_frequencies.sum()
         by_level = [shares.reshape(WIDTH**level, WIDTH, -1).sum(axis=2) for level in range(levels)]
         frequencies = np.concatenate(by_level).astype(np.float32)
-        weights = np.zeros((len(FEATURES) << slot_bits, WIDTH), np.float32)
-        return cls(levels, slot_bits, frequencies, weights, np.zeros(len(weights)))
+        weights = np.zeros((len(FEATURES) << slot_bits, WIDTH), np.float16)
+        return cls(levels, slot_bits, frequencies, weights, np.zeros(len(weights), np.float32))
 
     @property
     def n_symbols(self) -> int:
@@ -107,19 +137,15 @@ class MaxEnt:
 
     def copy(self) -> "MaxEnt":
         """A model that can learn on its own."""
-        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+        return replace(self, weights=_aligned(self.weights), visits=self.visits.astype(np.float64))
 
-    def __getstate__(self) -> dict:
-        # Every executor keeps a broadcast on disk, so it travels in the precision of the changes.
-        weights, visits = self.weights.astype(np.float16), self.visits.astype(np.float32)
-        return vars(self) | {"weights": weights, "visits": visits}
-
-    def __setstate__(self, state: dict) -> None:
-        weights, visits = state["weights"].astype(np.float32), state["visits"].astype(np.float64)
-        vars(self).update(state, weights=weights, visits=visits)
+    def widen(self) -> None:
+        """Leave the compact form without keeping it. No value changes."""
+        if self.weights.dtype == np.float16:
+            self.weights, self.visits = _aligned(self.weights), self.visits.astype(np.float64)
 
     def _factors(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch, with a row per level and token: slots, odds and the cells of the truth."""
+        """Per batch, with a row per level and token: slots, classes and the true choices."""
         contexts = _context_hashes(tokens)
         first_slots = (np.arange(len(FEATURES)) << self.slot_bits)[:, None]
         unused_bits = np.uint64(64 - self.slot_bits)
@@ -132,29 +158,41 @@ class MaxEnt:
             classes, choices = first_classes + prefixes // WIDTH, prefixes.ravel() % WIDTH
             keys = (contexts[:, None, batch] + classes.view(np.uint64)).reshape(len(FEATURES), -1)
             slots = (keys * _MULTIPLIER >> unused_bits).view(np.int64) + first_slots
-            odds = self.weights.take(slots[0], axis=0)
-            for of_feature in slots[1:]:
-                odds += self.weights.take(of_feature, axis=0)
-            np.exp(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
-            odds *= self.frequencies.take(classes.ravel(), axis=0)
-            yield slots, odds, np.arange(len(choices)) * WIDTH + choices
+            yield slots, classes.ravel(), choices
+
+    def _odds(self, slots: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        odds = self.weights.take(slots[0], axis=0)
+        for of_feature in slots[1:]:
+            odds += self.weights.take(of_feature, axis=0)
+        np.exp(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
+        odds *= self.frequencies.take(classes, axis=0)
+        return odds
 
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The logarithm of each symbol's probability, given the words before it in its text."""
-        factors = (odds.take(truth) / _row_sums(odds) for _, odds, truth in self._factors(tokens))
-        by_level = np.concatenate([batch.reshape(self.levels, -1) for batch in factors], axis=1)
-        return np.log10(by_level.prod(axis=0, dtype=float))
+        by_level, first_cells = [], np.arange(TILE_ROWS) * WIDTH
+        for slots, classes, choices in self._factors(tokens):
+            factors = np.empty(len(classes), np.float32)
+            for tile in _tiles(len(classes)):
+                odds = self._odds(slots[:, tile], classes[tile])
+                truth = first_cells[: len(odds)] + choices[tile]
+                factors[tile] = odds.take(truth) / _row_sums(odds)
+            by_level.append(factors.reshape(self.levels, -1))
+        return np.log10(np.concatenate([batch.prod(axis=0, dtype=float) for batch in by_level]))
 
     def learn(self, tokens: Tokens) -> None:
         """Take a gradient step on the log-likelihood of each batch, touching active slots only."""
-        # Taken as complex numbers, two weights are added at once.
-        pairs, within_slot = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for slots, gradients, truth in self._factors(tokens):
-            gradients /= _row_sums(gradients)[:, None]
-            gradients.ravel()[truth] -= 1
-            np.add.at(self.visits, slots.ravel(), 1.0)
-            rates = (-LEARNING_RATE / (DAMPING + self.visits.take(slots))).astype(np.float32)
-            for of_feature, rate in zip(slots, rates):
-                cells = of_feature[:, None] * len(within_slot) + within_slot
-                steps = (rate[:, None] * gradients).view(np.complex64)
-                np.add.at(pairs, cells.ravel(), steps.ravel())
+        reused = np.empty((self.levels * BATCH_TOKENS, WIDTH), np.float32)
+        for slots, classes, choices in self._factors(tokens):
+            gradients = reused[: len(classes)]
+            for tile in _tiles(len(classes)):
+                odds = self._odds(slots[:, tile], classes[tile])
+                np.divide(odds, _row_sums(odds)[:, None], out=gradients[tile])
+            gradients.ravel()[np.arange(len(choices)) * WIDTH + choices] -= 1
+            for of_feature in slots:
+                np.add.at(self.visits, of_feature, 1.0)
+                visits = self.visits.take(of_feature)
+                rates = (-LEARNING_RATE / (DAMPING + visits)).astype(np.float32)
+                for tile in _tiles(len(classes)):
+                    steps = np.einsum("i,ij->ij", rates[tile], gradients[tile])
+                    _add_steps(self.weights, of_feature[tile], steps)

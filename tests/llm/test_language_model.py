@@ -1,10 +1,13 @@
 """Base scores against SQL, and what the maximum-entropy model learns."""
 
+import io
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
 from starloom.llm import language_model, maxent, queries
 from starloom.llm.language_model import fit_language_model
@@ -84,6 +87,49 @@ def test_the_slots_grow_with_the_corpus_up_to_the_memory_bound(model):
     assert 2**24 < bounded.weights.nbytes + bounded.visits.nbytes <= 2**25
 
 
+def test_the_calling_process_never_holds_as_much_as_the_whole_weights():
+    docs = documents(map(patterned, range(2_000)))
+    tracemalloc.start()
+    try:
+        fitted = fit_language_model(docs)
+        assert fitted.score(docs).count() == 2_000
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.maxent.slot_bits == 19
+    assert peak < 0.8 * fitted.maxent.weights.nbytes
+
+
+def test_scoring_frees_its_broadcast_and_the_scores_outlive_it(model, monkeypatch):
+    destroy, freed = Broadcast.destroy, []
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: freed.append(destroy(shared, True)))
+    scored = model.score(documents(["a1 f1 b1"]))
+    assert len(freed) == 1
+    assert scored.first().n_tokens == 4
+
+
+def test_changes_too_small_for_half_precision_add_up_over_passes(spark):
+    compact, sums_file = maxent.MaxEnt.untrained(np.ones(4_096), 3, 6), io.BytesIO()
+    for block, step in [(5, 1), (2, -1), *[(5, 2**-12)] * 4]:
+        change = language_model._pack(block, 0, np.ones(3), np.full((3, 16), step))
+        language_model._add_changes(spark.createDataFrame(change), sums_file, compact)
+    weights, visits = np.zeros((192, 16)), np.zeros(192)
+    weights[6:9], weights[15:18], visits[6:9], visits[15:18] = -1, 1 + 2**-10, 1, 5
+    assert np.array_equal(compact.weights, weights)
+    assert np.array_equal(compact.visits, visits)
+
+
+def test_the_size_of_a_tile_changes_no_weight_and_no_score(monkeypatch):
+    words = np.random.default_rng(0).integers(500, size=20_000)
+    tokens, results = Tokens(words, words, np.arange(len(words)) % 50), []
+    for tile_rows in (maxent.TILE_ROWS, 77):
+        monkeypatch.setattr(maxent, "TILE_ROWS", tile_rows)
+        learner = maxent.MaxEnt.untrained(np.ones(4_096), 3, 10).copy()
+        learner.learn(tokens)
+        results.append((learner.weights, learner.log10_probabilities(tokens)))
+    assert all(map(np.array_equal, *results))
+
+
 def test_with_enough_tokens_context_tells_apart_more_words(monkeypatch):
     monkeypatch.setattr(maxent, "TOKENS_PER_SYMBOL", 1, raising=False)
     fitted = fit_language_model(documents([" ".join(f"w{n}" for n in range(7_000))] * 10))
